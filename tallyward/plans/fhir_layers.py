@@ -1,0 +1,237 @@
+"""The three FHIR jobs: ingest (Bronze and Silver), reimbursement (and Gold) and population.
+
+The first two keep repeated deliveries, so that the quality checks can show them. The population job
+de-duplicates, since it counts people and money.
+"""
+
+import logging
+import time
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyward.functions.expressions import double, named, record
+from tallyward.operators.fhir import bronze, findings, gold, manifests, quality, silver
+from tallyward.operators.fhir.manifests import listed, tally
+from tallyward.operators.fhir.population import HIGH_COST_THRESHOLD
+from tallyward.operators.fhir.reconciliation import reconcile
+from tallyward.operators.relational import side_by_side, union_all
+from tallyward.session import concurrently
+from tallyward.sources.fhir_files import DEFAULT_SOURCE_SYSTEM, read_fhir_files
+from tallyward.sources.scratch import materialize, staging
+from tallyward.sources.sinks import Publisher, as_records, as_sections, control_totals
+from tallyward.sources.tables import read_csv_or_parquet
+
+_LOG = logging.getLogger(__name__)
+_UNSUPPORTED = f"mapping_status = '{silver.UNSUPPORTED}'"
+_CLAIM_TYPE_COUNTS = {
+    "claim_count": "count(*)",
+    "line_item_count": "sum(line_item_count)",
+    "diagnosis_count": "sum(diagnosis_count)",
+}
+_STORED_NAMES = {"bronze_resources": "fhir_resources", "silver_quality_checks": "data_quality_results"}
+
+
+def _stored_as(name: str) -> str:
+    """Where a table lies under the output: ``silver_claim_line`` in ``silver/claim_line``."""
+    layer, _, table = name.partition("_")
+    return f"{layer}/{_STORED_NAMES.get(name, table)}"
+
+
+@dataclass
+class _Run:
+    """One run of a job: the tables that it has written so far, and how long each stage took."""
+
+    spark: SparkSession
+    publisher: Publisher
+    resources: DataFrame
+    tables: dict[str, DataFrame]
+    seconds: dict[str, float]
+
+    def layer(self, name: str) -> dict[str, DataFrame]:
+        return {table: rows for table, rows in self.tables.items() if table.startswith(f"{name}_")}
+
+
+@contextmanager
+def _timed(seconds: dict[str, float], stage: str) -> Iterator[None]:
+    started = time.monotonic()
+    yield
+    seconds[stage] = round(time.monotonic() - started, 3)
+    _LOG.info("Stage %s took %.1f s", stage, seconds[stage])
+
+
+def _publish(spark: SparkSession, publisher: Publisher, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return concurrently(spark, {name: partial(publisher.table, _stored_as(name), rows) for name, rows in tables.items()})
+
+
+@contextmanager
+def _bronze_and_silver(
+    spark: SparkSession, files: DataFrame, dictionary: str, publisher: Publisher, *, deduplicate: bool
+) -> Iterator[_Run]:
+    """Write Bronze, its audit, Silver and the quality results. The run's resources last until the block ends."""
+    codes, run_id, seconds = read_csv_or_parquet(spark, dictionary), bronze.new_run_id(), {}
+    found = bronze.unpack(files, run_id)
+    name, kept = ("bronze_deduplicated", bronze.deduplicate(found)) if deduplicate else ("bronze_resources", found)
+    with _timed(seconds, "bronze"):
+        tables = _publish(spark, publisher, {name: kept, "bronze_ingestion_audit": bronze.ingestion_audit(found, run_id)})
+    with staging(spark) as stage:
+        with _timed(seconds, "silver"):
+            resources = stage(silver.normalise(tables[name], codes))
+            checks = {"silver_quality_checks": quality.silver_checks(resources)}
+            tables |= _publish(spark, publisher, checks | silver.tables(resources))
+        yield _Run(spark, publisher, resources, tables, seconds)
+
+
+def _write_gold(run: _Run, high_cost_threshold: float) -> None:
+    def store(name: str, table: DataFrame) -> DataFrame:
+        stored = run.publisher.table(_stored_as(name), table)
+        run.publisher.csv(f"exports/{name}", stored)
+        return stored
+
+    with _timed(run.seconds, "gold"):
+        run.tables |= gold.tables(run.resources, high_cost_threshold, store)
+
+
+def _write_reconciliation(run: _Run, bronze_table: str) -> None:
+    """Record the checks and their overall status. A mismatch is reported, but does not stop the job."""
+    checks = materialize(reconcile(run.tables[bronze_table], run.tables))
+    status = checks.agg(*named(status="if(every(reconciles), 'passed', 'failed')"))
+    run.publisher.json("metrics/reconciliation", side_by_side([status, as_records(checks.drop("all_reconcile"), "checks")]))
+    if failed := [check.check_name for check in checks.where("NOT reconciles").collect()]:
+        _LOG.warning("The layers do not reconcile in: %s", ", ".join(failed))
+
+
+def _ingest_metrics(tables: Mapping[str, DataFrame], claim_types: DataFrame) -> DataFrame:
+    counts = control_totals({_stored_as(name): table for name, table in tables.items()}).selectExpr(
+        "split_part(table_name, '/', 1) AS section", "split_part(table_name, '/', 2) AS name", "row_count AS value"
+    )
+    by_type = claim_types.withColumnRenamed("claim_type_code", "name").unpivot("name", None, "section", "value")
+    unknown = named(unknown_adjudication_code_count="count(DISTINCT struct(adjudication_code))")
+    summary = tables["silver_claim_line_financial"].where(_UNSUPPORTED).agg(*unknown)
+    return union_all([counts, by_type, listed(summary, "summary")])
+
+
+def run_ingest(
+    spark: SparkSession,
+    files: str,
+    dictionary: str,
+    output: str,
+    table_format: str = "parquet",
+    source_system: str = DEFAULT_SOURCE_SYSTEM,
+) -> DataFrame:
+    """FHIR files to audited Bronze, seven Silver tables and their quality results; returns the counts."""
+    publisher, landed = Publisher(output, table_format), read_fhir_files(spark, files, source_system)
+    with _bronze_and_silver(spark, landed, dictionary, publisher, deduplicate=False) as run:
+        tables = run.tables
+    claim_types = tables["silver_claim_header"].groupBy("claim_type_code").agg(*named(**_CLAIM_TYPE_COUNTS))
+    metrics = publisher.table("metrics/ingest_counts", _ingest_metrics(tables, claim_types))
+    sections = as_sections(metrics, ["bronze", "silver", *_CLAIM_TYPE_COUNTS, "summary"])
+    lines = manifests.line_reconciliation(tables["silver_claim_header"], tables["silver_claim_line"])
+    concurrently(
+        spark,
+        {
+            "quality": lambda: publisher.csv("exports/silver_quality_checks", tables["silver_quality_checks"]),
+            "types": lambda: publisher.csv("exports/silver_claim_type_summary", claim_types),
+            "summary": lambda: publisher.json("metrics/ingest_summary", side_by_side([sections, lines])),
+        },
+    )
+    return metrics
+
+
+def _reimbursement_metrics(run: _Run) -> DataFrame:
+    tables, lines = run.tables, run.tables["silver_claim_line"]
+    summary = [
+        tables["bronze_resources"].agg(*named(resource_count="count(*)")),
+        lines.agg(*named(unique_service_codes="count(DISTINCT service_code)")),
+        tables["gold_high_cost_claims"].agg(*named(high_cost_claim_count="count_if(high_cost_flag)")),
+        tables["silver_claim_line_financial"].agg(*named(unsupported_financial_code_count=f"count_if({_UNSUPPORTED})")),
+    ]
+    pooled_rate = "coalesce(try_divide(sum(numerator), sum(denominator)), 0D)"
+    return union_all(
+        [
+            tally(control_totals(run.layer("gold")), "gold_table_counts", "table_name", "sum(row_count)"),
+            tally(tables["gold_claim_type_summary"], "claim_types", "claim_type_code", "sum(claim_count)"),
+            tally(lines, "service_code_systems", "service_code_system"),
+            tally(tables["gold_quality_summary"], "quality", "metric_name", pooled_rate),
+            *(listed(figure, "summary") for figure in summary),
+        ]
+    )
+
+
+def run_reimbursement(
+    spark: SparkSession,
+    files: str,
+    dictionary: str,
+    output: str,
+    table_format: str = "parquet",
+    high_cost_threshold: float = HIGH_COST_THRESHOLD,
+    source_system: str = DEFAULT_SOURCE_SYSTEM,
+) -> DataFrame:
+    """FHIR files through Bronze and Silver to twelve Gold tables, reconciled; returns the job's metrics."""
+    publisher, landed = Publisher(output, table_format), read_fhir_files(spark, files, source_system)
+    with _bronze_and_silver(spark, landed, dictionary, publisher, deduplicate=False) as run:
+        _write_gold(run, high_cost_threshold)
+
+    def write_metrics() -> DataFrame:
+        metrics = publisher.table("metrics/reimbursement_figures", _reimbursement_metrics(run))
+        sections = as_sections(metrics, ["gold_table_counts", "claim_types", "service_code_systems", "quality", "summary"])
+        by_type = run.tables["gold_claim_type_summary"]
+        money = by_type.select("claim_type_code", by_type.colRegex("`total_.*|service_date_.*`"))
+        publisher.json("metrics/reimbursement_summary", side_by_side([sections, as_records(money, "money_by_claim_type")]))
+        return metrics
+
+    reconciliation = partial(_write_reconciliation, run, "bronze_resources")
+    return concurrently(spark, {"metrics": write_metrics, "reconciliation": reconciliation})["metrics"]
+
+
+def _write_population_documents(run: _Run) -> None:
+    tables, publisher = run.tables, run.publisher
+
+    def beneficiaries() -> DataFrame:
+        stored = publisher.table("manifest/beneficiary_manifest", manifests.beneficiary_manifest(run.resources))
+        publisher.csv("exports/beneficiary_manifest", stored)
+        return stored
+
+    def dataset() -> None:
+        manifest = materialize(manifests.dataset_manifest(tables["bronze_deduplicated"], run.resources))
+        span = manifest.select("service_date_min", "service_date_max").distinct()
+        publisher.json("metrics/dataset_manifest", side_by_side([as_sections(manifest, manifests.SECTIONS), span]))
+
+    def metrics() -> None:
+        sources = ["spending_concentration", "patient_utilization", "member_months", "high_cost_claims"]
+        publisher.json("metrics/population_metrics", findings.population_metrics(*(tables[f"gold_{s}"] for s in sources)))
+
+    documents = {
+        "beneficiaries": beneficiaries,
+        "dataset": dataset,
+        "metrics": metrics,
+        "reconciliation": partial(_write_reconciliation, run, "bronze_deduplicated"),
+        "quality": lambda: publisher.csv("exports/silver_quality_checks", tables["silver_quality_checks"]),
+    }
+    with _timed(run.seconds, "documents"):
+        tables["beneficiary_manifest"] = concurrently(run.spark, documents)["beneficiaries"]
+
+
+def run_population(
+    spark: SparkSession,
+    files: str,
+    dictionary: str,
+    output: str,
+    table_format: str = "parquet",
+    high_cost_threshold: float = HIGH_COST_THRESHOLD,
+    source_system: str = DEFAULT_SOURCE_SYSTEM,
+) -> DataFrame:
+    """De-duplicated Bronze, Silver, Gold, manifests and metrics; returns each table's rows and submitted total."""
+    publisher, landed = Publisher(output, table_format), read_fhir_files(spark, files, source_system)
+    with _bronze_and_silver(spark, landed, dictionary, publisher, deduplicate=True) as run:
+        _write_gold(run, high_cost_threshold)
+        _write_population_documents(run)
+    layer = "if(table_name = 'beneficiary_manifest', 'manifest', substring_index(table_name, '_', 1)) AS layer"
+    totals = control_totals(run.tables, ["submitted_amount", "total_submitted_amount"]).selectExpr(layer, "*")
+    totals = publisher.table("metrics/control_totals", totals)
+    seconds = record(**{stage: double(took) for stage, took in run.seconds.items()})
+    publisher.json("metrics/run", as_records(totals, "tables").select("*", *named(seconds=seconds)))
+    return totals
