@@ -1,6 +1,5 @@
 """Provider segments: k-means on cost, denial and benchmark behaviour, with a business label per cluster."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -47,11 +46,12 @@ def with_segments(providers: DataFrame, clusters: int = 4, seed: int = 42, resta
     if clusters < 1 or restarts < 1:
         raise ValueError("There must be at least one cluster and one restart.")
     stored = materialize_measured(providers)
-    if stored.size == 0 or clusters == 1:
-        assigned = stored.frame.select("*", *named(provider_cluster="0"))
+    points = _standardised(stored.frame, partitions=stored.size // _PROVIDERS_PER_PARTITION + 1)
+    possible = points.select("features").distinct().limit(clusters).count()
+    if possible < 2:
+        assigned = points.select("*", *named(provider_cluster="0"))
     else:
-        points = _standardised(stored.frame, math.ceil(stored.size / _PROVIDERS_PER_PARTITION))
-        assigned = _best_fit(points, clusters, seed, restarts).transform(points).drop("features")
+        assigned = _best_fit(points, possible, seed, restarts).transform(points)
     profiles = assigned.groupBy("provider_cluster").agg(*named(**_DISTINCTIONS)).collect()
     profiles.sort(key=lambda profile: profile.provider_cluster)
     found = ", ".join(str(profile.provider_cluster) for profile in profiles)

@@ -18,20 +18,22 @@ UNATTRIBUTED = "unattributed"
 # URL encoding escapes both "/" and "~", so different identities never get the same id.
 _CLAIM_ID = "array_join(transform(array(source_system, source_dataset, eob_id), it -> url_encode(it)), '/', '~')"
 
+# Each claim type pays under its own concept, so the concepts are alternatives and are never added together.
+_LINE_PAID = """CASE claim_type_code
+    WHEN 'OUTPATIENT' THEN line.covered_paid_amount
+    WHEN 'PDE' THEN line.part_d_plan_paid_amount
+    ELSE coalesce(line.provider_paid_amount, line.covered_paid_amount) END"""
+_LINE_SHARE = """coalesce(line.beneficiary_paid_amount, line.part_d_patient_paid_amount,
+    coalesce(line.deductible_amount, 0D) + coalesce(line.coinsurance_amount, 0D))"""
+_LINE_ALLOWED = f"coalesce(line.allowed_amount, line.part_d_total_drug_cost, coalesce({_LINE_PAID}, 0D) + {_LINE_SHARE})"
 
-def _sum(*categories: str) -> str:
-    return array_sum("concat({})".format(", ".join(f"lines.{category}" for category in categories)))
+
+def _over_lines(amount: str) -> str:
+    return array_sum(f"transform(lines, line -> round({amount}, 4))")
 
 
 def _flattened(claims: DataFrame) -> DataFrame:
-    """What a claim says about itself. A claim type pays under its own concept, so none are added together."""
-    paid = f"""CASE claim_type_code
-        WHEN 'CARRIER' THEN {_sum("provider_paid_amount")}
-        WHEN 'OUTPATIENT' THEN {_sum("covered_paid_amount")}
-        WHEN 'PDE' THEN {_sum("part_d_plan_paid_amount")} END"""
-    share = "coalesce({}, {}, 0D)".format(
-        _sum("beneficiary_paid_amount", "part_d_patient_paid_amount"), _sum("deductible_amount", "coinsurance_amount")
-    )
+    """What a claim says about itself."""
     provider = first_where("providers", "coalesce(it.provider_identifier, it.provider_reference) IS NOT NULL")
     return claims.select(
         *named(
@@ -44,10 +46,10 @@ def _flattened(claims: DataFrame) -> DataFrame:
             procedure_code=first("array_compact(lines.service_code)"),
             service_category="claim_type_code",
             coverage_id=referenced_id("coverage_reference"),
-            submitted=_sum("submitted_amount"),
-            allowed=f"coalesce({_sum('allowed_amount')}, {_sum('part_d_total_drug_cost')})",
-            paid_amount=f"coalesce({paid}, claim_payment_amount, 0D)",
-            member_responsibility=share,
+            billed_amount=_over_lines(f"coalesce(line.submitted_amount, {_LINE_ALLOWED})"),
+            allowed_amount=_over_lines(_LINE_ALLOWED),
+            paid_amount=_over_lines(_LINE_PAID),
+            member_responsibility=_over_lines(_LINE_SHARE),
             denial_flag="int(claim_status IN ('cancelled', 'entered-in-error'))",
         )
     )
@@ -66,7 +68,7 @@ def flat_claims(resources: DataFrame) -> DataFrame:
 
     * ``claim_id`` lists sender, data set and id, because senders reuse each other's ids.
     * The provider is the first one named, the region is the patient's state and the payer the coverage's.
-    * A missing allowed amount is what plan and member paid; a missing charge is the allowed amount.
+    * A line without an allowed amount allows what plan and member paid, and one without a charge bills that.
     * A cancelled or mistaken claim counts as denied.
     * ``member_months`` is the enrolment in the month of service.
     * FHIR carries no benchmark or payment date: the first is 0 until benchmarks are joined, the second null.
@@ -78,13 +80,7 @@ def flat_claims(resources: DataFrame) -> DataFrame:
         .join(_directory(resources, COVERAGE, "coverage_id", payer="payor_reference"), "coverage_id", "left")
         .join(broadcast_if_small(enrolment(resources)), "service_month", "left")
     )
-    allowed = "coalesce(allowed, {})".format(array_sum("array(paid_amount, member_responsibility)"))
     remaining = named(
-        provider_name="provider_id",
-        paid_date="date(NULL)",
-        billed_amount=f"coalesce(submitted, {allowed})",
-        allowed_amount=allowed,
-        member_months="members",
-        medicare_benchmark_amount="0D",
+        provider_name="provider_id", paid_date="date(NULL)", member_months="members", medicare_benchmark_amount="0D"
     )
     return typed_claims(described.select("*", *remaining))

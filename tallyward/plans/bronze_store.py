@@ -10,6 +10,7 @@ from tallyward.functions.parsing import utc_date
 from tallyward.operators.fhir import bronze
 from tallyward.operators.relational import broadcast_if_small, first_per_key, overall, union_all
 from tallyward.session import concurrently
+from tallyward.sources.fhir_files import DEFAULT_SOURCE_SYSTEM, read_fhir_files
 from tallyward.sources.filesystem import first_data_file
 from tallyward.sources.scratch import staging
 
@@ -82,3 +83,12 @@ class BronzeStore:
 
     def _records(self, kind: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{kind}", recursiveFileLookup=True)
+
+
+def run(
+    spark: SparkSession, files: str, output: str, run_id: str | None = None, source_system: str = DEFAULT_SOURCE_SYSTEM
+) -> DataFrame:
+    """Merge newly landed FHIR files into the Bronze store at ``output``; returns the audit of all its runs."""
+    store = BronzeStore(spark, output)
+    store.merge(read_fhir_files(spark, files, source_system), run_id or bronze.new_run_id())
+    return store.audit()

@@ -3,13 +3,13 @@
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.operators.claims import review_model
 from tallyward.operators.claims.review_model import ModelSettings
-from tallyward.session import concurrently
-from tallyward.sources.scratch import materialize
+from tallyward.plans.inputs import benchmarked_claims
+from tallyward.sources.scratch import materialize, staging
 from tallyward.sources.sinks import Publisher, as_records
 
 
@@ -18,14 +18,11 @@ def train_and_score(
 ) -> DataFrame:
     """Write the ``model`` and its ``model_card``, and return the label, split and score of every claim."""
     labelled = materialize(review_model.labelled_claims(claims, reviews))
-    model = review_model.train(labelled.where("data_split = 'train'"), settings)
-
-    def describe() -> None:
-        quality = as_records(review_model.evaluate(review_model.with_review_score(labelled, model)), "quality")
-        parameters = F.struct(*(F.lit(value).alias(name) for name, value in asdict(settings).items()))
-        Publisher(output).json("model_card", quality.withColumn("parameters", parameters))
-
-    concurrently(claims.sparkSession, {"model": lambda: model.write().overwrite().save(f"{output}/model"), "card": describe})
+    review_model.train(labelled.where("data_split = 'train'"), settings).write().overwrite().save(f"{output}/model")
+    model = PipelineModel.load(f"{output}/model")
+    quality = as_records(review_model.evaluate(review_model.with_review_score(labelled, model)), "quality")
+    parameters = F.struct(*(F.lit(value).alias(name) for name, value in asdict(settings).items()))
+    Publisher(output).json("model_card", quality.withColumn("parameters", parameters))
     scores = review_model.with_review_score(claims, model).select("claim_id", "review_score")
     return scores.join(labelled.select("claim_id", "label", "data_split"), "claim_id", "left").selectExpr(
         "claim_id", "label", "coalesce(data_split, 'unlabelled') AS data_split", "review_score"
@@ -35,3 +32,17 @@ def train_and_score(
 def score_new_claims(claims: DataFrame, output: str) -> DataFrame:
     """Add ``review_score`` to benchmarked claims, using the model that was stored under ``output``."""
     return review_model.with_review_score(claims, PipelineModel.load(f"{output}/model"))
+
+
+def run(
+    spark: SparkSession,
+    claims: str,
+    reviews: str,
+    output: str,
+    fee_schedule: str | None = None,
+    provider_services: str | None = None,
+) -> DataFrame:
+    """Train and store the review model, and write the ``scores`` of all claims, which it returns."""
+    with staging(spark) as stage:
+        benchmarked = stage(benchmarked_claims(spark, claims, fee_schedule, provider_services))
+        return Publisher(output).table("scores", train_and_score(benchmarked, spark.read.parquet(reviews), output))

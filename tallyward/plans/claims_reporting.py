@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.expressions import named
 from tallyward.operators.claims import anomalies, benchmarks, providers, reimbursement, scenarios, summaries
-from tallyward.operators.claims.cleaning import clean_claims
 from tallyward.operators.claims.executive import executive_kpis
 from tallyward.operators.claims.forecast import forecast
 from tallyward.operators.claims.segmentation import with_segments
 from tallyward.operators.relational import union_all
+from tallyward.plans.inputs import benchmarked_claims
 from tallyward.session import concurrently
-from tallyward.sources.benchmark_files import read_fee_schedule, read_provider_services
-from tallyward.sources.claim_feed import read_claim_feed
+from tallyward.sources.benchmark_files import read_provider_services
 from tallyward.sources.scratch import materialize, staging
 from tallyward.sources.sinks import Publisher, control_totals
 
@@ -117,15 +116,13 @@ def run(
     Both benchmark inputs are optional. Without them, claims keep their own benchmark.
     """
     publisher = Publisher(output)
-    rates = benchmarks.current_rates(read_fee_schedule(spark, fee_schedule))
     services = benchmarks.clean_services(read_provider_services(spark, provider_services))
-    clean = clean_claims(read_claim_feed(spark, claims))
 
     def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return publisher.csv(f"tables/{name}", build())
 
     with staging(spark) as stage:
-        analysis = Analysis.of(stage(benchmarks.with_benchmarks(clean, rates, services)))
+        analysis = Analysis.of(stage(benchmarked_claims(spark, claims, fee_schedule, provider_services)))
         tables = {name: partial(publish, name, build) for name, build in _reports(analysis, services).items()}
         summary = {
             "headlines": lambda: publisher.json("summary/executive_kpis", analysis.headlines()),

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyward.operators.fhir.extraction import MANIFEST_SCHEMA, latest_reports
+from tallyward.operators.fhir.extraction import MANIFEST_SCHEMA, latest_reports, pending_targets
 from tallyward.operators.validation import require_columns
+from tallyward.sources.sinks import Publisher
 from tallyward.sources.snapshots import Snapshots
-from tallyward.sources.tables import empty_table
+from tallyward.sources.tables import empty_table, read_csv_or_parquet
 
 
 @dataclass(frozen=True)
@@ -34,3 +35,10 @@ class ExtractionManifest:
         require_columns(reports.columns, stored.columns, "batch of status reports")
         merged = latest_reports(stored.unionByName(reports.select(*stored.columns)))
         return snapshots.write(max(snapshots.versions(), default=0) + 1, merged)
+
+
+def run(spark: SparkSession, reports: str, targets: str, output: str) -> DataFrame:
+    """Apply new status reports to the ``manifest``, and write and return the targets that are still ``pending``."""
+    manifest = ExtractionManifest(spark, f"{output}/manifest").upsert(spark.read.parquet(reports))
+    pending = pending_targets(read_csv_or_parquet(spark, targets), manifest).drop("report_count")
+    return Publisher(output).csv("pending", pending)

@@ -7,6 +7,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.fhir import gold, quality, silver
+from tallyward.plans.inputs import benchmarked_claims, curated_resources
 from tallyward.session import concurrently
 from tallyward.sources.sinks import Publisher, control_totals
 
@@ -30,10 +31,21 @@ def register_views(claims: DataFrame, resources: DataFrame) -> Mapping[str, Data
     return views
 
 
-def run(spark: SparkSession, claims: DataFrame, resources: DataFrame, output: str) -> DataFrame:
-    """Store both inputs, register the views for this session, write every report and return its row count."""
+def run(
+    spark: SparkSession,
+    claims: str,
+    files: str,
+    dictionary: str,
+    output: str,
+    fee_schedule: str | None = None,
+    provider_services: str | None = None,
+) -> DataFrame:
+    """Register the views for this session, write every report and return its row count."""
     publisher = Publisher(output)
-    inputs = {"claims": claims, "resources": resources}
+    inputs = {
+        "claims": benchmarked_claims(spark, claims, fee_schedule, provider_services),
+        "resources": curated_resources(spark, files, dictionary),
+    }
     register_views(**concurrently(spark, {n: partial(publisher.table, f"base/{n}", rows) for n, rows in inputs.items()}))
 
     def publish(name: str, statement: str) -> DataFrame:

@@ -3,47 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.plans import claims_reporting, fhir_layers, fhir_profile, sql_reports
-from tallyward.queries.claims import claims_benchmarked
-from tallyward.queries.silver import resources
+from tallyward.queries.locations import claim_locations, fhir_locations
 from tallyward.sources.scratch import new_folder
 
 
-def _fhir_inputs(data_dir: str) -> tuple[str, str]:
-    return f"{data_dir}/fhir_files.parquet", f"{data_dir}/adjudication_codes.parquet"
-
-
 def claims_reporting_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every flat-claims report; the result has the rows and paid total of each."""
-    return claims_reporting.run(
-        spark,
-        claims=f"{data_dir}/claim_extract.parquet",
-        output=output or new_folder(spark, "claims-reporting"),
-        fee_schedule=f"{data_dir}/fee_schedule.parquet",
-        provider_services=f"{data_dir}/provider_services.parquet",
-    )
+    output = output or new_folder(spark, "claims-reporting")
+    return claims_reporting.run(spark, output=output, **claim_locations(data_dir))
 
 
 def fhir_profile_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Explore the landed FHIR files; the result summarises what they hold."""
-    return fhir_profile.run(spark, *_fhir_inputs(data_dir), output or new_folder(spark, "fhir-profile"))
+    output = output or new_folder(spark, "fhir-profile")
+    return fhir_profile.run(spark, output=output, **fhir_locations(data_dir))
 
 
 def fhir_bronze_silver_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write Bronze, Silver and the quality results; the result counts what was written."""
-    return fhir_layers.run_ingest(spark, *_fhir_inputs(data_dir), output or new_folder(spark, "fhir-ingest"))
+    output = output or new_folder(spark, "fhir-ingest")
+    return fhir_layers.run_ingest(spark, output=output, **fhir_locations(data_dir))
 
 
 def fhir_gold_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write Bronze, Silver and Gold; the result has the job's metrics."""
-    return fhir_layers.run_reimbursement(spark, *_fhir_inputs(data_dir), output or new_folder(spark, "fhir-gold"))
+    output = output or new_folder(spark, "fhir-gold")
+    return fhir_layers.run_reimbursement(spark, output=output, **fhir_locations(data_dir))
 
 
 def fhir_population_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the de-duplicated layers and manifests; the result has the rows and submitted total of each."""
-    return fhir_layers.run_population(spark, *_fhir_inputs(data_dir), output or new_folder(spark, "fhir-population"))
+    output = output or new_folder(spark, "fhir-population")
+    return fhir_layers.run_population(spark, output=output, **fhir_locations(data_dir))
 
 
 def sql_report_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the SQL views and write the 22 standard reports; the result has the rows of each."""
-    claims, fhir = claims_benchmarked(spark, data_dir), resources(spark, data_dir)
-    return sql_reports.run(spark, claims, fhir, output or new_folder(spark, "sql-reports"))
+    output = output or new_folder(spark, "sql-reports")
+    return sql_reports.run(spark, output=output, **claim_locations(data_dir), **fhir_locations(data_dir))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.claims.summaries import monthly_trends
 from tallyward.operators.fhir import claims_fact, manifests, quality, silver
-from tallyward.queries.bronze import adjudication_dictionary, bronze_deduplicated, unpacked
+from tallyward.plans.inputs import curated_resources
+from tallyward.queries.bronze import bronze_deduplicated
+from tallyward.queries.locations import fhir_locations
 from tallyward.sources.scratch import materialize
 
 _NESTED_PARTS = ("lines", "financials", "diagnoses", "providers")
@@ -12,12 +14,12 @@ _NESTED_PARTS = ("lines", "financials", "diagnoses", "providers")
 
 def resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each valid resource, typed, with its money mapped to categories."""
-    return silver.deduplicate(silver.normalise(unpacked(spark, data_dir), adjudication_dictionary(spark, data_dir)))
+    return curated_resources(spark, **fhir_locations(data_dir))
 
 
 def unpriced_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for queries that use no amounts, and so need no dictionary."""
-    return silver.deduplicate(silver.normalise(unpacked(spark, data_dir)))
+    return curated_resources(spark, fhir_locations(data_dir)["files"])
 
 
 def silver_patient(spark: SparkSession, data_dir: str) -> DataFrame:

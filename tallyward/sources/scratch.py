@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.expressions import named
 from tallyward.sources.filesystem import resolve
@@ -56,9 +56,10 @@ class Measured:
 
 def materialize_measured(frame: DataFrame, row_size: str = "1") -> Measured:
     """Materialize a frame and add up ``row_size`` in the same pass; by default that counts the rows."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *named(size=f"coalesce(sum({row_size}), 0)")))
-    return Measured(stored, observation.get["size"])
+    observed = frame.observe("size", *named(size=f"coalesce(sum({row_size}), 0)"))
+    stored = materialize(observed)
+    # An Observation would wait for a listener event, and a busy cluster may drop those.
+    return Measured(stored, observed._jdf.queryExecution().observedMetrics().apply("size").getLong(0))
 
 
 @contextmanager

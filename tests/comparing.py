@@ -38,12 +38,24 @@ def assert_same_frames(found: DataFrame, wanted: DataFrame) -> None:
     assert_same_rows(_rows(found.select(*wanted.columns).toArrow()), _rows(wanted.toArrow()))
 
 
-def assert_matches_sql(found: DataFrame, statement: str, data_dir: str, ignoring: Sequence[str] = ()) -> None:
-    """The same columns and rows as a DuckDB statement over the tables of a folder."""
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-        wanted = database.sql(statement).to_arrow_table()
-    result = found.toArrow().drop_columns(list(ignoring))
+        return database.sql(statement).to_arrow_table()
+
+
+def assert_matches_sql(found: pa.Table, statement: str, data_dir: str, ignoring: Sequence[str] = ()) -> None:
+    """The same columns and rows as a DuckDB statement."""
+    result, wanted = found.drop_columns(list(ignoring)), run_sql(statement, data_dir)
     assert result.column_names == wanted.column_names, f"{result.column_names} instead of {wanted.column_names}"
     assert_same_rows(_rows(result), _rows(wanted))
+
+
+def values(frame: DataFrame, key: str, *columns: str) -> dict:
+    """The given column, or a tuple of several, by a unique key column."""
+    rows = frame.selectExpr(key, *columns).collect()
+    by_key = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+    assert len(by_key) == len(rows), f"{key} repeats"
+    return by_key
