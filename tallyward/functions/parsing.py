@@ -10,9 +10,12 @@ _SECONDS_PER_DAY = 86_400
 
 
 def number(text: str) -> str:
-    """A finite decimal with optional sign, exponent and outer spaces, as a double."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"if(string({text}) RLIKE r'{_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)"
+    """A finite decimal with optional sign, exponent and outer spaces, as a double.
+
+    Junk never reaches the cast, which would throw and catch an exception for each such value.
+    """
+    value = f"double(if(string({text}) RLIKE r'{_NUMBER}', {text}, NULL))"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def full_date(text: str) -> str:

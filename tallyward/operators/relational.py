@@ -33,8 +33,11 @@ def top_rows(frame: DataFrame, limit: int, order: Sequence[str], by: Sequence[st
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One whole row per key: the first in the given order. Null keys are equal."""
-    return top_rows(frame, 1, order, by=key).drop("position")
+    """One whole row per key: the first in the given order. Null keys are equal.
+
+    Spark sorts fastest by the first eight bytes of a key, which ids tend to share, so a hash goes in front.
+    """
+    return top_rows(frame, 1, order, by=[f"xxhash64({', '.join(key)})", *key]).drop("position")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
