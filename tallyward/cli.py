@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.plans import (
@@ -13,8 +13,10 @@ from tallyward.plans import (
     claims_ingest,
     claims_reporting,
     extraction_manifest,
-    fhir_layers,
+    fhir_ingest,
+    fhir_population,
     fhir_profile,
+    fhir_reimbursement,
     sql_reports,
 )
 from tallyward.session import build_session
@@ -51,9 +53,9 @@ _JOBS: dict[str, tuple[Callable[..., DataFrame | StreamingQuery], Sequence[str],
     "claims-report": (claims_reporting.run, ("claims", "output"), _BENCHMARKS),
     "claims-review": (claim_review.run, ("claims", "reviews", "output"), _BENCHMARKS),
     "fhir-profile": (fhir_profile.run, _FHIR, ()),
-    "fhir-ingest": (fhir_layers.run_ingest, _FHIR, _LAYERS),
-    "fhir-gold": (fhir_layers.run_reimbursement, _FHIR, (*_LAYERS, "high_cost_threshold")),
-    "fhir-population": (fhir_layers.run_population, _FHIR, (*_LAYERS, "high_cost_threshold")),
+    "fhir-ingest": (fhir_ingest.run, _FHIR, _LAYERS),
+    "fhir-gold": (fhir_reimbursement.run, _FHIR, (*_LAYERS, "high_cost_threshold")),
+    "fhir-population": (fhir_population.run, _FHIR, (*_LAYERS, "high_cost_threshold")),
     "bronze-merge": (bronze_store.run, ("files", "output"), ("run_id", "source_system")),
     "extraction-resume": (extraction_manifest.run, ("reports", "targets", "output"), ()),
     "sql-reports": (sql_reports.run, ("claims", *_FHIR), _BENCHMARKS),

@@ -8,8 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.expressions import chosen, double, exceeds, first_label, named, reaches, z_score
-from tallyward.functions.money import to_units
+from tallyward.functions.expressions import chosen, double, exceeds, first_label, named, reaches, record, z_score
 from tallyward.operators.claims.measures import summarise
 from tallyward.operators.ranking import exact_quantiles
 from tallyward.operators.relational import overall, union_all, window
@@ -31,10 +30,10 @@ def with_z_score(frame: DataFrame, column: str) -> DataFrame:
 def with_fence_flag(frame: DataFrame, column: str, multiplier: float = 1.5) -> DataFrame:
     """Add ``outside_fences``: more than ``multiplier`` interquartile ranges beyond the nearer quartile."""
     quartiles = exact_quantiles(frame, column, interpolate=True, q1=0.25, q3=0.75)
-    fenced = frame.withColumn("_quartiles", quartiles.select(F.struct("q1", "q3")).scalar())
-    value, q1, q3 = (to_units(amount) for amount in (column, "round(_quartiles.q1, 9)", "round(_quartiles.q3, 9)"))
-    outside = f"greatest({q1} - {value}, {value} - {q3}) > {double(multiplier)} * ({q3} - {q1})"
-    return fenced.select(*frame.columns, *named(outside_fences=outside))
+    reach = f"{double(multiplier)} * (q3 - q1)"
+    fences = quartiles.selectExpr(record(low=f"round(q1 - {reach}, 8)", high=f"round(q3 + {reach}, 8)"))
+    outside = named(outside_fences=f"{column} < _fences.low OR {column} > _fences.high")
+    return frame.withColumn("_fences", fences.scalar()).select(*frame.columns, *outside)
 
 
 def high_billed_claims(claims: DataFrame, limit: int = 150) -> DataFrame:

@@ -56,7 +56,7 @@ def with_segments(providers: DataFrame, clusters: int = 4, seed: int = 42, resta
     profiles.sort(key=lambda profile: profile.provider_cluster)
     found = ", ".join(str(profile.provider_cluster) for profile in profiles)
     number = f"int(array_position(array({found}), provider_cluster)) - 1"
-    segment = f"string(array({', '.join(map(quoted, _labels(profiles)))})[{number}])"
+    segment = f"string(get(array({', '.join(map(quoted, _labels(profiles)))}), {number}))"
     return assigned.select(*providers.columns, *named(provider_cluster=number, provider_segment=segment))
 
 

@@ -1,53 +1,73 @@
 """The twelve Gold tables together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from tallyward.operators.fhir import membership, population, quality, reimbursement, silver
 from tallyward.session import concurrently
 
-Store = Callable[[str, DataFrame], DataFrame]
 
+class Gold:
+    """Builds Gold tables from stored resources, each at most once.
 
-def _unstored(name: str, table: DataFrame) -> DataFrame:
-    return table
+    If ``store`` is given, each table goes through it, and tables that derive from it read what it returned.
+    """
 
+    def __init__(
+        self,
+        resources: DataFrame,
+        high_cost_threshold: float = population.HIGH_COST_THRESHOLD,
+        store: Callable[[str, DataFrame], DataFrame] | None = None,
+    ) -> None:
+        self._resources = resources
+        self._high_cost_threshold = high_cost_threshold
+        self._store = store
+        self._builders: dict[str, Callable[[DataFrame], DataFrame]] = {
+            "gold_spending_concentration": self._spending_concentration,
+            "gold_provider_population": self._provider_population,
+            "gold_financial_components": self._financial_components,
+            "gold_high_cost_claims": self._high_cost_claims,
+            "gold_pmpm": self._pmpm,
+            "gold_claim_type_summary": reimbursement.claim_type_summary,
+            "gold_service_cost": reimbursement.service_cost,
+            "gold_provider_reimbursement": reimbursement.provider_reimbursement,
+            "gold_member_months": membership.member_months,
+            "gold_quality_summary": quality.completeness,
+            "gold_monthly_reimbursement": reimbursement.monthly_reimbursement,
+            "gold_patient_utilization": reimbursement.patient_utilization,
+        }
+        self._locks = {name: Lock() for name in self._builders}
+        self._built: dict[str, DataFrame] = {}
 
-def tables(
-    resources: DataFrame, high_cost_threshold: float = population.HIGH_COST_THRESHOLD, store: Store = _unstored
-) -> dict[str, DataFrame]:
-    """Build Gold from stored resources. Each table goes through ``store`` before others are derived from it."""
-    costs = population.claim_costs(resources)
+    def table(self, name: str) -> DataFrame:
+        """One table."""
+        with self._locks[name]:
+            if name not in self._built:
+                table = self._builders[name](self._resources)
+                self._built[name] = self._store(name, table) if self._store else table
+            return self._built[name]
 
-    def build_all(builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        def build(name: str) -> DataFrame:
-            return store(name, builders[name]())
+    def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The named tables or all twelve, built side by side."""
+        wanted = self._builders if names is None else names
+        return concurrently(self._resources.sparkSession, {name: partial(self.table, name) for name in wanted})
 
-        return concurrently(resources.sparkSession, {name: partial(build, name) for name in builders})
+    def _spending_concentration(self, resources: DataFrame) -> DataFrame:
+        spending = population.patient_spending(population.claim_costs(resources))
+        utilization = self.table("gold_patient_utilization")
+        return population.spending_concentration(spending, utilization, membership.active_months(resources))
 
-    gold = build_all(
-        {
-            "gold_patient_utilization": lambda: reimbursement.patient_utilization(resources),
-            "gold_monthly_reimbursement": lambda: reimbursement.monthly_reimbursement(resources),
-            "gold_claim_type_summary": lambda: reimbursement.claim_type_summary(resources),
-            "gold_service_cost": lambda: reimbursement.service_cost(resources),
-            "gold_provider_reimbursement": lambda: reimbursement.provider_reimbursement(resources),
-            "gold_member_months": lambda: membership.member_months(resources),
-            "gold_quality_summary": lambda: quality.completeness(resources),
-        }
-    )
-    return gold | build_all(
-        {
-            "gold_spending_concentration": lambda: population.spending_concentration(
-                population.patient_spending(costs), gold["gold_patient_utilization"], membership.active_months(resources)
-            ),
-            "gold_pmpm": lambda: membership.pmpm(gold["gold_monthly_reimbursement"], membership.enrolment(resources)),
-            "gold_financial_components": lambda: reimbursement.financial_components(
-                silver.claim_line_financials(resources)
-            ),
-            "gold_high_cost_claims": lambda: population.high_cost_claims(costs, high_cost_threshold),
-            "gold_provider_population": lambda: population.provider_population(population.provider_activity(resources)),
-        }
-    )
+    def _provider_population(self, resources: DataFrame) -> DataFrame:
+        return population.provider_population(population.provider_activity(resources))
+
+    def _financial_components(self, resources: DataFrame) -> DataFrame:
+        return reimbursement.financial_components(silver.claim_line_financials(resources))
+
+    def _high_cost_claims(self, resources: DataFrame) -> DataFrame:
+        return population.high_cost_claims(population.claim_costs(resources), self._high_cost_threshold)
+
+    def _pmpm(self, resources: DataFrame) -> DataFrame:
+        return membership.pmpm(self.table("gold_monthly_reimbursement"), membership.enrolment(resources))

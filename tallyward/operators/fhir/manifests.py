@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tallyward.functions.expressions import named, quoted, record, rows
+from tallyward.functions.expressions import named
 from tallyward.operators.fhir import silver
 from tallyward.operators.fhir.bronze import ROW_KEY
 from tallyward.operators.fhir.schemas import CLAIM, COVERAGE, PATIENT
+from tallyward.operators.metrics import listed, tally
 from tallyward.operators.relational import broadcast_if_small, overall, side_by_side, union_all
 
 SECTIONS = (
@@ -19,16 +20,6 @@ SECTIONS = (
 )
 
 
-def tally(frame: DataFrame, section: str, name: str, value: str = "count(*)") -> DataFrame:
-    """A section of a long metrics table: one row per value of the ``name`` expression."""
-    return frame.groupBy(*named(section=quoted(section), name=name)).agg(*named(value=value))
-
-
-def listed(figures: DataFrame, section: str) -> DataFrame:
-    """A section of a long metrics table: one row per column of a one-row frame."""
-    return figures.selectExpr(rows(record(section=quoted(section), name=quoted(c), value=c) for c in figures.columns))
-
-
 def silver_counts(resources: DataFrame) -> DataFrame:
     """The number of rows of each Silver table, in one row."""
     return resources.agg(
@@ -44,17 +35,6 @@ def silver_counts(resources: DataFrame) -> DataFrame:
     )
 
 
-def line_reconciliation(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row: the span of service, and whether there are as many lines as the headers announce."""
-    announced = named(
-        service_date_min="min(service_start)",
-        service_date_max="max(service_end)",
-        announced_line_count="coalesce(sum(line_item_count), 0)",
-    )
-    figures = side_by_side([headers.agg(*announced), lines.agg(*named(line_count="count(*)"))])
-    return figures.select("*", *named(lines_reconcile="announced_line_count = line_count"))
-
-
 def dataset_manifest(bronze: DataFrame, resources: DataFrame) -> DataFrame:
     """Size, provenance, claim mix, code systems and provider mix, as ``section``, ``name`` and ``value``."""
     claims = silver.claims(resources)

@@ -5,6 +5,8 @@ page ``ahead``. Joining each walk to the walk of that page doubles its length, s
 takes twenty joins, and the table never has more than one row per page.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import named, record
@@ -12,7 +14,7 @@ from tallyward.functions.nested import count_where, first_where
 from tallyward.operators.fhir.bronze import with_document
 from tallyward.operators.fhir.schemas import array, struct
 from tallyward.operators.relational import broadcast_if_small, first_per_key, union_all
-from tallyward.sources.scratch import Measured, materialize_measured
+from tallyward.sources.scratch import materialize, staging
 
 _IS_OPEN = "end_state IS NULL"
 
@@ -70,22 +72,20 @@ def _doubled(walks: DataFrame) -> DataFrame:
     return union_all([walks.where(f"NOT ({_IS_OPEN})"), extended])
 
 
-def _counting_open(walks: DataFrame) -> Measured:
-    return materialize_measured(walks, f"int({_IS_OPEN})")
-
-
-def _follow(walks: Measured) -> Measured:
-    """Double until every walk has ended, or those still open have gone all the way round their loops.
+def _follow(walks: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, bool]:
+    """Double until every walk has ended or has gone all the way round a loop; also tell if any has looped.
 
-    While any open walk can end, each round ends at least one. Once a round ends none, the rest lead into
-    loops, and they are long enough when they span as many pages as there are open walks.
+    Three counts fall until then: that of open walks while any can still end, that of the pages ahead of
+    them while any has not reached its loop, and that of their least URLs while any loop is not yet spanned.
     """
-    span = 1
-    while walks.size > 0:
-        were_open, walks, span = walks.size, _counting_open(_doubled(walks.frame)), 2 * span
-        if walks.size == were_open and span >= walks.size:
-            break
-    return walks
+    progress = named(open="count(*)", stops="count(DISTINCT ahead)", names="count(DISTINCT least_url)")
+    before = None
+    while True:
+        now = walks.where(_IS_OPEN).agg(*progress).first()
+        if now.open == 0 or now == before:
+            return walks, now.open > 0
+        # A checkpoint would inherit the join's size estimate, which squares with every doubling.
+        before, walks = now, stage(_doubled(walks))
 
 
 def _with_loops_closed(pages: DataFrame, endless: DataFrame) -> DataFrame:
@@ -105,10 +105,12 @@ def _with_loops_closed(pages: DataFrame, endless: DataFrame) -> DataFrame:
 
 def page_chains(files: DataFrame) -> DataFrame:
     """For each page without a previous link: how far its next links lead, and how the chain ends."""
-    pages = _counting_open(search_pages(files))
-    walks = _follow(pages)
-    chains = walks.frame.where(f"NOT ({_IS_OPEN})")
-    if walks.size > 0:
-        looping = _with_loops_closed(pages.frame, walks.frame.where(_IS_OPEN))
-        chains = union_all([chains, _follow(_counting_open(looping)).frame])
-    return chains.where("is_start").selectExpr("url AS start_url", "page_count", "entry_count", "last_url", "end_state")
+    with staging(files.sparkSession) as stage:
+        pages = stage(search_pages(files))
+        walks, looped = _follow(pages, stage)
+        chains = walks.where(f"NOT ({_IS_OPEN})")
+        if looped:
+            loops, _ = _follow(stage(_with_loops_closed(pages, walks.where(_IS_OPEN))), stage)
+            chains = union_all([chains, loops])
+        started = chains.where("is_start").withColumnRenamed("url", "start_url")
+        return materialize(started.select("start_url", "page_count", "entry_count", "last_url", "end_state"))

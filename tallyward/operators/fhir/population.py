@@ -93,11 +93,13 @@ def spending_concentration(spending: DataFrame, utilization: DataFrame, active_m
     return with_spending_shares(ranked.select(*profiles.columns, *named(population_percentile="spend.through / spend.size")))
 
 
-def provider_activity(resources: DataFrame) -> DataFrame:
+def provider_activity(resources: DataFrame, *, line_grain: bool = False) -> DataFrame:
     """Volume and attributable cost per provider, role and source.
 
-    A claim's cost counts once, not once per line, and only for a sole provider.
+    A claim's cost counts only for a sole provider, and once. ``line_grain`` counts it once per line instead,
+    which overstates cost and serves only to reconcile with reports that were built that way.
     """
+    counted = "sole_provider" if line_grain else "sole_provider AND line_place = 0"
     key = named(
         provider_identifier="coalesce(provider_identifier, provider_reference)",
         provider_role="provider_role_code",
@@ -108,7 +110,7 @@ def provider_activity(resources: DataFrame) -> DataFrame:
         claim_count=CLAIM_COUNT,
         claim_line_count=NUMBERED_LINE_COUNT,
         unique_service_count=SERVICE_COUNT,
-        attributable_cost_basis_total=exact_sum("cost_basis_amount", where="sole_provider AND line_place = 0"),
+        attributable_cost_basis_total=exact_sum("cost_basis_amount", where=counted),
     )
     averages = named(
         average_cost_per_claim="try_divide(attributable_cost_basis_total, claim_count)",

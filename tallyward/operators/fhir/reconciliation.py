@@ -34,6 +34,7 @@ _FIGURES = {
     "gold_spending_concentration": {"patient_cost": exact_sum("total_cost_basis")},
     "gold_high_cost_claims": {"claim_cost": exact_sum("cost_basis_amount")},
 }
+GOLD_TABLES = tuple(table for table in _FIGURES if table.startswith("gold_"))
 # The two figures that each check compares.
 _CHECKS = {
     "bronze_patients": ("bronze_patients", "patients"),
@@ -49,6 +50,17 @@ _CHECKS = {
 }
 
 
+def line_reconciliation(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row: the span of service, and whether there are as many lines as the headers announce."""
+    announced = named(
+        service_date_min="min(service_start)",
+        service_date_max="max(service_end)",
+        announced_line_count="coalesce(sum(line_item_count), 0)",
+    )
+    figures = side_by_side([headers.agg(*announced), lines.agg(*named(line_count="count(*)"))])
+    return figures.select("*", *named(lines_reconcile="announced_line_count = line_count"))
+
+
 def reconcile(bronze: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Ten checks, each side measured in its own layer's table; ``tables`` holds Silver and Gold by name.
 

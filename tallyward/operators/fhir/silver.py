@@ -19,6 +19,7 @@ from tallyward.operators.relational import first_per_key
 
 SUPPORTED_CLAIM_TYPES = ("PDE", "CARRIER", "OUTPATIENT")
 UNSUPPORTED = "unsupported"
+CLAIM_PARTS = ("lines", "financials", "diagnoses", "providers")
 
 # The analytical categories that become amount columns of a line.
 LINE_AMOUNTS = (
@@ -216,6 +217,11 @@ def deduplicate(resources: DataFrame) -> DataFrame:
     return first_per_key(resources, IDENTITY, DELIVERY_ORDER)
 
 
+def with_parts_only(resources: DataFrame, *parts: str) -> DataFrame:
+    """Drop the other ``CLAIM_PARTS``, which are then neither computed nor shuffled."""
+    return resources.drop(*(part for part in CLAIM_PARTS if part not in parts))
+
+
 def _of_type(resources: DataFrame, resource_type: str) -> DataFrame:
     return resources.where(f"resource_type = '{resource_type}'")
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.claims import review_model
 from tallyward.operators.claims.review_model import ModelSettings
+from tallyward.operators.metrics import as_records
 from tallyward.plans.inputs import benchmarked_claims
 from tallyward.sources.scratch import materialize, staging
-from tallyward.sources.sinks import Publisher, as_records
+from tallyward.sources.sinks import Publisher
 
 
 def train_and_score(

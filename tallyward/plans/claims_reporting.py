@@ -12,12 +12,13 @@ from tallyward.operators.claims import anomalies, benchmarks, providers, reimbur
 from tallyward.operators.claims.executive import executive_kpis
 from tallyward.operators.claims.forecast import forecast
 from tallyward.operators.claims.segmentation import with_segments
+from tallyward.operators.metrics import control_totals
 from tallyward.operators.relational import union_all
 from tallyward.plans.inputs import benchmarked_claims
 from tallyward.session import concurrently
 from tallyward.sources.benchmark_files import read_provider_services
 from tallyward.sources.scratch import materialize, staging
-from tallyward.sources.sinks import Publisher, control_totals
+from tallyward.sources.sinks import Publisher
 
 _LOG = logging.getLogger(__name__)
 _CONTROL_COLUMNS = ("paid_amount", "total_paid", "simulated_paid_amount")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.fhir import bronze, profiling
+from tallyward.operators.metrics import as_records
 from tallyward.operators.relational import side_by_side
 from tallyward.session import concurrently
 from tallyward.sources.fhir_files import read_fhir_files
 from tallyward.sources.scratch import staging
-from tallyward.sources.sinks import Publisher, as_records
+from tallyward.sources.sinks import Publisher
 from tallyward.sources.tables import read_csv_or_parquet
 
 

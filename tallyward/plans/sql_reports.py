@@ -6,10 +6,12 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.fhir import gold, quality, silver
+from tallyward.operators.fhir import quality, silver
+from tallyward.operators.fhir.gold import Gold
+from tallyward.operators.metrics import control_totals
 from tallyward.plans.inputs import benchmarked_claims, curated_resources
 from tallyward.session import concurrently
-from tallyward.sources.sinks import Publisher, control_totals
+from tallyward.sources.sinks import Publisher
 
 
 def report_texts() -> dict[str, str]:
@@ -24,7 +26,7 @@ def register_views(claims: DataFrame, resources: DataFrame) -> Mapping[str, Data
         "claims_clean": claims,
         "silver_quality_checks": quality.silver_checks(resources),
         **silver.tables(resources),
-        **gold.tables(resources),
+        **Gold(resources).tables(),
     }
     for name, table in views.items():
         table.createOrReplaceTempView(name)

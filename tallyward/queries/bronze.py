@@ -45,6 +45,16 @@ def bronze_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.counts_by_type(unpacked(spark, data_dir))
 
 
+def bronze_invalid_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file or Bundle entry that cannot be used, with its position and the reason."""
+    return bronze.invalid_rows(unpacked(spark, data_dir))
+
+
+def profile_claim_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of raw claims of each type."""
+    return profiling.claim_type_counts(unpacked(spark, data_dir))
+
+
 def profile_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path of the raw resources, with its shape and how often it is missing."""
     return json_paths.path_profile(unpacked(spark, data_dir))

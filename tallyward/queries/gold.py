@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.fhir import findings, gold, membership, population, quality, reimbursement, silver
+from tallyward.operators.fhir import findings, membership, population, quality, reconciliation, reimbursement, silver
+from tallyward.operators.fhir.gold import Gold
 from tallyward.operators.fhir.population import HIGH_COST_THRESHOLD
-from tallyward.operators.fhir.reconciliation import reconcile
+from tallyward.plans.fhir_population import write_population_metrics
 from tallyward.queries.bronze import bronze_deduplicated
 from tallyward.queries.silver import resources, silver_claim_line_financial, unpriced_resources
-from tallyward.sources.scratch import materialize
+from tallyward.session import concurrently
+from tallyward.sources.scratch import materialize, new_folder
+from tallyward.sources.sinks import Publisher
 
 
-def _stored(spark: SparkSession, data_dir: str, *unused: str) -> DataFrame:
-    """The resources for a query that reads them several times, so that the JSON is parsed only once."""
-    return materialize(resources(spark, data_dir).drop(*unused))
+def _stored(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """The resources with the given parts of each claim, parsed once for a query that reads them repeatedly."""
+    return materialize(silver.with_parts_only(resources(spark, data_dir), *parts))
 
 
 def gold_claim_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +25,7 @@ def gold_claim_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_financial_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts of every adjudication code per claim type."""
-    stored = _stored(spark, data_dir, "lines", "diagnoses", "providers")
-    return reimbursement.financial_components(silver.claim_line_financials(stored))
+    return Gold(_stored(spark, data_dir, "financials")).table("gold_financial_components")
 
 
 def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +70,13 @@ def gold_high_cost_claims(spark: SparkSession, data_dir: str, threshold: float =
 
 def gold_member_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covered months per patient and coverage type."""
-    return membership.member_months(materialize(unpriced_resources(spark, data_dir).select(*membership.MEMBERSHIP_COLUMNS)))
-
-
-def _pmpm(stored: DataFrame) -> DataFrame:
-    return membership.pmpm(reimbursement.monthly_reimbursement(stored), membership.enrolment(stored))
+    periods = unpriced_resources(spark, data_dir).select(*membership.MEMBERSHIP_COLUMNS)
+    return membership.member_months(materialize(periods))
 
 
 def gold_pmpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of payment per covered member per month, by claim type."""
-    return _pmpm(_stored(spark, data_dir, "financials", "diagnoses", "providers"))
+    return Gold(_stored(spark, data_dir, "lines")).table("gold_pmpm")
 
 
 def pmpm_opening_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +84,9 @@ def pmpm_opening_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.opening_months(gold_pmpm(spark, data_dir))
 
 
-def _concentration(stored: DataFrame, utilization: DataFrame) -> DataFrame:
-    spending = population.patient_spending(population.claim_costs(stored))
-    return population.spending_concentration(spending, utilization, membership.active_months(stored))
-
-
 def gold_spending_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients by spending, and how much of the total the costliest account for."""
-    stored = _stored(spark, data_dir, "financials", "diagnoses")
-    return _concentration(stored, reimbursement.patient_utilization(stored))
+    return Gold(_stored(spark, data_dir, "lines", "providers")).table("gold_spending_concentration")
 
 
 def gold_provider_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,30 +96,33 @@ def gold_provider_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete the claims of each type are."""
-    return quality.completeness(_stored(spark, data_dir, "diagnoses"))
+    return quality.completeness(_stored(spark, data_dir, "lines", "financials", "providers"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether counts and money agree between Bronze, Silver and Gold."""
-    stored = _stored(spark, data_dir)
-    return reconcile(bronze_deduplicated(spark, data_dir), silver.tables(stored) | gold.tables(stored))
+    stored = _stored(spark, data_dir, *silver.CLAIM_PARTS)
+    tables = silver.tables(stored) | Gold(stored).tables(reconciliation.GOLD_TABLES)
+    return reconciliation.reconcile(bronze_deduplicated(spark, data_dir), tables)
 
 
-def population_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population's spending, concentration, utilization and high-cost claims in one row."""
-    stored = _stored(spark, data_dir, "financials", "diagnoses")
+def population_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Spending, concentration, utilization and high-cost claims in one row, also written as JSON."""
+    stored = _stored(spark, data_dir, "lines", "providers")
     costs = population.claim_costs(stored)
-    return findings.population_metrics(
-        population.with_spending_shares(population.patient_spending(costs)),
-        materialize(reimbursement.patient_utilization(stored)),
-        membership.member_months(stored),
-        population.high_cost_claims(costs),
-    )
+    inputs = {
+        "concentration": lambda: population.with_spending_shares(population.patient_spending(costs)),
+        "utilization": lambda: materialize(reimbursement.patient_utilization(stored)),
+        "member_months": lambda: membership.member_months(stored),
+        "high_cost": lambda: population.high_cost_claims(costs),
+    }
+    metrics = findings.population_metrics(**concurrently(spark, inputs))
+    return write_population_metrics(Publisher(output or new_folder(spark, "population-metrics")), metrics)
 
 
 def population_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of patient spending, claims per patient and claims per provider."""
-    stored = _stored(spark, data_dir, "financials", "diagnoses")
+    stored = _stored(spark, data_dir, "lines", "providers")
     return findings.population_histograms(
         population.patient_spending(population.claim_costs(stored)),
         reimbursement.patient_utilization(stored),
@@ -136,10 +132,5 @@ def population_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_type_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim types compared by high-cost claims, typical PMPM and completeness."""
-    stored = _stored(spark, data_dir, "diagnoses")
-    return findings.claim_type_findings(
-        reimbursement.claim_type_summary(stored),
-        population.high_cost_claims(population.claim_costs(stored)),
-        _pmpm(stored),
-        quality.completeness(stored),
-    )
+    needed = ["gold_claim_type_summary", "gold_high_cost_claims", "gold_pmpm", "gold_quality_summary"]
+    return findings.claim_type_findings(*Gold(_stored(spark, data_dir, "lines", "financials", "providers")).tables(needed).values())

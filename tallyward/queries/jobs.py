@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.plans import claims_reporting, fhir_layers, fhir_profile, sql_reports
+from tallyward.plans import (
+    claims_reporting,
+    fhir_ingest,
+    fhir_population,
+    fhir_profile,
+    fhir_reimbursement,
+    sql_reports,
+)
 from tallyward.queries.locations import claim_locations, fhir_locations
 from tallyward.sources.scratch import new_folder
 
@@ -22,19 +29,19 @@ def fhir_profile_run(spark: SparkSession, data_dir: str, output: str | None = No
 def fhir_bronze_silver_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write Bronze, Silver and the quality results; the result counts what was written."""
     output = output or new_folder(spark, "fhir-ingest")
-    return fhir_layers.run_ingest(spark, output=output, **fhir_locations(data_dir))
+    return fhir_ingest.run(spark, output=output, **fhir_locations(data_dir))
 
 
 def fhir_gold_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write Bronze, Silver and Gold; the result has the job's metrics."""
     output = output or new_folder(spark, "fhir-gold")
-    return fhir_layers.run_reimbursement(spark, output=output, **fhir_locations(data_dir))
+    return fhir_reimbursement.run(spark, output=output, **fhir_locations(data_dir))
 
 
 def fhir_population_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the de-duplicated layers and manifests; the result has the rows and submitted total of each."""
     output = output or new_folder(spark, "fhir-population")
-    return fhir_layers.run_population(spark, output=output, **fhir_locations(data_dir))
+    return fhir_population.run(spark, output=output, **fhir_locations(data_dir))
 
 
 def sql_report_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

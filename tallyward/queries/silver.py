@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.claims.summaries import monthly_trends
-from tallyward.operators.fhir import claims_fact, manifests, quality, silver
+from tallyward.operators.fhir import claims_fact, quality, silver
+from tallyward.plans.fhir_population import write_beneficiary_manifest, write_dataset_manifest
 from tallyward.plans.inputs import curated_resources
 from tallyward.queries.bronze import bronze_deduplicated
 from tallyward.queries.locations import fhir_locations
-from tallyward.sources.scratch import materialize
-
-_NESTED_PARTS = ("lines", "financials", "diagnoses", "providers")
+from tallyward.sources.scratch import materialize, new_folder
+from tallyward.sources.sinks import Publisher
 
 
 def resources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +64,21 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhir_linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether claims refer to known patients and coverages and fall inside a covered period."""
-    return quality.linkage(materialize(unpriced_resources(spark, data_dir).drop(*_NESTED_PARTS)))
+    return quality.linkage(materialize(silver.with_parts_only(unpriced_resources(spark, data_dir))))
 
 
-def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, provenance, claim mix, code systems and provider mix of the data set."""
-    return manifests.dataset_manifest(bronze_deduplicated(spark, data_dir), materialize(resources(spark, data_dir)))
+def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The size, provenance, claim mix, code systems and provider mix of the data set, also written as JSON."""
+    publisher = Publisher(output or new_folder(spark, "dataset-manifest"))
+    stored = materialize(resources(spark, data_dir))
+    return write_dataset_manifest(publisher, bronze_deduplicated(spark, data_dir), stored)
 
 
-def beneficiary_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coverage and claims that the data set holds for every patient."""
-    stored = materialize(unpriced_resources(spark, data_dir).drop("financials", "diagnoses", "providers"))
-    return manifests.beneficiary_manifest(stored)
+def beneficiary_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The coverage and claims that the data set holds for every patient, also written as CSV."""
+    publisher = Publisher(output or new_folder(spark, "beneficiary-manifest"))
+    stored = materialize(silver.with_parts_only(unpriced_resources(spark, data_dir), "lines"))
+    return write_beneficiary_manifest(publisher, stored)
 
 
 def fhir_claims_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session of the command line, and helpers for running work in any session."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,13 +16,29 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# On one machine tasks are short, so large memory pages and a roaming young generation cost more than the work.
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
-def build_session(app_name: str = "tallyward", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("tallyward").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine, tuned for data that fits on it."""
+    cores = cores or os.cpu_count() or 1
+    layout = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**_LOCAL_SETTINGS, **layout, **(settings or {})})
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -1,13 +1,9 @@
 """Publishing results under an output location. Writing a name again replaces what it held."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyward.functions.expressions import named, quoted
-from tallyward.functions.money import exact_sum
-from tallyward.operators.relational import union_all
 from tallyward.sources.tables import CSV_DIALECT
 
 TABLE_FORMATS = ("parquet", "orc", "delta")
@@ -39,27 +35,3 @@ class Publisher:
     def json(self, name: str, document: DataFrame) -> None:
         """Write a frame as JSON, one object per row, so that a single row is a single document."""
         document.write.option("ignoreNullFields", False).mode("overwrite").json(f"{self.root}/{name}")
-
-
-def as_records(summary: DataFrame, field: str) -> DataFrame:
-    """A short summary table as one field of a one-row document."""
-    return summary.agg(*named(**{field: "array_sort(collect_list(struct(*)))"}))
-
-
-def as_sections(metrics: DataFrame, sections: Sequence[str]) -> DataFrame:
-    """A short table of ``section``, ``name`` and ``value`` as a one-row document with a field per section."""
-    entries = "collect_list(struct(name, value)) FILTER (WHERE section = {})"
-    return metrics.agg(*named(**{name: f"array_sort({entries.format(quoted(name))})" for name in sections}))
-
-
-def control_totals(tables: Mapping[str, DataFrame], amount_columns: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` of each table and, as ``control_total``, the sum of the first amount column that it has."""
-
-    def amounts(name: str, table: DataFrame) -> DataFrame:
-        amount = next((column for column in amount_columns if column in table.columns), "double(NULL)")
-        return table.select(*named(table_name=quoted(name), row="1", amount=amount))
-
-    spark = next(iter(tables.values())).sparkSession
-    names = spark.sql(f"SELECT explode(array({', '.join(map(quoted, tables))})) AS table_name")
-    stacked = union_all([names, *(amounts(name, table) for name, table in tables.items())])
-    return stacked.groupBy("table_name").agg(*named(row_count="count(row)", control_total=exact_sum("amount")))

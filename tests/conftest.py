@@ -8,22 +8,19 @@ from pyspark.sql import SparkSession
 
 from tallyward.operators.ranking import ROWS_PER_SLICE_SETTING
 from tallyward.operators.relational import BROADCAST_BYTES_SETTING
-from tallyward.session import build_session
+from tallyward.session import local_session
 from tests import awkward, samples
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("tallyward-tests", settings)
+    return local_session(settings=settings)
 
 
 @pytest.fixture
