@@ -31,10 +31,10 @@ def total(amount: str, where: str | None = None) -> str:
     return f"coalesce({exact_sum(amount, where)}, 0D)"
 
 
-def array_sum(amounts: str) -> str:
-    """The sum of an array's non-null amounts, null without any."""
-    step = f"if(part IS NULL, subtotal, coalesce(subtotal, 0D) + {to_units('part')})"
-    return from_units(f"aggregate({amounts}, double(NULL), (subtotal, part) -> {step})")
+def array_sum(array: str, amount: str, where: str = "true") -> str:
+    """The sum of an amount over an array's elements, which both expressions call ``it``; null without values."""
+    step = f"if({where} AND {amount} IS NOT NULL, coalesce(subtotal, 0D) + {to_units(amount)}, subtotal)"
+    return from_units(f"aggregate({array}, double(NULL), (subtotal, it) -> {step})")
 
 
 def difference(amount: str, other: str) -> str:

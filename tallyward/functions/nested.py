@@ -16,10 +16,9 @@ def present(array: str) -> str:
     return f"coalesce(filter({array}, it -> it IS NOT NULL), array())"
 
 
-def indexed(array: str) -> str:
-    """The non-null elements as structs of ``element`` and ``index``, its place in the whole array."""
-    numbered = f"transform({array}, (it, place) -> named_struct('index', place, 'element', it))"
-    return f"coalesce(filter({numbered}, it -> it.element IS NOT NULL), array())"
+def each(array: str, element: str, result: str) -> str:
+    """The result for each non-null element; ``<element>_index`` is its place in the whole array."""
+    return present(f"transform({array}, ({element}, {element}_index) -> if({element} IS NULL, NULL, {result}))")
 
 
 def concatenated(arrays: str) -> str:

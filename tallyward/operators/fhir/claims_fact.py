@@ -25,11 +25,12 @@ _LINE_PAID = """CASE claim_type_code
     ELSE coalesce(line.provider_paid_amount, line.covered_paid_amount) END"""
 _LINE_SHARE = """coalesce(line.beneficiary_paid_amount, line.part_d_patient_paid_amount,
     coalesce(line.deductible_amount, 0D) + coalesce(line.coinsurance_amount, 0D))"""
-_LINE_ALLOWED = f"coalesce(line.allowed_amount, line.part_d_total_drug_cost, coalesce({_LINE_PAID}, 0D) + {_LINE_SHARE})"
+_LINE_ALLOWED = f"""coalesce(line.allowed_amount, line.part_d_total_drug_cost,
+    coalesce({_LINE_PAID}, 0D) + {_LINE_SHARE})"""
 
 
 def _over_lines(amount: str) -> str:
-    return array_sum(f"transform(lines, line -> round({amount}, 4))")
+    return array_sum(f"transform(lines, line -> round({amount}, 4))", "it")
 
 
 def _flattened(claims: DataFrame) -> DataFrame:

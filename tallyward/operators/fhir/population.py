@@ -31,7 +31,7 @@ _TOP_PERCENTS = (1, 5, 10, 20)
 
 def _with_cost_basis(claims: DataFrame) -> DataFrame:
     """Add the cost basis; its amount is null for an unsupported type and for a claim without lines."""
-    sums = named(**{basis: f"coalesce({array_sum(f'lines.{basis}')}, 0D)" for basis in _COST_BASES})
+    sums = named(**{basis: f"coalesce({array_sum('lines', f'it.{basis}')}, 0D)" for basis in _COST_BASES})
     amount = " ".join(f"WHEN {applies} THEN {basis}" for basis, applies in _COST_BASES.items())
     basis = named(
         cost_basis_name=first_label(_COST_BASES, otherwise=silver.UNSUPPORTED),

@@ -23,6 +23,7 @@ _AMOUNT_MEANINGS = (
     "covered paid amount",
     "beneficiary paid amount",
 )
+_TEAM_LINKS = {"careTeamSequence": "STRING", "careTeamLinkId": "STRING"}
 _ITEM_ADJUDICATIONS = concatenated("claim.item.adjudication")
 
 
@@ -43,7 +44,7 @@ _ADJUDICATION_CODES = f"transform({_ITEM_ADJUDICATIONS}, adjudication -> {_ADJUD
 
 def _raw_claims(bronze: DataFrame, *standard: str, **custom: str) -> DataFrame:
     """``claim``, with only the wanted fields parsed, and its ``eob_type``."""
-    schema = struct(**{field: CLAIM_FIELDS[field] for field in ("type", *standard)}, **custom)
+    schema = struct(**{field: CLAIM_FIELDS[field] for field in ("type", *standard)} | custom)
     parsed = bronze.where(f"resource_type = '{CLAIM}'").select(*named(claim=f"from_json(raw_json, '{schema}')"))
     return parsed.select("claim", *named(eob_type=_EOB_TYPE))
 
@@ -145,8 +146,15 @@ def code_inventory(bronze: DataFrame) -> DataFrame:
         coded = f"transform({concatenated(f'{found}.coding')}, it -> {coding})"
         return f"{coded}, transform({present(f'{found}.text')}, it -> {text})"
 
+    concept = struct(coding=array(schemas.texts("system", "code", "version")), text="STRING")
+    adjudications = array(struct(category=concept))
     claims = _raw_claims(
-        bronze, "item", "diagnosis", addItem=array(struct(adjudication=ADJUDICATIONS)), total=ADJUDICATIONS
+        bronze,
+        type=concept,
+        item=array(struct(service=concept, productOrService=concept, adjudication=adjudications)),
+        diagnosis=array(struct(diagnosisCodeableConcept=concept, type=array(concept))),
+        addItem=array(struct(adjudication=adjudications)),
+        total=adjudications,
     )
     listed = claims.select("eob_type", *named(found=f"concat({', '.join(codings(*c) for c in concepts.items())})"))
     # A claim lists its codings twice, all and distinct, so counting claims needs no distinct aggregate.
@@ -160,7 +168,7 @@ def provider_references(bronze: DataFrame) -> DataFrame:
     """Where claims name their providers, and whether by reference or by identifier."""
 
     def mentions(path: str, holders: str, value: str, *, is_party: bool, role: str = "string(NULL)") -> str:
-        party = f"it.{value}" if is_party else f"CAST(NULL AS {schemas.REFERENCE})"
+        party = f"it.{value}" if is_party else f"CAST(NULL AS {schemas.PARTY})"
         mention = record(path=quoted(path), role_code=role, party=party)
         return f"transform(filter({present(holders)}, it -> it.{value} IS NOT NULL), it -> {mention})"
 
@@ -171,7 +179,7 @@ def provider_references(bronze: DataFrame) -> DataFrame:
         mentions("item[].careTeamSequence", "claim.item", "careTeamSequence", is_party=False),
         mentions("item[].careTeamLinkId", "claim.item", "careTeamLinkId", is_party=False),
     ]
-    links = array(struct(careTeamSequence="STRING", careTeamLinkId="STRING"))
+    links = array(struct(**_TEAM_LINKS))
     found = _observed(_raw_claims(bronze, "provider", "careTeam", item=links), f"concat({', '.join(places)})")
     counts = named(
         observation_count="count(*)",
@@ -179,7 +187,8 @@ def provider_references(bronze: DataFrame) -> DataFrame:
         identifier_count="count(party.identifier.value)",
         distinct_identifier_count="count(DISTINCT party.identifier.value)",
     )
-    return found.groupBy("eob_type", "path", *named(identifier_system="party.identifier.system"), "role_code").agg(*counts)
+    key = ["eob_type", "path", *named(identifier_system="party.identifier.system"), "role_code"]
+    return found.groupBy(*key).agg(*counts)
 
 
 def _claim_facts() -> dict[str, str]:
@@ -212,10 +221,11 @@ def _claim_facts() -> dict[str, str]:
 
 def summary(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row on what the valid resources hold, from a single pass over Bronze."""
+    schema = struct(**CLAIM_FIELDS | {"item": array(struct(**schemas.ITEM_FIELDS, **_TEAM_LINKS))})
     parsed = bronze.where("valid_resource").select(
         "resource_type",
         code_map(dictionary, "description").alias("dictionary"),
-        *named(claim=f"from_json(if(resource_type = '{CLAIM}', raw_json, NULL), '{struct(**CLAIM_FIELDS)}')"),
+        *named(claim=f"from_json(if(resource_type = '{CLAIM}', raw_json, NULL), '{schema}')"),
     )
     # The distinct codes are unnested side by side, and everything else counts on a resource's first row.
     codes = parsed.select("resource_type", *named(**_claim_facts())).selectExpr(

@@ -21,29 +21,33 @@ def array(element: str) -> str:
     return f"ARRAY<{element}>"
 
 
-def _texts(*names: str) -> str:
+def texts(*names: str) -> str:
+    """A struct type whose fields are all strings."""
     return struct(**dict.fromkeys(names, "STRING"))
 
 
-CONCEPT = struct(coding=array(_texts("system", "code", "display", "version")), text="STRING")
-REFERENCE = struct(reference="STRING", identifier=_texts("system", "value"))
-PERIOD = _texts("start", "end")
+CONCEPT = struct(coding=array(texts("system", "code", "display")))
+REFERENCE = texts("reference")
+PARTY = struct(reference="STRING", identifier=texts("system", "value"))
+PERIOD = texts("start", "end")
 MONEY = struct(value="DOUBLE", currency="STRING")
 ADJUDICATIONS = array(struct(category=CONCEPT, amount=MONEY))
+# An array whose elements are skipped rather than read.
+COUNTED_ONLY = array(texts("id"))
 
 RESOURCE_HEAD = struct(
     resourceType="STRING",
     id="STRING",
-    meta=struct(tag=array(_texts("system", "code"))),
-    patient=_texts("reference"),
-    beneficiary=_texts("reference"),
+    meta=struct(tag=array(texts("system", "code"))),
+    patient=REFERENCE,
+    beneficiary=REFERENCE,
 )
 PATIENT_FIELDS = {
     "gender": "STRING",
     "birthDate": "STRING",
     "deceasedBoolean": "BOOLEAN",
     "deceasedDateTime": "STRING",
-    "address": array(_texts("use", "state", "postalCode")),
+    "address": array(texts("use", "state", "postalCode")),
 }
 COVERAGE_FIELDS = {
     "status": "STRING",
@@ -53,29 +57,26 @@ COVERAGE_FIELDS = {
     "payor": array(REFERENCE),
     "period": PERIOD,
 }
+ITEM_FIELDS = {
+    "sequence": "INT",
+    "service": CONCEPT,
+    "productOrService": CONCEPT,
+    "servicedDate": "STRING",
+    "servicedPeriod": PERIOD,
+    "quantity": struct(value="DOUBLE"),
+    "adjudication": ADJUDICATIONS,
+}
 CLAIM_FIELDS = {
     "status": "STRING",
     "type": CONCEPT,
     "patient": REFERENCE,
-    "provider": REFERENCE,
+    "provider": PARTY,
     "billablePeriod": PERIOD,
     "insurance": array(struct(coverage=REFERENCE)),
     "payment": struct(amount=MONEY),
-    "careTeam": array(struct(provider=REFERENCE, role=CONCEPT)),
+    "careTeam": array(struct(provider=PARTY, role=CONCEPT)),
     "diagnosis": array(struct(sequence="INT", diagnosisCodeableConcept=CONCEPT, type=array(CONCEPT))),
-    "item": array(
-        struct(
-            sequence="INT",
-            service=CONCEPT,
-            productOrService=CONCEPT,
-            servicedDate="STRING",
-            servicedPeriod=PERIOD,
-            quantity=struct(value="DOUBLE"),
-            careTeamSequence=array("BIGINT"),
-            careTeamLinkId=array("BIGINT"),
-            adjudication=ADJUDICATIONS,
-        )
-    ),
+    "item": array(struct(**ITEM_FIELDS)),
 }
 
 

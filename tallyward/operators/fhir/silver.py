@@ -5,11 +5,13 @@ and providers as arrays. The seven flat Silver tables and all of Gold are cut fr
 thus owns its parts even when ids repeat or are missing, and no step has to join them back together.
 """
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import is_in, named, record
 from tallyward.functions.money import array_sum
-from tallyward.functions.nested import concatenated, first, first_where, indexed, length, present, referenced_id
+from tallyward.functions.nested import concatenated, each, first, first_where, length, present, referenced_id
 from tallyward.functions.parsing import partial_date
 from tallyward.operators.fhir import schemas
 from tallyward.operators.fhir.bronze import DELIVERY_ORDER, IDENTITY, ROW_KEY
@@ -19,7 +21,6 @@ from tallyward.operators.relational import first_per_key
 
 SUPPORTED_CLAIM_TYPES = ("PDE", "CARRIER", "OUTPATIENT")
 UNSUPPORTED = "unsupported"
-CLAIM_PARTS = ("lines", "financials", "diagnoses", "providers")
 
 # The analytical categories that become amount columns of a line.
 LINE_AMOUNTS = (
@@ -83,74 +84,68 @@ _HEADER_COLUMNS = {
 }
 
 
-def _financials(item: str) -> str:
-    """The financial records of one indexed item. Unknown codes are kept, as unsupported."""
-    codings = "entry.element.category.coding"
-    code = _preferred_code(codings, schemas.is_adjudication_system("it.system"), "mappings[it.code] IS NOT NULL")
-    coded = record(index="entry.index", code=code, codings=codings, money="entry.element.amount")
-    coding = first_where("coded.codings", "it.code = coded.code")
-    mapping = "mappings[coded.code]"
-    financial = record(
-        item_index=f"{item}.index",
-        adjudication_index="coded.index",
-        line_number=f"{item}.element.sequence",
-        adjudication_code="coded.code",
-        adjudication_display=f"{coding}.display",
-        code_system=f"{coding}.system",
-        amount="coded.money.value",
-        currency="coded.money.currency",
-        mapping_status=f"if({mapping} IS NULL, '{UNSUPPORTED}', {mapping}.mapping_status)",
-        analytical_category=f"coalesce({mapping}.analytical_category, 'unknown')",
+def _adjudications() -> str:
+    """Per item, the place, code, category and amount of each adjudication. Unknown codes are kept."""
+    preferences = (schemas.is_adjudication_system("it.system"), "mappings[it.code] IS NOT NULL")
+    coded = record(
+        index="entry_index", code=_preferred_code("entry.category.coding", *preferences), amount="entry.amount.value"
     )
-    return f"transform(transform({indexed(f'{item}.element.adjudication')}, entry -> {coded}), coded -> {financial})"
+    category = "mappings[it.code].analytical_category"
+    mapped = record(index="it.index", code="it.code", amount="it.amount", category=category)
+    return f"transform(claim.item, item -> transform({each('item.adjudication', 'entry', coded)}, it -> {mapped}))"
 
 
-def _items() -> str:
-    """Each item with its preferred service coding (HCPCS, else CPT, else the first) and financial records."""
-    codings = "coalesce(item.element.service.coding, item.element.productOrService.coding)"
+def _lines() -> str:
+    """Each item with its preferred service coding (HCPCS, else CPT, else the first) and its amounts."""
+    codings = "coalesce(item.service.coding, item.productOrService.coding)"
     preferred = [first_where(codings, f"contains(it.system, '{system}')") for system in ("hcpcs", "cpt")]
-    dates = [partial_date(f"item.element.{field}") for field in ("servicedDate", "servicedPeriod.start")]
-    item = record(
-        item_index="item.index",
-        line_number="item.element.sequence",
-        service_date=f"coalesce({', '.join(dates)})",
-        service=f"coalesce({', '.join(preferred)}, {first(codings)})",
-        quantity="item.element.quantity.value",
-        financials=_financials("item"),
+    service = f"coalesce({', '.join(preferred)}, {first(codings)})"
+    own = "adjudications[item_index]"
+    line = record(
+        item_index="item_index",
+        line_number="item.sequence",
+        service_date=f"coalesce({partial_date('item.servicedDate')}, {partial_date('item.servicedPeriod.start')})",
+        service_code=f"{service}.code",
+        service_display=f"{service}.display",
+        service_code_system=f"{service}.system",
+        quantity="item.quantity.value",
+        financial_record_count=f"size({own})",
+        reports_drug_cost=f"exists({own}, it -> it.category <=> 'part_d_total_drug_cost')",
+        **{name: array_sum(own, "it.amount", f"it.category = '{name}'") for name in (*LINE_AMOUNTS, *DRUG_AMOUNTS)},
     )
-    return f"transform({indexed('claim.item')}, item -> {item})"
+    return each("claim.item", "item", line)
 
 
-def _lines() -> str:
-    def amount(category: str) -> str:
-        return array_sum(f"filter(item.financials, it -> it.analytical_category = '{category}').amount")
-
-    line = record(
-        item_index="item.item_index",
-        line_number="item.line_number",
-        service_date="item.service_date",
-        service_code="item.service.code",
-        service_display="item.service.display",
-        service_code_system="item.service.system",
-        quantity="item.quantity",
-        financial_record_count="size(item.financials)",
-        reports_drug_cost="array_contains(item.financials.analytical_category, 'part_d_total_drug_cost')",
-        **{category: amount(category) for category in (*LINE_AMOUNTS, *DRUG_AMOUNTS)},
+def _financials() -> str:
+    source = "item.adjudication[entry.index]"
+    coding = first_where(f"{source}.category.coding", "it.code = entry.code")
+    financial = record(
+        item_index="item_index",
+        adjudication_index="entry.index",
+        line_number="item.sequence",
+        adjudication_code="entry.code",
+        adjudication_display=f"{coding}.display",
+        code_system=f"{coding}.system",
+        amount="entry.amount",
+        currency=f"{source}.amount.currency",
+        mapping_status=f"if(entry.category IS NULL, '{UNSUPPORTED}', mappings[entry.code].mapping_status)",
+        analytical_category="coalesce(entry.category, 'unknown')",
     )
-    return f"transform(items, item -> {line})"
+    per_item = each("claim.item", "item", f"transform(adjudications[item_index], entry -> {financial})")
+    return f"flatten({per_item})"
 
 
 def _diagnoses() -> str:
-    coding = first("entry.element.diagnosisCodeableConcept.coding")
+    coding = first("entry.diagnosisCodeableConcept.coding")
     diagnosis = record(
-        diagnosis_index="entry.index",
-        diagnosis_sequence="entry.element.sequence",
+        diagnosis_index="entry_index",
+        diagnosis_sequence="entry.sequence",
         diagnosis_code=f"{coding}.code",
         diagnosis_display=f"{coding}.display",
         diagnosis_code_system=f"{coding}.system",
-        diagnosis_type=f"concat_ws('|', {concatenated('entry.element.type.coding')}.code)",
+        diagnosis_type=f"concat_ws('|', {concatenated('entry.type.coding')}.code)",
     )
-    return f"transform({indexed('claim.diagnosis')}, entry -> {diagnosis})"
+    return each("claim.diagnosis", "entry", diagnosis)
 
 
 def _providers() -> str:
@@ -173,38 +168,46 @@ def _providers() -> str:
     return f"if(size({team}) > 0, transform({team}, member -> {member}), {named_own})"
 
 
-def normalise(bronze: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
-    """One typed row per valid Bronze row. Each resource is parsed once, and nothing is shuffled.
+# The nested parts of a claim: the FHIR field that each is read from, and its expression.
+_PARTS = {
+    "lines": ("item", _lines()),
+    "financials": ("item", _financials()),
+    "diagnoses": ("diagnosis", _diagnoses()),
+    "providers": ("careTeam", _providers()),
+}
+CLAIM_PARTS = tuple(_PARTS)
 
-    Without a dictionary every adjudication code is unsupported, which suits the tables that hold no money.
-    """
 
-    def parsed(resource_type: str, fields: dict[str, str]) -> str:
-        return f"from_json(if(resource_type = '{resource_type}', raw_json, NULL), '{schemas.struct(**fields)}')"
+def _parsed(resource_type: str, fields: Mapping[str, str]) -> str:
+    return f"from_json(if(resource_type = '{resource_type}', raw_json, NULL), '{schemas.struct(**fields)}')"
+
+
+def normalise(
+    bronze: DataFrame, dictionary: DataFrame | None = None, parts: Collection[str] = CLAIM_PARTS
+) -> DataFrame:
+    """One typed row per valid Bronze row. Each resource is parsed once, and nothing is shuffled.
 
+    Only the given parts of a claim are parsed. Without a dictionary every adjudication code is unsupported,
+    which suits the tables that hold no money.
+    """
+    skipped = {field for field, _ in _PARTS.values()} - {_PARTS[part][0] for part in parts}
     mapped = None if dictionary is None else dictionary.where("analytical_category IS NOT NULL")
     documents = bronze.where("valid_resource").select(
         *_LINEAGE,
         code_map(mapped, "analytical_category", "mapping_status").alias("mappings"),
         *named(
-            patient=parsed(PATIENT, schemas.PATIENT_FIELDS),
-            coverage=parsed(COVERAGE, schemas.COVERAGE_FIELDS),
-            claim=parsed(CLAIM, schemas.CLAIM_FIELDS),
+            patient=_parsed(PATIENT, schemas.PATIENT_FIELDS),
+            coverage=_parsed(COVERAGE, schemas.COVERAGE_FIELDS),
+            claim=_parsed(CLAIM, schemas.CLAIM_FIELDS | dict.fromkeys(skipped, schemas.COUNTED_ONLY)),
         ),
     )
+    shared = named(claim_type=_CLAIM_TYPE, adjudications="NULL" if "item" in skipped else _adjudications())
     subject = referenced_id("coalesce(claim.patient.reference, coverage.beneficiary.reference)")
-    return documents.select("*", *named(claim_type=_CLAIM_TYPE, items=_items())).select(
+    return documents.select("*", *shared).select(
         *_LINEAGE,
-        *named(
-            patient_id=f"if(resource_type = '{PATIENT}', resource_id, {subject})",
-            **_PATIENT_COLUMNS,
-            **_COVERAGE_COLUMNS,
-            **_HEADER_COLUMNS,
-            lines=_lines(),
-            financials="flatten(items.financials)",
-            diagnoses=_diagnoses(),
-            providers=_providers(),
-        ),
+        *named(patient_id=f"if(resource_type = '{PATIENT}', resource_id, {subject})"),
+        *named(**_PATIENT_COLUMNS, **_COVERAGE_COLUMNS, **_HEADER_COLUMNS),
+        *named(**{part: _PARTS[part][1] for part in parts}),
     )
 
 
@@ -217,11 +220,6 @@ def deduplicate(resources: DataFrame) -> DataFrame:
     return first_per_key(resources, IDENTITY, DELIVERY_ORDER)
 
 
-def with_parts_only(resources: DataFrame, *parts: str) -> DataFrame:
-    """Drop the other ``CLAIM_PARTS``, which are then neither computed nor shuffled."""
-    return resources.drop(*(part for part in CLAIM_PARTS if part not in parts))
-
-
 def _of_type(resources: DataFrame, resource_type: str) -> DataFrame:
     return resources.where(f"resource_type = '{resource_type}'")
 

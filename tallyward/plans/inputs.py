@@ -1,5 +1,7 @@
 """The first steps that several jobs share: from input locations to clean data."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.claims import benchmarks
@@ -21,7 +23,9 @@ def benchmarked_claims(
     return benchmarks.with_benchmarks(clean, rates, services)
 
 
-def curated_resources(spark: SparkSession, files: str, dictionary: str | None = None) -> DataFrame:
+def curated_resources(
+    spark: SparkSession, files: str, dictionary: str | None = None, parts: Collection[str] = silver.CLAIM_PARTS
+) -> DataFrame:
     """The first delivery of each valid FHIR resource, typed. Without a dictionary no amount has a category."""
     codes = read_csv_or_parquet(spark, dictionary) if dictionary else None
-    return silver.deduplicate(silver.normalise(bronze.unpack(read_fhir_files(spark, files)), codes))
+    return silver.deduplicate(silver.normalise(bronze.unpack(read_fhir_files(spark, files)), codes, parts))

@@ -15,12 +15,12 @@ from tallyward.sources.sinks import Publisher
 
 def _stored(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
     """The resources with the given parts of each claim, parsed once for a query that reads them repeatedly."""
-    return materialize(silver.with_parts_only(resources(spark, data_dir), *parts))
+    return materialize(resources(spark, data_dir, *parts))
 
 
 def gold_claim_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and money per claim type."""
-    return reimbursement.claim_type_summary(resources(spark, data_dir))
+    return reimbursement.claim_type_summary(resources(spark, data_dir, "lines", "providers"))
 
 
 def gold_financial_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,37 +35,38 @@ def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_service_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use and cost of each service or drug code."""
-    return reimbursement.service_cost(resources(spark, data_dir))
+    return reimbursement.service_cost(resources(spark, data_dir, "lines", "providers"))
 
 
 def top_service_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used services and drugs."""
-    return reimbursement.top_services(silver.claim_lines(unpriced_resources(spark, data_dir)))
+    return reimbursement.top_services(silver.claim_lines(unpriced_resources(spark, data_dir, "lines")))
 
 
 def gold_provider_reimbursement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider activity, with money only from claims that have a single provider."""
-    return reimbursement.provider_reimbursement(resources(spark, data_dir))
+    return reimbursement.provider_reimbursement(resources(spark, data_dir, "lines", "providers"))
 
 
 def gold_patient_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's claims, services, providers and money."""
-    return reimbursement.patient_utilization(resources(spark, data_dir))
+    return reimbursement.patient_utilization(resources(spark, data_dir, "lines", "providers"))
 
 
 def gold_monthly_reimbursement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and each kind of payment per month and claim type."""
-    return reimbursement.monthly_reimbursement(resources(spark, data_dir))
+    return reimbursement.monthly_reimbursement(resources(spark, data_dir, "lines"))
 
 
 def monthly_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """FHIR claims per month, over all claim types."""
-    return reimbursement.monthly_claim_counts(reimbursement.monthly_reimbursement(unpriced_resources(spark, data_dir)))
+    monthly = reimbursement.monthly_reimbursement(unpriced_resources(spark, data_dir, "lines"))
+    return reimbursement.monthly_claim_counts(monthly)
 
 
 def gold_high_cost_claims(spark: SparkSession, data_dir: str, threshold: float = HIGH_COST_THRESHOLD) -> DataFrame:
     """Each claim's cost basis, with the costliest of each type flagged."""
-    return population.high_cost_claims(population.claim_costs(resources(spark, data_dir)), threshold)
+    return population.high_cost_claims(population.claim_costs(resources(spark, data_dir, "lines")), threshold)
 
 
 def gold_member_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def gold_spending_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 
 def gold_provider_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's place in the population by volume and attributable cost."""
-    return population.provider_population(population.provider_activity(resources(spark, data_dir)))
+    activity = population.provider_activity(resources(spark, data_dir, "lines", "providers"))
+    return population.provider_population(activity)
 
 
 def gold_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +135,5 @@ def population_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_type_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim types compared by high-cost claims, typical PMPM and completeness."""
     needed = ["gold_claim_type_summary", "gold_high_cost_claims", "gold_pmpm", "gold_quality_summary"]
-    return findings.claim_type_findings(*Gold(_stored(spark, data_dir, "lines", "financials", "providers")).tables(needed).values())
+    gold = Gold(_stored(spark, data_dir, "lines", "financials", "providers"))
+    return findings.claim_type_findings(*gold.tables(needed).values())

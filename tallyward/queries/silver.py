@@ -12,14 +12,14 @@ from tallyward.sources.scratch import materialize, new_folder
 from tallyward.sources.sinks import Publisher
 
 
-def resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each valid resource, typed, with its money mapped to categories."""
-    return curated_resources(spark, **fhir_locations(data_dir))
+def resources(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """The first delivery of each valid resource, typed, with the given parts of each claim."""
+    return curated_resources(spark, parts=parts, **fhir_locations(data_dir))
 
 
-def unpriced_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpriced_resources(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
     """The same for queries that use no amounts, and so need no dictionary."""
-    return curated_resources(spark, fhir_locations(data_dir)["files"])
+    return curated_resources(spark, fhir_locations(data_dir)["files"], parts=parts)
 
 
 def silver_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,51 +39,51 @@ def silver_claim_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_claim_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim lines with a preferred service code and eight amounts."""
-    return silver.claim_lines(resources(spark, data_dir))
+    return silver.claim_lines(resources(spark, data_dir, "lines"))
 
 
 def silver_claim_line_financial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line adjudication with its financial category."""
-    return silver.claim_line_financials(resources(spark, data_dir))
+    return silver.claim_line_financials(resources(spark, data_dir, "financials"))
 
 
 def silver_claim_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnoses of each claim."""
-    return silver.claim_diagnoses(unpriced_resources(spark, data_dir))
+    return silver.claim_diagnoses(unpriced_resources(spark, data_dir, "diagnoses"))
 
 
 def silver_claim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's care team, or else its own provider."""
-    return silver.claim_providers(unpriced_resources(spark, data_dir))
+    return silver.claim_providers(unpriced_resources(spark, data_dir, "providers"))
 
 
 def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen structure, completeness and mapping checks."""
-    return quality.silver_checks(resources(spark, data_dir))
+    return quality.silver_checks(resources(spark, data_dir, *silver.CLAIM_PARTS))
 
 
 def fhir_linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether claims refer to known patients and coverages and fall inside a covered period."""
-    return quality.linkage(materialize(silver.with_parts_only(unpriced_resources(spark, data_dir))))
+    return quality.linkage(materialize(unpriced_resources(spark, data_dir)))
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The size, provenance, claim mix, code systems and provider mix of the data set, also written as JSON."""
     publisher = Publisher(output or new_folder(spark, "dataset-manifest"))
-    stored = materialize(resources(spark, data_dir))
+    stored = materialize(resources(spark, data_dir, *silver.CLAIM_PARTS))
     return write_dataset_manifest(publisher, bronze_deduplicated(spark, data_dir), stored)
 
 
 def beneficiary_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The coverage and claims that the data set holds for every patient, also written as CSV."""
     publisher = Publisher(output or new_folder(spark, "beneficiary-manifest"))
-    stored = materialize(silver.with_parts_only(unpriced_resources(spark, data_dir), "lines"))
+    stored = materialize(unpriced_resources(spark, data_dir, "lines"))
     return write_beneficiary_manifest(publisher, stored)
 
 
 def fhir_claims_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """FHIR claims in the shape of the clean flat claims."""
-    return claims_fact.flat_claims(materialize(resources(spark, data_dir).drop("financials")))
+    return claims_fact.flat_claims(materialize(resources(spark, data_dir, "lines", "diagnoses", "providers")))
 
 
 def fhir_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
