@@ -1,7 +1,5 @@
 """Benchmark prices from the fee schedule and from the public provider and service statistics."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import first_label, named, record, rows
@@ -26,6 +24,7 @@ SERVICE_COLUMNS = (
     "medicare_payment_amount",
 )
 REQUIRED_SERVICE_COLUMNS = tuple(column for column in SERVICE_COLUMNS if column != "provider_first_name")
+USABLE_SERVICE = "procedure_code IS NOT NULL AND number_of_services > 0"
 
 # The values of benchmark_source, best source first.
 PUBLIC_STATISTICS = "CMS Medicare Physician & Other Practitioners public data"
@@ -42,7 +41,7 @@ _WEIGHTED_SUMS = {
     "weight": f"sum({to_units('number_of_services')})",
     **{price: f"coalesce(sum({to_units(price)} * {to_units('number_of_services')}), 0D)" for price in _PRICES},
 }
-_WEIGHTED_MEANS: Mapping[str, str] = {price: from_units(f"{price} / weight") for price in _PRICES}
+_WEIGHTED_MEANS = {price: from_units(f"{price} / weight") for price in _PRICES}
 
 
 def current_rates(fee_schedule: DataFrame) -> DataFrame:
@@ -76,9 +75,6 @@ def typed_services(statistics: DataFrame) -> DataFrame:
     return typed.select("*", *named(**_CHARGE_RATIOS))
 
 
-USABLE_SERVICE = "procedure_code IS NOT NULL AND number_of_services > 0"
-
-
 def clean_services(statistics: DataFrame) -> DataFrame:
     """The typed rows that can weigh in a benchmark: those with a code and a positive number of services."""
     return typed_services(statistics).where(USABLE_SERVICE)

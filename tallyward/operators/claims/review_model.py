@@ -14,8 +14,7 @@ from tallyward.operators.relational import first_per_key
 
 # Cleaning turns an unreadable amount into 0, which says nothing about the markup, hence the two flags.
 _NUMERIC_FEATURES = {
-    "markup": "coalesce(least(greatest(ln(try_divide(billed_amount, medicare_benchmark_amount)), -2), 3), 0)"
-    " * int(billed_amount > 0 AND medicare_benchmark_amount > 0)",
+    "markup": "least(greatest(coalesce(ln(try_divide(billed_amount, medicare_benchmark_amount)), 0), -2), 3)",
     "lacks_charge": "billed_amount = 0",
     "lacks_benchmark": "medicare_benchmark_amount = 0",
     "charge_size": "log1p(billed_amount)",
@@ -88,4 +87,5 @@ def evaluate(scored: DataFrame) -> DataFrame:
         brier_score="avg(pow(review_score - label, 2))",
     )
     outcomes = scored.select("data_split", "label", "review_score")
-    return with_standings(outcomes, score=Ranking("review_score", within="data_split")).groupBy("data_split").agg(*quality)
+    ranked = with_standings(outcomes, score=Ranking("review_score", within="data_split"))
+    return ranked.groupBy("data_split").agg(*quality)

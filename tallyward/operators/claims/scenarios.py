@@ -76,7 +76,8 @@ def _priced(exposures: DataFrame, kind: str, name: str, paid: str, allowed: str,
         scenario_name=quoted(name),
         scenario_type=quoted(kind),
     )
-    return changed.select("*", *after).selectExpr(*EXPOSURE_KEY, *_IMPACT_REPORT, "scenario_name", "scenario_type", *extra)
+    report = [*EXPOSURE_KEY, *_IMPACT_REPORT, "scenario_name", "scenario_type", *extra]
+    return changed.select("*", *after).selectExpr(*report)
 
 
 def _at_most_all(change: float) -> str:

@@ -67,7 +67,8 @@ def _standardised(providers: DataFrame, partitions: int) -> DataFrame:
     scores = (z_score(sql, f"_moments.avg_{name}", f"_moments.stddev_pop_{name}") for name, sql in filled.items())
     vector = array_to_vector(F.expr("array({})".format(", ".join(f"round({score}, 9)" for score in scores))))
     points = providers.withColumn("_moments", overall(providers, **moments)).withColumn("features", vector)
-    return materialize(points.drop("_moments").repartition(partitions, *PROVIDER_KEY).sortWithinPartitions(*PROVIDER_KEY))
+    laid_out = points.drop("_moments").repartition(partitions, *PROVIDER_KEY).sortWithinPartitions(*PROVIDER_KEY)
+    return materialize(laid_out)
 
 
 def _best_fit(points: DataFrame, clusters: int, seed: int, restarts: int) -> KMeansModel:

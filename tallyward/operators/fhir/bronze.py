@@ -23,7 +23,9 @@ PROVENANCE_TAGS = {
     "provenance_classification": "/provenance-classification",
     "beneficiary_alias": "/beneficiary-alias",
 }
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+)
 
 
 def new_run_id() -> str:

@@ -23,8 +23,8 @@ def pending_targets(targets: DataFrame, reports: DataFrame, alias_prefix: str =
     aliased = roster.select("*", *named(beneficiary_alias=f"concat({quoted(alias_prefix)}, beneficiary_id)"))
     newest = "max_by(struct(extraction_status, error_text), struct(updated_at, entry_id))"
     states = reports.groupBy("beneficiary_alias").agg(*named(newest=newest, reports="count(*)"))
-    pending = aliased.join(states, "beneficiary_alias", "left").where("newest.extraction_status IS DISTINCT FROM 'completed'")
-    return pending.select(
-        *aliased.columns,
-        *named(last_status="newest.extraction_status", last_error="newest.error_text", report_count="coalesce(reports, 0)"),
+    state = named(
+        last_status="newest.extraction_status", last_error="newest.error_text", report_count="coalesce(reports, 0)"
     )
+    described = aliased.join(states, "beneficiary_alias", "left").select(*aliased.columns, *state)
+    return described.where("last_status IS DISTINCT FROM 'completed'")

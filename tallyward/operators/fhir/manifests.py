@@ -38,7 +38,7 @@ def silver_counts(resources: DataFrame) -> DataFrame:
 def dataset_manifest(bronze: DataFrame, resources: DataFrame) -> DataFrame:
     """Size, provenance, claim mix, code systems and provider mix, as ``section``, ``name`` and ``value``."""
     claims = silver.claims(resources)
-    lines, providers, financials = (silver.claim_parts(resources, part) for part in ("lines", "providers", "financials"))
+    lines, providers = silver.claim_lines(resources), silver.claim_providers(resources)
     beneficiaries = silver.patients(resources).agg(*named(beneficiary_count="count(DISTINCT struct(patient_id))"))
     sections = [
         listed(side_by_side([beneficiaries, silver_counts(resources)]), "counts"),
@@ -47,7 +47,7 @@ def dataset_manifest(bronze: DataFrame, resources: DataFrame) -> DataFrame:
         tally(lines, "service_code_systems", "coalesce(service_code_system, 'missing')"),
         tally(providers, "provider_sources", "coalesce(provider_source, 'unlabeled')"),
         tally(providers, "provider_roles", "coalesce(provider_role_code, 'unlabeled')"),
-        tally(financials, "mapping_status", "mapping_status"),
+        tally(silver.claim_line_financials(resources), "mapping_status", "mapping_status"),
     ]
     span = overall(claims, service_date_min="min(service_start)", service_date_max="max(service_end)")
     return union_all(sections).withColumn("span", span).select("section", "name", "value", "span.*")

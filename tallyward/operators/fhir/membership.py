@@ -41,10 +41,10 @@ def _covered_spans(resources: DataFrame, key: Sequence[str], statuses: Collectio
     Overlaps are cut while a period is still one row, so the many member months are never shuffled. Only the
     longest period of each starting month enters the window, which the calendar therefore bounds.
     """
-    observed = overall(silver.claims(resources), first=month_of("min(service_start)"), last=month_of("max(service_end)"))
+    bounds = {"first": month_of("min(service_start)"), "last": month_of("max(service_end)")}
     coverages = resources.where(f"resource_type = '{COVERAGE}'").where(chosen("coverage_status", statuses))
-    dated = coverages.withColumn("observed", observed).dropna(subset="coverage_start")
-    clipped = dated.where("observed.first <= observed.last").select(
+    dated = coverages.withColumn("observed", overall(silver.claims(resources), **bounds))
+    clipped = dated.where("coverage_start IS NOT NULL AND observed.first <= observed.last").select(
         *key,
         "resource_id",
         "source_dataset",
@@ -56,8 +56,8 @@ def _covered_spans(resources: DataFrame, key: Sequence[str], statuses: Collectio
     longest_first = ["last_month DESC", "resource_id", "source_dataset"]
     periods = first_per_key(clipped.where("start_month <= last_month"), [*key, "start_month"], longest_first)
     earlier = window(key, ["start_month"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    trimmed = periods.select("*", *named(first_month=f"greatest(start_month, add_months(max(last_month) {earlier}, 1))"))
-    return trimmed.where("first_month <= last_month")
+    uncovered = named(first_month=f"greatest(start_month, add_months(max(last_month) {earlier}, 1))")
+    return periods.select("*", *uncovered).where("first_month <= last_month")
 
 
 def member_months(resources: DataFrame, statuses: Collection[str] = ()) -> DataFrame:

@@ -90,7 +90,8 @@ def spending_concentration(spending: DataFrame, utilization: DataFrame, active_m
         *named(cost_per_active_month="try_divide(total_cost_basis, active_months)"),
     )
     ranked = with_standings(profiles, spend=Ranking("total_cost_basis"))
-    return with_spending_shares(ranked.select(*profiles.columns, *named(population_percentile="spend.through / spend.size")))
+    percentile = named(population_percentile="spend.through / spend.size")
+    return with_spending_shares(ranked.select(*profiles.columns, *percentile))
 
 
 def provider_activity(resources: DataFrame, *, line_grain: bool = False) -> DataFrame:

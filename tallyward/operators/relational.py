@@ -22,14 +22,16 @@ def window(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str
     return f"OVER ({partitioning} {ordering} {frame})"
 
 
-def top_rows(frame: DataFrame, limit: int, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in ``position``.
+def top_rows(
+    frame: DataFrame, limit: int, order: Sequence[str], by: Sequence[str] = (), number: str = "position"
+) -> DataFrame:
+    """The first ``limit`` rows of each group, counted from 1 in the column ``number``.
 
     Spark applies a limit on ``row_number`` in every map task before the shuffle, so even a group that
     holds most of the table sends only ``limit`` rows per task.
     """
-    numbered = frame.select("*", *named(position=f"row_number() {window(by, order)}"))
-    return numbered.where(f"position <= {limit:d}")
+    numbered = frame.select("*", *named(**{number: f"row_number() {window(by, order)}"}))
+    return numbered.where(f"{number} <= {limit:d}")
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,7 +39,7 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     Spark sorts fastest by the first eight bytes of a key, which ids tend to share, so a hash goes in front.
     """
-    return top_rows(frame, 1, order, by=[f"xxhash64({', '.join(key)})", *key]).drop("position")
+    return top_rows(frame, 1, order, by=[f"xxhash64({', '.join(key)})", *key], number="_copy").drop("_copy")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Clean claims, Silver and Gold under stable names for SQL users, and the standard reports on them."""
 
-from collections.abc import Mapping
 from functools import partial
 from importlib.resources import files
 
@@ -20,8 +19,8 @@ def report_texts() -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in statements}
 
 
-def register_views(claims: DataFrame, resources: DataFrame) -> Mapping[str, DataFrame]:
-    """Name stored benchmarked claims ``claims_clean``, and the layers of stored resources ``silver_*`` and ``gold_*``."""
+def register_views(claims: DataFrame, resources: DataFrame) -> None:
+    """Make stored claims queryable as ``claims_clean``, and stored resources as ``silver_*`` and ``gold_*``."""
     views = {
         "claims_clean": claims,
         "silver_quality_checks": quality.silver_checks(resources),
@@ -30,7 +29,6 @@ def register_views(claims: DataFrame, resources: DataFrame) -> Mapping[str, Data
     }
     for name, table in views.items():
         table.createOrReplaceTempView(name)
-    return views
 
 
 def run(
@@ -48,7 +46,8 @@ def run(
         "claims": benchmarked_claims(spark, claims, fee_schedule, provider_services),
         "resources": curated_resources(spark, files, dictionary),
     }
-    register_views(**concurrently(spark, {n: partial(publisher.table, f"base/{n}", rows) for n, rows in inputs.items()}))
+    writes = {name: partial(publisher.table, f"base/{name}", table) for name, table in inputs.items()}
+    register_views(**concurrently(spark, writes))
 
     def publish(name: str, statement: str) -> DataFrame:
         return publisher.table(f"reports/{name}", spark.sql(statement))

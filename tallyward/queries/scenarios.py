@@ -55,6 +55,8 @@ def scenario_top_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.top_exposure(_standard_scenarios(spark, data_dir).values())
 
 
-def scenario_sensitivity(spark: SparkSession, data_dir: str, rate: float = 0.05, utilization: float = 0.10) -> DataFrame:
+def scenario_sensitivity(
+    spark: SparkSession, data_dir: str, rate: float = 0.05, utilization: float = 0.10
+) -> DataFrame:
     """What a rate change plus a utilization change costs, per provider and overall."""
     return scenarios.sensitivity(claims_clean(spark, data_dir), rate, utilization)

@@ -23,7 +23,7 @@ _SETTINGS = {
 # On one machine tasks are short, so large memory pages and a roaming young generation cost more than the work.
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=256m",
     "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
 }

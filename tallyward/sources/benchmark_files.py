@@ -86,7 +86,8 @@ def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
 def _cells(line: str) -> str:
     """The cells of a CSV record, empty ones as null. ``from_csv`` would need to know their number."""
     bare = r"""if(startswith(cell, '"'), replace(regexp_replace(cell, r'^"|"\z', ''), '""', '"'), cell)"""
-    return f"transform(regexp_extract_all(concat(',', {line}), r'{_CSV_CELL}'), cell -> if(cell IN ('', '\"\"'), NULL, {bare}))"
+    cells = f"regexp_extract_all(concat(',', {line}), r'{_CSV_CELL}')"
+    return f"""transform({cells}, cell -> if(cell IN ('', '""'), NULL, {bare}))"""
 
 
 def _layouts(lines: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The flat claim feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.functions.parsing import number
 from tallyward.operators.claims.cleaning import CLAIM_COLUMNS
@@ -8,7 +9,12 @@ from tallyward.operators.validation import require_columns
 from tallyward.sources.tables import read_csv_or_parquet, with_row_numbers
 
 # Dates and amounts stay text until cleaning, so that a dropped row can be shown as it was delivered.
-_TYPES = {"row_id": "BIGINT", "received_at": "TIMESTAMP"} | dict.fromkeys(CLAIM_COLUMNS, "STRING") | {"denial_flag": "INT"}
+_TYPES = {
+    "row_id": "BIGINT",
+    "received_at": "TIMESTAMP",
+    **dict.fromkeys(CLAIM_COLUMNS, "STRING"),
+    "denial_flag": "INT",
+}
 CLAIM_FEED_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in _TYPES.items())
 
 
@@ -24,5 +30,5 @@ def read_claim_feed(spark: SparkSession, location: str, *, multiline: bool = Tru
         feed = feed.selectExpr("*", "_metadata.file_modification_time AS received_at")
     if "row_id" not in feed.columns:
         feed = with_row_numbers(feed).withColumnRenamed("_row", "row_id")
-    values = {"denial_flag": number("denial_flag")}
-    return feed.selectExpr(*(f"try_cast({values.get(name, name)} AS {kind}) AS {name}" for name, kind in _TYPES.items()))
+    feed = feed.withColumn("denial_flag", F.expr(number("denial_flag")))
+    return feed.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in _TYPES.items()))

@@ -18,7 +18,9 @@ def read_fhir_files(spark: SparkSession, location: str, source_system: str = DEF
     """
     if is_parquet(spark, location):
         return spread(spark.read.parquet(location))
-    landing = named(source_system=quoted(source_system), ingested_at="_metadata.file_modification_time", file_text="value")
+    landing = named(
+        source_system=quoted(source_system), ingested_at="_metadata.file_modification_time", file_text="value"
+    )
     if (first_data_file(spark, location) or "").endswith(".ndjson"):
         lines = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.ndjson").select(*landing)
         numbered = with_row_numbers(lines).where("trim(file_text) != ''")

@@ -18,20 +18,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
-def data_files(spark: SparkSession, location: str) -> Iterator[str]:
-    """The non-empty files at or under a location, lazily, without those that Spark's readers hide."""
-    filesystem, path = resolve(spark, location)
-    for root in filesystem.globStatus(path) or ():
-        prefix = root.getPath().toString()
-        listing = filesystem.listFiles(root.getPath(), True)
-        while listing.hasNext():
-            status = listing.next()
-            file = status.getPath().toString()
-            hidden = any(part.startswith(("_", ".")) for part in file.removeprefix(prefix).split("/"))
-            if status.getLen() > 0 and not hidden:
-                yield file
-
-
 def first_data_file(spark: SparkSession, location: str | None) -> str | None:
-    """One data file of a location, or ``None`` if the location is not given, absent or empty."""
-    return next(data_files(spark, location), None) if location else None
+    """The name of one data file at or under a location; ``None`` if it is not given, absent or empty."""
+    if not location:
+        return None
+    filesystem, path = resolve(spark, location)
+    return next((name for root in filesystem.globStatus(path) or () for name in _data_files(filesystem, root)), None)
+
+
+def _data_files(filesystem: JavaObject, status: JavaObject) -> Iterator[str]:
+    """The non-empty files, listed lazily, without those that Spark's readers hide."""
+    if status.isDirectory():
+        children = filesystem.listStatusIterator(status.getPath())
+        while children.hasNext():
+            child = children.next()
+            if not child.getPath().getName().startswith(("_", ".")):
+                yield from _data_files(filesystem, child)
+    elif status.getLen() > 0:
+        yield status.getPath().getName()

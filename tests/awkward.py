@@ -5,9 +5,11 @@ from random import Random
 
 from tests import samples
 
-_NUMBERS = ["0", "10", "10.10", "20.2", "120", "100", " 80 ", "1e2", "+5", "0.123456", "-7", "NaN", "12d", "$5", "", None]
+_NUMBERS = ["0", "10", "10.10", "20.2", "120", "100", " 80 ", "1e2", "+5", "0.123456"]
+_NUMBERS += ["-7", "NaN", "12d", "$5", "", None]
 _FEED_DATES = [*(f"2025-{month:02d}-15" for month in (1, 2, 3, 5, 6, 7, 8, 9)), "2025-02-30", "2025-1-5", None]
-_FHIR_DATES = ["2025", "2025-03", "2024-11-30", "2025-02-01T23:30:00-05:00", "2025-06-15", "2025-02-30", "2025-03T1", "x"]
+_FHIR_DATES = ["2025", "2025-03", "2024-11-30", "2025-02-01T23:30:00-05:00", "2025-06-15"]
+_FHIR_DATES += ["2025-02-30", "2025-03T1", "x"]
 _CODES = ["00100", "00100 ", "a200", "A200", "B300", None]
 _SYSTEMS = [
     "https://a.example/codesystem/eob-type",
@@ -19,7 +21,7 @@ _SYSTEMS = [
     "https://a.example/CPT",
     "https://a.example/local",
 ]
-_BROKEN_FILES = [None, "", "<html></html>", '{"resourceType": "Patient"', "[]", "null", '{"resourceType": "Patient"} {}']
+_BROKEN_FILES = [None, "", "<html>", '{"resourceType": "Patient"', "[]", "null", '{"resourceType": "Patient"} {}']
 
 
 class _Dice(Random):
@@ -101,7 +103,9 @@ class _Dice(Random):
             "birthDate": self.choice(_FHIR_DATES),
             "deceasedBoolean": self.pick(True, False),
             "deceasedDateTime": self.pick("2025", None, None),
-            "address": self.rows(self.randint(0, 3), use=["home", "Home", "work"], state=["XA", "XB"], postalCode=["01"]),
+            "address": self.rows(
+                self.randint(0, 3), use=["home", "Home", "work"], state=["XA", "XB"], postalCode=["01"]
+            ),
             "extension": [{"extension": [{"matrix": [[1, None], []]}]}],
         }
 
@@ -133,7 +137,8 @@ class _Dice(Random):
         urls = [*(f"u{number}" for number in range(14)), ""]
         links = [{"relation": relation, "url": self.choice(urls)} for relation in ("self", "next", "previous", "next")]
         entries = self.some(lambda: self.pick(*[{"resource": self.resource()}] * 8, {}, None), 8)
-        return {"resourceType": "Bundle", "id": "page", "link": self.damaged(links[: self.randint(1, 4)]), "entry": entries}
+        links = self.damaged(links[: self.randint(1, 4)])
+        return {"resourceType": "Bundle", "id": "page", "link": links, "entry": entries}
 
 
 def _csv_lines(dice: _Dice) -> list[dict]:

@@ -12,7 +12,8 @@ from tests.samples import bundle, patient
 
 def test_only_one_strict_json_object_is_well_formed(spark):
     good = json.dumps(patient("B1"))
-    texts = [None, "", "<html>", good[:-1], f"[{good}]", "null", "7", f"{good} x", good * 2, f"{good},{good}", f"{good}]}}"]
+    texts = [None, "", "<html>", good[:-1], f"[{good}]", "null", "7"]
+    texts += [f"{good} x", good * 2, f"{good},{good}", f"{good}]}}"]
     texts += [good.replace('"', "'"), good.replace('"B1"', "NaN"), good.replace('"B1"', "tru")]
     rows = bronze.unpack(samples.files(spark, *texts)).sort("source_file").collect()
     assert [(row.validation_error, row.valid_resource, row.raw_json) for row in rows] == [
@@ -42,7 +43,8 @@ def test_every_bundle_entry_gives_a_row_with_equivalent_json(spark):
 
 def test_the_first_delivery_wins_within_its_own_data_set(spark):
     tagged = patient("B1", meta={"tag": [{"system": "https://a.example/source-dataset", "code": "oak"}]})
-    files = samples.files(spark, patient("B1"), patient("B1", gender="other"), tagged, patient(None), patient(None), "", "")
+    amended, nameless = patient("B1", gender="other"), patient(None)
+    files = samples.files(spark, patient("B1"), amended, tagged, nameless, nameless, "", "")
     kept = bronze.deduplicate(bronze.deduplicate(bronze.unpack(files)))
     assert sorted(int(row.source_file[1:4]) for row in kept.collect()) == [0, 2, 3, 5, 6]
 
@@ -62,7 +64,8 @@ def walk(links: dict, start: str) -> tuple:
     visited = [start]
     while (ahead := links[visited[-1]]) in links and ahead not in visited:
         visited.append(ahead)
-    return len(visited), 2 * len(visited), visited[-1], "loop" if ahead in visited else "broken" if ahead else "complete"
+    end_state = "loop" if ahead in visited else "broken" if ahead else "complete"
+    return len(visited), 2 * len(visited), visited[-1], end_state
 
 
 @pytest.mark.parametrize("end", [None, "missing", "p8", "p20"])

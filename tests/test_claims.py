@@ -54,7 +54,10 @@ def test_missing_columns_are_named_in_order(spark):
 
 def test_public_statistics_beat_the_fee_schedule_which_beats_the_claim(spark):
     fees = [("A", "50", "2025"), ("B", "60", "2025"), ("B", "65", "2025.0"), ("C", "70", "2024"), ("C", "-1", "2026")]
-    statistics = [{"hcpcs_cd": "A", "tot_srvcs": n, "avg_mdcr_alowd_amt": price} for n, price in [("10", "90"), ("20", "105")]]
+    statistics = [
+        {"hcpcs_cd": "A", "tot_srvcs": "10", "avg_mdcr_alowd_amt": "90"},
+        {"hcpcs_cd": "A", "tot_srvcs": "20", "avg_mdcr_alowd_amt": "105"},
+    ]
     benchmarked = benchmarks.with_benchmarks(
         samples.claims(spark, *({"procedure_code": code} for code in ("A", "B", "C", None))),
         benchmarks.current_rates(spark.createDataFrame(fees, list(benchmarks.FEE_SCHEDULE_COLUMNS))),
@@ -70,7 +73,10 @@ def test_public_statistics_beat_the_fee_schedule_which_beats_the_claim(spark):
 
 def test_a_gap_of_exactly_a_fifth_is_in_range(spark):
     allowed = {"edge": "120.12", "above": "120.13", "below": "80.07"}
-    rows = [{"provider_id": name, "allowed_amount": a, "medicare_benchmark_amount": "100.10"} for name, a in allowed.items()]
+    rows = [
+        {"provider_id": name, "allowed_amount": amount, "medicare_benchmark_amount": "100.10"}
+        for name, amount in allowed.items()
+    ]
     assert values(reimbursement.benchmarking(samples.claims(spark, *rows)), "provider_id", "benchmark_flag") == {
         "edge": "In range",
         "above": "Above benchmark",
@@ -92,7 +98,8 @@ def test_ordered_reports_and_filters(spark):
 
 def test_providers_with_mathematically_equal_figures_tie(spark):
     paid = {"P": ["0.10", "0.20"], "Q": ["0.15", "0.15"], "R": ["5", "5"]}
-    claims = samples.claims(spark, *({"provider_id": p, "paid_amount": a} for p, amounts in paid.items() for a in amounts))
+    rows = [{"provider_id": name, "paid_amount": amount} for name, amounts in paid.items() for amount in amounts]
+    claims = samples.claims(spark, *rows)
     scored = providers.with_efficiency(providers.provider_kpis(claims))
     assert values(scored, "provider_id", "efficiency_rank") == {"P": 1, "Q": 1, "R": 2}
 
@@ -101,7 +108,8 @@ def test_only_the_watchlist_is_filtered(spark):
     claims = samples.claims(spark, {"provider_id": "P"}, {"provider_id": "Q", "region": "South", "paid_amount": "10"})
     scored = providers.with_risk_scores(providers.provider_kpis(claims))
     boards = providers.leaderboards(scored, regions=["North", "South"], tiers=["Low"]).where("position = 1")
-    assert values(boards, "board", "provider_id") == {"paid": "P", "benchmark_variance": "P", "risk": "P", "watchlist": "Q"}
+    leaders = values(boards, "board", "provider_id")
+    assert leaders == {"paid": "P", "benchmark_variance": "P", "risk": "P", "watchlist": "Q"}
 
 
 def test_the_review_queue_puts_severe_findings_first_and_filters_by_severity(spark):

@@ -19,7 +19,8 @@ def test_only_finite_decimals_are_numbers(spark):
 
 def test_feed_dates_must_be_real_and_complete(spark):
     junk = ["2025-02-29", "2025-1-5", "2025-01", " 2025-01-05", "2025-01-05T10:00", "0000-01-01", "14/03/2025", None]
-    assert read(spark, parsing.full_date, ["2024-02-29", *junk]) == {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(junk)
+    readable = {"2024-02-29": date(2024, 2, 29)}
+    assert read(spark, parsing.full_date, [*readable, *junk]) == readable | dict.fromkeys(junk)
 
 
 def test_fhir_dates_may_be_partial_and_keep_their_own_day(spark):

@@ -13,6 +13,8 @@ from tests.samples import coverage, eob, item, patient
 
 @pytest.fixture(scope="module")
 def resources(spark):
+    visit = [item(ASKED=175, ALLOWED=95, PAID=76), item("S2", 2, ASKED=80, PAID=36)]
+    reversed_payment = [item(ALLOWED=40, PAID=0.3), item(PAID=-0.1), item(PAID=-0.2)]
     june = {"billablePeriod": {"start": "2025-06-01", "end": "2025-06-02"}}
     return samples.resources(
         spark,
@@ -21,7 +23,7 @@ def resources(spark):
         coverage("V2", "2025-02", "2025-03"),
         coverage("V3", "2025-05-31", None, status="cancelled"),
         coverage("V4", None, None, "B2"),
-        eob("shared", "CARRIER", item(ASKED=175, ALLOWED=95, PAID=76), item("S2", 2, ASKED=80, PAID=36), team=["N1", "N2"]),
+        eob("shared", "CARRIER", *visit, team=["N1", "N2"]),
         eob(
             "sole",
             "OUTPATIENT",
@@ -29,7 +31,7 @@ def resources(spark):
             item("S2", 1, COVERED=18, NEW=-5),
             insurance=[{"coverage": {"reference": "Coverage/V1"}}],
         ),
-        eob("unpaid", "CARRIER", item(ALLOWED=40, PAID=0.3), item(PAID=-0.1), item(PAID=-0.2), team=[], status="cancelled"),
+        eob("unpaid", "CARRIER", *reversed_payment, team=[], status="cancelled"),
         eob("drug", "PDE", item("D1", day="2025-06-01", PLAN=7, DRUG=None), None, team=["N3"], **june),
         eob("other", "DME", item(), team=[], billablePeriod={"start": "2025-04-01"}),
     )

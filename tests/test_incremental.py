@@ -78,12 +78,13 @@ def test_an_earlier_row_that_arrives_later_takes_over_its_claim(spark, tmp_path,
     deliver(0, 3, 4)
     found = monthly_trends.MonthlyTrendStore(spark, output).current()
     assert values(found, "month(service_month)", "member_months") == {1: 1000, 2: 1000}
-    assert_same_frames(summaries.monthly_trends(cleaning.clean_claims(samples.table(spark, "claim_extract", rows))), found)
+    at_once = cleaning.clean_claims(samples.table(spark, "claim_extract", rows))
+    assert_same_frames(summaries.monthly_trends(at_once), found)
 
 
 def report(entry_id: int, hour: int, beneficiary: str, status: str, **fields: object) -> dict:
-    alias = f"cms-sandbox-{beneficiary}"
-    return {"entry_id": entry_id, "updated_at": samples.at(hour), "beneficiary_alias": alias, "extraction_status": status} | fields
+    identity = {"entry_id": entry_id, "beneficiary_alias": f"cms-sandbox-{beneficiary}"}
+    return identity | {"updated_at": samples.at(hour), "extraction_status": status} | fields
 
 
 def test_the_newest_report_replaces_the_whole_entry_whenever_it_arrives(spark, tmp_path):
@@ -93,12 +94,14 @@ def test_the_newest_report_replaces_the_whole_entry_whenever_it_arrives(spark, t
     for batch in (newer, older, newer):
         ExtractionManifest(spark, str(tmp_path)).upsert(samples.table(spark, "extraction_log", batch))
     entries = ExtractionManifest(spark, str(tmp_path)).entries()
-    assert values(entries, "entry_id", "extraction_status", "eob_count") == {1: ("failed", None), 3: ("completed", None)}
+    states = values(entries, "entry_id", "extraction_status", "eob_count")
+    assert states == {1: ("failed", None), 3: ("completed", None)}
 
 
 def test_an_extraction_resumes_with_what_is_not_completed(spark, tmp_path):
     reports = [report(1, 0, "A", "completed"), report(2, 0, "B", "COMPLETED")]
-    folder = samples.write_tables(tmp_path, extraction_log=reports, extraction_targets=[{"beneficiary_id": b} for b in "ABCC"])
+    roster = [{"beneficiary_id": beneficiary} for beneficiary in "ABCC"]
+    folder = samples.write_tables(tmp_path, extraction_log=reports, extraction_targets=roster)
     pending = extraction_manifest.run(
         spark, f"{folder}/extraction_log.parquet", f"{folder}/extraction_targets.parquet", f"{folder}/out"
     )

@@ -61,7 +61,8 @@ def test_claims_reporting_runs_without_benchmark_inputs(spark, feed, tmp_path):
     assert len(totals) == 22
     assert {total for name, total in totals.items() if name.startswith(("claims_", "monthly_"))} == {160}
     assert "provider_segment" in read_csv(tmp_path / "out/tables/provider_kpis")[0]
-    assert read_csv(tmp_path / "out/summary/benchmark_sources") == [{"benchmark_source": "simulated", "claims_processed": "2"}]
+    sources = read_csv(tmp_path / "out/summary/benchmark_sources")
+    assert sources == [{"benchmark_source": "simulated", "claims_processed": "2"}]
     assert read_document(tmp_path / "out/summary/executive_kpis")["total_paid"] == 160
 
 

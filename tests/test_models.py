@@ -81,7 +81,8 @@ def test_the_review_model_beats_the_markup_on_held_out_verdicts_and_can_be_reuse
 
     card = json.loads(next((tmp_path / "model_card").glob("part-*")).read_text())
     assert {row["data_split"]: row["area_under_roc"] for row in card["quality"]}["test"] == pytest.approx(accuracy)
-    new_claims = samples.claims(spark, {"claim_id": "plain"}, {"claim_id": "steep", "billed_amount": "900", "payer": None})
+    steep = {"claim_id": "steep", "billed_amount": "900", "payer": None}
+    new_claims = samples.claims(spark, {"claim_id": "plain"}, steep)
     scores = values(claim_review.score_new_claims(new_claims, str(tmp_path)), "claim_id", "review_score")
     assert scores["steep"] > scores["plain"]
 
@@ -89,7 +90,10 @@ def test_the_review_model_beats_the_markup_on_held_out_verdicts_and_can_be_reuse
 def test_the_latest_verdict_counts_and_one_sided_training_gives_the_base_rate(spark, tmp_path):
     verdicts = [("C0", "confirmed"), ("C0", "cleared"), ("C1", "cleared"), ("C2", "cleared"), ("C3", "confirmed")]
     verdicts += [("C3", "pending"), ("C4", "Confirmed"), ("unknown", "confirmed"), (None, "cleared")]
-    rows = [{"review_id": n, "claim_id": c, "outcome": o, "reviewed_at": samples.at(0)} for n, (c, o) in enumerate(verdicts)]
+    rows = [
+        {"review_id": number, "claim_id": claim, "outcome": outcome, "reviewed_at": samples.at(0)}
+        for number, (claim, outcome) in enumerate(verdicts)
+    ]
     reviews = samples.table(spark, "claim_reviews", rows)
     scored = claim_review.train_and_score(samples.claims(spark, *[{}] * 5), reviews, str(tmp_path))
     assert values(scored, "claim_id", "label", "data_split", "review_score") == {

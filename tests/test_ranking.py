@@ -13,10 +13,8 @@ from tests.comparing import values
 
 _RANDOM = Random(3)
 # A third of the rows tie at 0, and both the group and the value may be null.
-ROWS = [
-    (number, _RANDOM.choice(["a", "a", "b", None]), _RANDOM.choice([0.0, 0.0, None, *map(float, _RANDOM.sample(range(-9, 30), 3))]))
-    for number in range(120)
-]
+_AMOUNTS = [*[0.0] * 25, *[None] * 10, *map(float, range(-9, 30))]
+ROWS = [(number, _RANDOM.choice(["a", "a", "b", None]), _RANDOM.choice(_AMOUNTS)) for number in range(120)]
 
 
 @pytest.fixture(params=["one slice", "many slices"])
@@ -60,6 +58,7 @@ def test_quantiles(frame, interpolate, method):
 
 def test_histogram_edges_and_flat_series(spark):
     rows = [("edges", tenths / 10) for tenths in (1, 3, 3, 7, 11)] + [("flat", 2.0), ("flat", 2.0), ("flat", None)]
-    bins = histograms(spark.createDataFrame(rows, "series STRING, value DOUBLE"), "5").sort("series", "bin_number").collect()
+    series = spark.createDataFrame(rows, "series STRING, value DOUBLE")
+    bins = histograms(series, "5").sort("series", "bin_number").collect()
     assert [row.value_count for row in bins] == [1, 2, 0, 1, 1] + [0, 0, 2, 0, 0]
     assert (bins[5].bin_start, bins[9].bin_end) == (1.5, 2.5)

@@ -41,7 +41,9 @@ def test_gold_needs_no_join_between_a_claim_and_its_parts(spark, sample_dir):
         assert "Join" not in plan(query(spark, sample_dir))
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [("1000000", "BroadcastHashJoin"), ("100000", "SortMergeJoin(skew=true)")])
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [("1000000", "BroadcastHashJoin"), ("100000", "SortMergeJoin(skew=true)")]
+)
 def test_a_lookup_is_broadcast_by_size_or_else_splits_its_hot_key(spark, configure, limit, strategy):
     configure(
         {
@@ -51,7 +53,8 @@ def test_a_lookup_is_broadcast_by_size_or_else_splits_its_hot_key(spark, configu
         }
     )
     facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "xxhash64(id) AS payload")
-    joined = facts.join(broadcast_if_small(spark.range(1000).selectExpr("id AS key", "repeat('x', 200) AS text")), "key")
+    lookup = spark.range(1000).selectExpr("id AS key", "repeat('x', 200) AS text")
+    joined = facts.join(broadcast_if_small(lookup), "key")
     assert joined.toArrow().num_rows == 60_000
     assert strategy in plan(joined)
 

@@ -16,7 +16,9 @@ from tallyward.sources.snapshots import Snapshots
 from tests import samples
 from tests.comparing import assert_same_frames, values
 
-SERVICE_HEADER = "NPI,Provider Name,State,HCPCS,Description,Services,Avg-Sbmtd-Chrg ($),Avg.Mdcr.Alowd.Amt,avg_mdcr_pymt_amt"
+SERVICE_HEADER = (
+    "NPI,Provider Name,State,HCPCS,Description,Services,Avg-Sbmtd-Chrg ($),Avg.Mdcr.Alowd.Amt,avg_mdcr_pymt_amt"
+)
 
 
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -47,13 +49,15 @@ def test_absent_benchmark_inputs_are_empty(spark, tmp_path):
 
 
 def test_headers_are_resolved_file_by_file(spark, tmp_path):
-    (tmp_path / "good.csv").write_text(f'{SERVICE_HEADER}\n1,"Oak, Inc.",xa,00100,Visit,3,10,5,4\n2,Fir,xb,00100,,0,1,1,1')
+    records = ['1,"Oak, Inc.",xa,00100,Visit,3,10,5,4', "2,Fir,xb,00100,,0,1,1,1"]
+    (tmp_path / "good.csv").write_text("\n".join([SERVICE_HEADER, *records]))
     (tmp_path / "short.csv").write_text(SERVICE_HEADER.removeprefix("NPI,") + "\nElm,xa,00100,Visit,3,10,5,4")
     single = clean_services(benchmark_files.read_provider_services(spark, f"{tmp_path}/good.csv"))
     assert values(single, "provider_name", "provider_state", "allowed_to_charge_ratio") == {"Oak, Inc.": ("XA", 0.5)}
     lines = benchmark_files.read_csv_lines(spark, str(tmp_path))
     mixed = benchmark_files.services_from_csv_lines(lines, samples.table(spark, "header_aliases", samples.ALIASES))
-    assert values(mixed, "line_no", "missing_columns", "provider_name") == {1: ("provider_npi", None), 2: (None, "Oak, Inc.")}
+    found = values(mixed, "line_no", "missing_columns", "provider_name")
+    assert found == {1: ("provider_npi", None), 2: (None, "Oak, Inc.")}
 
 
 def test_fhir_comes_as_a_file_a_folder_or_ndjson(spark, tmp_path):
