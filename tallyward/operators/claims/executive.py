@@ -19,7 +19,7 @@ def _latest_month(monthly: DataFrame) -> DataFrame:
         **{column: latest(column) for column in ("total_paid", "total_claims", "pmpm", "denial_rate")},
         paid_change=f"try_divide({latest('total_paid')} - {prior_paid}, {prior_paid})",
     )
-    return top_rows(monthly, 2, ["service_month DESC"]).agg(*figures)
+    return top_rows(monthly, 2, ["-unix_date(service_month)"]).agg(*figures)
 
 
 def _leader(column: str, measure: str, *tie_breaks: str) -> str:

@@ -12,11 +12,12 @@ from tallyward.functions.money import difference, exact_sum, from_units, to_unit
 from tallyward.operators.claims.measures import VOLUME_AND_MONEY, summarise, variance_pct
 from tallyward.operators.histogram import histograms
 from tallyward.operators.ranking import Ranking, exact_quantiles, with_standings
-from tallyward.operators.relational import overall, top_rows, window
+from tallyward.operators.relational import fill_boards, overall, window
 
 PROVIDER_KEY = ("provider_id", "provider_name", "region")
 RISK_TIERS = {"Critical": 70, "High": 45, "Moderate": 25}
 DEVIATION_SEVERITIES = {"Critical": 0.35, "High": 0.20, "Moderate": 0.10}
+BOARD_SIZES = {"paid": 10, "benchmark_variance": 12, "risk": 12, "watchlist": 15}
 
 # Benchmarks are weighted means rather than whole cents, so equal variances tie only after rounding.
 _DEVIATION = "round(abs(benchmark_variance_pct), 12)"
@@ -143,18 +144,16 @@ def leaderboards(scored: DataFrame, regions: Collection[str] = (), tiers: Collec
 
     Only the watchlist is narrowed to the chosen regions and risk tiers.
     """
-    boards = {
-        "paid": ("total_paid", 10),
-        "benchmark_variance": ("round(benchmark_variance_pct, 12)", 12),
-        "risk": ("provider_risk_score", 12),
-        "watchlist": ("if(watched, provider_risk_score, NULL)", 15),
+    measures = {
+        "paid": "total_paid",
+        "benchmark_variance": "round(benchmark_variance_pct, 12)",
+        "risk": "provider_risk_score",
+        "watchlist": "if(watched, provider_risk_score, NULL)",
     }
-    entries = rows(record(board=quoted(board), metric_value=sql, size=str(n)) for board, (sql, n) in boards.items())
+    entries = rows(record(board=quoted(board), metric_value=measure) for board, measure in measures.items())
     flagged = scored.withColumn("watched", chosen("region", regions) & chosen("provider_risk_tier", tiers))
     candidates = flagged.selectExpr(*PROVIDER_KEY, entries).dropna(subset="metric_value")
-    longest = max(size for _, size in boards.values())
-    leaders = top_rows(candidates, longest, ["metric_value DESC", *PROVIDER_KEY], by=["board"])
-    return leaders.where("position <= size").select("board", "position", *PROVIDER_KEY, "metric_value")
+    return fill_boards(candidates, BOARD_SIZES, ["metric_value DESC", *PROVIDER_KEY])
 
 
 def denial_rate_histogram(claims: DataFrame, bins: int = 14) -> DataFrame:

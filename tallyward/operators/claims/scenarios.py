@@ -13,10 +13,11 @@ from tallyward.functions.expressions import double, named, quoted
 from tallyward.functions.money import difference, total
 from tallyward.operators.claims.measures import summarise
 from tallyward.operators.ranking import Ranking, with_standings
-from tallyward.operators.relational import overall, top_rows, union_all
+from tallyward.operators.relational import fill_boards, overall, union_all
 from tallyward.sources.scratch import materialize
 
 EXPOSURE_KEY = ("provider_id", "provider_name", "service_category")
+BOARD_SIZES = {"all_scenarios": 15, "rate_plus_utilization": 12, "benchmark_variance": 12}
 
 RATE_CHANGE = "rate_change"
 UTILIZATION_CHANGE = "utilization_change"
@@ -176,23 +177,16 @@ def summary(scenarios: Mapping[str, DataFrame]) -> DataFrame:
 def top_exposure(scenarios: Iterable[DataFrame]) -> DataFrame:
     """The largest exposures over all scenarios, to rates plus utilization, and in benchmark variance."""
     stacked = union_all(scenarios)
-    key = ["scenario_type", *EXPOSURE_KEY]
-    growth = stacked.where(F.col("scenario_type").isin(RATE_CHANGE, UTILIZATION_CHANGE)).dropna(subset="provider_name")
+    key, provider = ["scenario_type", *EXPOSURE_KEY], ["provider_id", "provider_name"]
+    growth = stacked.where(F.col("scenario_type").isin(RATE_CHANGE, UTILIZATION_CHANGE)).dropna(subset=provider)
     aligned = stacked.where(f"scenario_type = {quoted(BENCHMARK_ALIGNMENT)}")
     boards = {
-        "all_scenarios": (stacked.selectExpr(*key, "dollar_impact AS impact"), 15),
-        "rate_plus_utilization": (
-            growth.groupBy("provider_id", "provider_name").agg(*named(impact=total("dollar_impact"))),
-            12,
-        ),
-        "benchmark_variance": (aligned.selectExpr(*key, "benchmark_variance_impact AS impact"), 12),
+        "all_scenarios": stacked.selectExpr(*key, "dollar_impact AS impact"),
+        "rate_plus_utilization": growth.groupBy(*provider).agg(*named(impact=total("dollar_impact"))),
+        "benchmark_variance": aligned.selectExpr(*key, "benchmark_variance_impact AS impact"),
     }
-    candidates = union_all(
-        rows.select("*", *named(board=quoted(board), size=str(size))) for board, (rows, size) in boards.items()
-    )
-    longest = max(size for _, size in boards.values())
-    leaders = top_rows(candidates, longest, [_largest_first("impact"), *key], by=["board"])
-    return leaders.where("position <= size").select("board", "position", *key, "impact")
+    candidates = union_all(entries.withColumn("board", F.lit(board)) for board, entries in boards.items())
+    return fill_boards(candidates, BOARD_SIZES, [_largest_first("impact"), *key])
 
 
 def sensitivity(claims: DataFrame, rate: float = 0.05, utilization: float = 0.10) -> DataFrame:

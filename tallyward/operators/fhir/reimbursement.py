@@ -29,13 +29,8 @@ SERVICE_COUNT = "count(DISTINCT service_code)"
 # A struct is never null, so unnumbered lines and claims without an id count too.
 NUMBERED_LINE_COUNT = "count(DISTINCT if(item_index IS NULL, NULL, struct(eob_id, line_number)))"
 
-_MAIN_AMOUNTS = silver.LINE_AMOUNTS[:4]
-_PAYMENT_AMOUNTS = silver.LINE_AMOUNTS[:5]
-_DRUG_TOTALS = {
-    "total_part_d_plan_paid": total("part_d_plan_paid_amount"),
-    "total_part_d_patient_paid": total("part_d_patient_paid_amount"),
-    "total_drug_cost": total("part_d_total_drug_cost"),
-}
+_MAIN_AMOUNTS = ("submitted_amount", "allowed_amount", "provider_paid_amount", "covered_paid_amount")
+_PAYMENT_AMOUNTS = (*_MAIN_AMOUNTS, "beneficiary_paid_amount")
 _SERVICE_SPAN = {"service_date_min": "min(service_date)", "service_date_max": "max(service_date)"}
 _PROVIDER_IDS = "transform(providers, it -> coalesce(it.provider_identifier, it.provider_reference))"
 # The rank of an estimated percentile is off by at most one in this many values.
@@ -46,22 +41,32 @@ def _totals(amounts: tuple[str, ...], where: str | None = None) -> dict[str, str
     return {f"total_{amount}": total(amount, where) for amount in amounts}
 
 
+def _drug_totals(where: str | None = None) -> dict[str, str]:
+    return {
+        "total_part_d_plan_paid": total("part_d_plan_paid_amount", where),
+        "total_part_d_patient_paid": total("part_d_patient_paid_amount", where),
+        "total_drug_cost": total("part_d_total_drug_cost", where),
+    }
+
+
 def _mean(amount: str, where: str | None = None) -> str:
     condition = f" FILTER (WHERE {where})" if where else ""
     return f"try_divide({exact_sum(amount, where)}, count({amount}){condition})"
 
 
 def _lines_beside_providers(resources: DataFrame) -> DataFrame:
-    """Row i of a claim holds its i-th line and its i-th provider, so one aggregation can count both."""
-    zipped = silver.claims(resources).selectExpr(
-        "eob_id", "patient_id", "claim_type_code", "inline(arrays_zip(lines, providers)) AS (line, provider)"
-    )
+    """Row i of a claim holds its i-th line and its i-th provider, so one aggregation can count both.
+
+    The ``line_*`` columns repeat the claim's ids on the rows that hold a line, and are null on the others.
+    """
+    ids = ["eob_id", "patient_id", "claim_type_code"]
+    zipped = silver.claims(resources).selectExpr(*ids, "inline(arrays_zip(lines, providers)) AS (line, provider)")
     provider = named(
         has_provider="provider IS NOT NULL",
         provider_id="coalesce(provider.provider_identifier, provider.provider_reference)",
     )
-    of_line = named(**{f"line_{column}": f"if(line IS NULL, NULL, {column})" for column in zipped.columns[:3]})
-    return zipped.select("patient_id", "claim_type_code", "line.*", *of_line, *provider)
+    of_line = named(**{f"line_{column}": f"if(line IS NULL, NULL, {column})" for column in ids})
+    return zipped.select(*ids, "line.*", *of_line, *provider)
 
 
 def claim_type_summary(resources: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def claim_type_summary(resources: DataFrame) -> DataFrame:
         **_SERVICE_SPAN,
         **_totals(silver.LINE_AMOUNTS),
         **{f"avg_{amount.removesuffix('_amount')}_per_line": _mean(amount) for amount in _MAIN_AMOUNTS},
-        **_DRUG_TOTALS,
+        **_drug_totals(),
     )
     return _lines_beside_providers(resources).groupBy("claim_type_code").agg(*measures).where("claim_line_count > 0")
 
@@ -127,7 +132,10 @@ def cost_percentiles(financials: DataFrame) -> DataFrame:
 
 
 def service_cost(resources: DataFrame) -> DataFrame:
-    """Use and cost of each service or drug code, keeping code systems apart."""
+    """Use and cost of each service or drug code, keeping code systems apart.
+
+    A line is repeated for each provider of its claim, and its money counts only on the first of those rows.
+    """
     claims = silver.claims(resources).selectExpr(
         "eob_id", "patient_id", "claim_type_code", "lines", f"array_distinct({present(_PROVIDER_IDS)}) AS provider_ids"
     )
@@ -142,7 +150,7 @@ def service_cost(resources: DataFrame) -> DataFrame:
         provider_count="count(DISTINCT provider_id)",
         **_totals(_PAYMENT_AMOUNTS, once),
         **{f"avg_{amount}": _mean(amount, once) for amount in _MAIN_AMOUNTS},
-        **{name: total(amount, once) for name, amount in zip(_DRUG_TOTALS, silver.DRUG_AMOUNTS, strict=True)},
+        **_drug_totals(once),
     )
     return links.groupBy(*SERVICE_KEY).agg(*measures)
 
@@ -150,7 +158,7 @@ def service_cost(resources: DataFrame) -> DataFrame:
 def top_services(lines: DataFrame, limit: int = 10) -> DataFrame:
     """The most used services and drugs."""
     counts = lines.groupBy(*SERVICE_KEY).agg(*named(service_count="count(*)"))
-    return top_rows(counts, limit, ["service_count DESC", *SERVICE_KEY]).select("position", *counts.columns)
+    return top_rows(counts, limit, ["-service_count", *SERVICE_KEY])
 
 
 def provider_lines(claims: DataFrame, *carried: str) -> DataFrame:
@@ -188,7 +196,7 @@ def monthly_reimbursement(resources: DataFrame) -> DataFrame:
         claim_line_count="count(*)",
         unique_service_count=SERVICE_COUNT,
         **_totals(_PAYMENT_AMOUNTS),
-        **_DRUG_TOTALS,
+        **_drug_totals(),
     )
     lines = silver.claim_parts(resources, "lines")
     return lines.groupBy(*named(service_month=month_of("service_date")), "claim_type_code").agg(*measures)

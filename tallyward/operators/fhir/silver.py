@@ -3,6 +3,9 @@
 :func:`normalise` gives one row per resource, in which a claim keeps its lines, financial records, diagnoses
 and providers as arrays. The seven flat Silver tables and all of Gold are cut from these *resources*. A claim
 thus owns its parts even when ids repeat or are missing, and no step has to join them back together.
+
+The expressions below read the columns that :func:`normalise` prepares: the parsed ``patient``, ``coverage``
+or ``claim``, the dictionary as ``mappings``, and the claim's ``claim_type`` and coded ``adjudications``.
 """
 
 from collections.abc import Collection, Mapping
@@ -117,6 +120,7 @@ def _lines() -> str:
 
 
 def _financials() -> str:
+    """Each adjudication of each item, described by the first coding that has its code."""
     source = "item.adjudication[entry.index]"
     coding = first_where(f"{source}.category.coding", "it.code = entry.code")
     financial = record(
@@ -136,6 +140,7 @@ def _financials() -> str:
 
 
 def _diagnoses() -> str:
+    """Each diagnosis with its first coding and all of its type codes."""
     coding = first("entry.diagnosisCodeableConcept.coding")
     diagnosis = record(
         diagnosis_index="entry_index",

@@ -1,13 +1,13 @@
 """De-duplication, top-k lists, lookups and unions that stay balanced when one key is hot."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tallyward.functions.expressions import named, record
+from tallyward.functions.expressions import named, quoted, record
 from tallyward.sources.scratch import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.tallyward.broadcastBytes"
@@ -22,24 +22,35 @@ def window(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str
     return f"OVER ({partitioning} {ordering} {frame})"
 
 
-def top_rows(
-    frame: DataFrame, limit: int, order: Sequence[str], by: Sequence[str] = (), number: str = "position"
-) -> DataFrame:
-    """The first ``limit`` rows of each group, counted from 1 in the column ``number``.
+def top_rows(frame: DataFrame, limit: int, order: Sequence[str]) -> DataFrame:
+    """The first rows of a table by ascending expressions, nulls first, counted from 1 in ``position``."""
+    keyed = frame.select(*named(place=f"struct({', '.join(order)})", entry="struct(*)"))
+    leaders = keyed.orderBy("place").limit(limit).agg(*named(leaders="array_sort(collect_list(struct(*))).entry"))
+    return leaders.selectExpr("posexplode(leaders)").selectExpr("pos + 1 AS position", "col.*")
+
+
+def _first_in_group(frame: DataFrame, by: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """The first rows of each group, counted in ``_position``.
 
     Spark applies a limit on ``row_number`` in every map task before the shuffle, so even a group that
     holds most of the table sends only ``limit`` rows per task.
     """
-    numbered = frame.select("*", *named(**{number: f"row_number() {window(by, order)}"}))
-    return numbered.where(f"{number} <= {limit:d}")
+    return frame.select("*", *named(_position=f"row_number() {window(by, order)}")).where(f"_position <= {limit:d}")
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One whole row per key: the first in the given order. Null keys are equal.
+    """One whole row per key: the first in the given order. Null keys are equal, and a hot key is harmless.
 
     Spark sorts fastest by the first eight bytes of a key, which ids tend to share, so a hash goes in front.
     """
-    return top_rows(frame, 1, order, by=[f"xxhash64({', '.join(key)})", *key], number="_copy").drop("_copy")
+    return _first_in_group(frame, [f"xxhash64({', '.join(key)})", *key], order, 1).drop("_position")
+
+
+def fill_boards(candidates: DataFrame, sizes: Mapping[str, int], order: Sequence[str]) -> DataFrame:
+    """The first candidates of each ``board``, as many as its size, counted from 1 in ``position``."""
+    size = "map({})[board]".format(", ".join(f"{quoted(board)}, {size:d}" for board, size in sizes.items()))
+    leaders = _first_in_group(candidates, ["board"], order, max(sizes.values())).where(f"_position <= {size}")
+    return leaders.selectExpr("board", "_position AS position", "* EXCEPT (board, _position)")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.functions.expressions import named, quoted
 from tallyward.functions.parsing import utc_date
 from tallyward.operators.fhir import bronze
-from tallyward.operators.relational import broadcast_if_small, first_per_key, overall, union_all
+from tallyward.operators.relational import broadcast_if_small, overall, union_all
 from tallyward.session import concurrently
 from tallyward.sources.fhir_files import DEFAULT_SOURCE_SYSTEM, read_fhir_files
 from tallyward.sources.filesystem import first_data_file
@@ -34,8 +34,9 @@ class BronzeStore:
         with staging(self.spark) as stage:
             found = stage(bronze.unpack(files, run_id))
             per_file = named(discovered="count(*)", invalid="count_if(NOT valid_resource)")
+            new = bronze.deduplicate(self._unseen(found))
             steps = {
-                "resources": lambda: self._unseen(found).write.mode("append").parquet(f"{self.root}/resources"),
+                "resources": lambda: new.write.mode("append").parquet(f"{self.root}/resources"),
                 "files": lambda: self._record("files", run_id, found.groupBy(*bronze.FILE_COLUMNS).agg(*per_file)),
             }
             concurrently(self.spark, steps)
@@ -65,13 +66,12 @@ class BronzeStore:
 
     def _unseen(self, found: DataFrame) -> DataFrame:
         """The stored keys are narrowed to those of the run first, so a small run never shuffles the table."""
+        if first_data_file(self.spark, f"{self.root}/resources") is None:
+            return found
         key = named(merge_key=_MERGE_KEY)
-        candidates = first_per_key(found.select("*", *key), ["merge_key"], bronze.DELIVERY_ORDER)
-        if first_data_file(self.spark, f"{self.root}/resources"):
-            offered = broadcast_if_small(found.select(*key).distinct())
-            held = self.resources().select(*key).join(offered, "merge_key", "left_semi")
-            candidates = candidates.join(held, "merge_key", "left_anti")
-        return candidates.select(*found.columns)
+        offered = broadcast_if_small(found.select(*key).distinct())
+        held = broadcast_if_small(self.resources().select(*key).join(offered, "merge_key", "left_semi"))
+        return found.select("*", *key).join(held, "merge_key", "left_anti").select(*found.columns)
 
     def _audit_row(self, found: DataFrame, run_id: str) -> DataFrame:
         stored = overall(self.resources().where(f"ingestion_run_id = {quoted(run_id)}"), rows="count(*)")["rows"]

@@ -63,8 +63,9 @@ class FhirRun:
         codes, run_id = read_csv_or_parquet(self.spark, dictionary), bronze.new_run_id()
         with self.timed("bronze"):
             found = bronze.unpack(files, run_id)
-            kept = bronze.deduplicate(found) if self._deduplicate else found
-            self._write({self._bronze_name: kept, "bronze_ingestion_audit": bronze.ingestion_audit(found, run_id)})
+            self._write({self._bronze_name: bronze.deduplicate(found) if self._deduplicate else found})
+            with_repeats = found if self._deduplicate else self.bronze
+            self._write({"bronze_ingestion_audit": bronze.ingestion_audit(with_repeats, run_id)})
         with staging(self.spark) as stage:
             with self.timed("silver"):
                 resources = stage(silver.normalise(self.bronze, codes))

@@ -1,3 +1,9 @@
 -- Covered months per patient and coverage type.
-SELECT *
+SELECT
+    patient_id,
+    coverage_month,
+    coverage_type_code,
+    coverage_active_flag,
+    source_coverage_id,
+    source_dataset
 FROM gold_member_months

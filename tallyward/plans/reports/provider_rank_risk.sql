@@ -1,19 +1,33 @@
 -- Provider risk from the percent ranks of five measures.
 -- percent_rank() would sort all providers in one task. Instead each distinct value is counted, ranked
 -- within a narrow band of values, and moved up by the size of the bands below.
-WITH providers AS (
+-- The sums are decimals, so that a value is the same on both sides of the join that looks up its rank.
+WITH totals AS (
     SELECT
         provider_id,
         provider_name,
         region,
-        round(avg(paid_amount), 9) AS cost,
-        avg(denial_flag) AS denial,
-        round(try_divide(round(sum(paid_amount), 4), max(member_months)), 12) AS pmpm,
-        round(abs(try_divide(sum(allowed_amount), sum(medicare_benchmark_amount)) - 1), 11) AS benchmark,
-        round(sum(paid_amount), 4) AS paid
+        count(*) AS claims,
+        sum(denial_flag) AS denied,
+        max(member_months) AS member_months,
+        double(sum(CAST(paid_amount AS DECIMAL(38, 12)))) AS paid,
+        double(sum(CAST(allowed_amount AS DECIMAL(38, 12)))) AS allowed,
+        double(sum(CAST(medicare_benchmark_amount AS DECIMAL(38, 12)))) AS benchmark_total
     FROM claims_clean
     GROUP BY ALL
 ),
+providers AS (
+    SELECT
+        provider_id,
+        provider_name,
+        region,
+        round(paid / claims, 9) AS cost,
+        denied / claims AS denial,
+        round(try_divide(paid, member_months), 12) AS pmpm,
+        round(abs(try_divide(allowed, benchmark_total) - 1), 11) AS benchmark,
+        paid
+    FROM totals
+),
 -- No measure is negative, so -0.5 puts the nulls first.
 measures AS (
     SELECT provider_id, provider_name, region, measure, coalesce(reading, -0.5D) AS value
