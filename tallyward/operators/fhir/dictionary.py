@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.fhir.schemas import struct
 from tallyward.operators.validation import require_columns
 
-MAX_CODES = 10_000
+MAX_CODES = 1_000
 
 
 def code_map(dictionary: DataFrame | None, *fields: str) -> Column:

@@ -10,6 +10,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +19,17 @@ from tallyward.functions.expressions import named
 from tallyward.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CHOOSING_ROOT = Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may fall back to a temporary one."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_root(context.master))
-    return context.getCheckpointDir()
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    with _CHOOSING_ROOT:
+        current = context.getCheckpointDir()
+        if current is None or (configured and urlsplit(configured).path.strip("./") not in current):
+            context.setCheckpointDir(configured or _local_root(context.master))
+        return context.getCheckpointDir()
 
 
 def _local_root(master: str) -> str:

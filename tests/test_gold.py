@@ -69,6 +69,8 @@ def test_money_goes_only_to_sole_providers_and_once_per_claim(resources):
     }
     costs = values(population.provider_activity(resources), "provider_identifier", "attributable_cost_basis_total")
     assert costs == {"N1": 118, "N2": None, "N3": 0}
+    per_line = population.provider_activity(resources, line_grain=True)
+    assert values(per_line, "provider_identifier", "attributable_cost_basis_total")["N1"] == 2 * 118
 
 
 def test_overlapping_coverage_counts_once_within_the_months_that_have_claims(resources):

@@ -103,22 +103,27 @@ def test_the_latest_verdict_counts_and_one_sided_training_gives_the_base_rate(sp
     }
 
 
-def test_member_estimates_are_close_at_every_level(spark, sample_dir):
-    clean = claims.claims_clean(spark, sample_dir).select("service_month", "payer", "member_id").collect()
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_member_estimates_are_close_at_every_level(spark, data_dir):
+    clean = claims.claims_clean(spark, data_dir).select("service_month", "payer", "member_id").collect()
     members = {}
     for month, payer, member in clean:
         for key in [("month_payer", month, payer), ("month", month, None), ("payer", None, payer), ("all", None, None)]:
             members.setdefault(key, []).append(member)
-    estimates = {tuple(row[:3]): row[3:] for row in claims.approx_member_counts(spark, sample_dir).collect()}
+    estimates = {tuple(row[:3]): row[3:] for row in claims.approx_member_counts(spark, data_dir).collect()}
     assert estimates == {key: (len(ids), pytest.approx(len(set(ids)), rel=0.05, abs=2)) for key, ids in members.items()}
 
 
-def test_estimated_percentiles_are_amounts_of_nearly_the_right_rank(spark, sample_dir):
+def test_estimated_percentiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     amounts = {}
-    for row in run_sql(definitions.standalone("silver_claim_line_financial"), sample_dir).to_pylist():
+    for row in run_sql(definitions.standalone("silver_claim_line_financial"), data_dir).to_pylist():
         if row["amount"] is not None:
             amounts.setdefault((row["claim_type_code"], row["analytical_category"]), []).append(row["amount"])
-    estimates = gold.approx_cost_percentiles(spark, sample_dir).collect()
+    estimates = gold.approx_cost_percentiles(spark, data_dir).collect()
     assert len(estimates) == len(amounts)
     for row in estimates:
         ordered = sorted(amounts[row.claim_type_code, row.analytical_category])

@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyward.operators.fhir.dictionary import MAX_CODES, code_map
 from tallyward.operators.relational import BROADCAST_BYTES_SETTING, broadcast_if_small
-from tallyward.queries import claims, gold, silver
+from tallyward.queries import claims, definitions, gold, providers, scenarios, silver
 from tallyward.sources import scratch
 from tallyward.sources.filesystem import matching
+from tests.comparing import assert_matches_sql
 
 
 def plan(frame) -> str:
@@ -59,15 +61,35 @@ def test_a_lookup_is_broadcast_by_size_or_else_splits_its_hot_key(spark, configu
     assert strategy in plan(joined)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        providers.provider_efficiency,
+        scenarios.scenario_contract_change,
+        gold.gold_high_cost_claims,
+        gold.gold_spending_concentration,
+    ],
+)
+def test_results_are_the_same_when_nothing_fits_one_task_or_a_broadcast(spark, awkward_dir, as_if_large, query):
+    assert_matches_sql(query(spark, awkward_dir).toArrow(), definitions.standalone(query.__name__), awkward_dir)
+
+
+def test_an_oversized_dictionary_is_never_collected(spark):
+    codes = spark.range(MAX_CODES + 1).selectExpr("string(id) AS adjudication_code", "'' AS description")
+    with pytest.raises(ValueError, match="more than"):
+        code_map(codes, "description")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_staged_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
+def test_staged_tables_lie_in_the_shared_folder_until_the_block_ends(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", scratch.CHECKPOINT_SETTING: str(tmp_path)})
     with scratch.staging(spark) as stage:
         file = stage(spark.range(3)).inputFiles()[0]
-        assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
+        assert str(tmp_path) in file
         assert matching(spark, file)
     assert not matching(spark, file)
