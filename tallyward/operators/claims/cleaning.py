@@ -99,9 +99,9 @@ def with_outcome(feed: DataFrame) -> DataFrame:
     return feed.join(resent, "claim_id", "left").select(*feed.columns, *named(outcome=outcome))
 
 
-def outcome_summary(judged: DataFrame) -> DataFrame:
+def outcome_summary(triaged: DataFrame) -> DataFrame:
     """Rows and billed dollars per month of delivery and outcome; every feed row counts exactly once."""
-    keyed = judged.select(
+    keyed = triaged.select(
         *named(received_month=month_of(utc_date("received_at")), billed=_non_negative("billed_amount")), "outcome"
     )
     return keyed.groupBy("received_month", "outcome").agg(*named(row_count="count(*)", total_billed=total("billed")))

@@ -39,13 +39,13 @@ def labelled_claims(claims: DataFrame, reviews: DataFrame) -> DataFrame:
     """The claims that have a verdict, with ``label`` and ``data_split``.
 
     A claim's verdict is its latest confirmed or cleared review. The latest quarter of the verdicts is held
-    out for testing, so that the model is judged as it will be used: on the future.
+    out for testing, so that the model is measured as it will be used: on the future.
     """
     decided = reviews.where("outcome IN ('confirmed', 'cleared')").dropna(subset="claim_id")
     verdicts = first_per_key(decided, ["claim_id"], ["reviewed_at DESC", "review_id DESC"])
-    judged = claims.join(verdicts.select("claim_id", "reviewed_at", "review_id", "outcome"), "claim_id")
+    reviewed = claims.join(verdicts.select("claim_id", "reviewed_at", "review_id", "outcome"), "claim_id")
     split = "if(verdicts_so_far > verdicts_in_all - verdicts_in_all DIV 4, 'test', 'train')"
-    in_order = running_totals(judged, ["reviewed_at", "review_id"], verdicts="1")
+    in_order = running_totals(reviewed, ["reviewed_at", "review_id"], verdicts="1")
     return in_order.select(*claims.columns, *named(label="int(outcome = 'confirmed')", data_split=split))
 
 

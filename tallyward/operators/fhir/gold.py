@@ -2,12 +2,11 @@
 
 from collections.abc import Callable, Iterable
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from tallyward.operators.fhir import membership, population, quality, reimbursement, silver
-from tallyward.session import concurrently
+from tallyward.session import concurrently, once
 
 
 class Gold:
@@ -25,7 +24,7 @@ class Gold:
         self._resources = resources
         self._high_cost_threshold = high_cost_threshold
         self._store = store
-        self._builders: dict[str, Callable[[DataFrame], DataFrame]] = {
+        builders = {
             "gold_spending_concentration": self._spending_concentration,
             "gold_provider_population": self._provider_population,
             "gold_financial_components": self._financial_components,
@@ -39,21 +38,20 @@ class Gold:
             "gold_monthly_reimbursement": reimbursement.monthly_reimbursement,
             "gold_patient_utilization": reimbursement.patient_utilization,
         }
-        self._locks = {name: Lock() for name in self._builders}
-        self._built: dict[str, DataFrame] = {}
+        self._tables = {name: once(partial(self._build, name, builder)) for name, builder in builders.items()}
 
     def table(self, name: str) -> DataFrame:
         """One table."""
-        with self._locks[name]:
-            if name not in self._built:
-                table = self._builders[name](self._resources)
-                self._built[name] = self._store(name, table) if self._store else table
-            return self._built[name]
+        return self._tables[name]()
 
     def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The named tables or all twelve, built side by side."""
-        wanted = self._builders if names is None else names
-        return concurrently(self._resources.sparkSession, {name: partial(self.table, name) for name in wanted})
+        wanted = self._tables if names is None else {name: self._tables[name] for name in names}
+        return concurrently(self._resources.sparkSession, wanted)
+
+    def _build(self, name: str, builder: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        table = builder(self._resources)
+        return self._store(name, table) if self._store else table
 
     def _spending_concentration(self, resources: DataFrame) -> DataFrame:
         spending = population.patient_spending(population.claim_costs(resources))

@@ -17,12 +17,12 @@ def run(
     """Write ``claims_clean``, ``dropped_rows``, a ``sample`` of the feed, and the ``outcomes`` that it returns."""
     publisher = Publisher(output, table_format)
     with staging(spark) as stage:
-        judged = stage(cleaning.with_outcome(read_claim_feed(spark, claims, multiline=multiline)))
-        kept = cleaning.typed_claims(judged.where("outcome = 'kept'"))
+        triaged = stage(cleaning.with_outcome(read_claim_feed(spark, claims, multiline=multiline)))
+        kept = cleaning.typed_claims(triaged.where("outcome = 'kept'"))
         writes = {
             "kept": lambda: publisher.table("claims_clean", kept),
-            "dropped": lambda: publisher.table("dropped_rows", judged.where("outcome != 'kept'")),
-            "sample": lambda: publisher.csv("sample", judged.drop("outcome").orderBy("row_id").limit(SAMPLE_ROWS)),
-            "outcomes": lambda: publisher.table("outcomes", cleaning.outcome_summary(judged)),
+            "dropped": lambda: publisher.table("dropped_rows", triaged.where("outcome != 'kept'")),
+            "sample": lambda: publisher.csv("sample", triaged.drop("outcome").orderBy("row_id").limit(SAMPLE_ROWS)),
+            "outcomes": lambda: publisher.table("outcomes", cleaning.outcome_summary(triaged)),
         }
         return concurrently(spark, writes)["outcomes"]

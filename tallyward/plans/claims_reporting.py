@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from tallyward.operators.claims.segmentation import with_segments
 from tallyward.operators.metrics import control_totals
 from tallyward.operators.relational import union_all
 from tallyward.plans.inputs import benchmarked_claims
-from tallyward.session import concurrently
+from tallyward.session import concurrently, once
 from tallyward.sources.benchmark_files import read_provider_services
 from tallyward.sources.scratch import materialize, staging
 from tallyward.sources.sinks import Publisher
@@ -24,77 +23,73 @@ _LOG = logging.getLogger(__name__)
 _CONTROL_COLUMNS = ("paid_amount", "total_paid", "simulated_paid_amount")
 
 
-@dataclass(frozen=True)
 class Analysis:
-    """The aggregates that several reports share, each computed once."""
-
-    claims: DataFrame
-    monthly: DataFrame
-    scored_providers: DataFrame
-    cost_drivers: DataFrame
-    claim_findings: DataFrame
-    exposures: DataFrame
-
-    @classmethod
-    def of(cls, claims: DataFrame) -> "Analysis":
-        """Analyse stored, benchmarked claims."""
-
-        def scored_providers() -> DataFrame:
-            kpis = materialize(providers.provider_kpis(claims))
-            return providers.with_efficiency(providers.with_risk_scores(kpis))
-
-        steps = {
-            "scored_providers": scored_providers,
-            "monthly": lambda: materialize(summaries.monthly_trends(claims)),
-            "cost_drivers": lambda: reimbursement.cost_drivers(claims),
-            "claim_findings": lambda: materialize(anomalies.claim_findings(claims)),
-            "exposures": lambda: materialize(scenarios.exposure(claims)),
-        }
-        return cls(claims, **concurrently(claims.sparkSession, steps))
+    """The aggregates of stored, benchmarked claims that several reports share, each computed when first needed."""
 
-    def findings(self) -> list[DataFrame]:
-        """The unusual claims, providers and months."""
-        return [
-            self.claim_findings,
-            anomalies.provider_findings(self.scored_providers),
-            anomalies.month_findings(self.monthly),
-        ]
+    def __init__(self, claims: DataFrame) -> None:
+        self.claims = claims
+        self.monthly = once(lambda: materialize(summaries.monthly_trends(claims)))
+        self.cost_drivers = once(lambda: reimbursement.cost_drivers(claims))
+        self.exposures = once(lambda: materialize(scenarios.exposure(claims)))
+        self.scored_providers = once(self._scored_providers)
+        self.findings = once(self._findings)
+        self.scenario_summary = once(self._scenario_summary)
 
     def headlines(self) -> DataFrame:
         """The executives' figures."""
-        return executive_kpis(
-            monthly=self.monthly,
-            scored_providers=self.scored_providers,
-            cost_drivers=self.cost_drivers,
-            benchmarking=reimbursement.benchmarking(self.claims),
-            findings=union_all(self.findings()),
-            scenario_summary=scenarios.summary(scenarios.standard_scenarios(self.exposures)),
-        )
+        sources = {
+            "findings": self.findings,
+            "scored_providers": self.scored_providers,
+            "scenario_summary": self.scenario_summary,
+            "monthly": self.monthly,
+            "cost_drivers": self.cost_drivers,
+            "benchmarking": lambda: reimbursement.benchmarking(self.claims),
+        }
+        return executive_kpis(**concurrently(self.claims.sparkSession, sources))
+
+    def _scored_providers(self) -> DataFrame:
+        kpis = materialize(providers.provider_kpis(self.claims))
+        return providers.with_efficiency(providers.with_risk_scores(kpis))
+
+    def _findings(self) -> DataFrame:
+        searches = {
+            "providers": lambda: anomalies.provider_findings(self.scored_providers()),
+            "claims": lambda: materialize(anomalies.claim_findings(self.claims)),
+            "months": lambda: anomalies.month_findings(self.monthly()),
+        }
+        return materialize(union_all(concurrently(self.claims.sparkSession, searches).values()))
+
+    def _scenario_summary(self) -> DataFrame:
+        return materialize(scenarios.summary(scenarios.standard_scenarios(self.exposures())))
 
 
 def _reports(analysis: Analysis, services: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each published table, slowest first."""
-    claims, exposures = analysis.claims, analysis.exposures
+    """How to build each published table; the one with the longest chain of steps comes first."""
+    claims = analysis.claims
+
+    def ranked(scenario: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return scenarios.with_risk_rank(scenario(analysis.exposures()))
+
     return {
-        "provider_kpis": lambda: with_segments(analysis.scored_providers),
+        "provider_kpis": lambda: with_segments(analysis.scored_providers()),
         "claims_benchmarked": lambda: claims,
         "provider_service_benchmarks": lambda: benchmarks.service_benchmarks(services),
-        "monthly_trends": lambda: analysis.monthly,
         "reimbursement_benchmarking": lambda: reimbursement.benchmarking(claims),
-        "cost_drivers": lambda: analysis.cost_drivers,
         "utilization_summary": lambda: summaries.utilization_summary(claims),
         "high_utilization_segments": lambda: summaries.high_utilization_segments(claims),
-        "anomaly_review_queue": lambda: anomalies.review_queue(analysis.findings()),
-        "forecast_monthly_metrics": lambda: forecast(analysis.monthly),
-        "scenario_rate_change": lambda: scenarios.with_risk_rank(scenarios.rate_change(exposures)),
-        "scenario_utilization_change": lambda: scenarios.with_risk_rank(scenarios.utilization_change(exposures)),
-        "scenario_contract_change": lambda: scenarios.with_risk_rank(scenarios.contract_change(exposures)),
-        "scenario_benchmark_alignment": lambda: scenarios.with_risk_rank(scenarios.benchmark_alignment(exposures)),
-        "scenario_summary": lambda: scenarios.summary(scenarios.standard_scenarios(exposures)),
         **{
             f"claims_summary_by_{dimension}": partial(summaries.claims_summary, claims, columns)
             for dimension, columns in summaries.DIMENSIONS.items()
         },
+        "monthly_trends": analysis.monthly,
+        "forecast_monthly_metrics": lambda: forecast(analysis.monthly()),
+        "cost_drivers": analysis.cost_drivers,
+        "scenario_rate_change": partial(ranked, scenarios.rate_change),
+        "scenario_utilization_change": partial(ranked, scenarios.utilization_change),
+        "scenario_contract_change": partial(ranked, scenarios.contract_change),
+        "scenario_benchmark_alignment": partial(ranked, scenarios.benchmark_alignment),
+        "scenario_summary": analysis.scenario_summary,
+        "anomaly_review_queue": lambda: anomalies.review_queue([analysis.findings()]),
     }
 
 
@@ -123,7 +118,7 @@ def run(
         return publisher.csv(f"tables/{name}", build())
 
     with staging(spark) as stage:
-        analysis = Analysis.of(stage(benchmarked_claims(spark, claims, fee_schedule, provider_services)))
+        analysis = Analysis(stage(benchmarked_claims(spark, claims, fee_schedule, provider_services)))
         tables = {name: partial(publish, name, build) for name, build in _reports(analysis, services).items()}
         summary = {
             "headlines": lambda: publisher.json("summary/executive_kpis", analysis.headlines()),

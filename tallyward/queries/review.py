@@ -59,4 +59,4 @@ def claim_review_model(spark: SparkSession, data_dir: str, output: str | None =
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures from trends, forecasts, provider risk, cost drivers, anomalies and scenarios."""
-    return Analysis.of(_stored_claims(spark, data_dir)).headlines()
+    return Analysis(_stored_claims(spark, data_dir)).headlines()

@@ -3,6 +3,8 @@
 import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,3 +52,14 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(run)) for name, run in actions.items()}
     return {name: future.result() for name, future in running.items()}
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A result that concurrent actions share: the first to ask computes it, and the others wait for it."""
+    lock, cached = Lock(), cache(compute)
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared
