@@ -23,9 +23,12 @@ PROVENANCE_TAGS = {
     "provenance_classification": "/provenance-classification",
     "beneficiary_alias": "/beneficiary-alias",
 }
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
-)
+# Standard JSON only, but without the parser's limit on strings, which an embedded attachment can exceed.
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'maxStringLen', '2147483647',
+    'columnNameOfCorruptRecord', 'flaw')"""
 
 
 def new_run_id() -> str:

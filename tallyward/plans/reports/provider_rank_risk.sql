@@ -10,9 +10,9 @@ WITH totals AS (
         count(*) AS claims,
         sum(denial_flag) AS denied,
         max(member_months) AS member_months,
-        double(sum(CAST(paid_amount AS DECIMAL(38, 12)))) AS paid,
-        double(sum(CAST(allowed_amount AS DECIMAL(38, 12)))) AS allowed,
-        double(sum(CAST(medicare_benchmark_amount AS DECIMAL(38, 12)))) AS benchmark_total
+        double(try_sum(try_cast(paid_amount AS DECIMAL(38, 12)))) AS paid,
+        double(try_sum(try_cast(allowed_amount AS DECIMAL(38, 12)))) AS allowed,
+        double(try_sum(try_cast(medicare_benchmark_amount AS DECIMAL(38, 12)))) AS benchmark_total
     FROM claims_clean
     GROUP BY ALL
 ),

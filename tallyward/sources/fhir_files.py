@@ -8,6 +8,7 @@ from tallyward.sources.tables import is_parquet, spread, with_row_numbers
 
 FHIR_FILES_SCHEMA = "source_file STRING, source_system STRING, ingested_at TIMESTAMP, file_text STRING"
 DEFAULT_SOURCE_SYSTEM = "fhir_files"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_fhir_files(spark: SparkSession, location: str, source_system: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
@@ -19,7 +20,9 @@ def read_fhir_files(spark: SparkSession, location: str, source_system: str = DEF
     if is_parquet(spark, location):
         return spread(spark.read.parquet(location))
     landing = named(
-        source_system=quoted(source_system), ingested_at="_metadata.file_modification_time", file_text="value"
+        source_system=quoted(source_system),
+        ingested_at="_metadata.file_modification_time",
+        file_text=f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM value)",
     )
     if (first_data_file(spark, location) or "").endswith(".ndjson"):
         lines = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.ndjson").select(*landing)

@@ -44,14 +44,28 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
     return location.endswith(".parquet") or (first_data_file(spark, location) or "").endswith(".parquet")
 
 
-def read_csv_or_parquet(spark: SparkSession, location: str, *, multiline: bool = True) -> DataFrame:
-    """A Parquet table, or headed CSV files as text. A file whose header differs from the others is an error.
+def read_csv(spark: SparkSession, location: str, *, multiline: bool = True) -> DataFrame:
+    """Headed CSV files that share one header, with every column declared as text.
 
-    Turn ``multiline`` off if no cell holds a line break: only then can Spark split one huge file.
+    A column whose header is empty or repeats an earlier one is ignored. Without such columns Spark also
+    refuses a file whose header differs. Turn ``multiline`` off if no cell holds a line break: only then can
+    Spark split one huge file.
     """
+    options = {**CSV_DIALECT, "multiLine": multiline}
+    header = list(spark.read.options(**options).csv(location, header=False).first() or ())
+    columns: dict[str, str] = {}
+    for place, name in enumerate(header):
+        unique = name if name and name.lower() not in columns else f"_ignored_{place}"
+        columns[unique.lower()] = unique
+    reader = spark.read.options(**options, enforceSchema=list(columns.values()) != header)
+    return reader.schema(text_schema(columns.values())).csv(location)
+
+
+def read_csv_or_parquet(spark: SparkSession, location: str, *, multiline: bool = True) -> DataFrame:
+    """A Parquet table, or else CSV files as in :func:`read_csv`."""
     if is_parquet(spark, location):
         return spark.read.parquet(location)
-    return spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(location)
+    return read_csv(spark, location, multiline=multiline)
 
 
 def read_optional(spark: SparkSession, location: str | None, columns: Iterable[str]) -> DataFrame:

@@ -26,6 +26,11 @@ def test_a_foreign_field_of_another_type_does_no_harm(spark):
     assert values(rows, "resource_id", "valid_resource") == {"B1": True, "B2": True}
 
 
+def test_a_very_long_narrative_is_kept_whole(spark):
+    rows = bronze.unpack(samples.files(spark, bundle(patient("B1", text={"div": "x" * 21_000_000}))))
+    assert values(rows, "resource_id", "length(raw_json) > 21000000") == {"B1": True}
+
+
 def test_every_bundle_entry_gives_a_row_with_equivalent_json(spark):
     claim = samples.eob("E1", "PDE", samples.item(DRUG=12.5), note='Ünal said "hi"\n')
     entries = [{"resource": claim}, None, {}, {"resource": {}}, {"resource": bundle(patient("inner"))}]

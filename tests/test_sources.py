@@ -13,6 +13,7 @@ from tallyward.sources.claim_feed import read_claim_feed
 from tallyward.sources.fhir_files import read_fhir_files
 from tallyward.sources.sinks import Publisher
 from tallyward.sources.snapshots import Snapshots
+from tallyward.sources.tables import read_csv
 from tests import samples
 from tests.comparing import assert_same_frames, values
 
@@ -42,6 +43,18 @@ def test_a_feed_that_lacks_columns_is_refused(spark, tmp_path):
         read_claim_feed(spark, f"{tmp_path}/feed.csv")
 
 
+def test_unnamed_and_repeated_csv_columns_are_ignored(spark, tmp_path):
+    (tmp_path / "services.csv").write_text(f",{SERVICE_HEADER},npi\n0,left,Oak,xa,00100,Visit,3,10,5,4,right")
+    assert benchmark_files.read_provider_services(spark, str(tmp_path)).first().provider_npi == "left"
+
+
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("paid,billed\n1,2")
+    (tmp_path / "b.csv").write_text("billed,paid\n2,1")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_absent_benchmark_inputs_are_empty(spark, tmp_path):
     for location in (None, str(tmp_path), f"{tmp_path}/absent.csv"):
         assert current_rates(benchmark_files.read_fee_schedule(spark, location)).isEmpty()
@@ -63,13 +76,13 @@ def test_headers_are_resolved_file_by_file(spark, tmp_path):
 def test_fhir_comes_as_a_file_a_folder_or_ndjson(spark, tmp_path):
     texts = {
         "json/a.json": json.dumps(samples.patient("A"), indent=2),
-        "json/deeper/b.json": json.dumps(samples.patient("B")),
+        "json/deeper/b.json": "\ufeff" + json.dumps(samples.patient("B")),
         "json/notes.txt": "not FHIR",
         "bulk/export.ndjson": "\n".join([json.dumps(samples.patient("C")), "", json.dumps(samples.patient("D"))]),
     }
     for name, text in texts.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(text)
+        (tmp_path / name).write_text(text, encoding="utf-8")
 
     def found(location: str) -> dict:
         rows = bronze.unpack(read_fhir_files(spark, f"{tmp_path}/{location}"))
