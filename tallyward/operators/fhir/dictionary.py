@@ -2,25 +2,41 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.fhir.schemas import struct
+from tallyward.functions.expressions import named
+from tallyward.functions.nested import concatenated
+from tallyward.operators.fhir.bronze import ROW_KEY
+from tallyward.operators.fhir.schemas import ADJUDICATIONS, CLAIM, array, struct, texts
+from tallyward.operators.relational import broadcast_if_small
 from tallyward.operators.validation import require_columns
 
-MAX_CODES = 1_000
+MAX_INLINE_CODES = 200
 
 
-def code_map(dictionary: DataFrame | None, *fields: str) -> Column:
-    """A constant map from ``adjudication_code`` to the given text fields; empty without a dictionary.
+def with_dictionary(bronze: DataFrame, dictionary: DataFrame | None, *fields: str) -> DataFrame:
+    """Add ``dictionary``, a map from ``adjudication_code`` to the given text fields; empty without one.
 
-    A dictionary is kept by hand and has tens of rows. No more than ``MAX_CODES`` are ever collected.
+    The usual dictionary of a few dozen codes becomes a constant, at no cost. With a larger one, each claim
+    is joined to the entries of its own codes.
     """
-    entries = {}
+    entries = []
     if dictionary is not None:
         require_columns(dictionary.columns, ("adjudication_code", *fields), "adjudication dictionary")
-        found = dictionary.select("adjudication_code", *fields).limit(MAX_CODES + 1).collect()
-        if len(found) > MAX_CODES:
-            raise ValueError(f"The adjudication dictionary has more than {MAX_CODES} codes.")
-        entries = {code: dict(zip(fields, values, strict=True)) for code, *values in found}
-    return F.from_json(F.lit(json.dumps(entries)), f"MAP<STRING, {struct(**dict.fromkeys(fields, 'STRING'))}>")
+        table = dictionary.select("adjudication_code", F.struct(*fields).alias("entry"))
+        entries = table.limit(MAX_INLINE_CODES + 1).collect()
+        if len(entries) > MAX_INLINE_CODES:
+            return bronze.join(_entries_per_claim(bronze, table), list(ROW_KEY), "left")
+    constant = F.lit(json.dumps({code: entry.asDict() for code, entry in entries}))
+    return bronze.withColumn("dictionary", F.from_json(constant, f"MAP<STRING, {texts(*fields)}>"))
+
+
+def _entries_per_claim(bronze: DataFrame, table: DataFrame) -> DataFrame:
+    items = f"from_json(raw_json, '{struct(item=array(struct(adjudication=ADJUDICATIONS)))}').item"
+    codings = concatenated(concatenated(f"{items}.adjudication") + ".category.coding")
+    claims = bronze.where(f"resource_type = '{CLAIM}'")
+    used = claims.select(*ROW_KEY, *named(adjudication_code=f"explode(array_distinct({codings}.code))"))
+    known = used.join(broadcast_if_small(table), "adjudication_code")
+    own_entries = named(dictionary="map_from_entries(collect_list(struct(adjudication_code, entry)))")
+    return known.groupBy(*ROW_KEY).agg(*own_entries)

@@ -9,7 +9,7 @@ from tallyward.functions.expressions import first_label, is_in, named, quoted, r
 from tallyward.functions.nested import concatenated, count_where, first_where, present
 from tallyward.functions.parsing import full_date
 from tallyward.operators.fhir import schemas
-from tallyward.operators.fhir.dictionary import code_map
+from tallyward.operators.fhir.dictionary import with_dictionary
 from tallyward.operators.fhir.schemas import ADJUDICATIONS, CLAIM, CLAIM_FIELDS, COVERAGE, PATIENT, array, struct
 
 # The claim types of the Medicare claims API.
@@ -43,10 +43,10 @@ _ADJUDICATION_CODES = f"transform({_ITEM_ADJUDICATIONS}, adjudication -> {_ADJUD
 
 
 def _raw_claims(bronze: DataFrame, *standard: str, **custom: str) -> DataFrame:
-    """``claim``, with only the wanted fields parsed, and its ``eob_type``."""
+    """The claims among the Bronze rows, with the wanted fields parsed into ``claim``, and their ``eob_type``."""
     schema = struct(**{field: CLAIM_FIELDS[field] for field in ("type", *standard)} | custom)
-    parsed = bronze.where(f"resource_type = '{CLAIM}'").select(*named(claim=f"from_json(raw_json, '{schema}')"))
-    return parsed.select("claim", *named(eob_type=_EOB_TYPE))
+    parsed = bronze.where(f"resource_type = '{CLAIM}'").select("*", *named(claim=f"from_json(raw_json, '{schema}')"))
+    return parsed.select("*", *named(eob_type=_EOB_TYPE))
 
 
 def _observed(claims: DataFrame, observations: str) -> DataFrame:
@@ -66,7 +66,7 @@ def field_availability(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     anything = "MAP<STRING, STRING>"
     claims = _raw_claims(
-        bronze,
+        with_dictionary(bronze, dictionary, "profile_meaning"),
         "patient",
         "billablePeriod",
         "careTeam",
@@ -89,9 +89,8 @@ def field_availability(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
         "insurance/coverage": "size(claim.insurance) > 0",
         **{meaning: f"array_contains(meanings, '{meaning}')" for meaning in _AMOUNT_MEANINGS},
     }
-    explained = claims.withColumn("dictionary", code_map(dictionary, "profile_meaning"))
     counts = named(resource_count="count(*)", **{field: f"count_if({test})" for field, test in fields.items()})
-    wide = explained.select("*", *named(meanings=meanings)).groupBy("eob_type").agg(*counts)
+    wide = claims.select("*", *named(meanings=meanings)).groupBy("eob_type").agg(*counts)
     populated = wide.unpivot(["eob_type", "resource_count"], None, "field", "populated_count")
     share = named(populated_percentage="populated_count / resource_count")
     return populated.select("eob_type", "field", "resource_count", "populated_count", *share)
@@ -99,14 +98,15 @@ def field_availability(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def financial_codes(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each adjudication code on claim items: its use, its amount coverage and whether it is known."""
-    entries = code_map(dictionary, "description", "profile_meaning")
+    entries = dictionary.select("adjudication_code", "description", "profile_meaning")
     carin_coding = f"it.code != '' AND endswith(it.system, '{schemas.CARIN_ADJUDICATION_SYSTEM}')"
     sighting = record(
         adjudication_code=_ADJUDICATION_CODE,
         has_amount="adjudication.amount.value IS NOT NULL",
         carin_codes=f"filter(adjudication.category.coding, it -> {carin_coding}).code",
     )
-    claims = _raw_claims(bronze, item=array(struct(adjudication=ADJUDICATIONS))).withColumn("dictionary", entries)
+    items = array(struct(adjudication=ADJUDICATIONS))
+    claims = _raw_claims(with_dictionary(bronze, entries, "description"), item=items)
     sightings = _observed(claims, f"transform({_ITEM_ADJUDICATIONS}, adjudication -> {sighting})")
     once = "coalesce(place, 0) = 0"
     usage = named(
@@ -118,12 +118,12 @@ def financial_codes(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     with_carin = sightings.selectExpr("* EXCEPT (carin_codes)", "posexplode_outer(carin_codes) AS (place, carin_code)")
     used = with_carin.groupBy("adjudication_code").agg(*usage)
-    status = {"unsupported": "entry.description IS NULL", "candidate": "entry.profile_meaning IS NULL"}
-    return used.withColumn("entry", entries[used.adjudication_code]).select(
+    status = first_label({"unsupported": "description IS NULL", "candidate": "profile_meaning IS NULL"}, "confirmed")
+    return used.join(entries, "adjudication_code", "left").select(
         "adjudication_code",
-        "entry.description",
+        "description",
         *used.columns[1:],
-        *named(proposed_analytical_meaning="entry.profile_meaning", mapping_status=first_label(status, "confirmed")),
+        *named(proposed_analytical_meaning="profile_meaning", mapping_status=status),
     )
 
 
@@ -222,9 +222,9 @@ def _claim_facts() -> dict[str, str]:
 def summary(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row on what the valid resources hold, from a single pass over Bronze."""
     schema = struct(**CLAIM_FIELDS | {"item": array(struct(**schemas.ITEM_FIELDS, **_TEAM_LINKS))})
-    parsed = bronze.where("valid_resource").select(
+    parsed = with_dictionary(bronze.where("valid_resource"), dictionary, "description").select(
         "resource_type",
-        code_map(dictionary, "description").alias("dictionary"),
+        "dictionary",
         *named(claim=f"from_json(if(resource_type = '{CLAIM}', raw_json, NULL), '{schema}')"),
     )
     # The distinct codes are unnested side by side, and everything else counts on a resource's first row.

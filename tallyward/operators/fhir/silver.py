@@ -18,7 +18,7 @@ from tallyward.functions.nested import concatenated, each, first, first_where, l
 from tallyward.functions.parsing import partial_date
 from tallyward.operators.fhir import schemas
 from tallyward.operators.fhir.bronze import DELIVERY_ORDER, IDENTITY, ROW_KEY
-from tallyward.operators.fhir.dictionary import code_map
+from tallyward.operators.fhir.dictionary import with_dictionary
 from tallyward.operators.fhir.schemas import CLAIM, COVERAGE, PATIENT
 from tallyward.operators.relational import first_per_key
 
@@ -197,10 +197,10 @@ def normalise(
     """
     skipped = {field for field, _ in _PARTS.values()} - {_PARTS[part][0] for part in parts}
     mapped = None if dictionary is None else dictionary.where("analytical_category IS NOT NULL")
-    documents = bronze.where("valid_resource").select(
+    documents = with_dictionary(bronze.where("valid_resource"), mapped, "analytical_category", "mapping_status").select(
         *_LINEAGE,
-        code_map(mapped, "analytical_category", "mapping_status").alias("mappings"),
         *named(
+            mappings="dictionary",
             patient=_parsed(PATIENT, schemas.PATIENT_FIELDS),
             coverage=_parsed(COVERAGE, schemas.COVERAGE_FIELDS),
             claim=_parsed(CLAIM, schemas.CLAIM_FIELDS | dict.fromkeys(skipped, schemas.COUNTED_ONLY)),

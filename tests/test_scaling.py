@@ -4,9 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyward.operators.fhir.dictionary import MAX_CODES, code_map
+from tallyward.operators.fhir import dictionary
 from tallyward.operators.relational import BROADCAST_BYTES_SETTING, broadcast_if_small
-from tallyward.queries import claims, definitions, gold, providers, scenarios, silver
+from tallyward.queries import bronze, claims, definitions, gold, providers, scenarios, silver
 from tallyward.sources import scratch
 from tallyward.sources.filesystem import matching
 from tests.comparing import assert_matches_sql
@@ -74,10 +74,12 @@ def test_results_are_the_same_when_nothing_fits_one_task_or_a_broadcast(spark, a
     assert_matches_sql(query(spark, awkward_dir).toArrow(), definitions.standalone(query.__name__), awkward_dir)
 
 
-def test_an_oversized_dictionary_is_never_collected(spark):
-    codes = spark.range(MAX_CODES + 1).selectExpr("string(id) AS adjudication_code", "'' AS description")
-    with pytest.raises(ValueError, match="more than"):
-        code_map(codes, "description")
+@pytest.mark.parametrize("query", [silver.silver_claim_line_financial, bronze.profile_field_availability])
+def test_a_dictionary_too_large_to_inline_is_joined(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(dictionary, "MAX_INLINE_CODES", 2)
+    frame = query(spark, awkward_dir)
+    assert "Join" in plan(frame)
+    assert_matches_sql(frame.toArrow(), definitions.standalone(query.__name__), awkward_dir)
 
 
 def test_a_cluster_must_name_its_shared_folder():
