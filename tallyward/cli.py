@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyward", description="Claim and reimbursement analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, required, optional) in _JOBS.items():
-        purpose = job.__doc__.splitlines()[0].replace("``", "")
+        purpose = job.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=purpose, description=purpose, argument_default=argparse.SUPPRESS)
         command.set_defaults(job=job)
         for option in (*required, *optional):

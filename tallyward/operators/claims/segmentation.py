@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import named, quoted, z_score
@@ -52,12 +52,17 @@ def with_segments(providers: DataFrame, clusters: int = 4, seed: int = 42, resta
         assigned = points.select("*", *named(provider_cluster="0"))
     else:
         assigned = _best_fit(points, possible, seed, restarts).transform(points)
+    return assigned.select(*providers.columns, *_segment_columns(assigned))
+
+
+def _segment_columns(assigned: DataFrame) -> list[Column]:
+    """Number the clusters that have providers from 0, and label them. One row per cluster is collected."""
     profiles = assigned.groupBy("provider_cluster").agg(*named(**_DISTINCTIONS)).collect()
     profiles.sort(key=lambda profile: profile.provider_cluster)
     found = ", ".join(str(profile.provider_cluster) for profile in profiles)
     number = f"int(array_position(array({found}), provider_cluster)) - 1"
     segment = f"string(get(array({', '.join(map(quoted, _labels(profiles)))}), {number}))"
-    return assigned.select(*providers.columns, *named(provider_cluster=number, provider_segment=segment))
+    return named(provider_cluster=number, provider_segment=segment)
 
 
 def _standardised(providers: DataFrame, partitions: int) -> DataFrame:
@@ -72,6 +77,7 @@ def _standardised(providers: DataFrame, partitions: int) -> DataFrame:
 
 
 def _best_fit(points: DataFrame, clusters: int, seed: int, restarts: int) -> KMeansModel:
+    """The restart of least cost. Costs are rounded, so that of two equal fits the earlier always wins."""
     vectors = points.select("features")
 
     def fit(restart: int) -> KMeansModel:

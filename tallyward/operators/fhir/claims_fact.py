@@ -72,7 +72,7 @@ def flat_claims(resources: DataFrame) -> DataFrame:
     * A line without an allowed amount allows what plan and member paid, and one without a charge bills that.
     * A cancelled or mistaken claim counts as denied.
     * ``member_months`` is the enrolment in the month of service.
-    * FHIR carries no benchmark or payment date: the first is 0 until benchmarks are joined, the second null.
+    * Silver has no benchmark or payment date: the first is 0 until benchmarks are joined, the second null.
     """
     claims = _flattened(silver.claims(resources)).dropna(subset=["member_id", "service_date"])
     described = (

@@ -42,7 +42,7 @@ _ADJUDICATION_CODE = _profile_code(
 _ADJUDICATION_CODES = f"transform({_ITEM_ADJUDICATIONS}, adjudication -> {_ADJUDICATION_CODE})"
 
 
-def _raw_claims(bronze: DataFrame, *standard: str, **custom: str) -> DataFrame:
+def raw_claims(bronze: DataFrame, *standard: str, **custom: str) -> DataFrame:
     """The claims among the Bronze rows, with the wanted fields parsed into ``claim``, and their ``eob_type``."""
     schema = struct(**{field: CLAIM_FIELDS[field] for field in ("type", *standard)} | custom)
     parsed = bronze.where(f"resource_type = '{CLAIM}'").select("*", *named(claim=f"from_json(raw_json, '{schema}')"))
@@ -56,7 +56,7 @@ def _observed(claims: DataFrame, observations: str) -> DataFrame:
 
 def claim_type_counts(bronze: DataFrame) -> DataFrame:
     """The number of raw claims of each type."""
-    return _raw_claims(bronze).groupBy("eob_type").agg(*named(resource_count="count(*)"))
+    return raw_claims(bronze).groupBy("eob_type").agg(*named(resource_count="count(*)"))
 
 
 def field_availability(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def field_availability(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
     Objects are read as maps or text here, since a field that Silver ignores still makes one non-empty.
     """
     anything = "MAP<STRING, STRING>"
-    claims = _raw_claims(
+    claims = raw_claims(
         with_dictionary(bronze, dictionary, "profile_meaning"),
         "patient",
         "billablePeriod",
@@ -106,7 +106,7 @@ def financial_codes(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
         carin_codes=f"filter(adjudication.category.coding, it -> {carin_coding}).code",
     )
     items = array(struct(adjudication=ADJUDICATIONS))
-    claims = _raw_claims(with_dictionary(bronze, entries, "description"), item=items)
+    claims = raw_claims(with_dictionary(bronze, entries, "description"), item=items)
     sightings = _observed(claims, f"transform({_ITEM_ADJUDICATIONS}, adjudication -> {sighting})")
     once = "coalesce(place, 0) = 0"
     usage = named(
@@ -148,7 +148,7 @@ def code_inventory(bronze: DataFrame) -> DataFrame:
 
     concept = struct(coding=array(schemas.texts("system", "code", "version")), text="STRING")
     adjudications = array(struct(category=concept))
-    claims = _raw_claims(
+    claims = raw_claims(
         bronze,
         type=concept,
         item=array(struct(service=concept, productOrService=concept, adjudication=adjudications)),
@@ -180,7 +180,7 @@ def provider_references(bronze: DataFrame) -> DataFrame:
         mentions("item[].careTeamLinkId", "claim.item", "careTeamLinkId", is_party=False),
     ]
     links = array(struct(**_TEAM_LINKS))
-    found = _observed(_raw_claims(bronze, "provider", "careTeam", item=links), f"concat({', '.join(places)})")
+    found = _observed(raw_claims(bronze, "provider", "careTeam", item=links), f"concat({', '.join(places)})")
     counts = named(
         observation_count="count(*)",
         reference_count="count(party.reference)",

@@ -88,7 +88,10 @@ class BronzeStore:
 def run(
     spark: SparkSession, files: str, output: str, run_id: str | None = None, source_system: str = DEFAULT_SOURCE_SYSTEM
 ) -> DataFrame:
-    """Merge newly landed FHIR files into the Bronze store at ``output``; returns the audit of all its runs."""
+    """Merge newly landed FHIR files into a stored Bronze table.
+
+    ``output`` is a :class:`BronzeStore`. Returns the audit of all its runs.
+    """
     store = BronzeStore(spark, output)
     store.merge(read_fhir_files(spark, files, source_system), run_id or bronze.new_run_id())
     return store.audit()

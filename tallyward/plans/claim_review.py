@@ -43,7 +43,10 @@ def run(
     fee_schedule: str | None = None,
     provider_services: str | None = None,
 ) -> DataFrame:
-    """Train and store the review model, and write the ``scores`` of all claims, which it returns."""
+    """Learn from auditors' verdicts and score every claim for review.
+
+    Writes the ``model``, its ``model_card``, and the ``scores`` that it returns.
+    """
     with staging(spark) as stage:
         benchmarked = stage(benchmarked_claims(spark, claims, fee_schedule, provider_services))
         return Publisher(output).table("scores", train_and_score(benchmarked, spark.read.parquet(reviews), output))

@@ -14,7 +14,10 @@ SAMPLE_ROWS = 500
 def run(
     spark: SparkSession, claims: str, output: str, table_format: str = "parquet", *, multiline: bool = True
 ) -> DataFrame:
-    """Write ``claims_clean``, ``dropped_rows``, a ``sample`` of the feed, and the ``outcomes`` that it returns."""
+    """Store the clean claims of a feed and account for every dropped row.
+
+    Writes ``claims_clean``, ``dropped_rows``, a ``sample`` of the feed, and the ``outcomes`` that it returns.
+    """
     publisher = Publisher(output, table_format)
     with staging(spark) as stage:
         triaged = stage(cleaning.with_outcome(read_claim_feed(spark, claims, multiline=multiline)))

@@ -107,8 +107,9 @@ def run(
     fee_schedule: str | None = None,
     provider_services: str | None = None,
 ) -> DataFrame:
-    """Write 22 CSV ``tables`` and a ``summary``; return each table's rows and paid total as read back.
+    """Publish every report on a claim feed.
 
+    Writes 22 CSV ``tables`` and a ``summary``, and returns each table's rows and paid total as read back.
     Both benchmark inputs are optional. Without them, claims keep their own benchmark.
     """
     publisher = Publisher(output)

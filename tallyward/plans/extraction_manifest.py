@@ -38,7 +38,10 @@ class ExtractionManifest:
 
 
 def run(spark: SparkSession, reports: str, targets: str, output: str) -> DataFrame:
-    """Apply new status reports to the ``manifest``, and write and return the targets that are still ``pending``."""
+    """Apply an extraction's new status reports and list who is still to be fetched.
+
+    Updates the ``manifest``, and writes and returns the ``pending`` targets.
+    """
     manifest = ExtractionManifest(spark, f"{output}/manifest").upsert(spark.read.parquet(reports))
     pending = pending_targets(read_csv_or_parquet(spark, targets), manifest).drop("report_count")
     return Publisher(output).csv("pending", pending)

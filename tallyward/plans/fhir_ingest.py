@@ -39,7 +39,10 @@ def run(
     table_format: str = "parquet",
     source_system: str = DEFAULT_SOURCE_SYSTEM,
 ) -> DataFrame:
-    """FHIR files to audited Bronze, seven Silver tables and their quality results; returns the counts."""
+    """Turn FHIR files into audited Bronze, seven Silver tables and their quality results.
+
+    Returns the counts of what was written, by ``section`` and ``name``.
+    """
     job = FhirRun(spark, Publisher(output, table_format), deduplicate=False)
     with job.through_silver(read_fhir_files(spark, files, source_system), dictionary):
         headers, lines = job.tables["silver_claim_header"], job.tables["silver_claim_line"]

@@ -73,7 +73,10 @@ def run(
     high_cost_threshold: float = HIGH_COST_THRESHOLD,
     source_system: str = DEFAULT_SOURCE_SYSTEM,
 ) -> DataFrame:
-    """De-duplicated Bronze, Silver, Gold, manifests and metrics; returns each table's rows and submitted total."""
+    """Build de-duplicated Bronze, Silver and Gold, with manifests and population metrics.
+
+    Returns each table's rows and submitted total as read back.
+    """
     job = FhirRun(spark, Publisher(output, table_format), deduplicate=True)
     with job.through_silver(read_fhir_files(spark, files, source_system), dictionary) as resources:
         job.write_gold(resources, high_cost_threshold)

@@ -13,7 +13,11 @@ from tallyward.sources.tables import read_csv_or_parquet
 
 
 def run(spark: SparkSession, files: str, dictionary: str, output: str) -> DataFrame:
-    """Write the ``invalid_entries``, the ``field_availability`` and the ``summary``, which it returns."""
+    """Summarise what landed FHIR files hold.
+
+    Writes the ``invalid_entries``, the ``field_availability``, a JSON ``summary``, and its ``figures``, which
+    it returns.
+    """
     publisher, codes = Publisher(output), read_csv_or_parquet(spark, dictionary)
     with staging(spark) as stage:
         found = stage(bronze.unpack(read_fhir_files(spark, files)))

@@ -54,7 +54,10 @@ def run(
     high_cost_threshold: float = HIGH_COST_THRESHOLD,
     source_system: str = DEFAULT_SOURCE_SYSTEM,
 ) -> DataFrame:
-    """FHIR files through Bronze and Silver to twelve Gold tables, reconciled; returns the job's metrics."""
+    """Take FHIR files through Bronze and Silver to twelve reconciled Gold tables.
+
+    Returns the job's metrics, by ``section`` and ``name``.
+    """
     job = FhirRun(spark, Publisher(output, table_format), deduplicate=False)
     with job.through_silver(read_fhir_files(spark, files, source_system), dictionary) as resources:
         job.write_gold(resources, high_cost_threshold)

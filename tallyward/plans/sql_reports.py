@@ -40,7 +40,10 @@ def run(
     fee_schedule: str | None = None,
     provider_services: str | None = None,
 ) -> DataFrame:
-    """Register the views for this session, write every report and return its row count."""
+    """Register the SQL views for this session and publish the standard reports.
+
+    The views read what is stored under ``base``. Returns the rows of each table under ``reports``.
+    """
     publisher = Publisher(output)
     inputs = {
         "claims": benchmarked_claims(spark, claims, fee_schedule, provider_services),

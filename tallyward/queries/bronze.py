@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.fhir import bronze, extraction, json_paths, paging, profiling
+from tallyward.operators.fhir import bronze, codings, extraction, json_paths, paging, profiling
 from tallyward.sources.fhir_files import read_fhir_files
 from tallyward.sources.tables import read_table
 
@@ -75,6 +75,21 @@ def profile_code_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.code_inventory(unpacked(spark, data_dir))
 
 
+def profile_service_codings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every service and drug coding of the raw claims, with its claim and item."""
+    return codings.service_codings(unpacked(spark, data_dir))
+
+
+def profile_diagnosis_codings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every diagnosis coding of the raw claims, with its claim and diagnosis types."""
+    return codings.diagnosis_codings(unpacked(spark, data_dir))
+
+
+def profile_adjudication_codings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every adjudication coding of the raw claims, with its claim, item and amount."""
+    return codings.adjudication_codings(unpacked(spark, data_dir))
+
+
 def profile_provider_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and how the raw claims name their providers."""
     return profiling.provider_references(unpacked(spark, data_dir))

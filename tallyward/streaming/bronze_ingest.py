@@ -12,10 +12,10 @@ from tallyward.streaming.landing import for_each_batch, read_landing
 def start(
     spark: SparkSession, landing: str, output: str, files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of landed files into the :class:`BronzeStore` at ``output``.
+    """Merge landed FHIR files into a stored Bronze table, batch by batch.
 
-    A repeat must be skipped however late it comes, which rules out a watermark. The table itself serves as
-    the state instead, so no state store grows without bound.
+    A repeat must be skipped however late it comes, which rules out a watermark. The :class:`BronzeStore` at
+    ``output`` serves as the state instead, so no state store grows without bound.
     """
 
     def merge(files: DataFrame, batch_id: int) -> None:

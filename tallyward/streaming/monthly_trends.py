@@ -80,7 +80,10 @@ def _by_month(totals: DataFrame) -> DataFrame:
 def start(
     spark: SparkSession, landing: str, output: str, files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply each batch of the landed claim feed to the :class:`MonthlyTrendStore` at ``output``."""
+    """Keep the monthly trends current as the claim feed lands.
+
+    The results are read through the :class:`MonthlyTrendStore` at ``output``.
+    """
 
     def apply(feed: DataFrame, batch_id: int) -> None:
         MonthlyTrendStore(feed.sparkSession, output).apply(feed, batch_id)
