@@ -7,6 +7,7 @@ Finer or larger amounts keep ordinary double precision, where a decimal type wou
 """
 
 _UNITS_PER_DOLLAR = "10000D"
+_STEPS_PER_UNIT = f"{2**30}D"
 
 
 def to_units(amount: str) -> str:
@@ -20,10 +21,23 @@ def from_units(units: str) -> str:
     return f"(({units}) / {_UNITS_PER_DOLLAR})"
 
 
+def _sum(value: str, where: str | None) -> str:
+    return f"sum({value}) FILTER (WHERE {where})" if where else f"sum({value})"
+
+
 def exact_sum(amount: str, where: str | None = None) -> str:
     """Aggregate: the sum over the rows that meet ``where``, null without values."""
-    condition = f" FILTER (WHERE {where})" if where else ""
-    return from_units(f"sum({to_units(amount)}){condition}")
+    return from_units(_sum(to_units(amount), where))
+
+
+def fine_sum(amount: str, where: str | None = None) -> str:
+    """Aggregate: like :func:`exact_sum`, for computed prices that have more than four decimals.
+
+    What remains beyond the whole units is added up as whole numbers too, in steps of about 1e-13 dollars.
+    """
+    units = to_units(amount)
+    remainder = f"rint(({units} - rint({units})) * {_STEPS_PER_UNIT})"
+    return from_units(f"{_sum(f'rint({units})', where)} + {_sum(remainder, where)} / {_STEPS_PER_UNIT}")
 
 
 def total(amount: str, where: str | None = None) -> str:
@@ -31,6 +45,11 @@ def total(amount: str, where: str | None = None) -> str:
     return f"coalesce({exact_sum(amount, where)}, 0D)"
 
 
+def mean(amount: str, where: str | None = None) -> str:
+    """Aggregate: the mean of the non-null amounts, null without any."""
+    return f"try_divide({exact_sum(amount, where)}, {_sum(f'int({amount} IS NOT NULL)', where)})"
+
+
 def array_sum(array: str, amount: str, where: str = "true") -> str:
     """The sum of an amount over an array's elements, which both expressions call ``it``; null without values."""
     step = f"if({where} AND {amount} IS NOT NULL, coalesce(subtotal, 0D) + {to_units(amount)}, subtotal)"

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import named
-from tallyward.functions.money import difference, ratio, to_units, total
+from tallyward.functions.money import difference, fine_sum, ratio, to_units, total
 
 _AGGREGATES = {
     "total_claims": "count(*)",
@@ -16,7 +16,7 @@ _AGGREGATES = {
     "total_allowed": total("allowed_amount"),
     "total_paid": total("paid_amount"),
     "member_responsibility": total("member_responsibility"),
-    "medicare_benchmark_total": total("medicare_benchmark_amount"),
+    "medicare_benchmark_total": fine_sum("medicare_benchmark_amount"),
     "denied_billed_amount": total("billed_amount", where="denial_flag = 1"),
     "denied_allowed_amount": total("allowed_amount", where="denial_flag = 1"),
     # The month's enrolment is repeated on each of its claims, so it is never summed.

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import band, chosen, first_label, named, quoted, reaches, record, rows
-from tallyward.functions.money import difference, exact_sum, from_units, to_units
+from tallyward.functions.money import difference, exact_sum, fine_sum, from_units, to_units
 from tallyward.operators.claims.measures import VOLUME_AND_MONEY, summarise, variance_pct
 from tallyward.operators.histogram import histograms
 from tallyward.operators.ranking import Ranking, exact_quantiles, with_standings
@@ -52,7 +52,7 @@ def provider_kpis(claims: DataFrame) -> DataFrame:
         PROVIDER_KEY,
         [*VOLUME_AND_MONEY, "member_months", *rates],
         allowed_here=exact_sum("allowed_amount", where=comparable),
-        benchmark_here=exact_sum("medicare_benchmark_amount", where=comparable),
+        benchmark_here=fine_sum("medicare_benchmark_amount", where=comparable),
     )
     all_regions = window(["provider_id", "provider_name"])
     pooled = named(

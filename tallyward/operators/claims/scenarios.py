@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import double, named, quoted
-from tallyward.functions.money import difference, total
+from tallyward.functions.money import difference, fine_sum, total
 from tallyward.operators.claims.measures import summarise
 from tallyward.operators.ranking import Ranking, with_standings
 from tallyward.operators.relational import fill_boards, overall, union_all
@@ -57,14 +57,15 @@ def _largest_first(impact: str) -> str:
 def exposure(claims: DataFrame) -> DataFrame:
     """The sums that scenarios need, per provider and service category. Payable claims are those not denied."""
     payable = "denial_flag = 0"
+    paid_share = "coalesce(try_divide(paid_amount, allowed_amount), 0D)"
     baseline = [("total_paid", "baseline_paid_amount"), ("benchmark_variance_amount", "baseline_benchmark_variance")]
     return summarise(
         claims,
         EXPOSURE_KEY,
         ["total_claims", "member_months", "total_allowed", *baseline],
         payable_allowed=total("allowed_amount", where=payable),
-        payable_benchmark=total("medicare_benchmark_amount", where=payable),
-        paid_at_benchmark="coalesce(sum(medicare_benchmark_amount * try_divide(paid_amount, allowed_amount)), 0D)",
+        payable_benchmark=fine_sum(f"if({payable}, medicare_benchmark_amount, 0D)"),
+        paid_at_benchmark=fine_sum(f"medicare_benchmark_amount * {paid_share}"),
     )
 
 

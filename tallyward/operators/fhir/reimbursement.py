@@ -7,7 +7,7 @@ line and amount counts once without a join.
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import named
-from tallyward.functions.money import exact_sum, total
+from tallyward.functions.money import mean, total
 from tallyward.functions.nested import present
 from tallyward.functions.parsing import month_of
 from tallyward.operators.fhir import silver
@@ -49,11 +49,6 @@ def _drug_totals(where: str | None = None) -> dict[str, str]:
     }
 
 
-def _mean(amount: str, where: str | None = None) -> str:
-    condition = f" FILTER (WHERE {where})" if where else ""
-    return f"try_divide({exact_sum(amount, where)}, count({amount}){condition})"
-
-
 def _lines_beside_providers(resources: DataFrame) -> DataFrame:
     """Row i of a claim holds its i-th line and its i-th provider, so one aggregation can count both.
 
@@ -79,7 +74,7 @@ def claim_type_summary(resources: DataFrame) -> DataFrame:
         financial_record_count="sum(financial_record_count)",
         **_SERVICE_SPAN,
         **_totals(silver.LINE_AMOUNTS),
-        **{f"avg_{amount.removesuffix('_amount')}_per_line": _mean(amount) for amount in _MAIN_AMOUNTS},
+        **{f"avg_{amount.removesuffix('_amount')}_per_line": mean(amount) for amount in _MAIN_AMOUNTS},
         **_drug_totals(),
     )
     return _lines_beside_providers(resources).groupBy("claim_type_code").agg(*measures).where("claim_line_count > 0")
@@ -108,7 +103,7 @@ def financial_components(financials: DataFrame) -> DataFrame:
         "claim_count": CLAIM_COUNT,
         "claim_line_count": "count(DISTINCT struct(eob_id, line_number))",
         "total_amount": total("amount"),
-        "avg_amount": _mean("amount"),
+        "avg_amount": mean("amount"),
     }
     described = financials.groupBy(*key).agg(*named(**counts, min_amount="min(amount)", max_amount="max(amount)"))
     medians = exact_quantiles(financials, "amount", key, median_amount=0.5)
@@ -149,7 +144,7 @@ def service_cost(resources: DataFrame) -> DataFrame:
         provider_claim_links="count(provider_id)",
         provider_count="count(DISTINCT provider_id)",
         **_totals(_PAYMENT_AMOUNTS, once),
-        **{f"avg_{amount}": _mean(amount, once) for amount in _MAIN_AMOUNTS},
+        **{f"avg_{amount}": mean(amount, once) for amount in _MAIN_AMOUNTS},
         **_drug_totals(once),
     )
     return links.groupBy(*SERVICE_KEY).agg(*measures)
@@ -182,8 +177,8 @@ def provider_reimbursement(resources: DataFrame) -> DataFrame:
         patient_count=PATIENT_COUNT,
         service_count=SERVICE_COUNT,
         **_totals(_MAIN_AMOUNTS, "sole_provider"),
-        avg_provider_paid_amount=_mean("provider_paid_amount", "sole_provider"),
-        avg_covered_paid_amount=_mean("covered_paid_amount", "sole_provider"),
+        avg_provider_paid_amount=mean("provider_paid_amount", "sole_provider"),
+        avg_covered_paid_amount=mean("covered_paid_amount", "sole_provider"),
     )
     activity = provider_lines(silver.claims(resources), "claim_type_code")
     return activity.groupBy(*PROVIDER_KEY, "claim_type_code").agg(*measures)

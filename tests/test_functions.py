@@ -1,7 +1,10 @@
 """Reading numbers and dates, and money arithmetic."""
 
+import math
 from datetime import date
 
+import pytest
+
 from tallyward.functions import money, parsing
 from tallyward.functions.expressions import band, exceeds, quoted
 from tests.comparing import values
@@ -41,6 +44,17 @@ def test_cents_add_up_exactly(spark):
     assert sums[1] == 100.0
 
 
+def test_computed_prices_add_up_the_same_in_any_order(spark):
+    def sums(partitions: int) -> tuple:
+        prices = spark.range(0, 5000, 1, partitions).selectExpr("sqrt(id) AS price")
+        return prices.selectExpr("sum(price)", money.fine_sum("price")).first()
+
+    plain, fine = zip(*map(sums, (1, 3, 7)))
+    assert len(set(plain)) > 1
+    assert len(set(fine)) == 1
+    assert fine[0] == pytest.approx(math.fsum(map(math.sqrt, range(5000))), rel=1e-15, abs=0)
+
+
 def test_finer_and_larger_amounts_are_not_rounded_away(spark):
     sums = spark.range(2).selectExpr(money.total("1e-9D"), money.total("1e200D"), money.total("1D", "false")).first()
     assert [f"{amount:.6g}" for amount in sums] == ["2e-09", "2e+200", "0"]
