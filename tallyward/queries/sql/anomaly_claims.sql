@@ -1,7 +1,8 @@
 WITH tested AS (
     SELECT
         *,
-        coalesce((billed_amount - avg(billed_amount) OVER ()) / nullif(stddev_pop(billed_amount) OVER (), 0), 0) AS z_score,
+        coalesce((billed_amount - avg(billed_amount) OVER ()) / nullif(stddev_pop(billed_amount) OVER (), 0), 0)
+            AS z_score,
         quantile_cont(billed_amount, 0.25) OVER () AS q1,
         quantile_cont(billed_amount, 0.75) OVER () AS q3
     FROM claims_clean

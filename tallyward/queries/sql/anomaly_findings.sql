@@ -4,7 +4,8 @@ SELECT
     'billed_amount' AS metric, billed_amount AS metric_value, severity
 FROM anomaly_claims
 UNION ALL
-SELECT 'Provider financial risk', 'provider', provider_id, NULL, 'composite_provider_risk', efficiency_score, financial_risk
+SELECT 'Provider financial risk', 'provider', provider_id, NULL, 'composite_provider_risk', efficiency_score,
+    financial_risk
 FROM provider_kpis JOIN provider_efficiency USING (provider_id, provider_name, region)
 QUALIFY round((denial_rate - avg(denial_rate) OVER ()) / nullif(stddev_pop(denial_rate) OVER (), 0), 11) > 2
     OR round(abs(benchmark_variance_pct), 11) > 0.25

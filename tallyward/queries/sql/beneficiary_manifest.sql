@@ -1,5 +1,6 @@
 WITH coverages AS (
-    SELECT patient_id, count(*) AS coverage_rows, min(source_dataset) AS dataset, min(provenance_classification) AS origin
+    SELECT patient_id, count(*) AS coverage_rows, min(source_dataset) AS dataset,
+        min(provenance_classification) AS origin
     FROM silver_coverage GROUP BY 1
 ),
 claims AS (

@@ -1,10 +1,12 @@
 WITH rates AS (
     SELECT
         claim_type_code AS kind,
-        coalesce(nullif(avg(pmpm_drug_cost), 0), nullif(avg(pmpm_provider_paid), 0), avg(pmpm_covered_paid), 0) AS mean_pmpm
+        coalesce(nullif(avg(pmpm_drug_cost), 0), nullif(avg(pmpm_provider_paid), 0), avg(pmpm_covered_paid), 0)
+            AS mean_pmpm
     FROM gold_pmpm GROUP BY 1
 ),
-flagged AS (SELECT claim_type_code AS kind, count(*) FILTER (high_cost_flag) AS claims FROM gold_high_cost_claims GROUP BY 1),
+flagged AS (SELECT claim_type_code AS kind, count(*) FILTER (high_cost_flag) AS claims FROM gold_high_cost_claims
+    GROUP BY 1),
 complete AS (
     SELECT
         claim_type_code AS kind,

@@ -1,4 +1,5 @@
-SELECT 'claims_benchmarked' AS table_name, count(*) AS row_count, fsum(paid_amount) AS control_total FROM claims_benchmarked
+SELECT 'claims_benchmarked' AS table_name, count(*) AS row_count,
+    fsum(paid_amount) AS control_total FROM claims_benchmarked
 UNION ALL SELECT 'provider_service_benchmarks', count(*), NULL FROM provider_service_benchmarks
 UNION ALL SELECT 'monthly_trends', count(*), fsum(total_paid) FROM monthly_trends
 UNION ALL SELECT 'reimbursement_benchmarking', count(*), fsum(total_paid) FROM reimbursement_benchmarking
@@ -15,6 +16,7 @@ UNION ALL SELECT 'scenario_benchmark_alignment', count(*), fsum(simulated_paid_a
 UNION ALL SELECT 'scenario_summary', count(*), fsum(simulated_paid_amount) FROM scenario_summary
 UNION ALL
 SELECT 'claims_summary_by_' || dimension, count(total_claims), fsum(total_paid)
-FROM (SELECT unnest(['month', 'provider', 'procedure', 'diagnosis', 'region', 'payer', 'service_category']) AS dimension)
+FROM (SELECT unnest(['month', 'provider', 'procedure', 'diagnosis', 'region', 'payer', 'service_category'])
+    AS dimension)
 LEFT JOIN claims_summary_by_dimension USING (dimension)
 GROUP BY dimension

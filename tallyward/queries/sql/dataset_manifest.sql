@@ -5,7 +5,8 @@ WITH figures(section, name, value) AS (
         'counts',
         MAP {
             'patient': 'patient_resource_count', 'coverage': 'coverage_resource_count',
-            'claim_header': 'eob_resource_count', 'claim_line': 'claim_line_count', 'claim_diagnosis': 'diagnosis_count',
+            'claim_header': 'eob_resource_count', 'claim_line': 'claim_line_count',
+            'claim_diagnosis': 'diagnosis_count',
             'claim_provider': 'provider_count', 'claim_line_financial': 'financial_record_count'
         }[table_name],
         record_count

@@ -5,7 +5,8 @@ WITH rates AS (
     GROUP BY provider_id, provider_name, region
 ),
 bins AS (
-    SELECT bin_number, low + (bin_number - 1) * (high - low) / 14 AS bin_start, low + bin_number * (high - low) / 14 AS bin_end
+    SELECT bin_number, low + (bin_number - 1) * (high - low) / 14 AS bin_start,
+        low + bin_number * (high - low) / 14 AS bin_end
     FROM (
         SELECT
             unnest(range(1, 15))::INT AS bin_number,

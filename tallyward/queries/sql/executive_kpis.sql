@@ -9,7 +9,8 @@ SELECT
     (SELECT provider_id FROM leaders WHERE board = 'paid') AS top_paid_provider_id,
     (SELECT provider_id FROM leaders WHERE board = 'risk') AS highest_risk_provider_id,
     (SELECT metric_value FROM leaders WHERE board = 'risk') AS highest_risk_score,
-    (SELECT count(*) FROM provider_risk_scores WHERE provider_risk_tier IN ('Critical', 'High')) AS high_risk_provider_count,
+    (SELECT count(*) FROM provider_risk_scores WHERE provider_risk_tier IN ('Critical', 'High'))
+        AS high_risk_provider_count,
     (SELECT max(paid_share) FROM cost_drivers) AS top_driver_paid_share,
     (SELECT count(*) FROM reimbursement_benchmarking WHERE benchmark_flag = 'Above benchmark') AS above_benchmark_count,
     (SELECT count(*) FROM anomaly_findings WHERE severity = 'High') AS high_anomaly_count,

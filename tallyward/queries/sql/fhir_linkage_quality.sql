@@ -5,7 +5,8 @@ SELECT
         AS unknown_coverage_count,
     count(service_start) FILTER (NOT EXISTS (
         FROM silver_coverage c
-        WHERE c.patient_id = h.patient_id AND service_start BETWEEN coverage_start AND coalesce(coverage_end, service_start)
+        WHERE c.patient_id = h.patient_id AND service_start BETWEEN coverage_start
+            AND coalesce(coverage_end, service_start)
     )) AS uncovered_claim_count
 FROM silver_claim_header h
 GROUP BY 1

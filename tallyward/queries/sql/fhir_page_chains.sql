@@ -21,6 +21,7 @@ walks(visited, entry_count, next_url) AS (
 )
 SELECT
     visited[1] AS start_url, len(visited) AS page_count, entry_count, visited[-1] AS last_url,
-    CASE WHEN next_url IS NULL THEN 'complete' WHEN list_contains(visited, next_url) THEN 'loop' ELSE 'broken' END AS end_state
+    CASE WHEN next_url IS NULL THEN 'complete' WHEN list_contains(visited, next_url) THEN 'loop' ELSE 'broken' END
+        AS end_state
 FROM walks
 QUALIFY page_count = max(page_count) OVER (PARTITION BY start_url)

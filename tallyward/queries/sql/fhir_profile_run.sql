@@ -24,7 +24,8 @@ claims AS (
         list_count(json_extract_string(resource, '$.diagnosis[*].diagnosisCodeableConcept.coding[*]')) AS diagnoses,
         list_count(json_extract_string(resource, '$.item[*].adjudication[*]')) > 0 AS adjudicated,
         len([
-            mention FOR mention IN json_extract_string(resource, ['$.provider.reference', '$.provider.identifier.value'])
+            mention FOR mention IN json_extract_string(resource,
+                ['$.provider.reference', '$.provider.identifier.value'])
             || json_extract_string(resource, '$.careTeam[*].provider.reference')
             || json_extract_string(resource, '$.careTeam[*].provider.identifier.value')
             || json_extract_string(resource, '$.item[*].careTeamSequence')
@@ -39,13 +40,16 @@ SELECT
     count(*) FILTER (resource_type = 'ExplanationOfBenefit') AS eob_resource_count,
     (SELECT count(*) FROM items) AS claim_line_count,
     (SELECT coalesce(sum(diagnoses), 0)::BIGINT FROM claims) AS diagnosis_count,
-    (SELECT count(DISTINCT coding ->> 'code') FROM (SELECT unnest(codings) AS coding FROM items)) AS unique_service_code_count,
+    (SELECT count(DISTINCT coding ->> 'code') FROM (SELECT unnest(codings) AS coding FROM items))
+        AS unique_service_code_count,
     (SELECT min(day) FROM days) AS service_date_min,
     (SELECT max(day) FROM days) AS service_date_max,
     (SELECT coalesce(avg(adjudicated::INT), 0) FROM claims) AS percentage_eobs_with_financial_data,
-    (SELECT coalesce(avg(sign(len([c FOR c IN codings IF regexp_matches(c ->> 'system', '(?i)hcpcs|cpt')]))), 0) FROM items)
+    (SELECT coalesce(avg(sign(len([c FOR c IN codings IF regexp_matches(c ->> 'system', '(?i)hcpcs|cpt')]))), 0)
+        FROM items)
         AS percentage_items_with_hcpcs,
     (SELECT coalesce(avg(has_provider::INT), 0) FROM claims) AS percentage_eobs_with_provider_reference,
-    (SELECT count(*) FROM profile_financial_codes WHERE mapping_status = 'unsupported' AND adjudication_code != '<missing>')
+    (SELECT count(*) FROM profile_financial_codes WHERE mapping_status = 'unsupported'
+        AND adjudication_code != '<missing>')
         AS unknown_adjudication_code_count
 FROM unpacked_resources

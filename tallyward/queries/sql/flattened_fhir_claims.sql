@@ -15,7 +15,8 @@ WITH lines AS (
 ),
 sums AS (
     SELECT
-        source_file, entry_position, min(service_date) AS first_day, arg_min(service_code, item_index) AS procedure_code,
+        source_file, entry_position, min(service_date) AS first_day,
+        arg_min(service_code, item_index) AS procedure_code,
         fsum(COLUMNS('^(paid|share|allowed|billed)$'))
     FROM lines
     GROUP BY 1, 2

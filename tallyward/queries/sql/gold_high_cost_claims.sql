@@ -13,10 +13,12 @@ costs AS (
         CASE claim_type_code
             WHEN 'CARRIER' THEN if(amounts['provider_paid_amount'] > 0, 'provider_paid_amount', 'allowed_amount')
             WHEN 'OUTPATIENT' THEN if(amounts['covered_paid_amount'] > 0, 'covered_paid_amount', 'allowed_amount')
-            WHEN 'PDE' THEN if(amounts['part_d_total_drug_cost'] IS NULL, 'part_d_plan_paid_amount', 'part_d_total_drug_cost')
+            WHEN 'PDE'
+                THEN if(amounts['part_d_total_drug_cost'] IS NULL, 'part_d_plan_paid_amount', 'part_d_total_drug_cost')
             ELSE 'unsupported'
         END AS cost_basis_name,
-        CASE WHEN cost_basis_name != 'unsupported' THEN coalesce(amounts[cost_basis_name], 0)::DOUBLE END AS cost_basis_amount
+        CASE WHEN cost_basis_name != 'unsupported' THEN coalesce(amounts[cost_basis_name], 0)::DOUBLE END
+            AS cost_basis_amount
     FROM silver_claim_header
     SEMI JOIN silver_claim_line USING (source_file, entry_position)
     LEFT JOIN sums USING (source_file, entry_position)

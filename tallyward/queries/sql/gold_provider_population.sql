@@ -5,7 +5,8 @@ WITH per_link AS (
     FROM provider_links p
     LEFT JOIN gold_high_cost_claims USING (source_file, entry_position)
     LEFT JOIN (
-        SELECT source_file, entry_position, list([eob_id, line_number::TEXT]) AS line_keys, list(service_code) AS service_codes
+        SELECT source_file, entry_position, list([eob_id, line_number::TEXT]) AS line_keys,
+            list(service_code) AS service_codes
         FROM silver_claim_line
         GROUP BY ALL
     ) USING (source_file, entry_position)

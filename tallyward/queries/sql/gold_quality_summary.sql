@@ -3,7 +3,8 @@ tests(resource_type, claim_type_code, metric_name, passes) AS (
     SELECT
         'ExplanationOfBenefit', claim_type_code,
         unnest([
-            'EOBs with patient reference', 'EOBs with diagnoses', 'valid service period rate', 'EOBs with provider attribution'
+            'EOBs with patient reference', 'EOBs with diagnoses', 'valid service period rate',
+            'EOBs with provider attribution'
         ]),
         unnest([patient_id IS NOT NULL, diagnosis_count > 0, service_start <= service_end, has_provider])
     FROM silver_claim_header LEFT JOIN attributed USING (source_file, entry_position)

@@ -1,12 +1,15 @@
 WITH sides(check_name, left_value, right_value) AS (VALUES
     ('bronze_patients',
-        (SELECT count(*) FROM bronze_deduplicated WHERE resource_type = 'Patient'), (SELECT count(*) FROM silver_patient)),
+        (SELECT count(*) FROM bronze_deduplicated WHERE resource_type = 'Patient'),
+        (SELECT count(*) FROM silver_patient)),
     ('bronze_eobs',
         (SELECT count(*) FROM bronze_deduplicated WHERE resource_type = 'ExplanationOfBenefit'),
         (SELECT count(*) FROM silver_claim_header)),
-    ('claim_counts', (SELECT count(*) FROM silver_claim_header), (SELECT sum(claim_count) FROM gold_claim_type_summary)),
+    ('claim_counts', (SELECT count(*) FROM silver_claim_header),
+        (SELECT sum(claim_count) FROM gold_claim_type_summary)),
     ('header_lines', (SELECT sum(line_item_count) FROM silver_claim_header), (SELECT count(*) FROM silver_claim_line)),
-    ('line_counts', (SELECT count(*) FROM silver_claim_line), (SELECT sum(claim_line_count) FROM gold_claim_type_summary)),
+    ('line_counts', (SELECT count(*) FROM silver_claim_line),
+        (SELECT sum(claim_line_count) FROM gold_claim_type_summary)),
     ('service_counts', (SELECT count(*) FROM silver_claim_line), (SELECT sum(service_count) FROM gold_service_cost)),
     ('financial_records',
         (SELECT count(*) FROM silver_claim_line_financial), (SELECT sum(record_count) FROM gold_financial_components)),

@@ -6,7 +6,8 @@ WITH observations(series, value) AS (
 ranges AS (
     SELECT
         series, least(15, greatest(5, floor(sqrt(count(*)))))::INT AS n,
-        min(value) - 0.5 * (min(value) = max(value))::INT AS low, max(value) + 0.5 * (min(value) = max(value))::INT AS high
+        min(value) - 0.5 * (min(value) = max(value))::INT AS low,
+        max(value) + 0.5 * (min(value) = max(value))::INT AS high
     FROM observations
     GROUP BY 1
 ),

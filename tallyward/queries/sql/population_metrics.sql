@@ -16,7 +16,8 @@ figures AS (
         (SELECT avg(unique_service_count) FROM usage) AS mean_unique_services_per_beneficiary,
         (SELECT avg(unique_provider_count) FROM usage) AS mean_unique_providers_per_beneficiary,
         (SELECT patients FROM heavy) AS high_utilization_patient_count,
-        (SELECT patients FROM heavy) / (SELECT nullif(count(*), 0) FROM spending) AS high_utilization_patient_percentage,
+        (SELECT patients FROM heavy) / (SELECT nullif(count(*), 0) FROM spending)
+            AS high_utilization_patient_percentage,
         (SELECT count(DISTINCT [patient_id, coverage_month::TEXT]) FROM covered_months) AS member_month_count,
         (SELECT count(*) FROM gold_high_cost_claims WHERE high_cost_flag) AS high_cost_claim_count,
         (SELECT avg(high_cost_flag::INT) FROM gold_high_cost_claims) AS high_cost_claim_rate

@@ -29,7 +29,8 @@ items AS (
 SELECT
     source_file, entry_position, item_index, eob_id, line_number, patient_id, claim_type_code,
     coalesce(exact.day, period.day) AS service_date,
-    coding ->> 'code' AS service_code, coding ->> 'display' AS service_display, coding ->> 'system' AS service_code_system,
+    coding ->> 'code' AS service_code, coding ->> 'display' AS service_display,
+    coding ->> 'system' AS service_code_system,
     (item ->> '$.quantity.value')::DOUBLE AS quantity,
     amounts['submitted_amount'] AS submitted_amount,
     amounts['allowed_amount'] AS allowed_amount,

@@ -11,14 +11,16 @@ found AS (
         'provider': json_extract(resource, ['$.provider', '$.careTeam']),
         'diagnosis': json_extract(resource, ['$.diagnosis']),
         'items': json_extract(resource, ['$.item']),
-        'HCPCS/service': json_extract(resource, '$.item[*].service') || json_extract(resource, '$.item[*].productOrService'),
+        'HCPCS/service': json_extract(resource, '$.item[*].service') || json_extract(resource,
+            '$.item[*].productOrService'),
         'payment': json_extract(resource, ['$.payment']),
         'insurance/coverage': json_extract(resource, ['$.insurance'])
     })) AS field
     FROM raw_claims
 ),
 tests(eob_type, field, populated) AS (
-    SELECT eob_type, field.key, len([v FOR v IN field.value IF v::TEXT NOT IN ('null', '""', '[]', '{}')]) > 0 FROM found
+    SELECT eob_type, field.key, len([v FOR v IN field.value IF v::TEXT NOT IN ('null', '""', '[]', '{}')]) > 0
+    FROM found
     UNION ALL
     SELECT eob_type, field, list_contains(meant, field)
     FROM (

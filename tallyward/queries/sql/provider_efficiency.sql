@@ -9,7 +9,8 @@ WITH measures AS (
 percentiles AS (
     SELECT
         *,
-        (rank() OVER (PARTITION BY measure ORDER BY value NULLS LAST) + (count(*) OVER (PARTITION BY measure, value) - 1) / 2)
+        (rank() OVER (PARTITION BY measure ORDER BY value NULLS LAST)
+            + (count(*) OVER (PARTITION BY measure, value) - 1) / 2)
             / count(value) OVER (PARTITION BY measure) AS percentile
     FROM measures
 ),

@@ -1,7 +1,8 @@
 WITH own AS (
     SELECT
         provider_id, provider_name, region,
-        count(*) AS total_claims, sum(denial_flag)::BIGINT AS denied_claims, count(DISTINCT member_id) AS unique_members,
+        count(*) AS total_claims, sum(denial_flag)::BIGINT AS denied_claims,
+        count(DISTINCT member_id) AS unique_members,
         fsum(billed_amount) AS total_billed, fsum(allowed_amount) AS total_allowed,
         round(fsum(paid_amount), 6) AS total_paid,
         fsum(member_responsibility) AS member_responsibility, max(member_months) AS member_months,

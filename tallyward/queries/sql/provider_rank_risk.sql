@@ -17,7 +17,8 @@ ranks AS (
         percent_rank() OVER (ORDER BY pmpm NULLS FIRST) AS pmpm_rank,
         percent_rank() OVER (ORDER BY deviation NULLS FIRST) AS benchmark_rank,
         percent_rank() OVER (ORDER BY paid) AS paid_rank,
-        (25 * cost_rank + 25 * denial_rank + 20 * pmpm_rank + 20 * benchmark_rank + 10 * paid_rank)::DECIMAL(18, 10) AS raw
+        (25 * cost_rank + 25 * denial_rank + 20 * pmpm_rank + 20 * benchmark_rank + 10 * paid_rank)::DECIMAL(18, 10)
+            AS raw
     FROM measures
 )
 SELECT

@@ -3,7 +3,8 @@ WITH measures AS (
         provider_id, provider_name, region, total_paid, coalesce(abs(benchmark_variance_pct), 0) AS deviation,
         unnest([1, 2, 3, 4, 5]) AS measure,
         unnest([25, 25, 20, 20, 10]) AS weight,
-        unnest([average_cost_per_claim, denial_rate, pmpm_contribution, abs(benchmark_variance_pct), total_paid]) AS value
+        unnest([average_cost_per_claim, denial_rate, pmpm_contribution, abs(benchmark_variance_pct), total_paid])
+            AS value
     FROM provider_kpis
 ),
 scaled AS (

@@ -1,7 +1,8 @@
 WITH placed AS (
     SELECT
         *,
-        row_number() OVER (ORDER BY risk_rank, provider_id, provider_name NULLS FIRST, service_category NULLS FIRST) AS place
+        row_number() OVER (ORDER BY risk_rank, provider_id, provider_name NULLS FIRST, service_category NULLS FIRST)
+            AS place
     FROM simulated_services
 )
 SELECT

@@ -32,5 +32,6 @@ WITH checks(check_name, table_name, failure_count, kind) AS (
 SELECT
     check_name, table_name, record_count, failure_count,
     coalesce(failure_count / nullif(record_count, 0), 0) AS failure_percentage,
-    CASE kind WHEN 'W' THEN 'completeness_warning' WHEN 'U' THEN 'unsupported_mapping' ELSE 'structural_error' END AS severity
+    CASE kind WHEN 'W' THEN 'completeness_warning' WHEN 'U' THEN 'unsupported_mapping' ELSE 'structural_error' END
+        AS severity
 FROM checks JOIN silver_row_counts USING (table_name)

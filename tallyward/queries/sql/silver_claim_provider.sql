@@ -1,6 +1,7 @@
 WITH team AS (
     SELECT * FROM (
-        SELECT source_file, entry_position, eob_id, patient_id, unnest(json_extract(resource, '$.careTeam[*]')) AS member
+        SELECT source_file, entry_position, eob_id, patient_id,
+            unnest(json_extract(resource, '$.careTeam[*]')) AS member
         FROM claim_documents
     )
     WHERE member != 'null'
@@ -16,7 +17,8 @@ FROM team
 UNION ALL
 SELECT
     source_file, entry_position, eob_id, patient_id,
-    resource ->> '$.provider.identifier.value' AS identifier, resource ->> '$.provider.reference' AS reference, NULL, NULL,
+    resource ->> '$.provider.identifier.value' AS identifier, resource ->> '$.provider.reference' AS reference, NULL,
+    NULL,
     'ExplanationOfBenefit.provider.' || if(identifier IS NULL, 'reference', 'identifier')
 FROM claim_documents ANTI JOIN team USING (source_file, entry_position)
 WHERE identifier IS NOT NULL OR reference IS NOT NULL

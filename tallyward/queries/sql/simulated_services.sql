@@ -9,7 +9,8 @@ claims AS (
 repriced AS (
     SELECT
         *,
-        unnest(['rate_change', 'utilization_change', 'provider_contract_change', 'benchmark_alignment']) AS scenario_type,
+        unnest(['rate_change', 'utilization_change', 'provider_contract_change', 'benchmark_alignment'])
+            AS scenario_type,
         unnest([
             'Reimbursement rate change +5%', 'Utilization change +10%',
             'Provider contract change -5%', 'Benchmark alignment 100%'

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.expressions import named, quoted
-from tallyward.sources.filesystem import first_data_file
 from tallyward.sources.tables import is_parquet, spread, with_row_numbers
 
 FHIR_FILES_SCHEMA = "source_file STRING, source_system STRING, ingested_at TIMESTAMP, file_text STRING"
@@ -24,9 +23,11 @@ def read_fhir_files(spark: SparkSession, location: str, source_system: str = DEF
         ingested_at="_metadata.file_modification_time",
         file_text=f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM value)",
     )
-    if (first_data_file(spark, location) or "").endswith(".ndjson"):
-        lines = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.ndjson").select(*landing)
-        numbered = with_row_numbers(lines).where("trim(file_text) != ''")
-        return numbered.selectExpr("format_string('%s#%012d', _file, _row_in_file) AS source_file", *lines.columns)
     texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return texts.select(*named(source_file="_metadata.file_path"), *landing)
+    whole_files = texts.select(*named(source_file="_metadata.file_path"), *landing)
+    lines = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.ndjson").select(*landing)
+    if lines.isEmpty():
+        return whole_files
+    numbered = with_row_numbers(lines).where("trim(file_text) != ''")
+    line_name = named(source_file="format_string('%s#%012d', _file, _row_in_file)")
+    return whole_files.unionByName(numbered.select(*line_name, *lines.columns))

@@ -91,6 +91,7 @@ def test_fhir_comes_as_a_file_a_folder_or_ndjson(spark, tmp_path):
     assert found("json/a.json") == {"A": "a.json"}
     assert found("json") == {"A": "a.json", "B": "b.json"}
     assert found("bulk") == {"C": "export.ndjson#000000000001", "D": "export.ndjson#000000000003"}
+    assert set(found("")) == {"A", "B", "C", "D"}
 
 
 def test_an_unknown_table_format_is_refused():
