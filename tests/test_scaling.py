@@ -9,6 +9,7 @@ from tallyward.operators.relational import BROADCAST_BYTES_SETTING, broadcast_if
 from tallyward.queries import bronze, claims, definitions, gold, providers, scenarios, silver
 from tallyward.sources import scratch
 from tallyward.sources.filesystem import matching
+from tallyward.streaming import landing
 from tests.comparing import assert_matches_sql
 
 
@@ -82,6 +83,14 @@ def test_a_dictionary_too_large_to_inline_is_joined(spark, awkward_dir, monkeypa
     assert_matches_sql(frame.toArrow(), definitions.standalone(query.__name__), awkward_dir)
 
 
+def test_stream_batches_keep_the_adaptive_execution_that_splits_hot_keys(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/landing")
+    stream, plans = landing.read_landing(spark, f"{tmp_path}/landing", "id BIGINT"), []
+    query = landing.for_each_batch(stream, lambda batch, _: plans.append(plan(batch.distinct())), str(tmp_path))
+    query.awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
