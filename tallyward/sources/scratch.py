@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.functions.expressions import named
 from tallyward.sources.filesystem import resolve
 
+Stage = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CHOOSING_ROOT = Lock()
 
@@ -33,7 +35,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def _local_root(master: str) -> str:
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="tallyward-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -68,21 +70,28 @@ def materialize_measured(frame: DataFrame, row_size: str = "1") -> Measured:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Give a new shared folder, and remove it when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        filesystem, path = resolve(spark, folder)
+        filesystem.delete(path, True)
+
+
+def store(frame: DataFrame, location: str) -> DataFrame:
+    """Write a frame as Parquet to a new location, and return what was stored."""
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that stores a frame as Parquet until the block ends.
 
     Unlike a checkpoint, Parquet lets each later step read only its own columns, which pays for the wide
     tables that a whole job shares.
     """
-    folder = new_folder(spark, "staging")
-
-    def stage(frame: DataFrame) -> DataFrame:
-        location = f"{folder}/{uuid.uuid4().hex}"
-        frame.write.parquet(location)
-        return spark.read.schema(frame.schema).parquet(location)
-
-    try:
-        yield stage
-    finally:
-        filesystem, path = resolve(spark, folder)
-        filesystem.delete(path, True)
+    with scratch_folder(spark, "staging") as folder:
+        yield lambda frame: store(frame, f"{folder}/{uuid.uuid4().hex}")
