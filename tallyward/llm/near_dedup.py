@@ -137,9 +137,10 @@ def _sharing(sets: DataFrame) -> DataFrame:
     A key made from any other half would be alone in its bucket. ``centrality`` counts the sets that agree
     in each half, so it is largest for the original that a family of copies was made from.
     """
-    halves = sets.select("row_key", "doc_id", "n_shingles", "set_key", F.explode("halves").alias("half"))
+    described = ["row_key", "doc_id", "n_shingles", "set_key"]
+    halves = sets.where("n_shingles > 0").select(*described, F.explode("halves").alias("half"))
     shared = halves.join(broadcast_if_small(repeated_values(halves, "half")), "half")
-    gathered = shared.groupBy("row_key", "doc_id", "n_shingles", "set_key").agg(
+    gathered = shared.groupBy(*described).agg(
         *named(halves="sort_array(collect_list(half))", centrality="sum(occurrences)")
     )
     return gathered.where("size(halves) > 1")
