@@ -1,10 +1,12 @@
 """Bronze: one validated, auditable row per delivered resource. Bad input is kept, with its error."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import first_label, is_in, named, quoted, record
+from tallyward.functions.json_text import is_flawless, is_one_object, parse, parse_wrapped, quoted_below, sole_object
 from tallyward.functions.nested import first_where
 from tallyward.operators.fhir.schemas import CLAIM, COVERAGE, PATIENT, RESOURCE_HEAD, RESOURCE_TYPES, array, struct
 from tallyward.operators.relational import first_per_key
@@ -23,12 +25,14 @@ PROVENANCE_TAGS = {
     "provenance_classification": "/provenance-classification",
     "beneficiary_alias": "/beneficiary-alias",
 }
-# Standard JSON only, but without the parser's limit on strings, which an embedded attachment can exceed.
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'maxStringLen', '2147483647',
-    'columnNameOfCorruptRecord', 'flaw')"""
+# Provenance under the names that auditors of the stored table know, and the column that each repeats.
+PROVENANCE_ALIASES = {
+    "source_type": "provenance_classification",
+    "acquisition_batch": "ingestion_run_id",
+    "original_resource_id": "resource_id",
+}
+# An entry's resource lies inside the Bundle, its array of entries and the entry.
+_ENTRY_DEPTH = 3
 
 
 def new_run_id() -> str:
@@ -36,28 +40,27 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def with_document(files: DataFrame, **fields: str) -> DataFrame:
+def with_document(files: DataFrame, fields: Mapping[str, str], text_depth: int | None = None) -> DataFrame:
     """Add ``document``: the given fields of the file, or null unless its text is exactly one JSON object.
 
-    Spark's parser stops at the end of the first value and would not notice what follows it. The text is
-    therefore parsed inside a wrapper whose last field is reached only if nothing is left over. A flaw in a
-    text that was read to its end may be no more than a field of another type; only then is a second,
-    untyped parse needed.
+    Nearly every file is parsed once. A flaw may be no more than a field of another type, or a value too deep
+    to be read as text, so a flawed file is examined again. ``text_depth`` says inside how many arrays and
+    objects those values lie that the fields read as text.
     """
     require_columns(files.columns, (*FILE_COLUMNS, "file_text"), "table of FHIR files")
-    wrapped = """concat('{"values":[', file_text, '],"complete":true}')"""
-    schema = struct(values=array(struct(**fields)), complete="BOOLEAN", flaw="STRING")
-    well_formed = (
-        "_wrapper.complete AND array_size(_wrapper.values) = 1"
-        f" AND (_wrapper.flaw IS NULL OR try_parse_json({wrapped}) IS NOT NULL)"
+    again = "_wrapper" if text_depth is None else parse_wrapped(quoted_below("file_text", text_depth), **fields)
+    document = (
+        f"CASE WHEN {is_flawless('_wrapper')} THEN {sole_object('_wrapper')}"
+        f" WHEN {is_one_object('file_text')} THEN {sole_object(again)} END"
     )
-    parsed = files.select("*", *named(_wrapper=f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"))
-    return parsed.select(*files.columns, *named(document=f"if({well_formed}, _wrapper.values[0], NULL)"))
+    parsed = files.select("*", *named(_wrapper=parse_wrapped("file_text", **fields)))
+    return parsed.select(*files.columns, *named(document=document))
 
 
 def unpack(files: DataFrame, run_id: str | None = None) -> DataFrame:
     """One row per entry of a top-level Bundle and one per other file. Nothing is shuffled."""
-    documents = with_document(files, resourceType="STRING", id="STRING", entry=array(struct(resource="STRING")))
+    fields = {"resourceType": "STRING", "id": "STRING", "entry": array(struct(resource="STRING"))}
+    documents = with_document(files, fields, _ENTRY_DEPTH)
     is_bundle = "document.resourceType = 'Bundle'"
     whole_file = f"array({record(resource='file_text')})"
     opened = documents.select(
@@ -70,7 +73,7 @@ def unpack(files: DataFrame, run_id: str | None = None) -> DataFrame:
         ),
     )
     # The head is parsed inside the generator, where a later filter on the type cannot make Spark repeat it.
-    entry = record(present="it IS NOT NULL", json="it.resource", head=f"from_json(it.resource, '{RESOURCE_HEAD}')")
+    entry = record(present="it IS NOT NULL", json="it.resource", head=parse("it.resource", RESOURCE_HEAD))
     entries = opened.selectExpr(
         "* EXCEPT (entries)", f"posexplode_outer(transform(entries, it -> {entry})) AS (position, entry)"
     )
@@ -86,7 +89,7 @@ def unpack(files: DataFrame, run_id: str | None = None) -> DataFrame:
         column: first_where("entry.head.meta.tag", f"endswith(it.system, '{ending}')") + ".code"
         for column, ending in PROVENANCE_TAGS.items()
     }
-    return entries.select(
+    described = entries.select(
         "source_file",
         *named(entry_position="coalesce(position, 0)"),
         "source_system",
@@ -103,6 +106,7 @@ def unpack(files: DataFrame, run_id: str | None = None) -> DataFrame:
             **provenance,
         ),
     )
+    return described.select("*", *named(**PROVENANCE_ALIASES))
 
 
 def deduplicate(bronze: DataFrame) -> DataFrame:

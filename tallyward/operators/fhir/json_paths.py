@@ -6,6 +6,7 @@ Here each task sends only its own tally of paths.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,6 +21,9 @@ from tallyward.sources.scratch import materialize
 # Words that make a numeric ".value" path of a claim look like money.
 _MONEY_WORDS = "amount|money|adjudication|benefit|cost|payment|total"
 
+# A string, a bracket, or a number or literal.
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s"\[\]{},:]+')
+
 # What a path was seen to hold within one resource, as bits.
 _FILLED, _OBJECT, _ARRAY, _NUMBER, _TOP_LEVEL = 1, 2, 4, 8, 16
 _TRAITS = {
@@ -39,6 +43,22 @@ def _path_tallies(resources: DataFrame) -> DataFrame:
     The helpers are nested so that they travel with the task and executors need not have this package.
     """
 
+    def load(text: str) -> dict:
+        """Python's parser recurses, so a text too deep for it is assembled on a stack instead."""
+        try:
+            return json.loads(text, parse_int=float)
+        except RecursionError:
+            unclosed: list[list] = [[]]
+        for token in _TOKEN.findall(text):
+            if token in "[{":
+                unclosed.append([])
+            elif token in "]}":
+                members = unclosed.pop()
+                unclosed[-1].append(members if token == "]" else dict(zip(members[::2], members[1::2])))
+            else:
+                unclosed[-1].append(json.loads(token, parse_int=float))
+        return unclosed[0][0]
+
     def traits_by_path(resource: dict) -> dict[str, int]:
         seen = dict.fromkeys(resource, _TOP_LEVEL)
         pending = list(resource.items())
@@ -55,7 +75,7 @@ def _path_tallies(resources: DataFrame) -> DataFrame:
         for batch in batches:
             counts: dict[str, Counter] = {}
             for resource_type, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                counts.setdefault(resource_type, Counter()).update(traits_by_path(json.loads(text)).items())
+                counts.setdefault(resource_type, Counter()).update(traits_by_path(load(text)).items())
             found = [
                 {"resource_type": resource_type, "path": path, "traits": traits, "resources": count}
                 for resource_type, paths in counts.items()

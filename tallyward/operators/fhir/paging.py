@@ -25,12 +25,12 @@ def search_pages(files: DataFrame) -> DataFrame:
     def link(relation: str) -> str:
         return "nullif({}.url, '')".format(first_where("document.link", f"it.relation = '{relation}'"))
 
-    documents = with_document(
-        files,
-        resourceType="STRING",
-        link=array(struct(relation="STRING", url="STRING")),
-        entry=array(struct(resource=struct(id="STRING"))),
-    )
+    fields = {
+        "resourceType": "STRING",
+        "link": array(struct(relation="STRING", url="STRING")),
+        "entry": array(struct(resource=struct(id="STRING"))),
+    }
+    documents = with_document(files, fields)
     page = record(
         url=link("self"),
         is_start=f"{link('previous')} IS NULL",

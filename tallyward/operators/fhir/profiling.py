@@ -6,6 +6,7 @@ Profiles read Bronze with its repeats, and look at every coding rather than the
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import first_label, is_in, named, quoted, record
+from tallyward.functions.json_text import parse
 from tallyward.functions.nested import concatenated, count_where, first_where, present
 from tallyward.functions.parsing import full_date
 from tallyward.operators.fhir import schemas
@@ -45,7 +46,7 @@ _ADJUDICATION_CODES = f"transform({_ITEM_ADJUDICATIONS}, adjudication -> {_ADJUD
 def raw_claims(bronze: DataFrame, *standard: str, **custom: str) -> DataFrame:
     """The claims among the Bronze rows, with the wanted fields parsed into ``claim``, and their ``eob_type``."""
     schema = struct(**{field: CLAIM_FIELDS[field] for field in ("type", *standard)} | custom)
-    parsed = bronze.where(f"resource_type = '{CLAIM}'").select("*", *named(claim=f"from_json(raw_json, '{schema}')"))
+    parsed = bronze.where(f"resource_type = '{CLAIM}'").select("*", *named(claim=parse("raw_json", schema)))
     return parsed.select("*", *named(eob_type=_EOB_TYPE))
 
 
@@ -106,7 +107,7 @@ def financial_codes(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
         carin_codes=f"filter(adjudication.category.coding, it -> {carin_coding}).code",
     )
     items = array(struct(adjudication=ADJUDICATIONS))
-    claims = raw_claims(with_dictionary(bronze, entries, "description"), item=items)
+    claims = raw_claims(with_dictionary(bronze, entries, "description", "profile_meaning"), item=items)
     sightings = _observed(claims, f"transform({_ITEM_ADJUDICATIONS}, adjudication -> {sighting})")
     once = "coalesce(place, 0) = 0"
     usage = named(
@@ -119,7 +120,7 @@ def financial_codes(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
     with_carin = sightings.selectExpr("* EXCEPT (carin_codes)", "posexplode_outer(carin_codes) AS (place, carin_code)")
     used = with_carin.groupBy("adjudication_code").agg(*usage)
     status = first_label({"unsupported": "description IS NULL", "candidate": "profile_meaning IS NULL"}, "confirmed")
-    return used.join(entries, "adjudication_code", "left").select(
+    return used.join(entries.distinct(), "adjudication_code", "left").select(
         "adjudication_code",
         "description",
         *used.columns[1:],
@@ -225,7 +226,7 @@ def summary(bronze: DataFrame, dictionary: DataFrame) -> DataFrame:
     parsed = with_dictionary(bronze.where("valid_resource"), dictionary, "description").select(
         "resource_type",
         "dictionary",
-        *named(claim=f"from_json(if(resource_type = '{CLAIM}', raw_json, NULL), '{schema}')"),
+        *named(claim=parse(f"if(resource_type = '{CLAIM}', raw_json, NULL)", schema)),
     )
     # The distinct codes are unnested side by side, and everything else counts on a resource's first row.
     codes = parsed.select("resource_type", *named(**_claim_facts())).selectExpr(

@@ -13,6 +13,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import is_in, named, record
+from tallyward.functions.json_text import parse
 from tallyward.functions.money import array_sum
 from tallyward.functions.nested import concatenated, each, first, first_where, length, present, referenced_id
 from tallyward.functions.parsing import partial_date
@@ -184,7 +185,7 @@ CLAIM_PARTS = tuple(_PARTS)
 
 
 def _parsed(resource_type: str, fields: Mapping[str, str]) -> str:
-    return f"from_json(if(resource_type = '{resource_type}', raw_json, NULL), '{schemas.struct(**fields)}')"
+    return parse(f"if(resource_type = '{resource_type}', raw_json, NULL)", schemas.struct(**fields))
 
 
 def normalise(

@@ -24,7 +24,7 @@ def unpacked(spark: SparkSession, data_dir: str, run_id: str | None = None) -> D
 
 def bronze_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated row per resource or Bundle entry, with bad input kept beside its error."""
-    return unpacked(spark, data_dir).drop(*bronze.PROVENANCE_TAGS)
+    return unpacked(spark, data_dir).drop(*bronze.PROVENANCE_TAGS, *bronze.PROVENANCE_ALIASES)
 
 
 def bronze_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

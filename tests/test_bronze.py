@@ -4,17 +4,25 @@ import json
 
 import pytest
 
-from tallyward.operators.fhir import bronze, json_paths, paging
+from tallyward.operators.fhir import bronze, json_paths, paging, silver
 from tests import samples
 from tests.comparing import values
 from tests.samples import bundle, patient
 
 
+def deep_patient(patient_id: str, levels: int) -> str:
+    """The text of a patient with that many extensions inside each other, and a gender behind them."""
+    nested = '"extension": [{' * levels + r'"value": "] } \" é \\"' + "}]" * levels
+    return f'{{"resourceType": "Patient", "id": "{patient_id}", {nested},\n"gender": "other"}}'
+
+
 def test_only_one_strict_json_object_is_well_formed(spark):
     good = json.dumps(patient("B1"))
     texts = [None, "", "<html>", good[:-1], f"[{good}]", "null", "7"]
     texts += [f"{good} x", good * 2, f"{good},{good}", f"{good}]}}"]
     texts += [good.replace('"', "'"), good.replace('"B1"', "NaN"), good.replace('"B1"', "tru")]
+    texts += [good + tail for tail in ('],"x":[1', '],"complete":true} junk', '],"values":[{}', ",{}]}", ',{"', ",")]
+    texts += [deep_patient("B1", 600)[:-1], deep_patient("B1", 600) + "}"]
     rows = bronze.unpack(samples.files(spark, *texts)).sort("source_file").collect()
     assert [(row.validation_error, row.valid_resource, row.raw_json) for row in rows] == [
         ("malformed_json", False, text) for text in texts
@@ -65,6 +73,20 @@ def test_paths_are_found_at_any_depth(spark):
     assert paths["extension[]." * 40 + "value"] == (False, False, 2)
 
 
+@pytest.mark.parametrize("levels", [510, 6000])
+def test_a_very_deep_resource_and_its_neighbours_reach_silver_and_the_profile(spark, levels):
+    page = bundle(patient("before", gender="female"), "DEEP", patient("after", gender="male"), self="only")
+    texts = [json.dumps(page).replace('"DEEP"', deep_patient("inside", levels)), deep_patient("alone", levels)]
+    rows = bronze.unpack(samples.files(spark, *texts))
+    assert values(rows, "resource_id", "entry_position") == {"before": 0, "inside": 1, "after": 2, "alone": 0}
+    assert values(rows, "resource_id", "raw_json")["inside"] == deep_patient("inside", levels)
+    genders = values(silver.patients(silver.normalise(rows)), "patient_id", "gender")
+    assert genders == {"before": "female", "inside": "other", "after": "male", "alone": "other"}
+    deepest = json_paths.path_profile(rows).where("endswith(path, 'value')")
+    assert values(deepest, "path", "missing_count") == {"extension[]." * levels + "value": 2}
+    assert values(paging.search_pages(samples.files(spark, *texts)), "url", "entry_count") == {"only": 3}
+
+
 def walk(links: dict, start: str) -> tuple:
     visited = [start]
     while (ahead := links[visited[-1]]) in links and ahead not in visited:

@@ -19,7 +19,7 @@ FILES = samples.file_rows(patient("A"), "{", bundle(patient("A"), patient("B"),
 
 def assert_holds_each_resource_once(spark, store: BronzeStore) -> None:
     wanted = bronze.deduplicate(bronze.unpack(samples.table(spark, "fhir_files", FILES)))
-    assert_same_frames(store.resources(), wanted.drop("ingestion_run_id"))
+    assert_same_frames(store.resources(), wanted.drop("ingestion_run_id", "acquisition_batch"))
 
 
 def stop_after(monkeypatch, owner: type, method: str) -> None:
