@@ -5,38 +5,29 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.expressions import named
-from tallyward.functions.nested import concatenated
-from tallyward.operators.fhir.bronze import ROW_KEY
-from tallyward.operators.fhir.schemas import ADJUDICATIONS, CLAIM, array, struct, texts
-from tallyward.operators.relational import broadcast_if_small
+from tallyward.operators.fhir.schemas import texts
 from tallyward.operators.validation import require_columns
 
-MAX_INLINE_CODES = 200
+# Published lists of adjudication codes have some hundred entries. A table beyond this is the wrong input.
+MAX_DICTIONARY_ROWS = 100_000
 
 
 def with_dictionary(bronze: DataFrame, dictionary: DataFrame | None, *fields: str) -> DataFrame:
-    """Add ``dictionary``, a map from ``adjudication_code`` to the given text fields; empty without one.
+    """Add ``dictionary``, a constant map from ``adjudication_code`` to the given text fields; empty without one.
 
-    The usual dictionary of a few dozen codes becomes a constant, at no cost. With a larger one, each claim
-    is joined to the entries of its own codes.
+    Repeated rows count once and rows without a code are ignored. A code with two meanings is refused.
     """
-    entries = []
-    if dictionary is not None:
-        require_columns(dictionary.columns, ("adjudication_code", *fields), "adjudication dictionary")
-        table = dictionary.select("adjudication_code", F.struct(*fields).alias("entry"))
-        entries = table.limit(MAX_INLINE_CODES + 1).collect()
-        if len(entries) > MAX_INLINE_CODES:
-            return bronze.join(_entries_per_claim(bronze, table), list(ROW_KEY), "left")
-    constant = F.lit(json.dumps({code: entry.asDict() for code, entry in entries}))
-    return bronze.withColumn("dictionary", F.from_json(constant, f"MAP<STRING, {texts(*fields)}>"))
-
-
-def _entries_per_claim(bronze: DataFrame, table: DataFrame) -> DataFrame:
-    items = f"from_json(raw_json, '{struct(item=array(struct(adjudication=ADJUDICATIONS)))}').item"
-    codings = concatenated(concatenated(f"{items}.adjudication") + ".category.coding")
-    claims = bronze.where(f"resource_type = '{CLAIM}'")
-    used = claims.select(*ROW_KEY, *named(adjudication_code=f"explode(array_distinct({codings}.code))"))
-    known = used.join(broadcast_if_small(table), "adjudication_code")
-    own_entries = named(dictionary="map_from_entries(collect_list(struct(adjudication_code, entry)))")
-    return known.groupBy(*ROW_KEY).agg(*own_entries)
+    entries = {} if dictionary is None else _entries(dictionary, fields)
+    return bronze.withColumn("dictionary", F.from_json(F.lit(json.dumps(entries)), f"MAP<STRING, {texts(*fields)}>"))
+
+
+def _entries(dictionary: DataFrame, fields: tuple[str, ...]) -> dict[str, dict[str, str]]:
+    require_columns(dictionary.columns, ("adjudication_code", *fields), "adjudication dictionary")
+    coded = dictionary.dropna(subset="adjudication_code").select("adjudication_code", F.struct(*fields))
+    found = coded.limit(MAX_DICTIONARY_ROWS + 1).collect()
+    if len(found) > MAX_DICTIONARY_ROWS:
+        raise ValueError(f"The adjudication dictionary has more than {MAX_DICTIONARY_ROWS:,} rows.")
+    entries = {code: entry.asDict() for code, entry in found}
+    if ambiguous := sorted({code for code, entry in found if entry.asDict() != entries[code]}):
+        raise ValueError(f"The adjudication dictionary gives several meanings to: {', '.join(ambiguous)}.")
+    return entries

@@ -4,12 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyward.operators.fhir import dictionary
 from tallyward.operators.relational import BROADCAST_BYTES_SETTING, broadcast_if_small
 from tallyward.queries import bronze, claims, definitions, gold, providers, scenarios, silver
 from tallyward.sources import scratch
 from tallyward.sources.filesystem import matching
 from tallyward.streaming import landing
+from tests import awkward, samples
 from tests.comparing import assert_matches_sql
 
 
@@ -75,14 +75,25 @@ def test_results_are_the_same_when_nothing_fits_one_task_or_a_broadcast(spark, a
     assert_matches_sql(query(spark, awkward_dir).toArrow(), definitions.standalone(query.__name__), awkward_dir)
 
 
-@pytest.mark.parametrize("query", [silver.silver_claim_line_financial, bronze.profile_field_availability])
-def test_a_dictionary_too_large_to_inline_is_joined(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(dictionary, "MAX_INLINE_CODES", 2)
-    frame = query(spark, awkward_dir)
-    assert "Join" in plan(frame)
+@pytest.mark.parametrize("unused_codes", [22, 3000])
+@pytest.mark.parametrize(
+    "query", [silver.silver_claim_line_financial, bronze.profile_field_availability, bronze.profile_financial_codes]
+)
+def test_neither_size_nor_repeats_of_the_dictionary_change_the_plan(spark, awkward_dir, tmp_path, query, unused_codes):
+    unused = [samples.ADJUDICATION_CODES[0] | {"adjudication_code": f"UNUSED{n}"} for n in range(unused_codes)]
+    codes = [*unused, *samples.ADJUDICATION_CODES * 2, {"description": "No code"}]
+    folder = samples.write_tables(tmp_path, **awkward.tables(seed=1), adjudication_codes=codes)
+    frame, usual = query(spark, folder), plan(query(spark, awkward_dir))
+    assert [plan(frame).count(step) for step in ("Join", "Scan")] == [usual.count(step) for step in ("Join", "Scan")]
     assert_matches_sql(frame.toArrow(), definitions.standalone(query.__name__), awkward_dir)
 
 
+def test_a_code_with_two_meanings_is_refused(spark, tmp_path):
+    codes = [*samples.ADJUDICATION_CODES, samples.ADJUDICATION_CODES[0] | {"adjudication_code": "PAID"}]
+    with pytest.raises(ValueError, match="several meanings to: PAID"):
+        silver.silver_claim_line(spark, samples.write_tables(tmp_path, adjudication_codes=codes))
+
+
 def test_stream_batches_keep_the_adaptive_execution_that_splits_hot_keys(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/landing")
     stream, plans = landing.read_landing(spark, f"{tmp_path}/landing", "id BIGINT"), []
