@@ -3,31 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.expressions import named, quoted
+from tallyward.operators.relational import union_all
+from tallyward.sources.filesystem import is_file, listed_files
 from tallyward.sources.tables import is_parquet, spread, with_row_numbers
 
 FHIR_FILES_SCHEMA = "source_file STRING, source_system STRING, ingested_at TIMESTAMP, file_text STRING"
 DEFAULT_SOURCE_SYSTEM = "fhir_files"
 _BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSIONS = ("", ".gz", ".bz2", ".zst", ".deflate", ".lz4", ".snappy")
 
 
 def read_fhir_files(spark: SparkSession, location: str, source_system: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
-    """A JSON file, a folder of them, bulk-export NDJSON, or a Parquet table in ``FHIR_FILES_SCHEMA``.
+    """A file of any name, a folder of JSON and NDJSON files, or a Parquet table in ``FHIR_FILES_SCHEMA``.
 
-    Files are credited to ``source_system`` and count as landed when they were last modified. A JSON file is
-    read whole by one task; NDJSON is split, each line counting as a file named ``<path>#<line>``.
+    In a folder, the files count whose name ends in ``.json`` or ``.ndjson``, in any case and perhaps compressed.
+    They are credited to ``source_system`` and count as landed when they were last modified. A JSON file is
+    read whole by one task; NDJSON is split, each line counting as a file named ``<path>#<line>``. A file of
+    zero bytes has an empty text and counts as landed now.
     """
     if is_parquet(spark, location):
         return spread(spark.read.parquet(location))
-    landing = named(
-        source_system=quoted(source_system),
-        ingested_at="_metadata.file_modification_time",
-        file_text=f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM value)",
-    )
-    texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    whole_files = texts.select(*named(source_file="_metadata.file_path"), *landing)
-    lines = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.ndjson").select(*landing)
+    if not is_file(spark, location):
+        parts = [read(spark, location, _names(kind)) for kind, read in ((".json", _whole), (".ndjson", _by_line))]
+    elif location.lower().endswith(tuple(f".ndjson{compression}" for compression in _COMPRESSIONS)):
+        parts = [_by_line(spark, location, "*")]
+    else:
+        parts = [_whole(spark, location, "*")]
+    text = named(file_text=f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM value)")
+    return union_all(parts).select("source_file", *named(source_system=quoted(source_system)), "ingested_at", *text)
+
+
+def _names(suffix: str) -> str:
+    """A glob for the names with this suffix, in any case and with any compression."""
+    pattern = f"*{suffix}{{{','.join(_COMPRESSIONS)}}}"
+    return "".join(f"[{character}{character.upper()}]" if character.isalpha() else character for character in pattern)
+
+
+def _whole(spark: SparkSession, location: str, names: str) -> DataFrame:
+    texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+    landing = named(source_file="_metadata.file_path", ingested_at="_metadata.file_modification_time")
+    return texts.select(*landing, "value").unionByName(_zero_bytes(spark, location, names))
+
+
+def _by_line(spark: SparkSession, location: str, names: str) -> DataFrame:
+    lines = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter=names)
     if lines.isEmpty():
-        return whole_files
-    numbered = with_row_numbers(lines).where("trim(file_text) != ''")
+        return _zero_bytes(spark, location, names)
+    numbered = with_row_numbers(lines.select(*named(ingested_at="_metadata.file_modification_time"), "value"))
     line_name = named(source_file="format_string('%s#%012d', _file, _row_in_file)")
-    return whole_files.unionByName(numbered.select(*line_name, *lines.columns))
+    filled = numbered.where("trim(value) != ''").select(*line_name, "ingested_at", "value")
+    return filled.unionByName(_zero_bytes(spark, location, names))
+
+
+def _zero_bytes(spark: SparkSession, location: str, names: str) -> DataFrame:
+    """Spark lists files of zero bytes but leaves them out of every scan. No content is read to find them."""
+    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    skipped = listed_files(scan).join(scan.selectExpr("_metadata.file_path"), "file_path", "left_anti")
+    return skipped.select(*named(source_file="file_path", ingested_at="current_timestamp()", value="''"))

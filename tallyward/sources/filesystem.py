@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -12,6 +12,20 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location names one file, rather than a folder or a pattern."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.isFile(path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Each ``file_path`` that Spark listed for a file scan, spelled as in the scan's ``_metadata``."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).selectExpr("replace(value, ':///', ':/') AS file_path")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
     filesystem, path = resolve(spark, pattern)

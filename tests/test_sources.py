@@ -1,5 +1,6 @@
 """Reading and writing files."""
 
+import gzip
 import json
 
 import pytest
@@ -94,6 +95,30 @@ def test_fhir_comes_as_a_file_a_folder_or_ndjson(spark, tmp_path):
     assert set(found("")) == {"A", "B", "C", "D"}
 
 
+def test_no_landed_file_vanishes(spark, tmp_path):
+    folder = tmp_path / "landed here"
+    folder.mkdir()
+    for name in ("a 1.json", "B.JSON", "c.ndjson.gz", "d.txt", "e.Json.gz", "empty.json", "empty.ndjson", "empty.txt"):
+        text = b"" if name.startswith("empty") else json.dumps(samples.patient(name[0])).encode()
+        (folder / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+
+    def found(name: str) -> dict:
+        rows = bronze.unpack(read_fhir_files(spark, f"{folder}/{name}"))
+        return values(rows, "substring_index(source_file, '/', -1)", "coalesce(resource_id, validation_error)")
+
+    assert found("") == {
+        "a%201.json": "a",
+        "B.JSON": "B",
+        "c.ndjson.gz#000000000001": "c",
+        "e.Json.gz": "e",
+        "empty.json": "malformed_json",
+        "empty.ndjson": "malformed_json",
+    }
+    assert found("d.txt") == {"d.txt": "d"}
+    assert found("c.ndjson.gz") == {"c.ndjson.gz#000000000001": "c"}
+    assert found("empty.txt") == {"empty.txt": "malformed_json"}
+
+
 def test_an_unknown_table_format_is_refused():
     with pytest.raises(ValueError, match="table format"):
         Publisher("anywhere", "xlsx")
