@@ -66,6 +66,14 @@ def band(value: str, floors: Mapping[str, float], otherwise: str) -> str:
     return first_label({label: reaches(value, floor) for label, floor in floors.items()}, otherwise)
 
 
+def standard_deviation(value: str, over: str = "") -> str:
+    """Aggregate: the population standard deviation, exactly 0 if all values are equal.
+
+    Merging partitions can leave rounding noise in ``stddev_pop``, by which a z-score would then be divided.
+    """
+    return f"if(min({value}) {over} = max({value}) {over}, 0D, stddev_pop({value}) {over})"
+
+
 def z_score(value: str, mean: str, deviation: str) -> str:
     """Distance from the mean in standard deviations: 0 in a flat series, null for a null value."""
     return f"if({deviation} = 0, {value} * 0D, ({value} - {mean}) / {deviation})"

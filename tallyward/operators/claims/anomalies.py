@@ -8,7 +8,17 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.expressions import chosen, double, exceeds, first_label, named, reaches, record, z_score
+from tallyward.functions.expressions import (
+    chosen,
+    double,
+    exceeds,
+    first_label,
+    named,
+    reaches,
+    record,
+    standard_deviation,
+    z_score,
+)
 from tallyward.operators.claims.measures import summarise
 from tallyward.operators.ranking import exact_quantiles
 from tallyward.operators.relational import overall, union_all, window
@@ -22,7 +32,7 @@ _VARIANCE_LIMIT = 0.25
 
 def with_z_score(frame: DataFrame, column: str) -> DataFrame:
     """Add the column's population ``z_score`` over the whole table."""
-    spread = overall(frame, mean=f"avg({column})", deviation=f"stddev_pop({column})")
+    spread = overall(frame, mean=f"avg({column})", deviation=standard_deviation(column))
     score = z_score(column, "_spread.mean", "_spread.deviation")
     return frame.withColumn("_spread", spread).select(*frame.columns, *named(z_score=score))
 
@@ -93,7 +103,8 @@ def _monthly_z_scores(monthly: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """A metric has one value per calendar month, which bounds the window."""
     series = monthly.unpivot("service_month", list(metrics), "metric", "value")
     history = window(["metric"])
-    return series.select("*", *named(z_score=z_score("value", f"avg(value) {history}", f"stddev_pop(value) {history}")))
+    score = z_score("value", f"avg(value) {history}", standard_deviation("value", history))
+    return series.select("*", *named(z_score=score))
 
 
 def month_findings(monthly: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyward.functions.expressions import named, quoted, z_score
+from tallyward.functions.expressions import named, quoted, standard_deviation, z_score
 from tallyward.operators.claims.providers import PROVIDER_KEY
 from tallyward.operators.relational import overall
 from tallyward.session import concurrently
@@ -68,8 +68,9 @@ def _segment_columns(assigned: DataFrame) -> list[Column]:
 def _standardised(providers: DataFrame, partitions: int) -> DataFrame:
     """Add the feature vector. K-means samples by partition, so the rows get a layout fixed by their keys."""
     filled = {feature: f"coalesce({feature}, 0D)" for feature in FEATURES}
-    moments = {f"{kind}_{name}": f"{kind}({sql})" for name, sql in filled.items() for kind in ("avg", "stddev_pop")}
-    scores = (z_score(sql, f"_moments.avg_{name}", f"_moments.stddev_pop_{name}") for name, sql in filled.items())
+    moments = {f"mean_{name}": f"avg({sql})" for name, sql in filled.items()}
+    moments |= {f"deviation_{name}": standard_deviation(sql) for name, sql in filled.items()}
+    scores = (z_score(sql, f"_moments.mean_{name}", f"_moments.deviation_{name}") for name, sql in filled.items())
     vector = array_to_vector(F.expr("array({})".format(", ".join(f"round({score}, 9)" for score in scores))))
     points = providers.withColumn("_moments", overall(providers, **moments)).withColumn("features", vector)
     laid_out = points.drop("_moments").repartition(partitions, *PROVIDER_KEY).sortWithinPartitions(*PROVIDER_KEY)

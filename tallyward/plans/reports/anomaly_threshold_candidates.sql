@@ -5,7 +5,7 @@ WITH claims AS (
         billed_amount,
         try_divide(
             billed_amount - (SELECT avg(billed_amount) FROM claims_clean),
-            (SELECT stddev_pop(billed_amount) FROM claims_clean)
+            (SELECT if(min(billed_amount) < max(billed_amount), stddev_pop(billed_amount), 0) FROM claims_clean)
         ) AS z_score
     FROM claims_clean
 ),
@@ -23,7 +23,12 @@ rates AS (
     GROUP BY service_month
 ),
 months AS (
-    SELECT *, try_divide(pmpm - (SELECT avg(pmpm) FROM rates), (SELECT stddev_pop(pmpm) FROM rates)) AS z_score
+    SELECT
+        *,
+        try_divide(
+            pmpm - (SELECT avg(pmpm) FROM rates),
+            (SELECT if(min(pmpm) < max(pmpm), stddev_pop(pmpm), 0) FROM rates)
+        ) AS z_score
     FROM rates
 )
 SELECT 'High billed claim' AS anomaly_type, claim_id AS entity_id, billed_amount AS metric_value, z_score
