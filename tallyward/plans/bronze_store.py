@@ -11,19 +11,21 @@ from tallyward.operators.fhir import bronze
 from tallyward.operators.relational import broadcast_if_small, overall, union_all
 from tallyward.session import concurrently
 from tallyward.sources.fhir_files import DEFAULT_SOURCE_SYSTEM, read_fhir_files
-from tallyward.sources.filesystem import first_data_file
+from tallyward.sources.key_index import KeyIndex
 from tallyward.sources.scratch import staging
+from tallyward.sources.snapshots import Snapshots
 
 _MERGE_KEY = "to_json(array({}))".format(", ".join(f"string({part})" for part in bronze.DEDUPLICATION_KEY))
+_INDEXED = ("merge_key", "ingestion_run_id")
 
 
 @dataclass(frozen=True)
 class BronzeStore:
-    """Plain Parquet under ``root``: the ``resources``, a ledger of the ``files`` seen, and an ``audit``.
+    """Parquet under ``root``: the ``resources``, an index of their ``keys``, the ``files`` seen, and an ``audit``.
 
-    What a run inserts is decided from what the table holds, not from a record of earlier runs. A run can
-    therefore be repeated after a stop at any point, and adds exactly the rows that are still missing. There
-    must be one writer at a time.
+    Each attempt at a run adds one version of resources, and what it inserts is decided from the keys of the
+    versions that are there, not from a record of earlier runs. A run can therefore be repeated after a stop at
+    any point, and adds exactly the rows that are still missing. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -31,20 +33,27 @@ class BronzeStore:
 
     def merge(self, files: DataFrame, run_id: str) -> None:
         """Insert the invalid rows and the first delivery of each resource, unless they are stored already."""
+        version = self._index_new_versions()
         with staging(self.spark) as stage:
-            found = stage(bronze.unpack(files, run_id))
+            found = stage(bronze.unpack(files, run_id).select("*", *named(merge_key=_MERGE_KEY)))
+            held = self._keys.lookup(found, before=version)
+            held = found.select(*_INDEXED).limit(0) if held is None else broadcast_if_small(held)
+            new = bronze.deduplicate(found.join(held, "merge_key", "left_anti")).drop("merge_key")
             per_file = named(discovered="count(*)", invalid="count_if(NOT valid_resource)")
-            new = bronze.deduplicate(self._unseen(found))
             steps = {
-                "resources": lambda: new.write.mode("append").parquet(f"{self.root}/resources"),
+                "resources": lambda: self._resources.write(version, new),
                 "files": lambda: self._record("files", run_id, found.groupBy(*bronze.FILE_COLUMNS).agg(*per_file)),
             }
+            stored = union_all([concurrently(self.spark, steps)["resources"], held])
+            steps = {
+                "keys": self._index_new_versions,
+                "audit": lambda: self._record("audit", run_id, _audit_row(found, stored, run_id)),
+            }
             concurrently(self.spark, steps)
-            self._record("audit", run_id, self._audit_row(found, run_id))
 
     def resources(self) -> DataFrame:
         """The stored Bronze rows."""
-        return self.spark.read.parquet(f"{self.root}/resources")
+        return self._resources.read(*self._resources.versions())
 
     def audit(self) -> DataFrame:
         """One row per run."""
@@ -64,19 +73,22 @@ class BronzeStore:
         day = named(ingest_date=utc_date("ingested_at"))
         return union_all([files, inserted]).groupBy(*day, "source_system").agg(*counts)
 
-    def _unseen(self, found: DataFrame) -> DataFrame:
-        """The stored keys are narrowed to those of the run first, so a small run never shuffles the table."""
-        if first_data_file(self.spark, f"{self.root}/resources") is None:
-            return found
-        key = named(merge_key=_MERGE_KEY)
-        offered = broadcast_if_small(found.select(*key).distinct())
-        held = broadcast_if_small(self.resources().select(*key).join(offered, "merge_key", "left_semi"))
-        return found.select("*", *key).join(held, "merge_key", "left_anti").select(*found.columns)
+    @property
+    def _resources(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.root}/resources")
+
+    @property
+    def _keys(self) -> KeyIndex:
+        return KeyIndex(Snapshots(self.spark, f"{self.root}/keys"), "merge_key")
 
-    def _audit_row(self, found: DataFrame, run_id: str) -> DataFrame:
-        stored = overall(self.resources().where(f"ingestion_run_id = {quoted(run_id)}"), rows="count(*)")["rows"]
-        audit = bronze.ingestion_audit(found, run_id).withColumn("resources_inserted", stored)
-        return audit.withColumn("resources_skipped_as_duplicates", audit.resource_count - audit.resources_inserted)
+    def _index_new_versions(self) -> int:
+        """Bring the index up to date, also after a stop, and return the number of the next version."""
+        versions = self._resources.versions()
+        indexed = max(self._keys.snapshots.versions(), default=-1)
+        for version in (version for version in versions if version > indexed):
+            rows = self._resources.read(version).select("*", *named(merge_key=_MERGE_KEY))
+            self._keys.add(version, rows.select(*_INDEXED))
+        return max(versions, default=-1) + 1
 
     def _record(self, kind: str, run_id: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.root}/{kind}/run-{quote(run_id, safe='')}")
@@ -85,6 +97,13 @@ class BronzeStore:
         return self.spark.read.parquet(f"{self.root}/{kind}", recursiveFileLookup=True)
 
 
+def _audit_row(found: DataFrame, stored: DataFrame, run_id: str) -> DataFrame:
+    """The run's audit, in which the stored rows count as inserted that this or an earlier attempt at it wrote."""
+    inserted = overall(stored.where(f"ingestion_run_id = {quoted(run_id)}"), rows="count(*)")["rows"]
+    audit = bronze.ingestion_audit(found, run_id).withColumn("resources_inserted", inserted)
+    return audit.withColumn("resources_skipped_as_duplicates", audit.resource_count - audit.resources_inserted)
+
+
 def run(
     spark: SparkSession, files: str, output: str, run_id: str | None = None, source_system: str = DEFAULT_SOURCE_SYSTEM
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Parquet table that is updated by writing numbered versions side by side."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,10 @@ class Snapshots:
         """The rows of the given versions."""
         return self.spark.read.parquet(*map(self._location, versions))
 
-    def write(self, version: int, frame: DataFrame) -> DataFrame:
+    def write(self, version: int, frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
         """Store a version, replacing an earlier attempt at it, and return what was stored."""
         marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.mode("overwrite").parquet(self._location(version))
+        marked.options(**(options or {})).mode("overwrite").parquet(self._location(version))
         return self.spark.read.schema(frame.schema).parquet(self._location(version))
 
     def _location(self, version: int) -> str:

@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.functions.expressions import named
-from tallyward.functions.money import ratio, total
+from tallyward.functions.money import ratio
 from tallyward.operators.claims.cleaning import clean_claims
-from tallyward.operators.relational import broadcast_if_small, first_per_key, union_all
+from tallyward.operators.relational import first_per_key, union_all
+from tallyward.session import concurrently
 from tallyward.sources.claim_feed import CLAIM_FEED_SCHEMA
+from tallyward.sources.key_index import KeyIndex
+from tallyward.sources.scratch import materialize
 from tallyward.sources.snapshots import Snapshots
 from tallyward.streaming.landing import for_each_batch, read_landing
 
-# A maximum cannot be taken back either, so totals are kept per enrolment figure within the month.
-_GRAIN = ("service_month", "member_months")
 _COUNTS = {"total_claims": "1L", "denied_claims": "bigint(denial_flag)"}
 _AMOUNTS = {"total_billed": "billed_amount", "total_allowed": "allowed_amount", "total_paid": "paid_amount"}
-_SUMS = {name: f"sum({name})" for name in _COUNTS} | {name: total(name) for name in _AMOUNTS}
+_SUMS = {name: f"sum({name})" for name in (*_COUNTS, *_AMOUNTS)}
+# Doubles do not subtract exactly: a huge amount would swallow the others for good, even if it is taken back.
+# So an amount is kept as a decimal times a power of this base, and only equal powers are added.
+_BASE = "1e12"
+# A maximum cannot be taken back either, so totals are kept per enrolment figure within the month.
+_GRAIN = ("service_month", "member_months", *(f"{name}_power" for name in _AMOUNTS))
 
 
 @dataclass(frozen=True)
@@ -34,14 +40,19 @@ class MonthlyTrendStore:
 
     def apply(self, feed: DataFrame, batch_id: int) -> None:
         """Add a batch of feed rows. Only earlier batches are read, so repeating one changes nothing."""
-        ledger, totals, monthly = (self._snapshots(name) for name in ("ledger", "totals", "monthly"))
+        ledger, totals = KeyIndex(self._snapshots("ledger"), "claim_id"), self._snapshots("totals")
+        entries = _entries(clean_claims(feed))
+        if (booked := ledger.lookup(feed, before=batch_id)) is not None:
+            entries = _against_ledger(entries, booked)
+        entries = materialize(entries)
         earlier = [version for version in totals.versions() if version < batch_id]
-        entries = clean_claims(feed).select("claim_id", "row_id", *_GRAIN, *named(**_COUNTS, **_AMOUNTS))
-        if earlier:
-            entries = _against_ledger(entries, feed, ledger.read(*earlier))
-        parts = [ledger.write(batch_id, entries), *(totals.read(version) for version in earlier[-1:])]
+        parts = [entries, *(totals.read(version) for version in earlier[-1:])]
         summed = union_all(parts).groupBy(*_GRAIN).agg(*named(**_SUMS)).where("total_claims > 0")
-        monthly.write(batch_id, _by_month(totals.write(batch_id, summed)))
+        writes = {
+            "ledger": lambda: ledger.add(batch_id, entries.where("total_claims > 0")),
+            "totals": lambda: totals.write(batch_id, summed),
+        }
+        self._snapshots("monthly").write(batch_id, _by_month(concurrently(self.spark, writes)["totals"]))
 
     def current(self) -> DataFrame:
         """The monthly table as of the last completed batch."""
@@ -54,10 +65,17 @@ class MonthlyTrendStore:
         return Snapshots(self.spark, f"{self.root}/{name}")
 
 
-def _against_ledger(offered: DataFrame, feed: DataFrame, ledger: DataFrame) -> DataFrame:
+def _entries(claims: DataFrame) -> DataFrame:
+    """What each claim adds to the totals."""
+    powers = {f"{name}_power": f"int(log({_BASE}, greatest({column}, 1D)))" for name, column in _AMOUNTS.items()}
+    scaled = {
+        name: f"CAST({column} / pow({_BASE}, {name}_power) AS DECIMAL(28, 15))" for name, column in _AMOUNTS.items()
+    }
+    return claims.select("*", *named(**powers)).select("claim_id", "row_id", *_GRAIN, *named(**_COUNTS, **scaled))
+
+
+def _against_ledger(offered: DataFrame, booked: DataFrame) -> DataFrame:
     """The offered rows that are new or earlier than the row that counts, and a reversal of each such row."""
-    mentioned = broadcast_if_small(feed.select("claim_id").distinct())
-    booked = ledger.where("total_claims > 0").join(mentioned, "claim_id", "left_semi")
     counting = first_per_key(booked, ["claim_id"], ["row_id"]).selectExpr("claim_id", "struct(*) AS held")
     winners = offered.join(counting, "claim_id", "left").where("held IS NULL OR row_id < held.row_id")
     entry = ", ".join(offered.columns)
@@ -66,7 +84,12 @@ def _against_ledger(offered: DataFrame, feed: DataFrame, ledger: DataFrame) -> D
 
 
 def _by_month(totals: DataFrame) -> DataFrame:
-    months = totals.groupBy("service_month").agg(*named(**_SUMS, member_months="max(member_months)"))
+    def dollars(name: str) -> str:
+        ordinary, huge = f"{name}_power = 0", f"double({name}) * pow({_BASE}, {name}_power)"
+        return f"double(sum(if({ordinary}, {name}, 0))) + sum(if({ordinary}, 0D, {huge}))"
+
+    sums = _SUMS | {name: dollars(name) for name in _AMOUNTS}
+    months = totals.groupBy("service_month").agg(*named(**sums, member_months="max(member_months)"))
     return months.select(
         "service_month",
         *_COUNTS,

@@ -59,3 +59,20 @@ def values(frame: DataFrame, key: str, *columns: str) -> dict:
     by_key = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
     assert len(by_key) == len(rows), f"{key} repeats"
     return by_key
+
+
+def rows_out(frame: DataFrame, step: str) -> list[int]:
+    """Run a frame, and give the number of rows that each step of that name in its plan produced."""
+    frame.collect()
+    counts, pending = [], [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if (name := node.nodeName()).startswith(step):
+            counts.append(node.metrics().apply("numOutputRows").value())
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(child) for child in range(node.children().size())]
+    return counts

@@ -9,9 +9,11 @@ from tallyward.operators.fhir import bronze
 from tallyward.plans import extraction_manifest
 from tallyward.plans.bronze_store import BronzeStore
 from tallyward.plans.extraction_manifest import ExtractionManifest
+from tallyward.sources.key_index import KeyIndex
+from tallyward.sources.snapshots import Snapshots
 from tallyward.streaming import bronze_ingest, monthly_trends
 from tests import samples
-from tests.comparing import assert_same_frames, values
+from tests.comparing import assert_same_frames, rows_out, values
 from tests.samples import bundle, patient
 
 FILES = samples.file_rows(patient("A"), "{", bundle(patient("A"), patient("B"), {}), patient("B"), patient("C"), None)
@@ -82,6 +84,39 @@ def test_an_earlier_row_that_arrives_later_takes_over_its_claim(spark, tmp_path,
     assert_same_frames(summaries.monthly_trends(at_once), found)
 
 
+@pytest.mark.parametrize("huge", ["1e20", "999999999999.99", "1.7e308"])
+def test_a_huge_amount_that_is_taken_back_leaves_no_trace(spark, tmp_path, huge):
+    amounts = [("A", "10.10"), ("A", huge), ("B", "250.25")]
+    rows = samples.feed_rows(*({"claim_id": claim_id, "billed_amount": billed} for claim_id, billed in amounts))
+    store = monthly_trends.MonthlyTrendStore(spark, str(tmp_path))
+    store.apply(samples.table(spark, "claim_extract", rows[1:]), 0)
+    assert store.current().first().total_billed == pytest.approx(float(huge) + 250.25, rel=1e-14)
+    store.apply(samples.table(spark, "claim_extract", rows[:1]), 1)
+    assert store.current().first().total_billed == 260.35
+
+
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path):
+    index, per_batch = KeyIndex(Snapshots(spark, str(tmp_path)), "key"), 150_000
+    for batch in range(7):
+        index.add(batch, spark.range(batch, 7 * per_batch, 7).selectExpr("md5(string(id)) AS key", "id"))
+    keys = spark.range(-1, 14).selectExpr("md5(string(id)) AS key")
+    found = index.lookup(keys, before=6)
+    assert sorted(row.id for row in found.collect()) == [0, 1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12]
+    assert {file.split("/")[-2] for file in found.inputFiles()} == {"version-000000003", "version-000000005"}
+    assert sum(rows_out(index.lookup(keys.limit(2), before=7), "Scan parquet")) < per_batch
+    assert index.lookup(keys, before=0) is None
+
+
+def test_resources_that_were_stored_but_not_yet_indexed_are_not_inserted_again(spark, tmp_path, monkeypatch):
+    store = BronzeStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        stop_after(patch, Snapshots, "write")
+        store.merge(samples.table(spark, "fhir_files", FILES[:3]), "load")
+    store.merge(samples.table(spark, "fhir_files", FILES), "load")
+    assert_holds_each_resource_once(spark, store)
+    assert values(store.audit(), "ingestion_run_id", "resources_inserted") == {"load": 6}
+
+
 def report(entry_id: int, hour: int, beneficiary: str, status: str, **fields: object) -> dict:
     identity = {"entry_id": entry_id, "beneficiary_alias": f"cms-sandbox-{beneficiary}"}
     return identity | {"updated_at": samples.at(hour), "extraction_status": status} | fields
