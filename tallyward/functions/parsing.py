@@ -33,6 +33,11 @@ def month_of(date: str) -> str:
     return f"trunc({date}, 'MM')"
 
 
+def month_number(date: str) -> str:
+    """The date's month, counted on through the years, so that months can be subtracted."""
+    return f"(12 * year({date}) + month({date}))"
+
+
 def utc_date(timestamp: str) -> str:
     """The calendar day in UTC, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))"

@@ -3,9 +3,10 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyward.functions.expressions import chosen, named
-from tallyward.functions.parsing import month_of
+from tallyward.functions.expressions import chosen, named, record, rows
+from tallyward.functions.parsing import month_number, month_of
 from tallyward.operators.fhir import silver
 from tallyward.operators.fhir.schemas import COVERAGE
 from tallyward.operators.relational import first_per_key, overall, window
@@ -72,19 +73,30 @@ def member_months(resources: DataFrame, statuses: Collection[str] = ()) -> DataF
     )
 
 
-def _patient_spans(resources: DataFrame) -> DataFrame:
+def patient_spans(resources: DataFrame) -> DataFrame:
+    """The spans, ``first_month`` to ``last_month``, in which each known patient has coverage of any type."""
     return _covered_spans(resources, ["patient_id"]).dropna(subset="patient_id")
 
 
 def active_months(resources: DataFrame) -> DataFrame:
     """The number of months in which each known patient has coverage of any type."""
-    return _patient_spans(resources).groupBy("patient_id").agg(*named(active_months=f"sum(size({_MONTHS}))"))
+    months = f"{month_number('last_month')} - {month_number('first_month')} + 1"
+    return patient_spans(resources).groupBy("patient_id").agg(*named(active_months=f"sum({months})"))
 
 
 def enrolment(resources: DataFrame) -> DataFrame:
-    """The number of known patients covered in each month."""
-    months = _patient_spans(resources).selectExpr(f"explode({_MONTHS}) AS service_month")
-    return months.groupBy("service_month").agg(*named(members="count(*)"))
+    """The number of known patients covered in each month.
+
+    A span adds a member where it starts and takes one away after it ends, so a long span costs no more than a
+    short one. The running sum has one row per calendar month, which bounds the window.
+    """
+    ends = rows([record(month="first_month", change="1"), record(month="add_months(last_month, 1)", change="-1")])
+    changes = patient_spans(resources).selectExpr(ends).groupBy("month").agg(*named(change="sum(change)"))
+    calendar = window(["0"], ["month"])
+    levels = named(
+        first_month="month", last_month=f"add_months(lead(month) {calendar}, -1)", members=f"sum(change) {calendar}"
+    )
+    return changes.select(*levels).where("members > 0").selectExpr(f"explode({_MONTHS}) AS service_month", "members")
 
 
 def pmpm(monthly: DataFrame, enrolled: DataFrame) -> DataFrame:
@@ -100,5 +112,5 @@ def pmpm(monthly: DataFrame, enrolled: DataFrame) -> DataFrame:
 
 
 def opening_months(pmpm_rates: DataFrame, limit: int = 12) -> DataFrame:
-    """The first rows of :func:`pmpm` by month and claim type, as quoted in the findings."""
-    return pmpm_rates.orderBy("service_month", "claim_type_code").limit(limit)
+    """The first rows of :func:`pmpm` by month and claim type, as quoted in the findings. Nulls come last."""
+    return pmpm_rates.orderBy(F.asc_nulls_last("service_month"), F.asc_nulls_last("claim_type_code")).limit(limit)

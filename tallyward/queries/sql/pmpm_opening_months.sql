@@ -1 +1 @@
-SELECT * FROM gold_pmpm ORDER BY service_month NULLS FIRST, claim_type_code NULLS FIRST LIMIT 12
+SELECT * FROM gold_pmpm ORDER BY service_month NULLS LAST, claim_type_code NULLS LAST LIMIT 12
