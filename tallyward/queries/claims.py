@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.claims import benchmarks, cleaning, forecast, member_sketches, reimbursement, summaries
+from tallyward.operators.claims import benchmarks, cleaning, forecast, growth, member_sketches, reimbursement, summaries
 from tallyward.sources.benchmark_files import read_fee_schedule, read_provider_services, services_from_csv_lines
 from tallyward.sources.scratch import new_folder
 from tallyward.sources.sinks import Publisher
@@ -58,6 +58,11 @@ def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_trends(claims_clean(spark, data_dir))
 
 
+def pmpm_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which providers drive each month's change in PMPM, and whether by more claims or by dearer ones."""
+    return growth.pmpm_growth_drivers(claims_clean(spark, data_dir))
+
+
 def pmpm_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """PMPM by month, payer, region and service category."""
     return summaries.pmpm_by_segment(claims_clean(spark, data_dir))
