@@ -45,3 +45,44 @@ def test_alignment_keeps_the_ratio_of_paid_to_allowed(claims):
 def test_sensitivity_adds_the_changes(claims):
     found = values(scenarios.sensitivity(claims, -0.5, 0.25), "provider_name", "rate_impact", "combined_pmpm_impact")
     assert found == {"Elm Clinic": (-40, -0.02), "Fir Clinic": (-5, -0.0025), None: (-45, -0.0225)}
+
+
+@pytest.fixture(scope="module")
+def standard(spark):
+    """Providers A and B tie. C is paid twice its benchmark, for a service without a category."""
+    dear = {"provider_id": "C", "service_category": None, "paid_amount": "40", "medicare_benchmark_amount": "50"}
+    claims = samples.claims(spark, {"provider_id": "B"}, {"provider_id": "A"}, dear)
+    return scenarios.standard_scenarios(scenarios.exposure(claims))
+
+
+def test_the_summary_names_the_most_affected_provider_and_the_first_of_a_tie(standard):
+    figures = ["dollar_impact", "percent_impact", "top_affected_provider_id", "top_provider_dollar_impact"]
+    assert values(scenarios.summary(standard), "scenario_name", *figures) == {
+        "Rate Change +5%": (10, 0.05, "A", 4),
+        "Utilization +10%": (20, 0.1, "A", 8),
+        "Top Provider Contract -5%": (-10, -0.05, "A", -4),
+        "Medicare Benchmark Alignment": (-20, -0.1, "C", -20),
+    }
+
+
+def test_services_without_a_category_are_a_group_of_their_own(standard):
+    impact = scenarios.service_impact(standard.values()).where("scenario_type = 'utilization_change'")
+    figures = ["total_claims", "simulated_paid_amount", "pmpm_impact", "benchmark_variance_impact"]
+    assert values(impact, "service_category", *figures) == {"Office": (2, 176, 0.016, 20), None: (1, 44, 0.004, 10)}
+
+
+def test_exposure_boards_rank_by_size_and_break_ties_by_scenario_and_provider(standard):
+    boards = scenarios.top_exposure(standard.values())
+    assert values(boards.where("position <= 5"), "struct(board, position)", "provider_id", "impact") == {
+        ("all_scenarios", 1): ("C", -20),
+        ("all_scenarios", 2): ("A", 8),
+        ("all_scenarios", 3): ("B", 8),
+        ("all_scenarios", 4): ("A", -4),
+        ("all_scenarios", 5): ("B", -4),
+        ("rate_plus_utilization", 1): ("A", 12),
+        ("rate_plus_utilization", 2): ("B", 12),
+        ("rate_plus_utilization", 3): ("C", 6),
+        ("benchmark_variance", 1): ("C", -50),
+        ("benchmark_variance", 2): ("A", 0),
+        ("benchmark_variance", 3): ("B", 0),
+    }
