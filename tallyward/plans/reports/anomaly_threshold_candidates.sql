@@ -42,3 +42,4 @@ UNION ALL
 SELECT 'Monthly PMPM spike', string(service_month), pmpm, z_score
 FROM months
 WHERE abs(z_score) > 2 + 1e-12
+ORDER BY anomaly_type, metric_value DESC, entity_id

@@ -14,3 +14,4 @@ SELECT
     try_divide(total_paid, total_billed) AS paid_to_billed_rate
 FROM claims_clean
 GROUP BY service_category, payer, region
+ORDER BY total_paid DESC, service_category, payer, region

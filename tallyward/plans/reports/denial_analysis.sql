@@ -13,3 +13,4 @@ SELECT
 FROM claims_clean
 GROUP BY ALL
 HAVING total_claims >= 10
+ORDER BY denial_rate DESC, denied_billed_amount DESC, provider_id

@@ -24,3 +24,4 @@ SELECT
     total_part_d_patient_paid,
     total_drug_cost
 FROM gold_claim_type_summary
+ORDER BY claim_count DESC, claim_type_code

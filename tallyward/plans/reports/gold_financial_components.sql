@@ -13,3 +13,4 @@ SELECT
     min_amount,
     max_amount
 FROM gold_financial_components
+ORDER BY claim_type_code NULLS LAST, total_amount DESC

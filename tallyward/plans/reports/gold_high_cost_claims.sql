@@ -22,3 +22,4 @@ amounts AS (
 )
 SELECT claims.*, if(cost_basis_name = 'unsupported', NULL, coalesce(amount, 0)) AS cost_basis_amount
 FROM claims LEFT JOIN amounts USING (source_file, entry_position, cost_basis_name)
+ORDER BY cost_basis_amount DESC, source_file, entry_position

@@ -7,3 +7,4 @@ SELECT
     source_coverage_id,
     source_dataset
 FROM gold_member_months
+ORDER BY coverage_month, patient_id, coverage_type_code

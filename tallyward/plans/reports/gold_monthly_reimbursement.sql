@@ -14,3 +14,4 @@ SELECT
     total_part_d_patient_paid,
     total_drug_cost
 FROM gold_monthly_reimbursement
+ORDER BY service_month NULLS LAST, claim_count DESC, claim_type_code

@@ -15,3 +15,4 @@ SELECT
     total_covered_paid_amount,
     total_beneficiary_paid_amount
 FROM gold_patient_utilization
+ORDER BY claim_count DESC, patient_id

@@ -20,3 +20,4 @@ SELECT
     pmpm_part_d_patient_paid,
     pmpm_drug_cost
 FROM gold_pmpm
+ORDER BY service_month NULLS LAST, pmpm_submitted DESC, claim_type_code

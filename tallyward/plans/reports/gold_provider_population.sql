@@ -13,3 +13,4 @@ SELECT
     provider_volume_percentile,
     provider_cost_percentile
 FROM gold_provider_population
+ORDER BY claim_count DESC, provider_identifier

@@ -17,3 +17,4 @@ SELECT
     avg_provider_paid_amount,
     avg_covered_paid_amount
 FROM gold_provider_reimbursement
+ORDER BY claim_count DESC, provider_identifier, provider_reference

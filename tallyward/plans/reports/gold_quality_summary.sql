@@ -8,3 +8,4 @@ SELECT
     numerator / denominator AS percentage
 FROM silver_claim_header
 GROUP BY claim_type_code
+ORDER BY claim_type_code NULLS LAST

@@ -22,3 +22,4 @@ SELECT
     total_part_d_patient_paid,
     total_drug_cost
 FROM gold_service_cost
+ORDER BY service_count DESC, service_code

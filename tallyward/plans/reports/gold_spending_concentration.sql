@@ -15,3 +15,4 @@ SELECT
     top_20_pct_flag,
     cumulative_spend_share
 FROM gold_spending_concentration
+ORDER BY total_cost_basis DESC, patient_id

@@ -20,3 +20,4 @@ SELECT
     try_divide(total_paid, member_months) AS pmpm,
     try_divide(1000 * total_claims, member_months) AS claims_per_1000_members
 FROM months
+ORDER BY service_month

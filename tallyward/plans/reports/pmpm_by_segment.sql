@@ -17,3 +17,4 @@ SELECT
     try_divide(total_paid, member_months) AS pmpm,
     try_divide(1000 * total_claims, member_months) AS visits_per_1000_members
 FROM segments
+ORDER BY service_month, total_paid DESC

@@ -27,3 +27,4 @@ SELECT
     benchmark AS medicare_benchmark_total,
     try_divide(total_allowed - benchmark, benchmark) AS benchmark_variance_pct
 FROM providers
+ORDER BY total_paid DESC, provider_id

@@ -81,3 +81,4 @@ SELECT
         ELSE 'Low'
     END AS provider_risk_tier
 FROM scored
+ORDER BY provider_risk_score DESC, provider_id

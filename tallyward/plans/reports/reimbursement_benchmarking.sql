@@ -26,3 +26,4 @@ SELECT
         ELSE 'In range'
     END AS benchmark_flag
 FROM compared
+ORDER BY benchmark_variance_amount DESC, provider_id

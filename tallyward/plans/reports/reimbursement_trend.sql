@@ -13,3 +13,4 @@ SELECT
     try_divide(total_allowed, sum(medicare_benchmark_amount)) - 1 AS benchmark_variance_pct
 FROM claims_clean
 GROUP BY service_month, provider_id, provider_name, service_category
+ORDER BY service_month, benchmark_variance_pct DESC, provider_id

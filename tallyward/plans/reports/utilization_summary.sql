@@ -20,3 +20,4 @@ SELECT
     total_paid / unique_members AS cost_per_member,
     try_divide(total_paid, member_months) AS pmpm
 FROM usage
+ORDER BY service_month, pmpm DESC, service_category
