@@ -42,11 +42,13 @@ def run(
     output: str,
     fee_schedule: str | None = None,
     provider_services: str | None = None,
+    *,
+    multiline: bool = True,
 ) -> DataFrame:
     """Learn from auditors' verdicts and score every claim for review.
 
     Writes the ``model``, its ``model_card``, and the ``scores`` that it returns.
     """
     with staging(spark) as stage:
-        benchmarked = stage(benchmarked_claims(spark, claims, fee_schedule, provider_services))
+        benchmarked = stage(benchmarked_claims(spark, claims, fee_schedule, provider_services, multiline=multiline))
         return Publisher(output).table("scores", train_and_score(benchmarked, spark.read.parquet(reviews), output))

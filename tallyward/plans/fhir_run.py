@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.expressions import named
+from tallyward.functions.parsing import month_of
 from tallyward.operators.fhir import bronze, quality, silver
 from tallyward.operators.fhir.gold import Gold
 from tallyward.operators.fhir.reconciliation import reconcile
@@ -24,6 +25,20 @@ _STORED_NAMES = {
     "bronze_resources": "fhir_resources",
     "bronze_deduplicated": "fhir_resources",
     "silver_quality_checks": "data_quality_results",
+    "gold_financial_components": "financial_component_summary",
+    "gold_service_cost": "service_cost_summary",
+    "gold_pmpm": "pmpm_summary",
+    "gold_spending_concentration": "patient_spending_concentration",
+    "gold_provider_population": "provider_population_summary",
+    "gold_quality_summary": "fhir_data_quality_summary",
+}
+# An invalid row may name any type at all, so those rows share one folder.
+_BY_KIND = {"resource_kind": "if(valid_resource, resource_type, 'invalid')"}
+# The columns that are added to the largest tables to partition them.
+PARTITIONING = {
+    "bronze_resources": _BY_KIND,
+    "bronze_deduplicated": _BY_KIND,
+    "silver_claim_line": {"service_month": month_of("service_date")},
 }
 
 
@@ -33,6 +48,15 @@ def stored_as(name: str) -> str:
     return f"{layer}/{_STORED_NAMES.get(name, table)}"
 
 
+def write_tables(spark: SparkSession, publisher: Publisher, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables side by side, each where and how it belongs, and return what was stored."""
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        return publisher.table(stored_as(name), table, PARTITIONING.get(name))
+
+    return concurrently(spark, {name: partial(write, name, table) for name, table in tables.items()})
+
+
 class FhirRun:
     """One run of a job. ``tables`` holds what it has written, read back, and ``seconds`` the time per stage."""
 
@@ -62,22 +86,20 @@ class FhirRun:
         """Write Bronze, its audit, Silver and the quality results; give the resources until the block ends."""
         codes, run_id = read_csv_or_parquet(self.spark, dictionary), bronze.new_run_id()
         with self.timed("bronze"):
-            found = bronze.unpack(files, run_id)
-            self._write({self._bronze_name: bronze.deduplicate(found) if self._deduplicate else found})
-            with_repeats = found if self._deduplicate else self.bronze
-            self._write({"bronze_ingestion_audit": bronze.ingestion_audit(with_repeats, run_id)})
+            self._write_bronze(bronze.unpack(files, run_id), run_id)
         with staging(self.spark) as stage:
             with self.timed("silver"):
-                resources = stage(silver.normalise(self.bronze, codes))
+                resources = stage(silver.normalise(self.bronze, codes), "resource_type")
                 self._write({"silver_quality_checks": quality.silver_checks(resources), **silver.tables(resources)})
             yield resources
 
-    def write_gold(self, resources: DataFrame, high_cost_threshold: float) -> None:
-        """Write the twelve Gold tables, and export each as CSV."""
+    def write_gold(self, resources: DataFrame, high_cost_threshold: float, *, export: bool = True) -> None:
+        """Write the twelve Gold tables and, with ``export``, each also as CSV."""
 
         def store(name: str, table: DataFrame) -> DataFrame:
             stored = self.publisher.table(stored_as(name), table)
-            self.export(name, stored)
+            if export:
+                self.export(name, stored)
             return stored
 
         with self.timed("gold"):
@@ -95,6 +117,16 @@ class FhirRun:
         if failed := [check.check_name for check in checks.where("NOT reconciles").collect()]:
             _LOG.warning("The layers do not reconcile in: %s", ", ".join(failed))
 
+    def _write_bronze(self, found: DataFrame, run_id: str) -> None:
+        """The files are parsed once. The audit counts repeats, so it reads rows that are stored with them."""
+        with staging(self.spark) as stage:
+            if self._deduplicate:
+                with_repeats = stage(found)
+                pending = {self._bronze_name: bronze.deduplicate(with_repeats)}
+            else:
+                self._write({self._bronze_name: found})
+                with_repeats, pending = self.bronze, {}
+            self._write(pending | {"bronze_ingestion_audit": bronze.ingestion_audit(with_repeats, run_id)})
+
     def _write(self, tables: Mapping[str, DataFrame]) -> None:
-        writes = {name: partial(self.publisher.table, stored_as(name), rows) for name, rows in tables.items()}
-        self.tables |= concurrently(self.spark, writes)
+        self.tables |= write_tables(self.spark, self.publisher, tables)

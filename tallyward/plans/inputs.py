@@ -1,6 +1,7 @@
 """The first steps that several jobs share: from input locations to clean data."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +11,32 @@ from tallyward.operators.fhir import bronze, silver
 from tallyward.sources.benchmark_files import read_fee_schedule, read_provider_services
 from tallyward.sources.claim_feed import read_claim_feed
 from tallyward.sources.fhir_files import read_fhir_files
+from tallyward.sources.scratch import staging
 from tallyward.sources.tables import read_csv_or_parquet
 
 
+def benchmark_inputs(
+    spark: SparkSession, fee_schedule: str | None, provider_services: str | None, *, multiline: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The current rates and the clean public statistics; either is empty without its input."""
+    rates = benchmarks.current_rates(read_fee_schedule(spark, fee_schedule, multiline=multiline))
+    return rates, benchmarks.clean_services(read_provider_services(spark, provider_services, multiline=multiline))
+
+
 def benchmarked_claims(
-    spark: SparkSession, claims: str, fee_schedule: str | None = None, provider_services: str | None = None
+    spark: SparkSession,
+    claims: str,
+    fee_schedule: str | None = None,
+    provider_services: str | None = None,
+    *,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Clean claims with their best benchmark. Without benchmark inputs, claims keep their own."""
-    clean = clean_claims(read_claim_feed(spark, claims))
-    rates = benchmarks.current_rates(read_fee_schedule(spark, fee_schedule))
-    services = benchmarks.clean_services(read_provider_services(spark, provider_services))
+    """Clean claims with their best benchmark. Without benchmark inputs, claims keep their own.
+
+    Turn ``multiline`` off if no CSV cell holds a line break: then Spark splits each large file among tasks.
+    """
+    clean = clean_claims(read_claim_feed(spark, claims, multiline=multiline))
+    rates, services = benchmark_inputs(spark, fee_schedule, provider_services, multiline=multiline)
     return benchmarks.with_benchmarks(clean, rates, services)
 
 
@@ -29,3 +46,11 @@ def curated_resources(
     """The first delivery of each valid FHIR resource, typed. Without a dictionary no amount has a category."""
     codes = read_csv_or_parquet(spark, dictionary) if dictionary else None
     return silver.deduplicate(silver.normalise(bronze.unpack(read_fhir_files(spark, files)), codes, parts))
+
+
+@contextmanager
+def staged_layers(spark: SparkSession, files: str, dictionary: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Give de-duplicated Bronze and its resources, stored from one pass over the files, until the block ends."""
+    with staging(spark) as stage:
+        kept = stage(bronze.deduplicate(bronze.unpack(read_fhir_files(spark, files))))
+        yield kept, stage(silver.normalise(kept, read_csv_or_parquet(spark, dictionary)), "resource_type")

@@ -39,6 +39,8 @@ def run(
     output: str,
     fee_schedule: str | None = None,
     provider_services: str | None = None,
+    *,
+    multiline: bool = True,
 ) -> DataFrame:
     """Register the SQL views for this session and publish the standard reports.
 
@@ -46,7 +48,7 @@ def run(
     """
     publisher = Publisher(output)
     inputs = {
-        "claims": benchmarked_claims(spark, claims, fee_schedule, provider_services),
+        "claims": benchmarked_claims(spark, claims, fee_schedule, provider_services, multiline=multiline),
         "resources": curated_resources(spark, files, dictionary),
     }
     writes = {name: partial(publisher.table, f"base/{name}", table) for name, table in inputs.items()}

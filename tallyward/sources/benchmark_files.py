@@ -55,14 +55,14 @@ _HEADER_SEPARATORS = r"[-_ /.()$]+"
 _CSV_CELL = r',((?:"[^"]*+")*+[^,]*+)'
 
 
-def read_fee_schedule(spark: SparkSession, location: str | None) -> DataFrame:
+def read_fee_schedule(spark: SparkSession, location: str | None, *, multiline: bool = True) -> DataFrame:
     """The fee schedule from CSV or Parquet; empty if there is none."""
-    return read_optional(spark, location, FEE_SCHEDULE_COLUMNS)
+    return read_optional(spark, location, FEE_SCHEDULE_COLUMNS, multiline=multiline)
 
 
-def read_provider_services(spark: SparkSession, location: str | None) -> DataFrame:
+def read_provider_services(spark: SparkSession, location: str | None, *, multiline: bool = True) -> DataFrame:
     """One publisher's statistics from CSV or Parquet, under the standard names; empty if there are none."""
-    return with_standard_names(read_optional(spark, location, SERVICE_COLUMNS))
+    return with_standard_names(read_optional(spark, location, SERVICE_COLUMNS, multiline=multiline))
 
 
 def with_standard_names(statistics: DataFrame, aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES) -> DataFrame:

@@ -7,10 +7,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
+from typing import Protocol
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.functions.expressions import named
 from tallyward.sources.filesystem import resolve
 
-Stage = Callable[[DataFrame], DataFrame]
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CHOOSING_ROOT = Lock()
 
@@ -80,12 +79,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
-def store(frame: DataFrame, location: str) -> DataFrame:
+def store(frame: DataFrame, location: str, *partitions: str) -> DataFrame:
     """Write a frame as Parquet to a new location, and return what was stored."""
-    frame.write.parquet(location)
+    frame.write.parquet(location, partitionBy=partitions)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+class Stage(Protocol):
+    """Stores a frame, partitioned by the given columns, and returns what was stored."""
+
+    def __call__(self, frame: DataFrame, *partitions: str) -> DataFrame: ...
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that stores a frame as Parquet until the block ends.
@@ -94,4 +99,4 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     tables that a whole job shares.
     """
     with scratch_folder(spark, "staging") as folder:
-        yield lambda frame: store(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame, *partitions: store(frame, f"{folder}/{uuid.uuid4().hex}", *partitions)

@@ -1,9 +1,12 @@
 """Publishing results under an output location. Writing a name again replaces what it held."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyward.functions.expressions import named, quoted
+from tallyward.sources.filesystem import first_data_file, resolve
 from tallyward.sources.tables import CSV_DIALECT
 
 TABLE_FORMATS = ("parquet", "orc", "delta")
@@ -20,11 +23,34 @@ class Publisher:
         if self.table_format not in TABLE_FORMATS:
             raise ValueError(f"The table format must be one of {', '.join(TABLE_FORMATS)}, not {self.table_format}.")
 
-    def table(self, name: str, frame: DataFrame) -> DataFrame:
-        """Write a table and return what was stored."""
-        frame.write.format(self.table_format).mode("overwrite").save(f"{self.root}/{name}")
+    def table(self, name: str, frame: DataFrame, partitions: Mapping[str, str] | None = None) -> DataFrame:
+        """Write a table and return what was stored.
+
+        ``partitions`` adds columns, by name and SQL, that lay the table out in folders which readers can skip.
+        """
+        location, frame = f"{self.root}/{name}", frame.select("*", *named(**(partitions or {})))
+        frame.write.save(location, self.table_format, "overwrite", list(partitions or ()))
+        if partitions and self.table_format != "delta" and first_data_file(frame.sparkSession, location) is None:
+            # No rows make no partition and so no file, but a reader needs one to learn the columns.
+            frame.limit(0).write.save(location, self.table_format, "append")
         reader = frame.sparkSession.read.format(self.table_format)
-        return (reader if self.table_format == "delta" else reader.schema(frame.schema)).load(f"{self.root}/{name}")
+        return (reader if self.table_format == "delta" else reader.schema(frame.schema)).load(location)
+
+    def register(self, name: str, stored: DataFrame, catalog_name: str, partitions: Collection[str] = ()) -> None:
+        """Give a written table a ``schema.table`` name in the session's catalog, in place of its last holder."""
+        spark = stored.sparkSession
+        filesystem, path = resolve(spark, f"{self.root}/{name}")
+        location = quoted(filesystem.makeQualified(path).toString())
+        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog_name.rpartition('.')[0]}")
+        # Dropping a managed table would delete its files, and no publication makes one.
+        if spark.catalog.tableExists(catalog_name) and spark.catalog.getTable(catalog_name).tableType != "EXTERNAL":
+            raise ValueError(f"{catalog_name} exists and does not come from an earlier publication.")
+        spark.sql(f"DROP TABLE IF EXISTS {catalog_name}")
+        columns = stored.schema.toDDL()
+        spark.sql(f"CREATE TABLE {catalog_name} ({columns}) USING {self.table_format} {layout} LOCATION {location}")
+        if partitions and self.table_format != "delta":
+            spark.catalog.recoverPartitions(catalog_name)
 
     def csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Write headed CSV, one file per partition, and return what was stored."""

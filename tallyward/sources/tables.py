@@ -68,11 +68,13 @@ def read_csv_or_parquet(spark: SparkSession, location: str, *, multiline: bool =
     return read_csv(spark, location, multiline=multiline)
 
 
-def read_optional(spark: SparkSession, location: str | None, columns: Iterable[str]) -> DataFrame:
+def read_optional(
+    spark: SparkSession, location: str | None, columns: Iterable[str], *, multiline: bool = True
+) -> DataFrame:
     """Like :func:`read_csv_or_parquet`, but an absent input is an empty table with the given columns."""
     if first_data_file(spark, location) is None:
         return empty_table(spark, text_schema(columns))
-    return read_csv_or_parquet(spark, location)
+    return read_csv_or_parquet(spark, location, multiline=multiline)
 
 
 def spread(scan: DataFrame) -> DataFrame:
