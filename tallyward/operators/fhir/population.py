@@ -29,7 +29,7 @@ _COST_BASES = {
 _TOP_PERCENTS = (1, 5, 10, 20)
 
 
-def _with_cost_basis(claims: DataFrame) -> DataFrame:
+def with_cost_basis(claims: DataFrame) -> DataFrame:
     """Add the cost basis; its amount is null for an unsupported type and for a claim without lines."""
     sums = named(**{basis: f"coalesce({array_sum('lines', f'it.{basis}')}, 0D)" for basis in _COST_BASES})
     amount = " ".join(f"WHEN {applies} THEN {basis}" for basis, applies in _COST_BASES.items())
@@ -42,7 +42,7 @@ def _with_cost_basis(claims: DataFrame) -> DataFrame:
 
 def claim_costs(resources: DataFrame) -> DataFrame:
     """Each claim that has lines, with the cost basis that fits its type."""
-    costed = _with_cost_basis(silver.claims(resources).where("size(lines) > 0"))
+    costed = with_cost_basis(silver.claims(resources).where("size(lines) > 0"))
     return costed.select(*ROW_KEY, "eob_id", "patient_id", "claim_type_code", "cost_basis_name", "cost_basis_amount")
 
 
@@ -117,7 +117,7 @@ def provider_activity(resources: DataFrame, *, line_grain: bool = False) -> Data
         average_cost_per_claim="try_divide(attributable_cost_basis_total, claim_count)",
         average_cost_per_patient="try_divide(attributable_cost_basis_total, patient_count)",
     )
-    activity = provider_lines(_with_cost_basis(silver.claims(resources)), "cost_basis_amount")
+    activity = provider_lines(with_cost_basis(silver.claims(resources)), "cost_basis_amount")
     return activity.groupBy(*key).agg(*measures).select("*", *averages)
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.fhir import findings, membership, population, quality, reconciliation, reimbursement, silver
+from tallyward.operators.fhir.demographics import demographic_costs
 from tallyward.operators.fhir.gold import Gold
 from tallyward.operators.fhir.population import HIGH_COST_THRESHOLD
 from tallyward.plans.fhir_population import write_population_metrics
-from tallyward.queries.bronze import bronze_deduplicated
+from tallyward.plans.inputs import staged_layers
+from tallyward.queries.locations import fhir_locations
 from tallyward.queries.silver import resources, silver_claim_line_financial, unpriced_resources
 from tallyward.session import concurrently
 from tallyward.sources.scratch import materialize, new_folder
@@ -85,6 +87,11 @@ def pmpm_opening_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.opening_months(gold_pmpm(spark, data_dir))
 
 
+def patient_demographic_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim type's cost per covered month, by the patients' age band, gender and state."""
+    return demographic_costs(_stored(spark, data_dir, "lines"))
+
+
 def gold_spending_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients by spending, and how much of the total the costliest account for."""
     return Gold(_stored(spark, data_dir, "lines", "providers")).table("gold_spending_concentration")
@@ -103,9 +110,9 @@ def gold_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether counts and money agree between Bronze, Silver and Gold."""
-    stored = _stored(spark, data_dir, *silver.CLAIM_PARTS)
-    tables = silver.tables(stored) | Gold(stored).tables(reconciliation.GOLD_TABLES)
-    return reconciliation.reconcile(bronze_deduplicated(spark, data_dir), tables)
+    with staged_layers(spark, **fhir_locations(data_dir)) as (bronze, stored):
+        tables = silver.tables(stored) | Gold(stored).tables(reconciliation.GOLD_TABLES)
+        return materialize(reconciliation.reconcile(bronze, tables))
 
 
 def population_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from tallyward.operators.claims import cleaning, summaries
-from tallyward.operators.fhir import claims_fact, membership, population, quality, reimbursement, silver
+from tallyward.operators.fhir import membership, population, quality, reimbursement, silver
+from tallyward.operators.fhir.demographics import demographic_costs
+from tallyward.operators.fhir.gold import Gold
 from tests import samples
-from tests.comparing import values
+from tests.comparing import rows_out, values
 from tests.samples import coverage, eob, item, patient
 
 
@@ -94,19 +95,101 @@ def test_quality_checks_count_what_is_wrong(resources):
     assert uncovered == {"CARRIER": 0, "OUTPATIENT": 0, "PDE": 0, "DME": 1}
 
 
-def test_fhir_claims_become_flat_claims(spark, resources):
-    flat = claims_fact.flat_claims(resources)
-    assert flat.dtypes == cleaning.clean_claims(samples.table(spark, "claim_extract", [])).dtypes
-    money = ["billed_amount", "allowed_amount", "paid_amount", "member_responsibility", "denial_flag"]
-    assert values(flat, "claim_id", "provider_id", "region", "payer", *money) == {
-        "portal/~/shared": ("N1", "XH", None, 255, 131, 112, 0, 0),
-        "portal/~/sole": ("N1", "XH", "Organization/plan", 238, 138, 118, 20, 0),
-        "portal/~/unpaid": ("unattributed", "XH", None, 39.7, 39.7, 0, 0, 1),
-        "portal/~/drug": ("N3", "XH", None, 7, 7, 7, 0, 0),
-        "portal/~/other": ("unattributed", "XH", None, 0, 0, 0, 0, 0),
+def test_claim_types_keep_their_payment_concepts_apart(resources):
+    figures = ["claim_count", "claim_line_count", "unique_provider_count", "financial_record_count"]
+    money = ["total_provider_paid_amount", "total_covered_paid_amount", "avg_submitted_per_line"]
+    assert values(reimbursement.claim_type_summary(resources), "claim_type_code", *figures, *money) == {
+        "CARRIER": (2, 5, 2, 9, 112, 0, 127.5),
+        "OUTPATIENT": (1, 2, 1, 5, 0, 118, 220),
+        "PDE": (1, 1, 1, 2, 0, 0, None),
+        "DME": (1, 1, 0, 0, 0, 0, None),
     }
-    assert values(summaries.monthly_trends(flat), "service_month", "total_claims", "pmpm") == {
-        date(2025, 1, 1): (3, 230),
-        date(2025, 4, 1): (1, None),
-        date(2025, 6, 1): (1, 7),
+
+
+def test_a_service_counts_its_money_once_however_many_providers_share_it(resources):
+    carrier = reimbursement.service_cost(resources).where("claim_type_code = 'CARRIER'")
+    figures = ["service_count", "claim_count", "provider_claim_links", "provider_count"]
+    assert values(carrier, "service_code", *figures, "total_provider_paid_amount", "avg_allowed_amount") == {
+        "S1": (4, 2, 2, 2, 76, 67.5),
+        "S2": (1, 1, 2, 2, 36, None),
+    }
+
+
+def test_financial_components_take_the_lower_median_and_keep_missing_amounts(resources):
+    components = reimbursement.financial_components(silver.claim_line_financials(resources))
+    chosen = components.where("adjudication_code IN ('PAID', 'COVERED', 'DRUG', 'NEW')")
+    figures = ["record_count", "claim_line_count", "total_amount", "median_amount", "min_amount"]
+    assert values(chosen, "analytical_category", *figures) == {
+        "provider_paid_amount": (5, 3, 112, 0.3, -0.2),
+        "covered_paid_amount": (2, 1, 118, 18, 18),
+        "part_d_total_drug_cost": (1, 1, 0, None, None),
+        "unknown": (1, 1, -5, -5, -5),
+    }
+
+
+def test_a_patients_use_of_care_adds_up_over_claim_types(resources):
+    (found,) = reimbursement.patient_utilization(resources).collect()
+    assert found == ("B1", 5, 9, 4, 3, 2, 3, date(2025, 1, 10), date(2025, 6, 1), 475, 135, 112, 118, 20)
+
+
+def test_completeness_is_a_share_of_each_claim_types_own_rows(resources):
+    carrier = quality.completeness(resources).where("claim_type_code IN ('CARRIER', 'ALL')")
+    shares = values(carrier, "metric_name", "numerator", "denominator")
+    assert shares["EOBs with provider attribution"] == (1, 2)
+    assert shares["claim lines with allowed amount"] == (2, 5)
+    assert shares["unsupported financial code rate"] == (0, 9)
+    assert shares["duplicate resource rate"] == (0, 10)
+
+
+def test_tied_patients_share_a_percentile_but_not_a_place(spark):
+    spending = {"A": 20, "B": 50, "C": 20, None: 10}
+    claims = [
+        eob(f"of-{name}", "CARRIER", item(PAID=paid), patient={"reference": name}) for name, paid in spending.items()
+    ]
+    stored = samples.resources(spark, coverage("V1", "2025", None, "B"), *claims)
+    figures = ["population_percentile", "cumulative_spend_share", "top_20_pct_flag", "cost_per_active_month"]
+    assert values(Gold(stored).table("gold_spending_concentration"), "patient_id", *figures) == {
+        "B": (1, 0.5, True, 50),
+        "A": (0.75, 0.7, False, None),
+        "C": (0.75, 0.9, False, None),
+        None: (0.25, 1, False, None),
+    }
+
+
+def test_a_far_future_date_adds_no_rows_per_member_and_undated_lines_come_last(spark):
+    endless = {"billablePeriod": {"start": "2025-01-10", "end": "9999-12-31"}}
+    members = [coverage(f"V{n}", "2025", "2025-02" if n == 0 else None, f"B{n}") for n in range(3)]
+    stored = samples.resources(spark, *members, eob("E1", "CARRIER", item(ASKED=30), item(day=None), **endless))
+    enrolled = membership.enrolment(stored)
+    assert dict(enrolled.groupBy("members").count().collect()) == {3: 2, 2: 95_698}
+    assert max(rows_out(enrolled, "Generate")) == 95_700
+    assert values(membership.active_months(stored), "patient_id", "active_months")["B1"] == 95_700
+    opening = membership.opening_months(Gold(stored).table("gold_pmpm"), limit=1)
+    assert values(opening, "service_month", "pmpm_submitted") == {date(2025, 1, 1): 10}
+
+
+def test_a_patient_changes_segment_in_the_first_month_that_starts_after_a_round_birthday(spark):
+    def claim(claim_id: str, kind: str, day: str, **amounts: float) -> dict:
+        return eob(claim_id, kind, item(**amounts), billablePeriod={"start": day, "end": day})
+
+    stored = samples.resources(
+        spark,
+        patient("B1", gender="female", birthDate="1985-02-02"),
+        patient("B1", gender="male"),
+        patient("B2", birthDate="2025-03-01"),
+        coverage("V1", "2025-01", "2025-03"),
+        coverage("V2", "2025-02", "2025-03", type=samples.concept("B")),
+        coverage("V3", "2025", None, "B2"),
+        coverage("V4", "2025-04", None, "stranger"),
+        claim("at-39", "CARRIER", "2025-02-20", PAID=30),
+        claim("drug", "PDE", "2025-01-05", DRUG=8),
+        claim("at-40", "CARRIER", "2025-03-01", PAID=50),
+        claim("uncovered", "CARRIER", "2025-04-01", PAID=999),
+    )
+    figures = ["gender", "member_months", "patient_count", "pmpm_carrier", "pmpm_drug"]
+    assert values(demographic_costs(stored), "age_band", *figures) == {
+        30: ("female", 2, 1, 15, 4),
+        40: ("female", 1, 1, 50, 0),
+        0: (None, 2, 1, 0, 0),
+        None: (None, 3, 2, 0, 0),
     }
