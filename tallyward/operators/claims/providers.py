@@ -29,6 +29,14 @@ _RISK_MEASURES = {
     "benchmark": (_DEVIATION, 20),
     "paid": ("total_paid", 10),
 }
+RISK_REPORT = (
+    *PROVIDER_KEY,
+    "provider_risk_score",
+    "provider_risk_tier",
+    "reimbursement_deviation_score",
+    "reimbursement_deviation_severity",
+    "high_cost_provider_flag",
+)
 _COST_PER_CLAIM = ("paid_per_claim", "average_cost_per_claim")
 _PMPM_CONTRIBUTION = ("pmpm", "pmpm_contribution")
 

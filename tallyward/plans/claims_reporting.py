@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import named
 from tallyward.operators.claims import anomalies, benchmarks, providers, reimbursement, scenarios, summaries
@@ -21,13 +22,36 @@ from tallyward.sources.sinks import Publisher
 
 _LOG = logging.getLogger(__name__)
 _CONTROL_COLUMNS = ("paid_amount", "total_paid", "simulated_paid_amount")
+_SCENARIOS = {
+    "scenario_rate_change": scenarios.rate_change,
+    "scenario_utilization_change": scenarios.utilization_change,
+    "scenario_contract_change": scenarios.contract_change,
+    "scenario_benchmark_alignment": scenarios.benchmark_alignment,
+}
+# The ascending sort keys of the published reports: months first, then the leading measure, largest first.
+_ORDERS = {
+    "monthly_trends": ["service_month"],
+    "claims_summary_by_month": ["service_month"],
+    "utilization_summary": ["service_month", "-pmpm", "service_category"],
+    "forecast_monthly_metrics": ["forecast_month", "metric"],
+    "provider_kpis": ["-total_paid", *providers.PROVIDER_KEY],
+    "provider_risk_scores": ["-provider_risk_score", *providers.PROVIDER_KEY],
+    "reimbursement_benchmarking": ["-benchmark_variance_amount", "provider_id"],
+    "cost_drivers": ["-total_paid", "provider_id"],
+    **dict.fromkeys(_SCENARIOS, ["risk_rank", *scenarios.EXPOSURE_KEY]),
+}
 
 
 class Analysis:
-    """The aggregates of stored, benchmarked claims that several reports share, each computed when first needed."""
+    """The aggregates of stored, benchmarked claims that several reports share, each computed when first needed.
 
-    def __init__(self, claims: DataFrame) -> None:
+    Counting each provider's members takes a shuffle of its own, which only the provider report needs.
+    """
+
+    def __init__(self, claims: DataFrame, *, count_members: bool = True) -> None:
+        unused = () if count_members else ("unique_members",)
         self.claims = claims
+        self.provider_kpis = once(lambda: materialize(providers.provider_kpis(claims).drop(*unused)))
         self.monthly = once(lambda: materialize(summaries.monthly_trends(claims)))
         self.cost_drivers = once(lambda: reimbursement.cost_drivers(claims))
         self.exposures = once(lambda: materialize(scenarios.exposure(claims)))
@@ -35,6 +59,23 @@ class Analysis:
         self.findings = once(self._findings)
         self.scenario_summary = once(self._scenario_summary)
 
+    def reports(self) -> dict[str, Callable[[], DataFrame]]:
+        """How to build each report on trends, benchmarks, scenarios and anomalies."""
+
+        def ranked(scenario: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            return scenarios.with_risk_rank(scenario(self.exposures()))
+
+        return {
+            "reimbursement_benchmarking": lambda: reimbursement.benchmarking(self.claims),
+            "utilization_summary": lambda: summaries.utilization_summary(self.claims),
+            "monthly_trends": self.monthly,
+            "forecast_monthly_metrics": lambda: forecast(self.monthly()),
+            "cost_drivers": self.cost_drivers,
+            **{name: partial(ranked, scenario) for name, scenario in _SCENARIOS.items()},
+            "scenario_summary": self.scenario_summary,
+            "anomaly_review_queue": lambda: anomalies.review_queue([self.findings()]),
+        }
+
     def headlines(self) -> DataFrame:
         """The executives' figures."""
         sources = {
@@ -48,8 +89,7 @@ class Analysis:
         return executive_kpis(**concurrently(self.claims.sparkSession, sources))
 
     def _scored_providers(self) -> DataFrame:
-        kpis = materialize(providers.provider_kpis(self.claims))
-        return providers.with_efficiency(providers.with_risk_scores(kpis))
+        return providers.with_efficiency(providers.with_risk_scores(self.provider_kpis()))
 
     def _findings(self) -> DataFrame:
         searches = {
@@ -63,33 +103,28 @@ class Analysis:
         return materialize(scenarios.summary(scenarios.standard_scenarios(self.exposures())))
 
 
+def publish_report(publisher: Publisher, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write a report as CSV under ``tables``, in its order if it has one, and return what was stored."""
+    report = build()
+    if name in _ORDERS:
+        # Sorting first samples its input, which must not mean computing the report twice.
+        report = materialize(report).orderBy(*(F.expr(key).asc_nulls_last() for key in _ORDERS[name]))
+    return publisher.csv(f"tables/{name}", report)
+
+
 def _reports(analysis: Analysis, services: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """How to build each published table; the one with the longest chain of steps comes first."""
     claims = analysis.claims
-
-    def ranked(scenario: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return scenarios.with_risk_rank(scenario(analysis.exposures()))
-
     return {
         "provider_kpis": lambda: with_segments(analysis.scored_providers()),
         "claims_benchmarked": lambda: claims,
         "provider_service_benchmarks": lambda: benchmarks.service_benchmarks(services),
-        "reimbursement_benchmarking": lambda: reimbursement.benchmarking(claims),
-        "utilization_summary": lambda: summaries.utilization_summary(claims),
         "high_utilization_segments": lambda: summaries.high_utilization_segments(claims),
         **{
             f"claims_summary_by_{dimension}": partial(summaries.claims_summary, claims, columns)
             for dimension, columns in summaries.DIMENSIONS.items()
         },
-        "monthly_trends": analysis.monthly,
-        "forecast_monthly_metrics": lambda: forecast(analysis.monthly()),
-        "cost_drivers": analysis.cost_drivers,
-        "scenario_rate_change": partial(ranked, scenarios.rate_change),
-        "scenario_utilization_change": partial(ranked, scenarios.utilization_change),
-        "scenario_contract_change": partial(ranked, scenarios.contract_change),
-        "scenario_benchmark_alignment": partial(ranked, scenarios.benchmark_alignment),
-        "scenario_summary": analysis.scenario_summary,
-        "anomaly_review_queue": lambda: anomalies.review_queue([analysis.findings()]),
+        **analysis.reports(),
     }
 
 
@@ -106,6 +141,8 @@ def run(
     output: str,
     fee_schedule: str | None = None,
     provider_services: str | None = None,
+    *,
+    multiline: bool = True,
 ) -> DataFrame:
     """Publish every report on a claim feed.
 
@@ -113,14 +150,12 @@ def run(
     Both benchmark inputs are optional. Without them, claims keep their own benchmark.
     """
     publisher = Publisher(output)
-    services = benchmarks.clean_services(read_provider_services(spark, provider_services))
-
-    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return publisher.csv(f"tables/{name}", build())
-
+    services = benchmarks.clean_services(read_provider_services(spark, provider_services, multiline=multiline))
     with staging(spark) as stage:
-        analysis = Analysis(stage(benchmarked_claims(spark, claims, fee_schedule, provider_services)))
-        tables = {name: partial(publish, name, build) for name, build in _reports(analysis, services).items()}
+        benchmarked = benchmarked_claims(spark, claims, fee_schedule, provider_services, multiline=multiline)
+        analysis = Analysis(stage(benchmarked))
+        reports = _reports(analysis, services)
+        tables = {name: partial(publish_report, publisher, name, build) for name, build in reports.items()}
         summary = {
             "headlines": lambda: publisher.json("summary/executive_kpis", analysis.headlines()),
             "sources": lambda: _report_sources(publisher, analysis.claims),

@@ -31,7 +31,7 @@ def provider_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's 0 to 100 risk score, tier, benchmark deviation and high-cost flag."""
     kpis = materialize(provider_kpis(spark, data_dir).drop("unique_members"))
-    return _additions(providers.with_risk_scores(kpis), kpis)
+    return providers.with_risk_scores(kpis).select(*providers.RISK_REPORT)
 
 
 def provider_rank_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,10 @@ def anomaly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_review_queue(spark: SparkSession, data_dir: str, severities: Collection[str] = ()) -> DataFrame:
     """One queue of unusual claims, providers and months of the chosen severities, most severe first."""
     claims = _stored_claims(spark, data_dir)
+    kpis = providers.provider_kpis(claims).drop("unique_members")
     searches = {
         "claims": lambda: anomalies.claim_findings(claims),
-        "providers": lambda: anomalies.provider_findings(providers.with_efficiency(providers.provider_kpis(claims))),
+        "providers": lambda: anomalies.provider_findings(providers.with_efficiency(kpis)),
         "months": lambda: anomalies.month_findings(summaries.monthly_trends(claims)),
     }
     return anomalies.review_queue(list(concurrently(spark, searches).values()), severities)
@@ -59,4 +60,4 @@ def claim_review_model(spark: SparkSession, data_dir: str, output: str | None =
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures from trends, forecasts, provider risk, cost drivers, anomalies and scenarios."""
-    return Analysis(_stored_claims(spark, data_dir)).headlines()
+    return Analysis(_stored_claims(spark, data_dir), count_members=False).headlines()
