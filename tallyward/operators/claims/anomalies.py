@@ -51,7 +51,7 @@ def high_billed_claims(claims: DataFrame, limit: int = 150) -> DataFrame:
     tested = with_fence_flag(with_z_score(claims, "billed_amount"), "billed_amount", multiplier=3)
     outliers = tested.where(f"{exceeds('z_score', _CLAIM_Z_LIMIT)} OR outside_fences")
     severity = first_label({"High": exceeds("z_score", 5)}, otherwise="Medium")
-    largest = outliers.orderBy(F.desc("billed_amount"), "row_id").limit(limit)
+    largest = outliers.orderBy(F.desc("billed_amount"), "row_id", "claim_id").limit(limit)
     return largest.select(
         "claim_id", "provider_id", "service_month", "billed_amount", "z_score", *named(severity=severity)
     )

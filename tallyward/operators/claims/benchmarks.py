@@ -30,6 +30,8 @@ USABLE_SERVICE = "procedure_code IS NOT NULL AND number_of_services > 0"
 PUBLIC_STATISTICS = "CMS Medicare Physician & Other Practitioners public data"
 FEE_SCHEDULE = "local_cms_file"
 OWN_BENCHMARK = "simulated"
+# The best price of a row of the price list.
+LISTED_PRICE = "coalesce(cms_avg_medicare_allowed, fee)"
 
 _PRICES = ("avg_submitted_charge", "avg_medicare_allowed", "avg_medicare_payment")
 _CHARGE_RATIOS = {
@@ -107,18 +109,22 @@ def service_benchmarks(services: DataFrame) -> DataFrame:
     return summed.select(*key, "service_description", *means).select("*", *named(**_CHARGE_RATIOS))
 
 
+def price_list(rates: DataFrame, services: DataFrame) -> DataFrame:
+    """One row per procedure code, with its public averages as ``cms_avg_*`` and its scheduled ``fee``."""
+    sums = services.groupBy("procedure_code").agg(*named(**_WEIGHTED_SUMS))
+    public = sums.select("procedure_code", *named(**{f"cms_{name}": sql for name, sql in _WEIGHTED_MEANS.items()}))
+    return public.join(rates.selectExpr("procedure_code", "benchmark_amount AS fee"), "procedure_code", "full")
+
+
 def with_benchmarks(claims: DataFrame, rates: DataFrame, services: DataFrame) -> DataFrame:
     """Give each claim its best benchmark: the public statistics, else the fee schedule, else its own.
 
     Both sources are first reduced to one price list with a row per code, so the claims meet a single join
     that can neither add nor lose one.
     """
-    sums = services.groupBy("procedure_code").agg(*named(**_WEIGHTED_SUMS))
-    public = sums.select("procedure_code", *named(**{f"cms_{name}": sql for name, sql in _WEIGHTED_MEANS.items()}))
-    prices = public.join(rates.selectExpr("procedure_code", "benchmark_amount AS fee"), "procedure_code", "full")
     is_public = {PUBLIC_STATISTICS: "cms_avg_medicare_allowed IS NOT NULL"}
-    best = "coalesce(cms_avg_medicare_allowed, fee, medicare_benchmark_amount) AS medicare_benchmark_amount"
-    return claims.join(broadcast_if_small(prices), "procedure_code", "left").selectExpr(
+    best = f"coalesce({LISTED_PRICE}, medicare_benchmark_amount) AS medicare_benchmark_amount"
+    return claims.join(broadcast_if_small(price_list(rates, services)), "procedure_code", "left").selectExpr(
         *(best if column == "medicare_benchmark_amount" else column for column in claims.columns),
         f"{first_label(is_public | {FEE_SCHEDULE: 'fee IS NOT NULL'}, OWN_BENCHMARK)} AS benchmark_source",
         *(f"cms_{price}" for price in _PRICES),

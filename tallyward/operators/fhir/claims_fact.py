@@ -1,23 +1,25 @@
 """FHIR claims in the shape of the flat claim table, so that the flat-claims analytics run on them too."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyward.functions.expressions import named
-from tallyward.functions.money import array_sum
-from tallyward.functions.nested import first, first_where, referenced_id
+from tallyward.functions.expressions import is_in, named
+from tallyward.functions.money import array_sum, fine_sum
+from tallyward.functions.nested import first, referenced_id
 from tallyward.functions.parsing import month_of
+from tallyward.operators.claims.benchmarks import LISTED_PRICE
 from tallyward.operators.claims.cleaning import typed_claims
-from tallyward.operators.fhir import silver
-from tallyward.operators.fhir.bronze import DELIVERY_ORDER, ROW_KEY
+from tallyward.operators.fhir.bronze import DELIVERY_ORDER
 from tallyward.operators.fhir.membership import enrolment
+from tallyward.operators.fhir.outcomes import APPROVED, DENIED, UNDECIDED
 from tallyward.operators.fhir.schemas import COVERAGE, PATIENT
 from tallyward.operators.relational import broadcast_if_small, first_per_key
 
-UNATTRIBUTED = "unattributed"
-
-# URL encoding escapes both "/" and "~", so different identities never get the same id.
-_CLAIM_ID = "array_join(transform(array(source_system, source_dataset, eob_id), it -> url_encode(it)), '/', '~')"
+# The parts of a claim that the conversion reads.
+PARTS = ("lines", "diagnoses", "providers")
+COUNTS_AS_CLAIM = is_in("outcome", (APPROVED, DENIED, UNDECIDED))
 
+_BENCHMARK = "medicare_benchmark_amount"
 # Each claim type pays under its own concept, so the concepts are alternatives and are never added together.
 _LINE_PAID = """CASE claim_type_code
     WHEN 'OUTPATIENT' THEN line.covered_paid_amount
@@ -35,14 +37,14 @@ def _over_lines(amount: str) -> str:
 
 def _flattened(claims: DataFrame) -> DataFrame:
     """What a claim says about itself."""
-    provider = first_where("providers", "coalesce(it.provider_identifier, it.provider_reference) IS NOT NULL")
     return claims.select(
+        "claim_id",
+        "member_id",
+        "provider_id",
+        "service_date",
+        "paid_date",
         *named(
-            claim_id=_CLAIM_ID,
-            row_id=f"xxhash64({', '.join(ROW_KEY)})",
-            member_id="nullif(patient_id, '')",
-            provider_id=f"coalesce({provider}.provider_identifier, {provider}.provider_reference, '{UNATTRIBUTED}')",
-            service_date="coalesce(service_start, array_min(lines.service_date))",
+            service_month=month_of("service_date"),
             diagnosis_code=first("array_compact(diagnoses.diagnosis_code)"),
             procedure_code=first("array_compact(lines.service_code)"),
             service_category="claim_type_code",
@@ -51,8 +53,8 @@ def _flattened(claims: DataFrame) -> DataFrame:
             allowed_amount=_over_lines(_LINE_ALLOWED),
             paid_amount=_over_lines(_LINE_PAID),
             member_responsibility=_over_lines(_LINE_SHARE),
-            denial_flag="int(claim_status IN ('cancelled', 'entered-in-error'))",
-        )
+            denial_flag=f"int(outcome = '{DENIED}')",
+        ),
     )
 
 
@@ -64,24 +66,40 @@ def _directory(resources: DataFrame, resource_type: str, key: str, **attribute:
     )
 
 
-def flat_claims(resources: DataFrame) -> DataFrame:
-    """One clean claim per de-duplicated FHIR claim that has a patient and a date. Pass stored resources.
+def flat_claims(claims: DataFrame, resources: DataFrame) -> DataFrame:
+    """One clean claim for each approved, denied or undecided claim of ``outcomes.with_outcomes``.
+
+    The others, cancelled ones among them, are accounted for by their outcome. Pass stored resources.
 
-    * ``claim_id`` lists sender, data set and id, because senders reuse each other's ids.
-    * The provider is the first one named, the region is the patient's state and the payer the coverage's.
+    * The region is the patient's state and the payer the coverage's. A provider's id is also its name.
     * A line without an allowed amount allows what plan and member paid, and one without a charge bills that.
-    * A cancelled or mistaken claim counts as denied.
+    * Only the payer's decision makes a claim denied, and then it pays nothing.
     * ``member_months`` is the enrolment in the month of service.
-    * Silver has no benchmark or payment date: the first is 0 until benchmarks are joined, the second null.
+    * Until it is repriced, a claim's benchmark is its allowed amount, so it shows no variance.
+    * There is no feed row, so ``row_id`` is null and ties go to the smallest ``claim_id``.
     """
-    claims = _flattened(silver.claims(resources)).dropna(subset=["member_id", "service_date"])
     described = (
-        claims.select("*", *named(service_month=month_of("service_date")))
+        _flattened(claims.where(COUNTS_AS_CLAIM))
         .join(_directory(resources, PATIENT, "member_id", region="state"), "member_id", "left")
         .join(_directory(resources, COVERAGE, "coverage_id", payer="payor_reference"), "coverage_id", "left")
         .join(broadcast_if_small(enrolment(resources)), "service_month", "left")
     )
     remaining = named(
-        provider_name="provider_id", paid_date="date(NULL)", member_months="members", medicare_benchmark_amount="0D"
+        row_id="bigint(NULL)", provider_name="provider_id", member_months="members", medicare_benchmark_amount="0D"
     )
-    return typed_claims(described.select("*", *remaining))
+    return typed_claims(described.select("*", *remaining)).withColumn(_BENCHMARK, F.col("allowed_amount"))
+
+
+def line_prices(claims: DataFrame, prices: DataFrame) -> DataFrame:
+    """The ``line_price`` of each ``claim_id`` whose lines are all in the price list: their sum, whatever quantity."""
+    lines = claims.where(COUNTS_AS_CLAIM).selectExpr("claim_id", "explode(lines.service_code) AS procedure_code")
+    listed = broadcast_if_small(prices.select("procedure_code", *named(price=LISTED_PRICE)))
+    sums = named(line_price=fine_sum("price"), complete="count(price) = count(*)")
+    per_claim = lines.join(listed, "procedure_code", "left").groupBy("claim_id").agg(*sums)
+    return per_claim.where("complete").drop("complete")
+
+
+def repriced(flat: DataFrame, prices_by_claim: DataFrame) -> DataFrame:
+    """Flat claims whose benchmark is their price in :func:`line_prices`, where they have one."""
+    priced = flat.join(prices_by_claim, "claim_id", "left")
+    return priced.withColumn(_BENCHMARK, F.coalesce("line_price", _BENCHMARK)).select(*flat.columns)

@@ -8,8 +8,13 @@ from collections.abc import Mapping
 from functools import cache
 from importlib.resources import files
 
-# These jobs apply the same rules as the queries, but to every delivery of a resource.
-_KEEPING_REPEATS = ("fhir_bronze_silver_run", "fhir_gold_run")
+_EVERY_DELIVERY = {"curated_resources": "delivered_resources"}
+# These jobs apply the same rules as the queries to other input: which statement stands in for which.
+_OTHER_INPUT = {
+    "fhir_bronze_silver_run": _EVERY_DELIVERY,
+    "fhir_gold_run": _EVERY_DELIVERY,
+    "fhir_analytics_run": dict.fromkeys(("claims_clean", "claims_benchmarked"), "repriced_fhir_claims"),
+}
 
 
 @cache
@@ -31,7 +36,6 @@ def _steps(name: str, known: Mapping[str, str]) -> dict[str, str]:
 def standalone(name: str, more: Mapping[str, str] | None = None) -> str:
     """The statement of that name, here or in ``more``, completed so that it needs only the raw tables."""
     known = {**statements(), **(more or {})}
-    if name in _KEEPING_REPEATS:
-        known["curated_resources"] = known["delivered_resources"]
+    known |= {usual: known[other] for usual, other in _OTHER_INPUT.get(name, {}).items()}
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in _steps(name, known).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

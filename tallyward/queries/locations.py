@@ -1,13 +1,19 @@
 """Where the inputs of the jobs lie in a folder of raw tables."""
 
 
+def benchmark_locations(data_dir: str) -> dict[str, str]:
+    """The two benchmark inputs."""
+    return {name: f"{data_dir}/{name}.parquet" for name in ("fee_schedule", "provider_services")}
+
+
 def claim_locations(data_dir: str) -> dict[str, str]:
     """The claim feed and its two benchmark inputs."""
-    return {
-        "claims": f"{data_dir}/claim_extract.parquet",
-        "fee_schedule": f"{data_dir}/fee_schedule.parquet",
-        "provider_services": f"{data_dir}/provider_services.parquet",
-    }
+    return {"claims": f"{data_dir}/claim_extract.parquet", **benchmark_locations(data_dir)}
+
+
+def decisions_location(data_dir: str) -> str:
+    """The payer's decisions on the FHIR claims."""
+    return f"{data_dir}/eob_decisions.parquet"
 
 
 def fhir_locations(data_dir: str) -> dict[str, str]:

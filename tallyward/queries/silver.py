@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.claims.summaries import monthly_trends
-from tallyward.operators.fhir import claims_fact, quality, silver
+from tallyward.operators.fhir import claims_fact, outcomes, quality, silver
 from tallyward.plans.fhir_population import write_beneficiary_manifest, write_dataset_manifest
-from tallyward.plans.inputs import curated_resources
-from tallyward.queries.bronze import bronze_deduplicated
-from tallyward.queries.locations import fhir_locations
+from tallyward.plans.inputs import curated_resources, staged_layers
+from tallyward.queries.locations import decisions_location, fhir_locations
 from tallyward.sources.scratch import materialize, new_folder
 from tallyward.sources.sinks import Publisher
+from tallyward.sources.tables import read_optional
 
 
 def resources(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
@@ -70,8 +70,8 @@ def fhir_linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The size, provenance, claim mix, code systems and provider mix of the data set, also written as JSON."""
     publisher = Publisher(output or new_folder(spark, "dataset-manifest"))
-    stored = materialize(resources(spark, data_dir, *silver.CLAIM_PARTS))
-    return write_dataset_manifest(publisher, bronze_deduplicated(spark, data_dir), stored)
+    with staged_layers(spark, **fhir_locations(data_dir)) as layers:
+        return write_dataset_manifest(publisher, *layers)
 
 
 def beneficiary_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,9 +81,20 @@ def beneficiary_manifest(spark: SparkSession, data_dir: str, output: str | None
     return write_beneficiary_manifest(publisher, stored)
 
 
+def _with_outcomes(spark: SparkSession, data_dir: str, typed: DataFrame) -> DataFrame:
+    return outcomes.with_outcomes(typed, read_optional(spark, decisions_location(data_dir), outcomes.DECISION_COLUMNS))
+
+
+def fhir_claim_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every FHIR claim's ids and dates, and whether it is approved, denied, cancelled, undecided or unusable."""
+    typed = unpriced_resources(spark, data_dir, "lines", "providers")
+    return outcomes.outcome_report(_with_outcomes(spark, data_dir, typed))
+
+
 def fhir_claims_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """FHIR claims in the shape of the clean flat claims."""
-    return claims_fact.flat_claims(materialize(resources(spark, data_dir, "lines", "diagnoses", "providers")))
+    stored = materialize(resources(spark, data_dir, *claims_fact.PARTS))
+    return claims_fact.flat_claims(_with_outcomes(spark, data_dir, stored), stored)
 
 
 def fhir_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,5 +12,5 @@ SELECT
     CASE WHEN round(z_score, 11) > 5 THEN 'High' ELSE 'Medium' END AS severity
 FROM tested
 WHERE round(z_score, 11) > 4 OR billed_amount NOT BETWEEN round(q1 - 3 * (q3 - q1), 8) AND round(q3 + 3 * (q3 - q1), 8)
-ORDER BY billed_amount DESC, row_id
+ORDER BY billed_amount DESC, row_id, claim_id
 LIMIT 150

@@ -1,4 +1,4 @@
--- FHIR claims as flat claims, without the hash that serves as row_id.
+-- FHIR claims as flat claims.
 WITH lines AS (
     SELECT
         *,
@@ -15,7 +15,7 @@ WITH lines AS (
 ),
 sums AS (
     SELECT
-        source_file, entry_position, min(service_date) AS first_day,
+        source_file, entry_position,
         arg_min(service_code, item_index) AS procedure_code,
         fsum(COLUMNS('^(paid|share|allowed|billed)$'))
     FROM lines
@@ -38,35 +38,24 @@ payers AS (
 ),
 enrolment AS (SELECT coverage_month, count(DISTINCT patient_id) AS members FROM covered_months GROUP BY 1),
 claims AS (
-    SELECT
-        *,
-        coalesce(service_start, first_day) AS service_date,
-        coalesce(claim_status IN ('cancelled', 'entered-in-error'), false)::INT AS denial_flag,
-        [json_extract(m, '$.provider') FOR m IN json_extract(resource, '$.careTeam[*]') IF m != 'null'] AS team
-    FROM silver_claim_header
-    JOIN curated_resources USING (source_file, entry_position)
-    LEFT JOIN sums USING (source_file, entry_position)
-    LEFT JOIN diagnoses USING (source_file, entry_position)
+    SELECT o.*, coverage_reference, (outcome = 'denied')::INT AS denial_flag
+    FROM fhir_claim_outcomes o JOIN silver_claim_header USING (source_file, entry_position)
+    WHERE outcome IN ('approved', 'denied', 'undecided')
 )
 SELECT
-    array_to_string([coalesce(url_encode(part), '~') FOR part IN [source_system, source_dataset, eob_id]], '/')
-        AS claim_id,
-    patient_id AS member_id,
-    coalesce(list_any_value([
-        coalesce(party ->> '$.identifier.value', party ->> 'reference')
-        FOR party IN if(len(team) > 0, team, [json_extract(resource, '$.provider')])
-    ]), 'unattributed') AS provider_id,
-    provider_id AS provider_name, service_date, NULL::DATE AS paid_date, diagnosis_code, procedure_code,
+    claim_id, NULL::BIGINT AS row_id, member_id, provider_id, provider_id AS provider_name,
+    service_date, paid_date, diagnosis_code, procedure_code,
     claim_type_code AS service_category,
     greatest(billed, 0) AS billed_amount,
     least(greatest(allowed, 0), billed_amount) AS allowed_amount,
     least(greatest(paid, 0), allowed_amount) * (1 - denial_flag) AS paid_amount,
     greatest(share, 0) AS member_responsibility, denial_flag, region, payer,
-    coalesce(members, 0)::DOUBLE AS member_months, 0::DOUBLE AS medicare_benchmark_amount,
-    date_trunc('month', service_date)::DATE AS service_month, NULL::DATE AS paid_month,
+    coalesce(members, 0)::DOUBLE AS member_months, allowed_amount AS medicare_benchmark_amount,
+    date_trunc('month', service_date)::DATE AS service_month, date_trunc('month', paid_date)::DATE AS paid_month,
     1 AS claim_count, 1 - denial_flag AS is_paid_claim
 FROM claims
-LEFT JOIN regions USING (patient_id)
+LEFT JOIN sums USING (source_file, entry_position)
+LEFT JOIN diagnoses USING (source_file, entry_position)
+LEFT JOIN regions ON patient_id = member_id
 LEFT JOIN payers ON coverage_id = string_split(coverage_reference, '/')[-1]
 LEFT JOIN enrolment ON coverage_month = date_trunc('month', service_date)
-WHERE patient_id != '' AND service_date IS NOT NULL

@@ -90,7 +90,7 @@ class _Dice(Random):
             "billablePeriod": self.period(),
             "insurance": [{"coverage": self.reference("Coverage", "V")}],
             "payment": {"amount": {"value": 12.5}},
-            "careTeam": self.some(lambda: {"provider": self.party(), "role": self.concept("lead", "aide")}, 2),
+            "careTeam": self.some(lambda: {"provider": self.party(), "role": self.concept("performing", "aide")}, 2),
             "diagnosis": self.some(diagnosis),
             "item": self.some(self.item),
             "addItem": self.some(lambda: {"adjudication": self.some(self.adjudication, 1)}, 1),
@@ -153,6 +153,16 @@ def _csv_lines(dice: _Dice) -> list[dict]:
     return lines
 
 
+def _notices(dice: _Dice, times: list) -> list[dict]:
+    return dice.rows(
+        120,
+        eob_id=[*(f"E{number}" for number in range(70)), None],
+        outcome=["approved", "approved", "denied", "DENIED", "pending", None],
+        payment_date=_FEED_DATES,
+        decided_at=times,
+    )
+
+
 def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of each raw table."""
     dice = _Dice(seed)
@@ -207,4 +217,5 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "fhir_files": [row | landing for row, landing in zip(samples.file_rows(*contents), landings)],
         "extraction_targets": dice.rows(30, beneficiary_id=[*(f"B{number}" for number in range(4, 16)), None]),
         "extraction_log": [report | {"entry_id": number} for number, report in enumerate(reports)],
+        "eob_decisions": [notice | {"decision_id": number} for number, notice in enumerate(_notices(dice, times))],
     }

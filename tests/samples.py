@@ -43,6 +43,7 @@ SCHEMAS = {
     "adjudication_codes": _schema(
         "adjudication_code", "description", "analytical_category", "mapping_status", "profile_meaning"
     ),
+    "eob_decisions": _schema("eob_id", "outcome", "payment_date", decision_id=pa.int64(), decided_at=_INSTANT),
     "extraction_targets": _schema("beneficiary_id"),
     "extraction_log": _schema(
         "beneficiary_alias",
