@@ -42,7 +42,11 @@ def _no_rows(table: str, where: str, details: str, severity: str = _STRUCTURAL)
     return _Check(table, _matches(table, where), details, severity)
 
 
-# A line or diagnosis takes its eob_id from its own claim, so it lacks a header of that id only if it is null.
+def _no_orphans(table: str, details: str) -> _Check:
+    has_header = f"{_matches('claim_header', 'resource_id IS NOT NULL')} > 0"
+    return _Check(table, f"if({has_header}, 0, {_matches(table)})", details)
+
+
 _CHECKS = {
     "duplicate_patient_ids": _unique_ids("patient"),
     "duplicate_coverage_ids": _unique_ids("coverage"),
@@ -69,12 +73,8 @@ _CHECKS = {
     "claim_lines_without_any_financial_data": _no_rows(
         "claim_line", "it.financial_record_count = 0", "Lines that were not adjudicated.", _INCOMPLETE
     ),
-    "claim_line_without_matching_eob": _no_rows(
-        "claim_line", "resource_id IS NULL", "Lines whose eob_id leads to no claim header."
-    ),
-    "diagnosis_without_matching_eob": _no_rows(
-        "claim_diagnosis", "resource_id IS NULL", "Diagnoses whose eob_id leads to no claim header."
-    ),
+    "claim_line_without_matching_eob": _no_orphans("claim_line", "Lines whose eob_id leads to no claim header."),
+    "diagnosis_without_matching_eob": _no_orphans("claim_diagnosis", "Diagnoses whose eob_id leads to no header."),
     "negative_financial_values": _no_rows("claim_line_financial", "it.amount < 0", "Amounts below zero."),
     "unknown_adjudication_codes": _no_rows(
         "claim_line_financial",
@@ -86,10 +86,10 @@ _CHECKS = {
 
 
 def silver_checks(resources: DataFrame) -> DataFrame:
-    """One row per check, all from one pass: counted per resource id, which shows repeats, and then added."""
+    """One row per check, from one pass: counted per resource id, which shows repeats and orphans, then added."""
     counts = {table: _matches(table) for table in (*_RESOURCE_TABLES, *_NESTED_TABLES)}
     counts |= {name: check.failures for name, check in _CHECKS.items()}
-    per_id = resources.groupBy("resource_type", "resource_id").agg(*named(**counts))
+    per_id = resources.groupBy("resource_id").agg(*named(**counts))
     totals = per_id.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts}))
     return totals.selectExpr(
         rows(
