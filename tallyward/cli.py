@@ -9,14 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.plans import (
     bronze_store,
+    catalog,
     claim_review,
     claims_ingest,
     claims_reporting,
     extraction_manifest,
+    fhir_analytics,
     fhir_ingest,
     fhir_population,
     fhir_profile,
     fhir_reimbursement,
+    gold_rebuild,
     sql_reports,
 )
 from tallyward.session import build_session
@@ -31,6 +34,8 @@ _OPTIONS = {
     "reviews": {"help": "the auditors' verdicts, as Parquet"},
     "files": {"help": "a FHIR JSON file, a folder of JSON or NDJSON files, or a Parquet table of files"},
     "dictionary": {"help": "the dictionary of adjudication codes, as CSV or Parquet"},
+    "decisions": {"help": "the payer's decisions on FHIR claims, as CSV or Parquet"},
+    "silver": {"help": "the folder of Silver tables that a FHIR job wrote"},
     "reports": {"help": "status reports of an extraction, as Parquet"},
     "targets": {"help": "the roster of beneficiaries to fetch, as CSV or Parquet"},
     "landing": {"help": "the folder in which Parquet files arrive"},
@@ -38,12 +43,16 @@ _OPTIONS = {
     "run_id": {"help": "the name of this load; give it again to repeat a stopped one"},
     "source_system": {"help": "the sender of JSON files"},
     "table_format": {"choices": TABLE_FORMATS, "help": "the format of stored tables"},
+    "schema_prefix": {"help": "what the names of the catalog's schemas start with"},
     "high_cost_threshold": {"type": float, "help": "the percentile from which a claim is high-cost"},
     "files_per_batch": {"type": int, "help": "the most files in one batch"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
-    "multiline": {"action": argparse.BooleanOptionalAction, "help": "whether CSV cells may hold line breaks"},
+    "multiline": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether CSV cells may hold line breaks; without them, a large file is read by many tasks",
+    },
 }
-_BENCHMARKS = ("fee_schedule", "provider_services")
+_BENCHMARKS = ("fee_schedule", "provider_services", "multiline")
 _FHIR = ("files", "dictionary", "output")
 _LAYERS = ("table_format", "source_system")
 _BATCHING = ("files_per_batch", "interval")
@@ -56,9 +65,13 @@ _JOBS: dict[str, tuple[Callable[..., DataFrame | StreamingQuery], Sequence[str],
     "fhir-ingest": (fhir_ingest.run, _FHIR, _LAYERS),
     "fhir-gold": (fhir_reimbursement.run, _FHIR, (*_LAYERS, "high_cost_threshold")),
     "fhir-population": (fhir_population.run, _FHIR, (*_LAYERS, "high_cost_threshold")),
+    "fhir-analytics": (fhir_analytics.run, _FHIR, ("decisions", *_BENCHMARKS)),
+    "silver-check": (gold_rebuild.check, ("silver",), ("table_format",)),
+    "gold-rebuild": (gold_rebuild.run, ("silver", "output"), ("table_format", "high_cost_threshold")),
     "bronze-merge": (bronze_store.run, ("files", "output"), ("run_id", "source_system")),
     "extraction-resume": (extraction_manifest.run, ("reports", "targets", "output"), ()),
     "sql-reports": (sql_reports.run, ("claims", *_FHIR), _BENCHMARKS),
+    "catalog-publish": (catalog.run, ("claims", *_FHIR), (*_BENCHMARKS, *_LAYERS, "schema_prefix")),
     "stream-bronze": (bronze_ingest.start, ("landing", "output"), _BATCHING),
     "stream-trends": (monthly_trends.start, ("landing", "output"), _BATCHING),
 }

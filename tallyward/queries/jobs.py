@@ -2,16 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.operators.fhir import silver
 from tallyward.plans import (
+    catalog,
     claims_reporting,
+    fhir_analytics,
     fhir_ingest,
     fhir_population,
     fhir_profile,
     fhir_reimbursement,
+    gold_rebuild,
     sql_reports,
 )
-from tallyward.queries.locations import claim_locations, fhir_locations
-from tallyward.sources.scratch import new_folder
+from tallyward.plans.fhir_run import write_tables
+from tallyward.plans.inputs import curated_resources
+from tallyward.queries.locations import benchmark_locations, claim_locations, decisions_location, fhir_locations
+from tallyward.sources.scratch import new_folder, staging
+from tallyward.sources.sinks import Publisher
 
 
 def claims_reporting_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,3 +55,26 @@ def sql_report_suite(spark: SparkSession, data_dir: str, output: str | None = No
     """Register the SQL views and write the 22 standard reports; the result has the rows of each."""
     output = output or new_folder(spark, "sql-reports")
     return sql_reports.run(spark, output=output, **claim_locations(data_dir), **fhir_locations(data_dir))
+
+
+def catalog_publish_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Name claims, Bronze, Silver and Gold in the session's catalog; the result has the rows of each table."""
+    output = output or new_folder(spark, "catalog")
+    return catalog.run(spark, output=output, **claim_locations(data_dir), **fhir_locations(data_dir))
+
+
+def fhir_analytics_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the flat-claims reports on FHIR claims; the result has the rows and control total of each."""
+    inputs = {"decisions": decisions_location(data_dir), **fhir_locations(data_dir), **benchmark_locations(data_dir)}
+    return fhir_analytics.run(spark, output=output or new_folder(spark, "fhir-analytics"), **inputs)
+
+
+def gold_rebuild_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, high_cost_threshold: float = 0.90
+) -> DataFrame:
+    """Store Silver, then check it and rebuild Gold from it alone; the result counts rows, flags and failures."""
+    output = output or new_folder(spark, "gold-rebuild")
+    with staging(spark) as stage:
+        resources = stage(curated_resources(spark, **fhir_locations(data_dir)), "resource_type")
+        write_tables(spark, Publisher(output), silver.tables(resources))
+    return gold_rebuild.run(spark, f"{output}/silver", output, high_cost_threshold=high_cost_threshold)

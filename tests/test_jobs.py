@@ -4,14 +4,19 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyward import cli
-from tallyward.plans import claims_reporting, sql_reports
+from tallyward.operators.fhir import quality, silver, stored_silver
+from tallyward.operators.fhir.gold import Gold
+from tallyward.plans import catalog, claims_reporting, gold_rebuild, sql_reports
 from tallyward.queries import claims, definitions
+from tallyward.queries.silver import resources
+from tallyward.sources import tables
 from tallyward.sources.scratch import materialize
 from tests import samples
-from tests.comparing import assert_matches_sql, values
+from tests.comparing import assert_matches_sql, assert_same_frames, values
 from tests.samples import bundle, coverage, eob, item, patient
 
 
@@ -92,6 +97,88 @@ def test_the_population_job_counts_a_repeated_delivery_once(fhir_arguments, tmp_
     assert read_csv(tmp_path / "out/exports/gold_pmpm")[0]["pmpm_submitted"] == "30.0"
 
 
+def test_gold_is_rebuilt_from_silver_alone_and_an_orphan_line_is_found(spark, tmp_path):
+    claims_made = [eob(f"E{paid}", "CARRIER", item(PAID=paid)) for paid in (10, 20, 30, 40)]
+    stored = silver.tables(samples.resources(spark, *claims_made, eob("lost", "CARRIER", item(), item())))
+    stored["silver_claim_header"] = stored["silver_claim_header"].where("eob_id != 'lost'")
+    for name, table in stored.items():
+        table.write.orc(f"{tmp_path}/silver/{name.removeprefix('silver_')}")
+
+    checks = gold_rebuild.check(spark, f"{tmp_path}/silver", "orc").where("check_name LIKE '%matching_eob'")
+    failures = values(checks, "table_name", "record_count", "failure_count")
+    assert failures == {"claim_line": (6, 2), "claim_diagnosis": (0, 0)}
+    arguments = ["--silver", f"{tmp_path}/silver", "--output", f"{tmp_path}/out", "--table-format", "orc"]
+    for threshold, flagged in [("0.95", {"E40"}), ("0.75", {"E30", "E40"})]:
+        cli.main(["gold-rebuild", *arguments, "--high-cost-threshold", threshold])
+        high_cost = spark.read.orc(f"{tmp_path}/out/gold/high_cost_claims").where("high_cost_flag")
+        assert {row.eob_id for row in high_cost.collect()} == flagged
+
+
+def test_flat_silver_holds_everything_that_gold_and_the_checks_need(spark, awkward_dir):
+    original = materialize(resources(spark, awkward_dir, *silver.CLAIM_PARTS))
+    renested = materialize(stored_silver.nest(silver.tables(original)))
+    wanted, found = (Gold(rows, store=lambda _, table: materialize(table)).tables() for rows in (original, renested))
+    for name, table in wanted.items():
+        assert_same_frames(found[name], table)
+    assert_same_frames(quality.silver_checks(renested), quality.silver_checks(original))
+
+
+def test_published_tables_are_known_by_name_in_another_session(spark, feed, fhir_arguments, tmp_path):
+    spark.sql("CREATE SCHEMA test_gold")
+    spark.range(3).write.saveAsTable("test_gold.someone_elses")
+    for _ in range(2):
+        cli.main(["catalog-publish", "--claims", feed, *fhir_arguments, "--schema-prefix", "test_"])
+
+    other = spark.newSession()
+    layers = {layer: len(other.sql(f"SHOW TABLES IN test_{layer}").collect()) for layer in ("bronze", "silver", "gold")}
+    assert layers == {"bronze": 2, "silver": 8, "gold": 13}
+    assert other.table("test_gold.someone_elses").count() == 3
+    patients = other.sql("SELECT * FROM test_bronze.fhir_resources WHERE resource_kind = 'Patient'")
+    provenance = values(patients, "original_resource_id", "source_type", "acquisition_batch = ingestion_run_id")
+    assert provenance == {"B1": (None, True)}
+    january = other.sql("SELECT * FROM test_silver.claim_line WHERE service_month = DATE '2025-01-01'")
+    assert values(january, "eob_id", "submitted_amount") == {"E1": 30}
+    for pruned in (patients, january):
+        assert "PartitionFilters: [isnotnull(" in pruned._jdf.queryExecution().executedPlan().toString()
+    reports = {name: other.sql(text) for name, text in catalog.report_texts("test_").items()}
+    assert len(reports) == 22
+    assert values(reports["gold_high_cost_claims"], "eob_id", "cost_basis_amount") == {"E1": 20}
+    assert reports["monthly_trends"].first().total_paid == 160
+
+
+@pytest.mark.parametrize("job", ["claims-report", "claims-review", "sql-reports"])
+def test_every_job_can_read_one_csv_feed_in_several_tasks(spark, fhir_arguments, tmp_path, monkeypatch, configure, job):
+    months = [{"service_date": f"2025-{1 + n % 12:02d}-01", "provider_id": f"P{n % 7 * n % 5}"} for n in range(60)]
+    reviews = [{"review_id": n, "claim_id": f"C{n}", "outcome": ("cleared", "confirmed")[n % 2]} for n in range(60)]
+    samples.write_table(tmp_path / "reviews.parquet", "claim_reviews", reviews)
+    arguments = {"claims-review": ["--reviews", f"{tmp_path}/reviews.parquet"], "sql-reports": fhir_arguments[:4]}
+    read_whole, tasks = tables.read_csv, []
+
+    def read_and_count(*location, **options):
+        frame = read_whole(*location, **options)
+        tasks.append(frame.rdd.getNumPartitions())
+        return frame
+
+    monkeypatch.setattr(tables, "read_csv", read_and_count)
+    configure({"spark.sql.files.openCostInBytes": "2000"})
+    feed = write_csv(tmp_path / "feed.csv", samples.feed_rows(*({"diagnosis_code": "I10"} | m for m in months)))
+    cli.main([job, "--claims", feed, "--output", f"{tmp_path}/out", "--no-multiline", *arguments.get(job, [])])
+    assert tasks[0] > 2
+    if job == "claims-review":
+        assert spark.read.parquet(f"{tmp_path}/out/scores").count() == 60
+        return
+
+    def published(name: str) -> list[dict]:
+        if job == "claims-report":
+            return read_csv(tmp_path / "out/tables" / name)
+        return pq.read_table(sorted((tmp_path / "out/reports" / name).glob("part-*"))).to_pylist()
+
+    trends = [(str(row["service_month"]), float(row["total_paid"])) for row in published("monthly_trends")]
+    assert trends == [(f"2025-{month:02d}-01", 400) for month in range(1, 13)]
+    paid = [float(row["total_paid"]) for row in published("provider_kpis")]
+    assert paid == sorted(paid, reverse=True)
+
+
 @pytest.fixture(scope="module")
 def benchmarked(spark, awkward_dir):
     return materialize(claims.claims_benchmarked(spark, awkward_dir))
