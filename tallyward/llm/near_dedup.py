@@ -186,7 +186,9 @@ def _label(nodes: DataFrame, shingles: DataFrame, hashing: MinHashing, stage: St
 def _confirmed(pairs: DataFrame, shingles: DataFrame, hashing: MinHashing) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
     pairs = broadcast_if_small(pairs)
-    others = shingles.toDF("other", "other_shingles").join(pairs.select("other"), "other", "left_semi")
+    wanted = broadcast_if_small(pairs.select("other").distinct())
+    # Stored, this side is shuffled afresh, which lets adaptive execution split the pairs of a huge family.
+    others = materialize(shingles.toDF("other", "other_shingles").join(wanted, "other", "left_semi"))
     both = shingles.join(pairs, "node").join(others, "other")
     sizes = named(
         common="size(array_intersect(shingles, other_shingles))", own="size(shingles)", theirs="size(other_shingles)"
