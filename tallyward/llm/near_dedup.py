@@ -8,9 +8,11 @@ Documents that share a bucket are candidates, and links are confirmed on their f
 is that of confirming every candidate pair, but a bucket is never expanded into its pairs:
 
 1. Equal shingle sets become one node.
-2. Each node is compared with the most central node of its buckets, which gathers a family of copies at once.
+2. Each node is compared with its *hub*, the most central node of its buckets. That gathers a family of copies
+   in one step.
 3. Where a bucket still holds several components, a node can link to another component only through shingles
-   that occur outside its own. The pairs that this bound leaves possible are compared as well.
+   that occur outside its own. If it has enough of those, it is compared with the nodes around the hubs that it
+   meets there, in tiles of bounded size that give back only the links which join components.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.expressions import named
 from tallyward.llm.components import connected_components
 from tallyward.llm.frames import keyed_rows, keyed_texts, numbered, repeated_values
-from tallyward.llm.hashing import hash_words, mix, salted, small_batches
+from tallyward.llm.hashing import hash_words, mix, prefix_sums, salted, small_batches
 from tallyward.operators.relational import broadcast_if_small, first_per_key
 from tallyward.sources.scratch import Stage, materialize, staging
 
@@ -38,12 +40,14 @@ _BY_ID = ["doc_id NULLS LAST", "row_key"]
 class MinHashing:
     """Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at
     least ``percent``. Candidates must agree in two of ``halves`` signatures of ``hashes_per_half`` hashes.
+    ``tile_shingles`` bounds the memory of a comparison and has no effect on the result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     halves: int = 24
     hashes_per_half: int = 4
+    tile_shingles: int = 250_000
 
     def miss_probability(self, similarity: float) -> float:
         """The chance that two documents of this similarity share no bucket."""
@@ -166,18 +170,19 @@ def _shingle_table(texts: DataFrame, nodes: DataFrame, hashing: MinHashing) -> D
 
 
 def _label(nodes: DataFrame, shingles: DataFrame, hashing: MinHashing, stage: Stage) -> DataFrame:
-    """The nodes with the ``label`` of their component."""
+    """The nodes that share a bucket, with their ``hub`` and the ``label`` of their component."""
+    members = _buckets(nodes, "node")
+    hubs = members.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)")).where("size > 1").drop("size")
+    spokes = stage(members.join(broadcast_if_small(hubs), "bucket").groupBy("node").agg(*named(hub="min(hub)")))
 
     def labelled_by(roots: DataFrame) -> DataFrame:
-        return stage(nodes.join(roots, "node", "left").select(*nodes.columns, *named(label="coalesce(root, node)")))
+        rooted = nodes.join(spokes, "node").join(roots, "node", "left")
+        return stage(rooted.select(*nodes.columns, "hub", *named(label="coalesce(root, node)")))
 
-    members = _buckets(nodes, "node")
-    hubs = members.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)")).where("size > 1").drop("size")
-    spokes = members.join(broadcast_if_small(hubs), "bucket").groupBy("node").agg(*named(other="min(hub)"))
-    roots = connected_components(_confirmed(spokes.where("other < node"), shingles, hashing))
+    roots = connected_components(_confirmed(spokes.where("hub < node").toDF("node", "other"), shingles, hashing))
     labelled = labelled_by(roots)
-
-    bridges = materialize(_confirmed(_possible_bridges(labelled, shingles, hashing, stage), shingles, hashing))
+    hopeful = stage(_hopeful(labelled, shingles, hashing))
+    bridges = materialize(_bridges(stage(_seats(hopeful, hashing)), shingles, hashing))
     if bridges.isEmpty():
         return labelled
     return labelled_by(connected_components(bridges.unionByName(roots.withColumnRenamed("root", "other"))))
@@ -197,28 +202,75 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, hashing: MinHashing) -> Da
     return similar.select("node", "other")
 
 
-def _possible_bridges(labelled: DataFrame, shingles: DataFrame, hashing: MinHashing, stage: Stage) -> DataFrame:
-    """The candidate pairs that could still join two components.
+def _hopeful(labelled: DataFrame, shingles: DataFrame, hashing: MinHashing) -> DataFrame:
+    """The nodes that could still link to another component, with their ``reach``.
 
-    A node's ``reach`` counts its shingles that another component has too, and so bounds what it can have in
-    common with any node there. That rules out, without pairing them, documents that merely share a passage.
-    Nodes meet whole components first, so that no pair within a component is even looked at.
+    A node's reach counts its shingles that another component has too, and so bounds what it can have in common
+    with any node there. That rules out, without pairing them, documents that merely share a passage.
     """
-    members = _buckets(labelled, "node", "label")
-    mixed = members.groupBy("bucket").agg(*named(mixed="min(label) < max(label)")).where("mixed").select("bucket")
-    undecided = members.join(broadcast_if_small(mixed), "bucket", "left_semi").select("node", "label").distinct()
+
+    def in_several_components(frame: DataFrame, column: str) -> DataFrame:
+        spans = frame.groupBy(column).agg(*named(mixed="min(label) < max(label)"))
+        return frame.join(broadcast_if_small(spans.where("mixed").select(column)), column, "left_semi")
+
+    undecided = in_several_components(_buckets(labelled, "node", "label"), "bucket").select("node", "label").distinct()
     held = shingles.join(broadcast_if_small(undecided), "node")
-    held = held.select("node", "label", F.explode("shingles").alias("shingle"))
-    crossing = held.groupBy("shingle").agg(*named(mixed="min(label) < max(label)")).where("mixed").select("shingle")
-    reaches = held.join(broadcast_if_small(crossing), "shingle").groupBy("node").agg(*named(reach="count(*)"))
-    hopeful = stage(labelled.join(reaches, "node").where(hashing.similar("reach", "n_shingles", "reach")))
-
-    ours = _buckets(hopeful, "node", "label", "n_shingles", "reach")
-    theirs = ours.toDF("other", "other_label", "other_shingles", "other_reach", "bucket")
-    parties = theirs.groupBy("bucket", "other_label").agg(
-        *named(other_shingles="min(other_shingles)", other_reach="max(other_reach)")
+    crossing = in_several_components(held.select("node", "label", F.explode("shingles").alias("shingle")), "shingle")
+    reaches = crossing.groupBy("node").agg(*named(reach="count(*)"))
+    return labelled.join(reaches, "node").where(hashing.similar("reach", "n_shingles", "reach"))
+
+
+def _seats(hopeful: DataFrame, hashing: MinHashing) -> DataFrame:
+    """Each node at its own ``hub``, and as ``visitor`` at every hub that has a possible partner in its buckets."""
+    members = _buckets(hopeful, "node", "label", "n_shingles", "reach", "hub")
+    parties = members.groupBy("bucket", "hub").agg(
+        *named(first_label="min(label)", least_shingles="min(n_shingles)", most_reach="max(reach)")
     )
-    possible = hashing.similar("least(reach, other_reach)", "n_shingles", "other_shingles")
-    met = ours.join(broadcast_if_small(parties), "bucket").where(f"other_label < label AND {possible}")
-    pairs = met.drop("other_shingles", "other_reach").join(theirs, ["bucket", "other_label"]).where(possible)
-    return pairs.select("node", "other").distinct()
+    possible = hashing.similar("least(reach, most_reach)", "n_shingles", "least_shingles")
+    met = members.drop("hub").join(broadcast_if_small(parties), "bucket").where(f"first_label < label AND {possible}")
+    seat = ["hub", "node", "label", "n_shingles"]
+    visitors = met.select(*seat, *named(visitor="true")).distinct()
+    return hopeful.select(*seat, *named(visitor="false")).unionByName(visitors)
+
+
+def _bridges(seats: DataFrame, shingles: DataFrame, hashing: MinHashing) -> DataFrame:
+    """Links between the labels ``node`` and ``other``, from comparing each hub's visitors with its own nodes.
+
+    Both sides are cut into blocks of about ``tile_shingles``, and a task takes one block of each at a time.
+    """
+    blocks = {
+        name: f"ceil(sum(if({side}, n_shingles, 0)) / {hashing.tile_shingles:d})"
+        for name, side in (("rows", "visitor"), ("columns", "NOT visitor"))
+    }
+    grids = broadcast_if_small(seats.groupBy("hub").agg(*named(**blocks)).where("rows > 0"))
+    own_row = "transform(sequence(0, columns - 1), column -> pmod(xxhash64(node), rows) * columns + column)"
+    own_column = "transform(sequence(0, rows - 1), row -> row * columns + pmod(xxhash64(node), columns))"
+    placed = seats.join(grids, "hub").select(*seats.columns, *named(tiles=f"if(visitor, {own_row}, {own_column})"))
+    tiles = shingles.join(broadcast_if_small(placed), "node").select(
+        "hub", F.explode("tiles").alias("tile"), "label", "visitor", "shingles"
+    )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        links = np.array(list(_joining_links(tile.sort_by("visitor"), hashing.percent)), np.int64).reshape(-1, 2)
+        return pa.table({"node": links[:, 0], "other": links[:, 1]})
+
+    return tiles.groupBy("hub", "tile").applyInArrow(compare, "node long, other long")
+
+
+def _joining_links(tile: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
+    """A link for each merge of two labels in a tile whose hosts come before its visitors."""
+    sets, labels = tile["shingles"].combine_chunks(), tile["label"].to_numpy().copy()
+    sizes, hosts = sets.value_lengths().to_numpy().astype(np.int64), tile["visitor"].to_pylist().count(False)
+    bounds, coded = prefix_sums(sizes), sets.flatten().dictionary_encode()
+    codes, is_visiting = coded.indices.to_numpy().astype(np.intp), np.zeros(len(coded.dictionary), bool)
+    for visitor in range(hosts, len(labels)):
+        if (labels[:hosts] == labels[visitor]).all():
+            continue
+        own = codes[bounds[visitor] : bounds[visitor + 1]]
+        is_visiting[own] = True
+        common = np.add.reduceat(is_visiting[codes[: bounds[hosts]]], bounds[:hosts], dtype=np.int64)
+        is_visiting[own] = False
+        linked = 100 * common >= percent * (sizes[:hosts] + sizes[visitor] - common)
+        lowest, *merged = np.union1d(labels[:hosts][linked], labels[visitor])
+        labels[np.isin(labels, merged)] = lowest
+        yield from ((label, lowest) for label in merged)
