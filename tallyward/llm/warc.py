@@ -75,7 +75,9 @@ def write_archives(
     filesystem, path = resolve(spark, folder)
     filesystem.mkdirs(path)
 
-    payloads = named(page_id="bigint(page_id)", url="string(url)", payload="binary(coalesce(string(html), ''))")
+    payloads = named(
+        page_id="bigint(page_id)", url="make_valid_utf8(string(url))", payload="binary(coalesce(string(html), ''))"
+    )
     digested = computed(pages.select(*payloads), digest="unhex(sha2(payload, 256))")
     copies = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     originals = copies.agg(*named(first="min(struct(page_id IS NULL, page_id, url))", pages="count(*)"))
@@ -128,7 +130,7 @@ def page_index(records: DataFrame) -> DataFrame:
 def _reachable(starts: DataFrame, hops: DataFrame, longest_chain: int) -> DataFrame:
     """Every ``file`` and ``offset`` that hops from ``offset`` to ``target`` reach from the starts.
 
-    Each round doubles both the part of the chain that is known and the length of a hop.
+    Each step doubles both the part of the chain that is known and the length of a hop.
     """
     reached = starts
     for _ in range(max(longest_chain - 1, 0).bit_length()):
