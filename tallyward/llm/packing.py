@@ -37,6 +37,7 @@ from tallyward.llm.tokenizing import TOKEN_ID, Encoder
 _COUNTS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_id")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("ids", pa.binary())])
 _IDS_PER_TASK = 2**32
+_BYTES_PER_ENCODING = 4 * 1024 * 1024
 _LENGTH = attrgetter("length")
 
 
@@ -158,7 +159,7 @@ def _pools(
     """The ids and tokens of a task's documents, a pool at a time."""
     end = np.array(packing.end_id, TOKEN_ID).tobytes()
     doc_ids, tokens, filled = [], [], 0
-    for batch in small_batches(batches, 2 * 1024 * 1024):
+    for batch in small_batches(batches, _BYTES_PER_ENCODING):
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             doc_ids.append(doc_id)
             tokens.append(ids + end)

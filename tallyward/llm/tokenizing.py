@@ -1,6 +1,9 @@
 """Token ids for batches of texts, with each distinct word encoded once."""
 
+import codecs
 import json
+import re
+import struct
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,8 +14,11 @@ from tallyward.llm.hashing import prefix_sums
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2048
+_REMEMBERED_WORDS = 690_000
+# A byte-level vocabulary writes printable Latin-1 bytes as themselves, and the others from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(chr(256 + _HIDDEN_BYTES.index(b)) if b in _HIDDEN_BYTES else chr(b) for b in range(256))
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
@@ -20,6 +26,28 @@ _OTHER_ASCII = bytes(byte < 128 and not letter for byte, letter in enumerate(_LE
 _NO_SPACE = bytes(byte > 32 and byte not in _WIDE_SPACE_LEADS for byte in range(256))
 
 
+def _as_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _WordIds(dict[bytes, bytes]):
+    """The ids of recent words under a byte-level tokenizer. A word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if _LATIN_WORD.fullmatch(text := word.decode()):
+            # The tokenizer would not split this word any further, so its model can take it directly.
+            ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)[0])]
+        else:
+            ids = self._encode(text, add_special_tokens=False).ids
+        return self.setdefault(word, _as_bytes(ids))
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, as bytes of ``TOKEN_ID``.
 
@@ -41,7 +69,7 @@ class Encoder:
             and not splitter.get("add_prefix_space")
         )
         self._special = [token["content"].encode() for token in settings.get("added_tokens") or ()]
-        self._known: dict[bytes, bytes] = {}
+        self._word_ids = _WordIds(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each of the non-null texts."""
@@ -51,7 +79,7 @@ class Encoder:
         return [next(by_words) if is_plain else self._encode_whole(text) for text, is_plain in zip(encoded, plain)]
 
     def _encode_whole(self, text: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, TOKEN_ID).tobytes()
+        return _as_bytes(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def _encode_by_words(self, texts: Sequence[bytes]) -> list[bytes]:
         data = b"".join(texts)
@@ -59,23 +87,12 @@ class Encoder:
         cuts = _safe_cuts(data, text_bounds)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        ids = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(list(map(self._word_ids.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
         _, offsets, joined = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)].tolist()
         return [joined[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:])]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            found = self._tokenizer.encode([w.decode() for w in some], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, TOKEN_ID).tobytes()
-            bounds = (np.searchsorted(found.word_ids, np.arange(len(some) + 1)) * TOKEN_ID.itemsize).tolist()
-            self._known.update((word, ids[begin:end]) for word, begin, end in zip(some, bounds, bounds[1:]))
-        return list(map(self._known.__getitem__, words))
-
 
 def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """The ends of the texts, the spaces that lead a word, and the places where ASCII letters give way."""
