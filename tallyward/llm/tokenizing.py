@@ -40,7 +40,7 @@ class _WordIds(dict[bytes, bytes]):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        if _LATIN_WORD.fullmatch(text := word.decode()):
+        if _LATIN_WORD.fullmatch(text := word.decode(errors="replace")):
             # The tokenizer would not split this word any further, so its model can take it directly.
             ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)[0])]
         else:
@@ -53,7 +53,8 @@ class Encoder:
 
     A plain byte-level tokenizer never merges across the start of a word or the end of its letters. Texts are
     cut there, and the ids of the parts are remembered, which is several times faster than encoding each
-    occurrence. Other tokenizers, and texts that spell out a special token, are encoded whole.
+    occurrence. Other tokenizers, and texts that spell out a special token, are encoded whole. Bytes that are
+    not UTF-8 count as the replacement character.
     """
 
     def __init__(self, definition: str) -> None:
@@ -79,7 +80,7 @@ class Encoder:
         return [next(by_words) if is_plain else self._encode_whole(text) for text, is_plain in zip(encoded, plain)]
 
     def _encode_whole(self, text: bytes) -> bytes:
-        return _as_bytes(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        return _as_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     def _encode_by_words(self, texts: Sequence[bytes]) -> list[bytes]:
         data = b"".join(texts)

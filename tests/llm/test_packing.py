@@ -129,5 +129,10 @@ def test_sequences_are_assembled_and_padded(spark, tokenizer):
     assert sequence.piece_lengths == [4, 1]
 
 
+def test_bytes_that_are_not_utf8_are_packed_as_the_replacement_character(spark, tokenizer):
+    (piece,) = pack(spark.sql("SELECT 1 AS doc_id, string(X'6F6B20FF') AS text")).collect()
+    assert unpacked(piece.ids) == [*ids_of(tokenizer, "ok \ufffd"), 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert pack(documents(spark, [])).collect() == []
