@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 A document gets a few short MinHash signatures, its *halves*, and every pair of halves is the key of one hash
-table (Andoni and Indyk, E2LSH). So 24 halves of 4 hashes make 276 tables with keys of 8 hashes, for which
-plain banding would compute 2,208 hashes instead of 96.
+table (Andoni and Indyk, E2LSH). So 32 halves of 4 hashes make 496 tables with keys of 8 hashes, for which
+plain banding would compute 3,968 hashes instead of 128.
 
 Documents that share a bucket are candidates, and links are confirmed on their full shingle sets. The result
 is that of confirming every candidate pair, but a bucket is never expanded into its pairs:
@@ -45,7 +45,7 @@ class MinHashing:
 
     shingle_words: int = 5
     percent: int = 80
-    halves: int = 24
+    halves: int = 32
     hashes_per_half: int = 4
     tile_shingles: int = 250_000
 

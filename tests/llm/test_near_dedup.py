@@ -60,8 +60,8 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 
 def test_pairs_at_the_threshold_are_almost_never_missed():
-    assert MinHashing().miss_probability(0.8) < 1e-4
-    assert MinHashing().miss_probability(0.3) > 0.98
+    assert MinHashing().miss_probability(0.8) < 2e-6
+    assert MinHashing().miss_probability(0.3) == pytest.approx(0.972, abs=0.001)
 
 
 def test_odd_rows_each_get_a_verdict(spark):
