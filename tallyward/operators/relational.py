@@ -13,6 +13,8 @@ from tallyward.sources.scratch import materialize_measured
 BROADCAST_BYTES_SETTING = "spark.tallyward.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+# What a row costs in the hash table of a broadcast, beyond its fields.
+_BYTES_PER_ROW = 48
 
 
 def window(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
@@ -60,7 +62,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     plain shuffles on both sides, the form in which adaptive execution splits the partitions of hot keys.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    stored = materialize_measured(table, " + ".join(map(_field_bytes, table.schema)))
+    stored = materialize_measured(table, " + ".join([str(_BYTES_PER_ROW), *map(_field_bytes, table.schema)]))
     return stored.frame.hint("broadcast" if stored.size <= limit else "merge")
 
 
