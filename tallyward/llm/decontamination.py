@@ -1,9 +1,9 @@
 """Finding benchmark items inside training documents, with SQL functions only.
 
-A *window* is a run of a document's words as long as some item. Windows and items get a 64-bit SimHash of
-their weighted shingles. A multi-index of the items' fingerprints (Norouzi et al., "Fast Search in Hamming
-Space with Multi-Index Hashing", 2012) returns every item within the radius of a window, and their exact
-weighted Jaccard similarity decides.
+A *window* is a run of a document's words as long as some item, or all of a shorter document. Windows and items
+get a 64-bit SimHash of their weighted shingles. A multi-index of the items' fingerprints (Norouzi et al., "Fast
+Search in Hamming Space with Multi-Index Hashing", 2012) returns every item within the radius of a window, and
+their exact weighted Jaccard similarity decides.
 
 Windows start at every word. One whose shingles are mostly foreign to the whole benchmark could not pass the
 verification whatever its fingerprint, so none is computed for it. That leaves one hash lookup per word for
@@ -182,7 +182,7 @@ def _windows(texts: DataFrame, item_shingles: DataFrame, items: DataFrame, searc
 
     suspects = first_per_key(keyed.join(broadcast_if_small(wanted), "text_key"), ["text_key", "width"], ["width"])
     shingled = computed(computed(suspects, words=_WORDS), shingles=_shingles("width"))
-    inside = "filter(starts, w -> w.start + w.size <= size(words))"
+    inside = "filter(starts, w -> w.start = 0 OR w.start + w.size <= size(words))"
     cut = record(size="w.size", start="w.start", own="array_distinct(slice(shingles, w.start + 1, w.size - width + 1))")
     windows = shingled.selectExpr("text_key", f"inline(transform({inside}, w -> {cut}))")
     return windows.select(*_WINDOW, F.explode("own").alias("shingle"))

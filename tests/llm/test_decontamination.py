@@ -32,7 +32,7 @@ def best_similarities(text: str) -> dict[int, float]:
     words, *items = (re.findall(r"[^\W_]+", content.lower()) for content in (text, *ITEMS))
     holders, best = Counter(shingle for item in items for shingle in shingles(item)), {}
     for item_id, item in enumerate(items):
-        windows = (shingles(words[start : start + len(item)]) for start in range(len(words) - len(item) + 1))
+        windows = (shingles(words[start : start + len(item)]) for start in range(max(len(words) - len(item), 0) + 1))
         best[item_id] = max((weight(w & shingles(item)) / weight(w | shingles(item)) for w in windows), default=0)
     return best
 
@@ -47,7 +47,8 @@ def test_leaks_are_those_of_comparing_every_window_with_every_item(spark):
         f"{INSTRUCTION} {prose(2, 12)}",
         "",
     ]
-    texts = [*(f"{prose(n, 7 * n)} {passage} {prose(-n - 50, 30)}" for n, passage in enumerate(passages)), ITEMS[0]]
+    texts = [f"{prose(n, 7 * n)} {passage} {prose(-n - 50, 30)}" for n, passage in enumerate(passages)]
+    texts += [ITEMS[0], ITEMS[1].rsplit(" ", 2)[0]]
     found = values(find_leaks(documents(spark, texts), benchmark(spark)), "doc_id", "leaks")
     for doc_id, text in enumerate(texts):
         wanted = {item_id: similarity for item_id, similarity in best_similarities(text).items() if similarity >= 0.8}
