@@ -85,7 +85,7 @@ def _verdicts(documents: DataFrame, hashing: MinHashing) -> DataFrame:
     schema = "row_key string, doc_id long, n_shingles long, set_key binary, halves array<long>"
     with staging(documents.sparkSession) as stage:
         signed = stage(texts.mapInArrow(partial(_sign, hashing), schema))
-        sets = stage(first_per_key(signed, ["set_key"], _BY_ID))
+        sets = stage(first_per_key(signed, ["set_key"], _BY_ID).withColumn("set_id", F.monotonically_increasing_id()))
         nodes = stage(numbered(stage(_sharing(sets)), "node", [F.desc("centrality"), "row_key"]))
         labelled = _label(nodes, stage(_shingle_table(texts, nodes, hashing)), hashing, stage)
 
@@ -141,13 +141,17 @@ def _sharing(sets: DataFrame) -> DataFrame:
     A key made from any other half would be alone in its bucket. ``centrality`` counts the sets that agree
     in each half, so it is largest for the original that a family of copies was made from.
     """
-    described = ["row_key", "doc_id", "n_shingles", "set_key"]
-    halves = sets.where("n_shingles > 0").select(*described, F.explode("halves").alias("half"))
-    shared = halves.join(broadcast_if_small(repeated_values(halves, "half")), "half")
-    gathered = shared.groupBy(*described).agg(
+    halves = sets.where("n_shingles > 0").select("set_id", F.explode("halves").alias("half"))
+    shared = halves.join(_shuffled(repeated_values(halves, "half")), "half")
+    gathered = shared.groupBy("set_id").agg(
         *named(halves="sort_array(collect_list(half))", centrality="sum(occurrences)")
     )
-    return gathered.where("size(halves) > 1")
+    return sets.drop("halves").join(gathered.where("size(halves) > 1"), "set_id")
+
+
+def _shuffled(lookup: DataFrame) -> DataFrame:
+    """A lookup that grows with the corpus. It is stored, so that adaptive execution can split its hot keys."""
+    return materialize(lookup).hint("merge")
 
 
 def _buckets(nodes: DataFrame, *columns: str) -> DataFrame:
@@ -173,7 +177,7 @@ def _label(nodes: DataFrame, shingles: DataFrame, hashing: MinHashing, stage: St
     """The nodes that share a bucket, with their ``hub`` and the ``label`` of their component."""
     members = _buckets(nodes, "node")
     hubs = members.groupBy("bucket").agg(*named(hub="min(node)", size="count(*)")).where("size > 1").drop("size")
-    spokes = stage(members.join(broadcast_if_small(hubs), "bucket").groupBy("node").agg(*named(hub="min(hub)")))
+    spokes = stage(members.join(_shuffled(hubs), "bucket").groupBy("node").agg(*named(hub="min(hub)")))
 
     def labelled_by(roots: DataFrame) -> DataFrame:
         rooted = nodes.join(spokes, "node").join(roots, "node", "left")
@@ -211,7 +215,7 @@ def _hopeful(labelled: DataFrame, shingles: DataFrame, hashing: MinHashing) -> D
 
     def in_several_components(frame: DataFrame, column: str) -> DataFrame:
         spans = frame.groupBy(column).agg(*named(mixed="min(label) < max(label)"))
-        return frame.join(broadcast_if_small(spans.where("mixed").select(column)), column, "left_semi")
+        return frame.join(_shuffled(spans.where("mixed").select(column)), column, "left_semi")
 
     undecided = in_several_components(_buckets(labelled, "node", "label"), "bucket").select("node", "label").distinct()
     held = shingles.join(broadcast_if_small(undecided), "node")
