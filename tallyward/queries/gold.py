@@ -9,15 +9,15 @@ from tallyward.operators.fhir.population import HIGH_COST_THRESHOLD
 from tallyward.plans.fhir_population import write_population_metrics
 from tallyward.plans.inputs import staged_layers
 from tallyward.queries.locations import fhir_locations
-from tallyward.queries.silver import resources, silver_claim_line_financial, unpriced_resources
+from tallyward.queries.silver import from_stored, resources, silver_claim_line_financial, unpriced_resources
 from tallyward.session import concurrently
 from tallyward.sources.scratch import materialize, new_folder
 from tallyward.sources.sinks import Publisher
 
 
-def _stored(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
-    """The resources with the given parts of each claim, parsed once for a query that reads them repeatedly."""
-    return materialize(resources(spark, data_dir, *parts))
+def _gold_table(spark: SparkSession, data_dir: str, name: str, *parts: str) -> DataFrame:
+    """A Gold table that takes several passes over the given parts of the claims."""
+    return from_stored(resources(spark, data_dir, *parts), lambda stored: Gold(stored).table(name))
 
 
 def gold_claim_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def gold_claim_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_financial_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts of every adjudication code per claim type."""
-    return Gold(_stored(spark, data_dir, "financials")).table("gold_financial_components")
+    return _gold_table(spark, data_dir, "gold_financial_components", "financials")
 
 
 def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def gold_member_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_pmpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of payment per covered member per month, by claim type."""
-    return Gold(_stored(spark, data_dir, "lines")).table("gold_pmpm")
+    return _gold_table(spark, data_dir, "gold_pmpm", "lines")
 
 
 def pmpm_opening_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,12 @@ def pmpm_opening_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_demographic_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim type's cost per covered month, by the patients' age band, gender and state."""
-    return demographic_costs(_stored(spark, data_dir, "lines"))
+    return from_stored(resources(spark, data_dir, "lines"), demographic_costs)
 
 
 def gold_spending_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients by spending, and how much of the total the costliest account for."""
-    return Gold(_stored(spark, data_dir, "lines", "providers")).table("gold_spending_concentration")
+    return _gold_table(spark, data_dir, "gold_spending_concentration", "lines", "providers")
 
 
 def gold_provider_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def gold_provider_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete the claims of each type are."""
-    return quality.completeness(_stored(spark, data_dir, "lines", "financials", "providers"))
+    return _gold_table(spark, data_dir, "gold_quality_summary", "lines", "financials", "providers")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,30 +117,36 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Spending, concentration, utilization and high-cost claims in one row, also written as JSON."""
-    stored = _stored(spark, data_dir, "lines", "providers")
-    costs = population.claim_costs(stored)
-    inputs = {
-        "concentration": lambda: population.with_spending_shares(population.patient_spending(costs)),
-        "utilization": lambda: materialize(reimbursement.patient_utilization(stored)),
-        "member_months": lambda: membership.member_months(stored),
-        "high_cost": lambda: population.high_cost_claims(costs),
-    }
-    metrics = findings.population_metrics(**concurrently(spark, inputs))
+
+    def measure(stored: DataFrame) -> DataFrame:
+        costs = population.claim_costs(stored)
+        inputs = {
+            "concentration": lambda: population.with_spending_shares(population.patient_spending(costs)),
+            "utilization": lambda: materialize(reimbursement.patient_utilization(stored)),
+            "member_months": lambda: membership.member_months(stored),
+            "high_cost": lambda: population.high_cost_claims(costs),
+        }
+        return findings.population_metrics(**concurrently(spark, inputs))
+
+    metrics = from_stored(resources(spark, data_dir, "lines", "providers"), measure)
     return write_population_metrics(Publisher(output or new_folder(spark, "population-metrics")), metrics)
 
 
 def population_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of patient spending, claims per patient and claims per provider."""
-    stored = _stored(spark, data_dir, "lines", "providers")
-    return findings.population_histograms(
-        population.patient_spending(population.claim_costs(stored)),
-        reimbursement.patient_utilization(stored),
-        population.provider_activity(stored),
-    )
+
+    def histograms(stored: DataFrame) -> DataFrame:
+        return findings.population_histograms(
+            population.patient_spending(population.claim_costs(stored)),
+            reimbursement.patient_utilization(stored),
+            population.provider_activity(stored),
+        )
+
+    return from_stored(resources(spark, data_dir, "lines", "providers"), histograms)
 
 
 def claim_type_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim types compared by high-cost claims, typical PMPM and completeness."""
     needed = ["gold_claim_type_summary", "gold_high_cost_claims", "gold_pmpm", "gold_quality_summary"]
-    gold = Gold(_stored(spark, data_dir, "lines", "financials", "providers"))
-    return findings.claim_type_findings(*gold.tables(needed).values())
+    typed = resources(spark, data_dir, "lines", "financials", "providers")
+    return from_stored(typed, lambda stored: findings.claim_type_findings(*Gold(stored).tables(needed).values()))

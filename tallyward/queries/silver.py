@@ -1,5 +1,8 @@
 """The de-duplicated Silver tables, their checks and their manifests."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.claims.summaries import monthly_trends
@@ -7,7 +10,7 @@ from tallyward.operators.fhir import claims_fact, outcomes, quality, silver
 from tallyward.plans.fhir_population import write_beneficiary_manifest, write_dataset_manifest
 from tallyward.plans.inputs import curated_resources, staged_layers
 from tallyward.queries.locations import decisions_location, fhir_locations
-from tallyward.sources.scratch import materialize, new_folder
+from tallyward.sources.scratch import materialize, new_folder, staging
 from tallyward.sources.sinks import Publisher
 from tallyward.sources.tables import read_optional
 
@@ -22,6 +25,12 @@ def unpriced_resources(spark: SparkSession, data_dir: str, *parts: str) -> DataF
     return curated_resources(spark, fhir_locations(data_dir)["files"], parts=parts)
 
 
+def from_stored(typed: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A report that reads resources several times. Each read takes only its own type and columns."""
+    with staging(typed.sparkSession) as stage:
+        return materialize(report(stage(typed, "resource_type")))
+
+
 def silver_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients' demographics with one chosen address."""
     return silver.patients(unpriced_resources(spark, data_dir))
@@ -64,7 +73,7 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhir_linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether claims refer to known patients and coverages and fall inside a covered period."""
-    return quality.linkage(materialize(unpriced_resources(spark, data_dir)))
+    return from_stored(unpriced_resources(spark, data_dir), quality.linkage)
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,8 +86,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = No
 def beneficiary_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The coverage and claims that the data set holds for every patient, also written as CSV."""
     publisher = Publisher(output or new_folder(spark, "beneficiary-manifest"))
-    stored = materialize(unpriced_resources(spark, data_dir, "lines"))
-    return write_beneficiary_manifest(publisher, stored)
+    return from_stored(unpriced_resources(spark, data_dir, "lines"), partial(write_beneficiary_manifest, publisher))
 
 
 def _with_outcomes(spark: SparkSession, data_dir: str, typed: DataFrame) -> DataFrame:
@@ -93,8 +101,8 @@ def fhir_claim_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhir_claims_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """FHIR claims in the shape of the clean flat claims."""
-    stored = materialize(resources(spark, data_dir, *claims_fact.PARTS))
-    return claims_fact.flat_claims(_with_outcomes(spark, data_dir, stored), stored)
+    typed = resources(spark, data_dir, *claims_fact.PARTS)
+    return from_stored(typed, lambda stored: claims_fact.flat_claims(_with_outcomes(spark, data_dir, stored), stored))
 
 
 def fhir_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
