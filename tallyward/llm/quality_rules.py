@@ -91,15 +91,16 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
     Words are split at ASCII white space, and ``word_chars`` counts their code points. Lines count if they
     have a word; ``n_dup_lines`` are equal to an earlier one. ``n_repeat_words`` lie in a run of five words
-    that occurs twice or more. ``n_plain_words`` are letters with at most one mark of punctuation on each side.
+    that occurs twice or more, going by a 64-bit hash. ``n_plain_words`` are letters with at most one mark of
+    punctuation on each side.
     """
     split = computed(
         texts_of(documents),
-        words=f"regexp_extract_all(text, r'{NOT_SPACE}+', 0)",
+        words=r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '')",
         lines=rf"filter(split(text, '\n'), line -> line RLIKE r'{NOT_SPACE}')",
     )
     last = f"size(words) - {_REPEAT_WORDS - 1}"
-    runs = f"transform(sequence(1, {last}), place -> concat_ws(' ', slice(words, place, {_REPEAT_WORDS})))"
+    runs = f"transform(sequence(1, {last}), place -> xxhash64(slice(words, place, {_REPEAT_WORDS})))"
     split = computed(split, runs=f"if({last} < 1, array(), {runs})")
     placed = "sort_array(transform(runs, (run, place) -> struct(run, place)))"
     split = computed(split, sorted=f"if(size(array_distinct(runs)) = size(runs), array(), {placed})")
