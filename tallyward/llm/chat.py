@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import is_in, named, quoted, record
 from tallyward.llm.frames import computed
-from tallyward.operators.relational import first_per_key, window
+from tallyward.operators.relational import window
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 _RESETS = ("start", "edit", "regenerate", "delete")
 _MESSAGE = ["conv_id", "message_id"]
 _TURN_ORDER = ["position", "message_id"]
+_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def escape(text: str) -> str:
@@ -45,26 +46,24 @@ def fold_events(events: DataFrame) -> DataFrame:
     """The final messages: ``conv_id``, ``message_id``, ``position``, ``role`` and ``text``.
 
     Events apply in the order of ``sequence``, which may be of any orderable type; nulls come first. A message
-    keeps the ``position`` of its first event and the first role that was given, else an empty one. Events
-    delivered again count once, and of different events with one sequence, the first by kind, role and text. A null
-    text is empty, null ids are ids like any other, and events of other kinds are ignored.
+    keeps the ``position`` of its first event and the first role that was given, else an empty one. Of a
+    message's events with one sequence only the first counts, by kind, role and text, so those delivered again
+    do no harm. A null text is empty, null ids are ids like any other, and events of other kinds are ignored.
 
     Each message is folded apart from the rest of its conversation, and only the events since its last reset
-    are gathered, so neither a huge conversation nor endless regenerations meet in one task's memory.
+    are gathered, so neither a huge conversation nor endless regenerations meet in one task's memory. A log
+    that is partitioned by conversation already is not shuffled at all.
     """
     known = events.where(is_in("kind", (*_RESETS, "delta"))).select(*_MESSAGE, "sequence", "kind", "role", "text")
-    unique = first_per_key(known, [*_MESSAGE, "sequence"], ["kind", "role", "text"])
-    resets = f"count_if({is_in('kind', _RESETS)})"
-    later = window(_MESSAGE, ["sequence DESC NULLS LAST"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    folded = (
-        unique.select("*", *named(current=f"{resets} {later} = 0"))
-        .groupBy(*_MESSAGE)
-        .agg(
-            *named(
-                position="min(struct(sequence)).sequence",
-                role="(min(struct(sequence, role)) FILTER (WHERE role IS NOT NULL)).role",
-                parts="sort_array(collect_list(struct(sequence, kind, text)) FILTER (WHERE current))",
-            )
+    newest_first = ["sequence DESC NULLS LAST", "kind", "role", "text"]
+    repeated = named(repeated=f"lag(struct(sequence)) {window(_MESSAGE, newest_first)} <=> struct(sequence)")
+    later_resets = f"count_if({is_in('kind', _RESETS)}) {window(_MESSAGE, newest_first, _BEFORE_HERE)}"
+    marked = known.select("*", *repeated).where("NOT repeated").select("*", *named(current=f"{later_resets} = 0"))
+    folded = marked.groupBy(*_MESSAGE).agg(
+        *named(
+            position="min(struct(sequence)).sequence",
+            role="(min(struct(sequence, role)) FILTER (WHERE role IS NOT NULL)).role",
+            parts="sort_array(collect_list(struct(sequence, kind, text)) FILTER (WHERE current))",
         )
     )
     return folded.where("parts[0].kind <> 'delete'").select(
@@ -104,7 +103,7 @@ def format_chats(events: DataFrame, trained_roles: Collection[str] = ("assistant
     A span has the ``start``, from 0, and the ``length`` of one trained text, in code points. Messages follow
     each other by position, then by id. See :func:`fold_events` for odd events.
     """
-    earlier = window(["conv_id"], _TURN_ORDER, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    earlier = window(["conv_id"], _TURN_ORDER, _BEFORE_HERE)
     span = record(start=f"coalesce(sum(length(turn)) {earlier}, 0) + loss_start", length="bigint(loss_length)")
     placed = render_turns(fold_events(events), trained_roles).select("*", *named(span=span))
     gathered = placed.groupBy("conv_id").agg(
