@@ -26,6 +26,7 @@ from tallyward.operators.relational import window
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+_PAGE = 1024
 _RESETS = ("start", "edit", "regenerate", "delete")
 _MESSAGE = ["conv_id", "message_id"]
 _TURN_ORDER = ["position", "message_id"]
@@ -120,9 +121,12 @@ def read_back(chats: DataFrame) -> DataFrame:
     blocks = rf"regexp_extract_all(formatted, r'(?s)\Q{TURN_START}\E(.*?)\Q{TURN_END}\E', 1)"
     role = r"url_decode(substring_index(block, '\n', 1))"
     text = unescape(r"substring(block, instr(block, '\n') + 1)")
-    masked = unescape("substring(formatted, int(span.start) + 1, int(span.length))")
+    # Finding a code point means scanning up to it, so spans are cut from pages rather than from the whole text.
+    pages = f"slice(pages, int(span.start DIV {_PAGE}) + 1, int(span.length DIV {_PAGE}) + 2)"
+    masked = unescape(f"substring(concat_ws('', {pages}), int(span.start % {_PAGE}) + 1, int(span.length))")
+    given = chats.select("conv_id", "formatted", "loss_spans")
     return computed(
-        chats.select("conv_id", "formatted", "loss_spans"),
+        computed(given, pages=f"regexp_extract_all(formatted, '(?s).{{1,{_PAGE}}}+', 0)"),
         turns=f"transform({blocks}, block -> {record(role=role, text=text)})",
         loss_text=f"concat_ws('', transform(loss_spans, span -> {masked}))",
-    )
+    ).drop("pages")

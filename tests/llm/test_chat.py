@@ -73,6 +73,14 @@ def test_no_text_or_role_can_forge_a_control_string(spark):
     assert chat.loss_text == "".join(texts)
 
 
+def test_a_conversation_of_very_many_turns_is_read_back_whole(spark):
+    events = spark.range(40_000).selectExpr(
+        "1 AS conv_id", "id AS message_id", "id AS sequence", "'start' AS kind", "'assistant' AS role"
+    )
+    chat = read_back(format_chats(events.selectExpr("*", "repeat(concat(sequence, '🙂'), 40) AS text"))).first()
+    assert chat.loss_text == "".join(f"{number}🙂" * 40 for number in range(40_000))
+
+
 def test_ties_and_nulls_have_a_fixed_order(spark):
     events = [
         (1, 2, None, "start", "user", "second"),
