@@ -25,6 +25,9 @@ _BITS = 64
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 _TEXT_KEY = "unhex(md5(coalesce(string(text), '')))"
 _WINDOW = ["text_key", "size", "start"]
+# Arrays of numbers intersect in linear time and arrays of structs do not, so a weight rides in its hash's low bits.
+_WEIGHT_BITS = 2**16 - 1
+_WEIGHTED_SHINGLES = f"collect_list(shingle & {~_WEIGHT_BITS} | weight)"
 
 
 @dataclass(frozen=True)
@@ -105,14 +108,14 @@ def _leaks_by_text(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -
             *named(
                 item_fingerprint=_simhash(),
                 item_weight="sum(weight)",
-                item_shingles="collect_list(struct(shingle, weight))",
+                item_shingles=_WEIGHTED_SHINGLES,
             )
         )
     )
     windows = _fingerprinted(_windows(texts, item_shingles, items, search), item_shingles)
     near = within_radius(windows, items.select("item", "size", "item_fingerprint"), search)
     candidates = near.join(broadcast_if_small(items.drop("size", "item_fingerprint")), "item")
-    compared = computed(candidates, common=_weight_of("array_intersect(shingles, item_shingles)"))
+    compared = computed(candidates, common=_sum("array_intersect(shingles, item_shingles)", f"it & {_WEIGHT_BITS}"))
     union = "(window_weight + item_weight - common)"
     verified = compared.where(f"100 * common >= {search.percent:d} * {union}")
     best = verified.groupBy("text_key", "item_id").agg(
@@ -128,8 +131,8 @@ def _shingles(width: str) -> str:
     return f"if(size(words) < {width}, array(), {runs})"
 
 
-def _weight_of(entries: str) -> str:
-    return f"aggregate({entries}, 0L, (total, entry) -> total + entry.weight)"
+def _sum(array: str, value: str) -> str:
+    return f"aggregate({array}, 0L, (total, it) -> total + ({value}))"
 
 
 def _simhash() -> str:
@@ -173,7 +176,7 @@ def _windows(texts: DataFrame, item_shingles: DataFrame, items: DataFrame, searc
     def enough(weight: str) -> str:
         return f"100 * {weight} >= {search.percent:d} * lightest"
 
-    likely = hits.agg(*named(hits="collect_set(struct(place, weight))")).where(enough(_weight_of("hits")))
+    likely = hits.agg(*named(hits="collect_set(struct(place, weight))")).where(enough(_sum("hits", "it.weight")))
     covering = likely.selectExpr("* EXCEPT (hits)", "inline(hits)").selectExpr(
         "*", "explode(sequence(greatest(place - size + width, 0), place)) AS start"
     )
@@ -195,5 +198,5 @@ def _fingerprinted(window_shingles: DataFrame, item_shingles: DataFrame) -> Data
         "weight", F.coalesce("weight", overall(item_shingles, rarest="max(weight)")["rarest"])
     )
     return weighted.groupBy(*_WINDOW).agg(
-        *named(fingerprint=_simhash(), window_weight="sum(weight)", shingles="collect_list(struct(shingle, weight))")
+        *named(fingerprint=_simhash(), window_weight="sum(weight)", shingles=_WEIGHTED_SHINGLES)
     )
