@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.fhir import findings, membership, population, quality, reconciliation, reimbursement, silver
+from tallyward.operators.fhir import findings, membership, population, reconciliation, reimbursement, silver
 from tallyward.operators.fhir.demographics import demographic_costs
 from tallyward.operators.fhir.gold import Gold
 from tallyward.operators.fhir.population import HIGH_COST_THRESHOLD
