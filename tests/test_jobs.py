@@ -11,10 +11,12 @@ from tallyward import cli
 from tallyward.operators.fhir import quality, silver, stored_silver
 from tallyward.operators.fhir.gold import Gold
 from tallyward.plans import catalog, claims_reporting, gold_rebuild, sql_reports
+from tallyward.plans.fhir_run import FhirRun
 from tallyward.queries import claims, definitions
 from tallyward.queries.silver import resources
 from tallyward.sources import tables
 from tallyward.sources.scratch import materialize
+from tallyward.sources.sinks import Publisher
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_frames, values
 from tests.samples import bundle, coverage, eob, item, patient
@@ -97,6 +99,22 @@ def test_the_population_job_counts_a_repeated_delivery_once(fhir_arguments, tmp_
     assert read_csv(tmp_path / "out/exports/gold_pmpm")[0]["pmpm_submitted"] == "30.0"
 
 
+@pytest.mark.parametrize("deduplicate", [True, False])
+def test_a_job_reads_each_file_once(spark, fhir_arguments, tmp_path, deduplicate):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = samples.files(spark, patient("B1"), patient("B1"), "{")
+    job = FhirRun(spark, Publisher(f"{tmp_path}/out"), deduplicate=deduplicate)
+    with job.through_silver(files.mapInArrow(count_reads, files.schema), f"{tmp_path}/codes.csv"):
+        assert job.tables["bronze_ingestion_audit"].first().resources_skipped_as_duplicates == 1
+    assert reads.value == 3
+
+
 def test_gold_is_rebuilt_from_silver_alone_and_an_orphan_line_is_found(spark, tmp_path):
     claims_made = [eob(f"E{paid}", "CARRIER", item(PAID=paid)) for paid in (10, 20, 30, 40)]
     stored = silver.tables(samples.resources(spark, *claims_made, eob("lost", "CARRIER", item(), item())))
