@@ -1,6 +1,9 @@
 """Outliers among hand-made claims."""
 
+from itertools import count
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.operators.claims import anomalies
 from tallyward.plans.sql_reports import report_texts
@@ -12,8 +15,10 @@ from tests.comparing import values
 @pytest.mark.parametrize("amount", ["100.01", "19.99", "0.07", "1234.57"])
 def test_equal_amounts_are_never_outliers_however_they_are_partitioned(spark, amount):
     claim = samples.claims(spark, {"billed_amount": amount, "allowed_amount": "0", "medicare_benchmark_amount": "0"})
-    copies = claim.drop("claim_id").selectExpr("*", "explode(sequence(1, 30000)) AS copy")
-    claims = materialize(copies.selectExpr("*", "string(copy) AS claim_id").repartition(23, "claim_id"))
+    # Partitions of this size merge to a mean that is off in its last digit, and so to a deviation above zero.
+    size = next(rows for rows in count(5000) if float(amount) / rows * rows != float(amount))
+    fields = [F.lit(value).alias(name) for name, value in claim.drop("claim_id").first().asDict().items()]
+    claims = materialize(spark.range(0, 4 * size, 1, 4).select(F.expr("string(id) AS claim_id"), *fields))
     claims.createOrReplaceTempView("claims_clean")
     assert anomalies.with_z_score(claims, "billed_amount").select("z_score").distinct().collect() == [(0,)]
     assert anomalies.high_billed_claims(claims).isEmpty()
