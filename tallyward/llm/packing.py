@@ -37,7 +37,7 @@ from tallyward.llm.tokenizing import TOKEN_ID, Encoder
 _COUNTS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_id")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("ids", pa.binary())])
 _IDS_PER_TASK = 2**32
-_BYTES_PER_ENCODING = 4 * 1024 * 1024
+_BYTES_PER_ENCODING = 2 * 1024 * 1024
 _LENGTH = attrgetter("length")
 
 
@@ -100,7 +100,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, packing: Packi
         first_id = TaskContext.get().partitionId() * _IDS_PER_TASK
         sequence_ids, step_ids = count(first_id), count(first_id)
         for doc_ids, tokens in _pools(batches, Encoder(definition.value), packing):
-            yield _pack_pool(doc_ids, tokens, packing, sequence_ids, step_ids)
+            yield from _pack_pool(doc_ids, tokens, packing, sequence_ids, step_ids)
 
     ordered = dealt.sortWithinPartitions(F.xxhash64("doc_id", "text"), "doc_id")
     return ordered.mapInArrow(pack_task, from_arrow_schema(_PIECES))
@@ -178,9 +178,11 @@ def _pack_pool(
     packing: Packing,
     sequence_ids: Iterator[int],
     step_ids: Iterator[int],
-) -> pa.RecordBatch:
-    lengths, rows = [len(ids) // TOKEN_ID.itemsize for ids in tokens], []
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of a pool, a step at a time, so that its tokens are never held twice."""
+    lengths = [len(ids) // TOKEN_ID.itemsize for ids in tokens]
     for step, step_id in zip(step_groups(fill_sequences(lengths, packing.tiers), packing), step_ids):
+        rows = []
         for (tier, pieces), sequence_id in zip(step, sequence_ids):
             offset = 0
             for length, document, start in pieces:
@@ -188,4 +190,5 @@ def _pack_pool(
                 place = (sequence_id, offset, tier, step_id)
                 rows.append((doc_ids[document], start, length, lengths[document], *place, ids))
                 offset += length
-    return pa.record_batch(list(zip(*rows)), schema=_PIECES)
+        yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+    pa.default_memory_pool().release_unused()

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tallyward.llm.hashing import prefix_sums
 
@@ -36,6 +37,9 @@ class _WordIds(dict[bytes, bytes]):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        if isinstance(tokenizer.model, BPE):
+            # The model's own cache would never be hit, and it stays in the worker after the model is gone.
+            tokenizer.model._resize_cache(0)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
