@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyward.functions.expressions import named, record, rows
 
@@ -13,6 +13,17 @@ ROW_KEY = "concat_ws(':', bigint(doc_id), xxhash64(string(text)))"
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python 2 MB of rows at a time, unless the session sets its own limit. The setting stays.
+
+    Spark's default is 64 MB, of which the JVM and the worker each hold several copies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "2m")
+
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working one. Null text is empty."""

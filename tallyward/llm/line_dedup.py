@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import named
-from tallyward.llm.frames import NOT_SPACE, computed, keyed_rows, keyed_texts, numbered, repeated_values
+from tallyward.llm.frames import (
+    NOT_SPACE,
+    computed,
+    keyed_rows,
+    keyed_texts,
+    limit_arrow_batches,
+    numbered,
+    repeated_values,
+)
 from tallyward.llm.hashing import Words, hash_words, mix, prefix_sums, ranges, salted, small_batches
 from tallyward.operators.relational import broadcast_if_small, first_per_key
 from tallyward.sources.scratch import Stage, materialize, staging
@@ -92,6 +100,7 @@ def _edited(documents: DataFrame, matching: LineMatching) -> DataFrame:
 def _kept_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Per ``row_key``, the numbers of the lines with words that are ``kept``."""
     schema = "row_key string, doc_id long, line_no int, digest long, checksum long, segments array<long>"
+    limit_arrow_batches(texts.sparkSession)
     with staging(texts.sparkSession) as stage:
         lines = texts.mapInArrow(partial(_describe_lines, matching), schema)
         firsts = stage(first_per_key(lines, ["digest", "checksum"], _EARLIEST).drop("digest", "checksum"))

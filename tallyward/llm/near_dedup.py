@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import named
 from tallyward.llm.components import connected_components
-from tallyward.llm.frames import keyed_rows, keyed_texts, numbered, repeated_values
+from tallyward.llm.frames import keyed_rows, keyed_texts, limit_arrow_batches, numbered, repeated_values
 from tallyward.llm.hashing import hash_words, mix, prefix_sums, salted, small_batches
 from tallyward.operators.relational import broadcast_if_small, first_per_key
 from tallyward.sources.scratch import Stage, materialize, staging
@@ -81,6 +81,7 @@ def drop_near_duplicates(documents: DataFrame, hashing: MinHashing = MinHashing(
 
 def _verdicts(documents: DataFrame, hashing: MinHashing) -> DataFrame:
     """Each row's ``component_id``, and the row key of the component's ``survivor``."""
+    limit_arrow_batches(documents.sparkSession)
     texts = keyed_texts(documents)
     schema = "row_key string, doc_id long, n_shingles long, set_key binary, halves array<long>"
     with staging(documents.sparkSession) as stage:

@@ -30,14 +30,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.functions.expressions import named
-from tallyward.llm.frames import texts_of
+from tallyward.llm.frames import limit_arrow_batches, texts_of
 from tallyward.llm.hashing import small_batches
 from tallyward.llm.tokenizing import TOKEN_ID, Encoder
 
 _COUNTS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_id")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("ids", pa.binary())])
 _IDS_PER_TASK = 2**32
-_BYTES_PER_ENCODING = 2 * 1024 * 1024
+_BYTES_PER_ENCODING = 3 * 1024 * 1024
 _LENGTH = attrgetter("length")
 
 
@@ -92,6 +92,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, packing: Packi
     not depend on how the input is ordered or partitioned.
     """
     spark, texts = documents.sparkSession, texts_of(documents)
+    limit_arrow_batches(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file or default_tokenizer()).read_text("utf-8"))
     total = texts.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 1
     dealt = texts.repartition(math.ceil(total / packing.task_bytes), F.xxhash64("doc_id", "text"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import double, named
-from tallyward.llm.frames import texts_of
+from tallyward.llm.frames import limit_arrow_batches, texts_of
 from tallyward.llm.hashing import PUNCTUATION_APART, Words, hash_words, mix, small_batches
 from tallyward.llm.network import Network, fit_network
 from tallyward.operators.relational import broadcast_if_small, first_per_key
@@ -111,6 +111,7 @@ def word_vectors(documents: DataFrame, indexing: RandomIndexing = RandomIndexing
 
     Each task adds up its own texts, so at most ``buckets`` rows per task are shuffled, and as many collected.
     """
+    limit_arrow_batches(documents.sparkSession)
     texts = texts_of(documents).select("text")
     partial_sums = texts.mapInArrow(partial(_sum_contexts, indexing), "bucket long, context array<long>")
     total = "array({})".format(", ".join(f"float(sum(context[{d}]))" for d in range(indexing.dimensions)))
