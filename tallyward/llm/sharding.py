@@ -3,27 +3,37 @@
 Groups that must stay together go, largest first, to the least-loaded shard, which a heap finds (Graham,
 1969). One heap for a whole corpus would be one task, so the schedule has two levels. The few groups large
 enough to upset the balance are placed first, on one heap. All others are dealt by hash into *lanes*, and
-each lane runs a heap of its own that starts from its share of those loads.
+each lane runs a heap of its own over its share of the room that is left.
+
+A lane can level only a few dozen shards. If there are more, the lanes form *banks*, and each bank gets as many
+shards as its measured load fills. So the work is spread as widely for 100,000 shards as for 10.
 """
 
 import heapq
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import named
 from tallyward.operators.ranking import running_totals
+from tallyward.operators.relational import broadcast_if_small
 from tallyward.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 8
+DEFAULT_GROUPS_PER_LANE = 50_000
 
 _PLACED = "group_key binary, shard int"
+_SLOT_ORDER = ["group_key", "doc_id", "text_crc32"]
 # A lane's groups are at most this part of what the lane gives a shard, so every lane can level its heap.
 _GRAIN = 8
 _MAX_LARGE_GROUPS = 500_000
+_SHARDS_PER_BANK = 32
 
 
 class LoadHeap:
@@ -43,8 +53,22 @@ class LoadHeap:
         return [load for load, _, _ in sorted(self._heap, key=lambda entry: entry[2])]
 
 
+class Lanes(NamedTuple):
+    """``banks`` of ``depth`` lanes each. The lanes of a bank fill the same shards."""
+
+    banks: int
+    depth: int
+
+
+def plan_lanes(groups: int, shards: int, groups_per_lane: int = DEFAULT_GROUPS_PER_LANE) -> Lanes:
+    """About one lane per ``groups_per_lane``. Past a thousand lanes, they may get longer instead of more."""
+    wanted = max(math.ceil(groups / groups_per_lane), 1)
+    banks = min(wanted, math.ceil(shards / _SHARDS_PER_BANK))
+    return Lanes(banks, min(math.ceil(wanted / banks), math.ceil(_MAX_LARGE_GROUPS / (shards * _GRAIN))))
+
+
 def assign_shards(
-    documents: DataFrame, shards: int, group_by: str = "text", groups_per_lane: int = 50_000
+    documents: DataFrame, shards: int, group_by: str = "text", groups_per_lane: int = DEFAULT_GROUPS_PER_LANE
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
@@ -53,44 +77,89 @@ def assign_shards(
     without gaps, and repeated rows get one each. Groups of equal size are placed in the order of their digests.
     A group larger than a fair share keeps its shard to itself.
     """
-    if shards < 1:
-        raise ValueError("There must be at least one shard.")
+    rows = materialize(documents.select(*_described(group_by)))
+    placed = rows.join(materialize(_schedule(rows, shards, groups_per_lane)), "group_key")
+    slotted = running_totals(placed, _SLOT_ORDER, ["shard"], slots="1")
+    return slotted.select("doc_id", "size", "text_crc32", "shard", *named(slot="slots_so_far - 1"))
+
+
+def write_shards(
+    documents: DataFrame,
+    folder: str,
+    shards: int,
+    group_by: str = "text",
+    groups_per_lane: int = DEFAULT_GROUPS_PER_LANE,
+) -> None:
+    """Write the whole rows as Parquet to ``shard=<number>`` in a new folder, as :func:`assign_shards` places them.
+
+    Several tasks may share a large shard; its files, taken by name, hold the rows in the order of their slots.
+    A shard without rows has no folder, and an input column named ``shard`` is replaced. The documents are read
+    more than once, so they should be stored.
+    """
+    rows = documents.select(*_described(group_by), *named(document="struct(*)"))
+    placed = rows.join(broadcast_if_small(_schedule(rows, shards, groups_per_lane)), "group_key")
+    columns = [F.col("document")[name].alias(name) for name in documents.drop("shard").columns]
+    placed.orderBy("shard", *_SLOT_ORDER).select(*columns, "shard").write.parquet(folder, partitionBy="shard")
+
+
+def _described(group_by: str) -> list[Column]:
     text = "coalesce(string(text), '')"
-    described = named(
+    return named(
         doc_id="bigint(doc_id)",
         size=f"octet_length({text}) + {ROW_OVERHEAD_BYTES}L",
         text_crc32=f"crc32({text})",
         group_key=f"unhex(md5(coalesce(string({group_by}), '')))",
     )
-    rows = materialize(documents.select(*described))
-    groups = materialize(rows.groupBy("group_key").agg(*named(load="sum(size)")))
-    placed = rows.join(materialize(_schedule(groups, shards, groups_per_lane)), "group_key")
-    slotted = running_totals(placed, ["group_key", "doc_id", "text_crc32"], ["shard"], slots="1")
-    return slotted.select("doc_id", "size", "text_crc32", "shard", *named(slot="slots_so_far - 1"))
 
 
-def _schedule(groups: DataFrame, shards: int, groups_per_lane: int) -> DataFrame:
+def _schedule(rows: DataFrame, shards: int, groups_per_lane: int) -> DataFrame:
     """The ``shard`` of each ``group_key``."""
+    if shards < 1:
+        raise ValueError("There must be at least one shard.")
+    groups = materialize(rows.groupBy("group_key").agg(*named(load="sum(size)")))
     count, total = groups.agg(F.count("*"), F.coalesce(F.sum("load"), F.lit(0))).first()
-    lanes = max(min(math.ceil(count / groups_per_lane), _MAX_LARGE_GROUPS // (shards * _GRAIN)), 1)
-    # Fewer than lanes * shards * _GRAIN groups can exceed this part of the total, so collecting them is safe.
-    is_large = F.col("load") > total // (lanes * shards * _GRAIN)
+    banks, depth = plan_lanes(count, shards, groups_per_lane)
+    # Fewer than depth * shards * _GRAIN groups can exceed this part of the total, so collecting them is safe.
+    is_large = F.col("load") > total // (depth * shards * _GRAIN)
     largest_first = [F.desc("load"), "group_key"]
 
     heap = LoadHeap([0] * shards)
     large = [(key, heap.place(load)) for key, load in groups.where(is_large).orderBy(*largest_first).collect()]
-    lane_loads = [load // lanes for load in heap.loads()]
+    small = groups.where(~is_large).select("*", *named(lane=f"pmod(xxhash64(group_key), {banks * depth})"))
+    amounts = dict(small.groupBy(F.col("lane") % banks).agg(F.sum("load")).collect())
+    rooms = _share_out(heap.loads(), [amounts.get(bank, 0) for bank in range(banks)])
 
     def schedule_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heaps: dict[int, LoadHeap] = {}
+        own_shards = [list(room) for room in rooms]
         for batch in batches:
             chosen = []
             for lane, load in zip(batch["lane"].to_pylist(), batch["load"].to_pylist()):
+                turn, bank = divmod(lane, banks)
                 if lane not in heaps:
-                    heaps[lane] = LoadHeap(lane_loads, rotation=lane)
-                chosen.append(heaps[lane].place(load))
+                    heaps[lane] = LoadHeap([-room // depth for room in rooms[bank].values()], rotation=turn)
+                chosen.append(own_shards[bank][heaps[lane].place(load)])
             yield pa.record_batch({"group_key": batch["group_key"], "shard": pa.array(chosen, pa.int32())})
 
-    small = groups.where(~is_large).select("*", *named(lane=f"pmod(xxhash64(group_key), {lanes})"))
-    in_lanes = small.repartition(lanes, "lane").sortWithinPartitions(*largest_first).mapInArrow(schedule_lanes, _PLACED)
-    return in_lanes.unionByName(groups.sparkSession.createDataFrame(large, _PLACED))
+    in_lanes = small.repartition(banks * depth, "lane").sortWithinPartitions(*largest_first)
+    return in_lanes.mapInArrow(schedule_lanes, _PLACED).unionByName(rows.sparkSession.createDataFrame(large, _PLACED))
+
+
+def _share_out(loads: Sequence[int], amounts: Sequence[int]) -> list[dict[int, int]]:
+    """For each bank's amount, the room by shard that it may fill.
+
+    A shard has room up to the level that all amounts together would raise the lowest shards to. The rooms are
+    laid end to end, and each bank takes the next stretch.
+    """
+    total = max(sum(amounts), 1)
+    level = min((total + held + count - 1) // count for count, held in enumerate(accumulate(sorted(loads)), 1))
+    walls = list(accumulate((max(level - load, 0) for load in loads), initial=0))
+    cuts = (so_far * walls[-1] // total for so_far in accumulate(amounts, initial=0))
+    return [
+        {
+            shard: min(end, walls[shard + 1]) - max(start, walls[shard])
+            for shard in range(bisect_right(walls, start) - 1, bisect_left(walls, end))
+            if loads[shard] < level
+        }
+        for start, end in pairwise(cuts)
+    ]

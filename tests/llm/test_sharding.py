@@ -4,9 +4,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
+
 from tallyward.llm import queries
-from tallyward.llm.sharding import assign_shards
-from tests.llm.texts import documents, odd_rows, with_ids
+from tallyward.llm.sharding import assign_shards, plan_lanes, write_shards
+from tests.llm.texts import CLASHING, documents, odd_rows, with_ids
 
 
 def corpus() -> list[str]:
@@ -46,6 +50,42 @@ def test_many_lanes_balance_as_well_and_leave_a_huge_group_alone(spark, as_if_la
     assert max(others) <= 1.005 * max(best)
 
 
+def test_banks_of_lanes_balance_many_shards_as_well_as_one_heap(spark):
+    dice = random.Random(1)
+    texts = [f"{number} " + "x" * int(dice.lognormvariate(4, 1)) for number in range(20_000)] + ["a copy"] * 10_000
+    assert plan_lanes(20_001, 150, groups_per_lane=2500) == (5, 2)
+    *others, huge = checked_loads(assign_shards(documents(spark, texts), 150, groups_per_lane=2500).collect())
+    *best, alone = loads_of_one_heap(texts, 150)
+    assert (len(others), huge) == (149, alone)
+    assert 0.995 * min(best) <= min(others) and max(others) <= 1.005 * max(best)
+
+
+@pytest.mark.parametrize("shards", [1, 24, 1000, 62_499, 100_000, 1_000_000])
+def test_a_huge_corpus_gets_many_lanes_whatever_the_number_of_shards(shards):
+    banks, depth = plan_lanes(25_000_000_000, shards)
+    assert banks * depth >= 1000
+
+
+def test_written_shards_hold_the_whole_rows_in_the_order_of_their_slots(spark, tmp_path, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    frame, folder = with_ids(spark, [*odd_rows(), *enumerate(corpus()[::10], 10)]), tmp_path / "shards"
+    write_shards(frame, str(folder), 4)
+    written = {}
+    for shard in range(4):
+        files = sorted(folder.glob(f"shard={shard}/*.parquet"))
+        for slot, row in enumerate(row for file in files for row in pq.ParquetFile(file).read().to_pylist()):
+            assert set(row) == {"doc_id", "text", *CLASHING} - {"shard"}
+            written[shard, slot] = row["doc_id"], zlib.crc32((row["text"] or "").encode())
+    assert written == {(row.shard, row.slot): (row.doc_id, row.text_crc32) for row in assign_shards(frame, 4).collect()}
+
+
+def test_an_empty_table_writes_no_shard_and_no_folder_is_overwritten(spark, tmp_path):
+    write_shards(documents(spark, []), str(tmp_path / "shards"), 3)
+    assert not list(tmp_path.glob("shards/shard=*"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(documents(spark, ["text"]), str(tmp_path / "shards"), 3)
+
+
 def test_any_expression_can_keep_rows_together(spark):
     rows = assign_shards(documents(spark, corpus()[:200]), 3, group_by="doc_id % 10").collect()
     assert len({(row.doc_id % 10, row.shard) for row in rows}) == 10
