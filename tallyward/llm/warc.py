@@ -9,6 +9,7 @@ Tasks open archives through PyArrow's file systems: shared folders, HDFS, S3 and
 """
 
 import math
+import re
 import string
 import uuid
 from collections.abc import Iterable, Iterator
@@ -127,6 +128,11 @@ def page_index(records: DataFrame) -> DataFrame:
     )
 
 
+def arrow_uri(location: str) -> str:
+    """A Hadoop URI as PyArrow spells it, which knows S3 only by the scheme ``s3``."""
+    return re.sub("^s3[an]://", "s3://", location)
+
+
 def _reachable(starts: DataFrame, hops: DataFrame, longest_chain: int) -> DataFrame:
     """Every ``file`` and ``offset`` that hops from ``offset`` to ``target`` reach from the starts.
 
@@ -145,7 +151,7 @@ def _reachable(starts: DataFrame, hops: DataFrame, longest_chain: int) -> DataFr
 def _open_splits(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[tuple[str, int, Split]]:
     """For each ``file`` and ``offset``: the file, its size, and its bytes from there to the end of that split."""
     for row in (row for batch in batches for row in batch.to_pylist()):
-        filesystem, path = FileSystem.from_uri(row["file"])
+        filesystem, path = FileSystem.from_uri(arrow_uri(row["file"]))
         end = (row["offset"] // split_bytes + 1) * split_bytes
         with filesystem.open_input_file(path) as file:
             yield row["file"], file.size(), Split(file, row["offset"], end, compressed=path.endswith(".gz"))
@@ -194,7 +200,7 @@ def _write_archive(
     pages = (page for rows in slices for page in rows.to_pylist())
     if (first := next(pages, None)) is None:
         return
-    filesystem, root = FileSystem.from_uri(folder)
+    filesystem, root = FileSystem.from_uri(arrow_uri(folder))
     name = f"part-{TaskContext.get().partitionId():06d}.warc{'.gz' if compressed else ''}"
     unfinished, count = f"{root}/.{name}.{uuid.uuid4().hex}", 0
     with filesystem.open_output_stream(unfinished, compression=None, buffer_size=1024 * 1024) as archive:

@@ -15,7 +15,7 @@ _GZIP_FORMAT = 31
 _FIRST_READ = 2048
 _LARGEST_READ = 1024 * 1024
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*(?=\r\n)", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,15 @@ class Record:
         return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
 
 
+@dataclass(frozen=True)
+class _Header:
+    """The ``span`` of offsets up to a blank line. All records that begin among its ``starts`` have one successor."""
+
+    span: range
+    starts: range = range(0)
+    successor: int | None = None
+
+
 def base32_sha1(content: bytes) -> str:
     """The digest by which archives compare payloads."""
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -53,6 +62,7 @@ class Split:
         self._magic = _GZIP_MAGIC if compressed else _PLAIN_MAGIC
         self.start, self.end = start, min(end, self._size)
         self._data = file.read_at(min(self.end + len(self._magic) - 1, self._size) - start, start)
+        self._header = _Header(range(0))
 
     def candidates(self) -> Iterator[tuple[int, int]]:
         """The offset and successor of everything that looks like a record, whether or not a payload holds it."""
@@ -79,13 +89,21 @@ class Split:
         return self._data[place : place + size] if place + size <= len(self._data) else self._file.read_at(size, offset)
 
     def _plain_successor(self, offset: int) -> int | None:
+        """Candidates before the same blank line share one scan, so a payload full of them takes linear time."""
+        if not _VERSION.match(self._read(offset, _FIRST_READ)):
+            return None
+        if offset not in self._header.span:
+            self._header = self._scan_header(offset)
+        return self._header.successor if offset in self._header.starts else None
+
+    def _scan_header(self, offset: int) -> _Header:
         size = _FIRST_READ
-        while _VERSION.match(head := self._read(offset, size)) and _BLANK_LINE not in head and len(head) == size:
+        while _BLANK_LINE not in (head := self._read(offset, size)) and len(head) == size:
             size *= 8
-        length = _record_length(head)
+        span, length = range(offset, offset + len(head.partition(_BLANK_LINE)[0])), _record_length(head)
         if length is None or self._read(offset + length - len(_BLANK_LINE), len(_BLANK_LINE)) != _BLANK_LINE:
-            return None
-        return offset + length
+            return _Header(span)
+        return _Header(span, range(offset, offset + _length_field(head).start()), offset + length)
 
     def _inflate(self, offset: int) -> tuple[bytes, int | None]:
         """The content and end of the gzip member at an offset, if it is exactly one record."""
@@ -102,11 +120,16 @@ class Split:
         return (bytes(content), offset) if inflater.eof and len(content) == length else (b"", None)
 
 
+def _length_field(head: bytes) -> re.Match[bytes] | None:
+    """The last ``Content-Length`` of the header that these bytes start with, if they hold a whole one."""
+    end = head.find(_BLANK_LINE) if _VERSION.match(head) else -1
+    return max(_CONTENT_LENGTH.finditer(head, 0, end + 2), key=re.Match.start, default=None)
+
+
 def _record_length(head: bytes) -> int | None:
     """The length of the record that starts with these bytes, going by its header."""
-    end = head.find(_BLANK_LINE) if _VERSION.match(head) else -1
-    stated = _CONTENT_LENGTH.search(head, 0, end + 2) if end >= 0 else None
-    return end + int(stated[1]) + 2 * len(_BLANK_LINE) if stated else None
+    stated = _length_field(head)
+    return head.find(_BLANK_LINE) + int(stated[1]) + 2 * len(_BLANK_LINE) if stated else None
 
 
 def _parse(content: bytes) -> Record:

@@ -5,10 +5,11 @@ import gzip
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tallyward.llm import queries, warc
-from tallyward.llm.warc_records import encode_record
+from tallyward.llm.warc_records import Split, encode_record
 from tallyward.sources.tables import read_table
 from tests.comparing import values
 from tests.llm.texts import prose
@@ -74,6 +75,37 @@ def test_archives_inside_payloads_are_not_taken_for_records(spark, tmp_path, com
     assert values(warc.read_archives(spark, str(tmp_path), split_bytes), "record_id", "payload") == blocks
 
 
+@pytest.mark.parametrize("lure", [b"WARC/1.1\r\n", b"WARC/1.1\r\nContent-Length: 1\r\n"])
+def test_a_payload_full_of_unfinished_headers_is_scanned_once(lure):
+    class Metered(Split):
+        bytes_read = 0
+
+        def _read(self, offset: int, size: int) -> bytes:
+            content = super()._read(offset, size)
+            self.bytes_read += len(content)
+            return content
+
+    def work(lures: int) -> int:
+        archive = resource("outer", lure * lures + b"\r\nx", compressed=False)
+        split = Metered(pa.BufferReader(archive), 0, len(archive), compressed=False)
+        assert dict(split.candidates())[0] == len(archive)
+        return split.bytes_read
+
+    assert work(8000) < 5 * work(2000)
+
+
+def test_unfinished_headers_across_splits_hide_no_record(spark, tmp_path):
+    lures = [b"WARC/1.1\r\n" * 90, b"WARC/1.1\r\nContent-Length: 1\r\n" * 30 + b"\r\nx"]
+    blocks = {f"outer-{n}": lures[n % 2] for n in range(4)}
+    (tmp_path / "lures.warc").write_bytes(b"".join(resource(*named, compressed=False) for named in blocks.items()))
+    assert values(warc.read_archives(spark, str(tmp_path), 700), "record_id", "payload") == blocks
+
+
+def test_buckets_are_opened_by_the_scheme_that_pyarrow_knows():
+    assert warc.arrow_uri("s3a://bucket/crawl/a.warc") == "s3://bucket/crawl/a.warc"
+    assert warc.arrow_uri("hdfs://host/s3a://a.warc") == "hdfs://host/s3a://a.warc"
+
+
 @pytest.mark.parametrize("compressed", [False, True])
 def test_a_broken_chain_is_reported_where_it_breaks(spark, tmp_path, compressed):
     record = resource("whole", b"x" * 300, compressed=compressed)
