@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import is_in, named, quoted, record
 from tallyward.llm.frames import computed
+from tallyward.operators.ranking import running_totals
 from tallyward.operators.relational import window
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -73,7 +74,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render_turns(messages: DataFrame, trained_roles: Collection[str] = ("assistant",)) -> DataFrame:
-    """One row per message with its ``turn`` as text, for conversations too long to be one value.
+    """One row per message with its ``turn`` as text.
 
     ``loss_start`` and ``loss_length`` give the code points of the turn, from 0, that are trained on: the text
     of a trained role, without the markers. For other roles both are null.
@@ -102,16 +103,39 @@ def format_chats(events: DataFrame, trained_roles: Collection[str] = ("assistant
     """One row per conversation that has a message: ``conv_id``, its ``formatted`` text and its ``loss_spans``.
 
     A span has the ``start``, from 0, and the ``length`` of one trained text, in code points. Messages follow
-    each other by position, then by id. See :func:`fold_events` for odd events.
+    each other by position, then by id. See :func:`fold_events` for odd events, and :func:`format_segments` for
+    conversations too long to be one value.
     """
-    earlier = window(["conv_id"], _TURN_ORDER, _BEFORE_HERE)
+    return _joined(render_turns(fold_events(events), trained_roles), "conv_id")
+
+
+def format_segments(
+    events: DataFrame, segment_chars: int = 1_000_000, trained_roles: Collection[str] = ("assistant",)
+) -> DataFrame:
+    """:func:`format_chats` cut between turns, with a row per ``conv_id`` and ``segment``.
+
+    Segment n holds the turns that start from n times ``segment_chars`` on in the formatted conversation, and
+    its spans count from its own start. No turn is cut, so a segment may run over by one, and a very long turn
+    leaves a gap in the numbers. No task sorts or holds a whole conversation, even one that is most of the log.
+    """
+    if segment_chars < 1:
+        raise ValueError("A segment must have room for at least one character.")
+    turns = render_turns(fold_events(events), trained_roles)
+    measured = running_totals(turns, _TURN_ORDER, ["conv_id"], chars="length(turn)")
+    segment = named(segment=f"(chars_so_far - length(turn)) DIV {segment_chars:d}")
+    return _joined(measured.select("*", *segment), "conv_id", "segment")
+
+
+def _joined(turns: DataFrame, *by: str) -> DataFrame:
+    """The ``formatted`` text and the ``loss_spans`` of each group of rendered turns."""
+    earlier = window(by, _TURN_ORDER, _BEFORE_HERE)
     span = record(start=f"coalesce(sum(length(turn)) {earlier}, 0) + loss_start", length="bigint(loss_length)")
-    placed = render_turns(fold_events(events), trained_roles).select("*", *named(span=span))
-    gathered = placed.groupBy("conv_id").agg(
+    placed = turns.select("*", *named(span=span))
+    gathered = placed.groupBy(*by).agg(
         *named(turns=f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)}, turn, span)))")
     )
     return gathered.select(
-        "conv_id",
+        *by,
         *named(formatted="concat_ws('', turns.turn)", loss_spans="filter(turns.span, span -> span.start IS NOT NULL)"),
     )
 

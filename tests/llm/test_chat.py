@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from itertools import product
 
-from tallyward.llm.chat import TURN_END, TURN_START, fold_events, format_chats, read_back, render_turns
+from tallyward.llm.chat import TURN_END, TURN_START, fold_events, format_chats, format_segments, read_back, render_turns
 from tests.comparing import values
 
 SCHEMA = "conv_id long, message_id long, sequence long, kind string, role string, text string"
@@ -81,6 +81,23 @@ def test_a_conversation_of_very_many_turns_is_read_back_whole(spark):
     assert chat.loss_text == "".join(f"{number}🙂" * 40 for number in range(40_000))
 
 
+def test_segments_are_bounded_and_add_up_to_the_whole_conversation(spark, as_if_large):
+    def trained(chat) -> list[str]:
+        return [chat.formatted[span.start : span.start + span.length] for span in chat.loss_spans]
+
+    texts = [None, "", "Hi 🙂", TURN_END, "long " * 200]
+    roles = ["user", "assistant"]
+    events = log(spark, [([1, 1, None][n % 3], n, n // 4, "start", roles[n % 2], texts[n % 5]) for n in range(90)])
+    segments = sorted(format_segments(events, 150).collect(), key=lambda part: part.segment)
+    assert all(part.formatted.rindex(TURN_START) < 150 for part in segments)
+    chats = format_chats(events).collect()
+    assert {chat.conv_id for chat in chats} == {1, None}
+    for chat in chats:
+        own = [part for part in segments if part.conv_id == chat.conv_id]
+        assert "".join(part.formatted for part in own) == chat.formatted
+        assert [text for part in own for text in trained(part)] == trained(chat)
+
+
 def test_ties_and_nulls_have_a_fixed_order(spark):
     events = [
         (1, 2, None, "start", "user", "second"),
@@ -100,3 +117,4 @@ def test_turns_can_be_rendered_one_by_one_for_any_trained_roles(spark):
 
 def test_an_empty_log_gives_no_chats(spark):
     assert format_chats(log(spark, [])).collect() == []
+    assert format_segments(log(spark, [])).collect() == []
