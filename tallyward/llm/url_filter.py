@@ -59,9 +59,22 @@ def judge_urls(
     ``labelled`` has ``url`` and the boolean ``blocked``; rows with a null in either are ignored. If the examples
     are all of one kind, so is the model's answer, and without examples it allows everything.
     """
+    judged = _judged(pages.select("page_id", "url"), labelled, rules, threshold)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def drop_blocked(
+    pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+) -> DataFrame:
+    """The whole rows whose ``url`` :func:`judge_urls` allows. The pages are not shuffled."""
+    judged = _judged(pages.select("url", *named(page="struct(*)")), labelled, rules, threshold)
+    return judged.where(F.col("verdict") == ALLOW).select("page.*")
+
+
+def _judged(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule], threshold: float) -> DataFrame:
     examples = labelled.select("url", *named(label="double(blocked)")).dropna()
     examples = materialize(_with_features(examples).select("features", "label"))
-    urls = _with_features(pages.select("page_id", "url"))
+    urls = _with_features(pages)
     kinds = examples.agg(F.collect_set("label")).first()[0]
     if len(kinds) < 2:
         scored = urls.withColumn("block_probability", F.lit(max(kinds, default=0.0)))
@@ -69,11 +82,7 @@ def judge_urls(
         scored = _fit(examples).transform(urls).withColumn("block_probability", vector_to_array("probability")[1])
     learned = f"if(block_probability > {double(threshold)}, {quoted(BLOCK)}, {quoted(ALLOW)})"
     return scored.select("*", *named(fitting=_first_fitting(rules))).select(
-        "page_id",
-        "host",
-        "path",
-        *named(rule="fitting.rule", verdict=f"coalesce(fitting.verdict, {learned})"),
-        "block_probability",
+        "*", *named(rule="fitting.rule", verdict=f"coalesce(fitting.verdict, {learned})")
     )
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyward.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from tallyward.llm.url_filter import ALLOW, BLOCK, UrlRule, drop_blocked, judge_urls
 from tests.comparing import values
 from tests.llm.texts import prose
 
@@ -60,9 +60,18 @@ def test_the_model_judges_sites_that_it_has_not_seen(spark):
     assert sum((found[page_id] == BLOCK) == wanted for page_id, wanted in enumerate(blocked)) >= 0.97 * len(urls)
 
 
+def test_only_the_blocked_rows_are_dropped(spark):
+    allowed = ["https://mole.example/news/1", "https://mole.example/news/1", "https://mole-casino.org/news/1"]
+    frame = pages(spark, [*allowed, "https://mole-casino.example/news/1", "https://mole.net/news/1"])
+    left = drop_blocked(frame, labelled(spark, sites(0, 150)), [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "net")])
+    assert left.dtypes == frame.dtypes
+    assert sorted(left.collect()) == sorted(frame.collect())[: len(allowed)]
+
+
 def test_repeated_and_unnumbered_pages_each_get_a_row_and_no_examples_allow_all(spark):
     frame = spark.createDataFrame([(1, "a://b"), (1, "a://b"), (None, None)], "page_id long, url string")
     assert [row.verdict for row in judge_urls(frame, labelled(spark)).collect()] == [ALLOW] * 3
+    assert drop_blocked(frame, labelled(spark)).collect() == frame.collect()
 
 
 def test_an_empty_table_stays_empty(spark):
