@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyward.functions.expressions import double, named, record
-from tallyward.llm.frames import NOT_SPACE, SPACE, computed, texts_of
+from tallyward.llm.frames import NOT_SPACE, SPACE, computed, keyed_rows, keyed_texts, texts_of
+from tallyward.operators.relational import broadcast_if_small
 from tallyward.sources.scratch import materialize
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
@@ -94,8 +95,12 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     that occurs twice or more, going by a 64-bit hash. ``n_plain_words`` are letters with at most one mark of
     punctuation on each side.
     """
+    return _counted(texts_of(documents), "doc_id")
+
+
+def _counted(texts: DataFrame, key: str) -> DataFrame:
     split = computed(
-        texts_of(documents),
+        texts,
         words=r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '')",
         lines=rf"filter(split(text, '\n'), line -> line RLIKE r'{NOT_SPACE}')",
     )
@@ -123,7 +128,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "n_plain_words": f"regexp_count(text, r'(?<!{NOT_SPACE}){_PLAIN_WORD}(?!{NOT_SPACE})')",
         "n_sentences": rf"regexp_count(text, r'[.!?](?:{SPACE}|\z)')",
     }
-    return split.select("doc_id", *named(**{name: f"bigint({count})" for name, count in counts.items()}))
+    return split.select(key, *named(**{name: f"bigint({count})" for name, count in counts.items()}))
 
 
 def judge_quality(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, threshold: float = 0.5) -> DataFrame:
@@ -133,10 +138,21 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, t
     empty texts are among those. They take no part in the estimate. Any other text is kept if its probability
     reaches the threshold. Repeated rows each count and each get a row.
     """
+    return _judged(text_statistics(documents), rules, threshold)
+
+
+def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, threshold: float = 0.5) -> DataFrame:
+    """The whole rows that :func:`judge_quality` keeps. Rows that share an id are judged each by its own text."""
+    judged = _judged(_counted(keyed_texts(documents), "row_key"), rules, threshold)
+    rejected = broadcast_if_small(judged.where("NOT kept").select("row_key").distinct())
+    return keyed_rows(documents).join(rejected, "row_key", "left_anti").select("document.*")
+
+
+def _judged(statistics: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFrame:
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"There must be between 1 and {MAX_RULES} rules.")
     ballots = named(votes=record(**{rule.name: rule.vote for rule in rules}), base_failed=_BASE_FAILED)
-    voted = materialize(text_statistics(documents)).select("*", *ballots)
+    voted = materialize(statistics).select("*", *ballots)
     patterns = voted.where("NOT base_failed").groupBy("votes").count().collect()
     model = fit_label_model({tuple(votes): texts for votes, texts in patterns}, len(rules))
     scored = voted.select("*", *named(probability=model.posterior_sql([f"votes.`{rule.name}`" for rule in rules])))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tallyward.llm import queries, statements
-from tallyward.llm.quality_rules import ABSTAIN, BAD, GOOD, fit_label_model, judge_quality
+from tallyward.llm.quality_rules import ABSTAIN, BAD, GOOD, drop_low_quality, fit_label_model, judge_quality
 from tallyward.sources.tables import read_table
 from tests.comparing import assert_matches_sql, values
 from tests.llm.texts import documents, odd_rows, prose, with_ids
@@ -56,12 +56,22 @@ def test_one_dissenting_rule_is_no_veto(spark):
     assert found.where("doc_id = 0").first().votes.sentences == BAD
 
 
+def test_only_the_rejected_rows_are_dropped_even_if_they_share_an_id(spark):
+    clean = [(3, prose(3)), (3, prose(3)), (None, prose(5)), *((seed, prose(seed)) for seed in range(10, 110))]
+    junk = [(0, None), (None, ""), *((seed, prose(seed).replace(" ", " | ")) for seed in range(10, 40))]
+    frame = with_ids(spark, clean + junk)
+    left = drop_low_quality(frame)
+    assert left.dtypes == frame.dtypes
+    assert Counter((row.doc_id, row.text) for row in left.collect()) == Counter(clean)
+
+
 def test_a_clean_corpus_is_kept_whole(spark):
     assert all(row.kept for row in judge_quality(documents(spark, map(prose, range(50)))).collect())
 
 
 def test_an_empty_table_stays_empty(spark):
     assert judge_quality(documents(spark, [])).collect() == []
+    assert drop_low_quality(documents(spark, [])).collect() == []
 
 
 def test_the_query_matches_its_statement_and_the_labels_that_it_never_saw(spark, sample_dir):
