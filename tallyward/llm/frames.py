@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MAX_TASKS = 100_000
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -25,6 +27,14 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, "2m")
 
 
+def task_count(total_bytes: int, task_bytes: int) -> int:
+    """How many tasks get about ``task_bytes`` each, for work that a task streams through in bounded memory.
+
+    Spark tracks a shuffle block per pair of tasks, so beyond 100,000 the tasks get longer instead of more.
+    """
+    return min(max(math.ceil(total_bytes / task_bytes), 1), _MAX_TASKS)
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working one. Null text is empty."""
     return documents.select(*named(doc_id="bigint(doc_id)", text="coalesce(string(text), '')"))

@@ -12,7 +12,6 @@ Spark deals the documents out by hash, and each task packs them in pools of a fe
 So only the last sequence of a pool needs any padding.
 """
 
-import math
 import os
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.functions.expressions import named
-from tallyward.llm.frames import limit_arrow_batches, texts_of
+from tallyward.llm.frames import limit_arrow_batches, task_count, texts_of
 from tallyward.llm.hashing import small_batches
 from tallyward.llm.tokenizing import TOKEN_ID, Encoder
 
@@ -45,8 +44,8 @@ _LENGTH = attrgetter("length")
 class Packing:
     """Sequences are as long as one of the ascending ``tiers``, and a step holds ``step_tokens`` tokens.
 
-    ``end_id`` follows every document. A task gets about ``task_bytes`` of text and packs ``pool_tokens`` at
-    a time.
+    ``end_id`` follows every document. A task gets about ``task_bytes`` of text, or more in a corpus of many
+    terabytes, and packs ``pool_tokens`` at a time.
     """
 
     tiers: tuple[int, ...] = (512, 1024, 2048)
@@ -95,7 +94,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, packing: Packi
     limit_arrow_batches(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file or default_tokenizer()).read_text("utf-8"))
     total = texts.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 1
-    dealt = texts.repartition(math.ceil(total / packing.task_bytes), F.xxhash64("doc_id", "text"))
+    dealt = texts.repartition(task_count(total, packing.task_bytes), F.xxhash64("doc_id", "text"))
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _IDS_PER_TASK

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.functions.expressions import named
-from tallyward.llm.frames import computed
+from tallyward.llm.frames import computed, task_count
 from tallyward.llm.warc_records import Record, Split, base32_sha1, encode_record
 from tallyward.operators.relational import broadcast_if_small
 from tallyward.sources.filesystem import first_data_file, resolve
@@ -100,7 +100,7 @@ def read_archives(spark: SparkSession, location: str, split_bytes: int = DEFAULT
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     files = materialize(listing.load(location).select(*named(file="_metadata.file_path", size="length")))
     total, largest = files.agg(F.sum("size"), F.max("size")).first()
-    tasks = max(math.ceil((total or 0) / split_bytes), spark.sparkContext.defaultParallelism)
+    tasks = max(task_count(total or 0, split_bytes), spark.sparkContext.defaultParallelism)
 
     splits = files.selectExpr("file", f"explode(sequence(0L, size - 1, {split_bytes:d}L)) AS offset")
     find = partial(_find_candidates, split_bytes)

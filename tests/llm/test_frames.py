@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from tallyward.llm.frames import limit_arrow_batches
+from tallyward.llm.frames import limit_arrow_batches, task_count
 
 
 def largest_batch(session) -> int:
@@ -19,3 +19,7 @@ def test_python_gets_small_batches_unless_the_session_says_otherwise(spark):
     generous = spark.newSession()
     generous.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     assert largest_batch(generous) > 8_000_000
+
+
+def test_tasks_grow_in_number_with_the_data_until_a_shuffle_could_not_track_them():
+    assert [task_count(total, 10**6) for total in (0, 10**6, 10**6 + 1, 10**10, 10**14)] == [1, 1, 2, 10_000, 100_000]
