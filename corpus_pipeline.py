@@ -5,15 +5,20 @@ last return the columns that they were given. The operators of ``tallyward.llm``
 empty texts and repeated rows; an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.decontamination import drop_contaminated
 from tallyward.llm.line_dedup import drop_repeated_lines
 from tallyward.llm.near_dedup import drop_near_duplicates
-from tallyward.llm.packing import pack
+from tallyward.llm.packing import assemble, pack
 from tallyward.llm.quality_classifier import drop_rejected
 from tallyward.llm.queries import piece_manifest, trained_classifier
+from tallyward.session import build_session
+from tallyward.sources.filesystem import matching
 from tallyward.sources.scratch import new_folder, staging, store
 from tallyward.sources.tables import read_table
 
@@ -63,3 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             docs = stage(apply(spark, docs, sf_dir))
         return store(last(spark, docs, sf_dir), new_folder(spark, "packed"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, and write one row per padded training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if matching(spark, options.output):
+        parser.error(f"{options.output} exists already.")
+    assemble(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

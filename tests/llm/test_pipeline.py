@@ -44,6 +44,16 @@ def test_the_whole_pipeline_packs_most_of_the_sample(spark, sample_dir):
     assert 0.65 < len(packed) / read_table(spark, sample_dir, "documents").count() < 0.9
 
 
+def test_the_command_writes_padded_sequences_and_refuses_a_used_folder(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    arguments = ["--tables", sample_dir, "--output", str(tmp_path / "sequences")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    sequences = spark.read.parquet(arguments[-1]).collect()
+    assert sequences and all(len(row.ids) == 4 * row.tier for row in sequences)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name, stage):
     odd = with_ids(spark, odd_rows()).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
