@@ -1,13 +1,12 @@
 """Finding benchmark items inside training documents, with SQL functions only.
 
-A *window* is a run of a document's words as long as some item, or all of a shorter document. Windows and items
-get a 64-bit SimHash of their weighted shingles. A multi-index of the items' fingerprints (Norouzi et al., "Fast
-Search in Hamming Space with Multi-Index Hashing", 2012) returns every item within the radius of a window, and
-their exact weighted Jaccard similarity decides.
-
-Windows start at every word. One whose shingles are mostly foreign to the whole benchmark could not pass the
-verification whatever its fingerprint, so none is computed for it. That leaves one hash lookup per word for
-clean text, and shuffles only what looks like the benchmark.
+A *window* is a run of a document's words as long as some item, or all of a shorter document. It *holds* those of
+the item's words that lie in a shingle which both have, and their weighted share of the item decides. A word that
+is changed or lost in the middle of an item thus costs that word, and not every shingle around it.
+
+The search is exact, and windows start at every word. None can hold enough of an item without one of the item's
+rarer shingles, its *anchors*, so only the text around anchors is scored. That leaves one hash lookup per word
+for clean text, and shuffles only what looks like the benchmark.
 """
 
 from dataclasses import dataclass
@@ -18,29 +17,30 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import named, record, rows
 from tallyward.llm.frames import computed, keyed_rows, texts_of
-from tallyward.operators.relational import broadcast_if_small, first_per_key, overall
+from tallyward.operators.relational import broadcast_if_small, first_per_key, overall, window
 from tallyward.sources.scratch import materialize
 
 _BITS = 64
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 _TEXT_KEY = "unhex(md5(coalesce(string(text), '')))"
-_WINDOW = ["text_key", "size", "start"]
-# Arrays of numbers intersect in linear time and arrays of structs do not, so a weight rides in its hash's low bits.
-_WEIGHT_BITS = 2**16 - 1
-_WEIGHTED_SHINGLES = f"collect_list(shingle & {~_WEIGHT_BITS} | weight)"
+_ITEM = ["item", "item_id", "size", "width"]
+_PAIR = ["text_key", "item"]
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """A window leaks an item if their fingerprints differ in at most ``radius`` bits and their sets of
-    ``shingle_words``-word shingles have a weighted Jaccard similarity of at least ``percent``.
+    """A window leaks an item if their common ``shingle_words``-word shingles cover at least ``percent`` of the
+    item's words, by weight.
 
-    Fingerprints are indexed in ``blocks`` parts. Fewer blocks mean a larger index and fewer false candidates.
+    With a ``radius``, a leak is reported only if the 64-bit SimHash fingerprints of the item and its best window
+    differ in at most that many bits. There is none by default, as a window can hold most of an item's words with
+    few of its shingles, and then has an unrelated fingerprint. Fingerprints are indexed in ``blocks`` parts.
+    Fewer blocks mean a larger index and fewer false candidates.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    radius: int = 15
+    radius: int | None = None
     blocks: int = 8
 
     def __post_init__(self) -> None:
@@ -52,10 +52,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     """One row per input row: ``doc_id``, ``contaminated``, the leaked ``item_ids``, and the ``leaks``.
 
     Each leak is an item's best window: ``item_id``, ``first_word`` (from 0; the earliest if windows tie),
-    ``n_words`` and ``similarity``. Words are runs of letters and digits in lower case. A shingle weighs the
-    less the more items hold it, so shared instructions count for little. An item shorter than a shingle must
-    occur word for word. Null and wordless texts match nothing, repeated items count once, and an item
-    without an id is still found.
+    ``n_words`` and ``similarity``, the share of the item that it holds. Words are runs of letters and digits in
+    lower case. A shingle weighs the less the more items hold it, and a word as much as its lightest shingle, so
+    shared instructions count for little. An item shorter than a shingle must occur word for word. Null and
+    wordless texts match nothing, repeated items count once, and an item without an id is still found.
     """
     texts = texts_of(documents)
     keyed = texts.select("doc_id", *named(text_key=_TEXT_KEY))
@@ -80,8 +80,11 @@ def within_radius(probes: DataFrame, indexed: DataFrame, search: LeakSearch) ->
     """Pair each ``fingerprint`` of ``probes``, once, with every ``item_fingerprint`` of its ``size`` in the radius.
 
     Fingerprints within the radius differ in at most ``radius // blocks`` bits of some block, so the index
-    lists each block with all those changes. A pair is reported by the first block that finds it.
+    lists each block with all those changes (Norouzi et al., "Fast Search in Hamming Space with Multi-Index
+    Hashing", 2012). A pair is reported by the first block that finds it.
     """
+    if search.radius is None:
+        raise ValueError("The search must have a radius.")
     width, tolerance = _BITS // search.blocks, search.radius // search.blocks
     flips = [sum(1 << bit for bit in bits) for n in range(tolerance + 1) for bits in combinations(range(width), n)]
 
@@ -102,24 +105,17 @@ def within_radius(probes: DataFrame, indexed: DataFrame, search: LeakSearch) ->
 
 def _leaks_by_text(texts: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``leaks`` of each distinct text that has any, by ``text_key``."""
+    keyed = computed(texts, text_key=_TEXT_KEY)
     item_shingles = materialize(_item_shingles(benchmark, search))
-    items = materialize(
-        item_shingles.groupBy("item", "item_id", "size").agg(
-            *named(
-                item_fingerprint=_simhash(),
-                item_weight="sum(weight)",
-                item_shingles=_WEIGHTED_SHINGLES,
-            )
-        )
-    )
-    windows = _fingerprinted(_windows(texts, item_shingles, items, search), item_shingles)
-    near = within_radius(windows, items.select("item", "size", "item_fingerprint"), search)
-    candidates = near.join(broadcast_if_small(items.drop("size", "item_fingerprint")), "item")
-    compared = computed(candidates, common=_sum("array_intersect(shingles, item_shingles)", f"it & {_WEIGHT_BITS}"))
-    union = "(window_weight + item_weight - common)"
-    verified = compared.where(f"100 * common >= {search.percent:d} * {union}")
+    item_words = materialize(_item_words(item_shingles))
+    items = broadcast_if_small(_item_totals(item_words, search))
+    stretches = _stretches(keyed, item_words, items, search)
+    scored = _best_windows(_shingles_in(stretches, keyed), item_words).join(items, "item")
+    verified = scored.where(_enough("held", search))
+    if search.radius is not None:
+        verified = _near(materialize(verified), keyed, item_shingles, search)
     best = verified.groupBy("text_key", "item_id").agg(
-        *named(best=f"min({record(loss=f'-common / {union}', start='start', size='size')})")
+        *named(best=f"min({record(loss='-held / item_weight', start='start', size='size')})")
     )
     leak = record(item_id="item_id", first_word="best.start", n_words="best.size", similarity="-best.loss")
     return best.groupBy("text_key").agg(*named(leaks=f"sort_array(collect_list({leak}))"))
@@ -135,6 +131,10 @@ def _sum(array: str, value: str) -> str:
     return f"aggregate({array}, 0L, (total, it) -> total + ({value}))"
 
 
+def _enough(weight: str, search: LeakSearch) -> str:
+    return f"100 * ({weight}) >= {search.percent:d} * item_weight"
+
+
 def _simhash() -> str:
     """An aggregate of ``shingle`` and ``weight``: each bit is the weighted majority of the shingles' bits."""
     bits = (f"shiftleft(bigint(2 * sum(weight * getbit(shingle, {b})) > sum(weight)), {b})" for b in range(_BITS))
@@ -142,7 +142,7 @@ def _simhash() -> str:
 
 
 def _item_shingles(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """The distinct shingles of each item, weighted by inverse frequency among the items.
+    """The distinct shingles of each item and the words ``covered``, weighted by inverse frequency among the items.
 
     Weights are whole thousandths, so that sums do not depend on their order.
     """
@@ -153,8 +153,10 @@ def _item_shingles(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
         *named(item="md5(to_json(struct(item_id, words)))", size="size(words)"),
         *named(width=f"least(size(words), {search.shingle_words:d})"),
     )
-    distinct = F.explode(F.expr(f"array_distinct({_shingles('width')})")).alias("shingle")
-    shingles = sized.select("item", "item_id", "size", "width", distinct)
+    placed = sized.selectExpr(*_ITEM, f"posexplode({_shingles('width')}) AS (place, shingle)")
+    shingles = placed.groupBy(*_ITEM, "shingle").agg(
+        *named(covered="array_distinct(flatten(collect_list(sequence(place, place + width - 1))))")
+    )
     holders = shingles.groupBy("shingle").agg(*named(holders="count(*)"))
     weights = holders.withColumn("benchmark", overall(items, items="count(*)")).select(
         "shingle", *named(weight="bigint(1000 * ln(1 + benchmark.items / holders))")
@@ -162,41 +164,87 @@ def _item_shingles(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     return shingles.join(broadcast_if_small(weights), "shingle")
 
 
-def _windows(texts: DataFrame, item_shingles: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each distinct ``shingle`` of the windows that hold enough benchmark shingles to match some item."""
-    lightest = items.groupBy("size").agg(*named(lightest="min(item_weight)"))
-    known = item_shingles.select("shingle", "size", "weight").distinct().join(lightest, "size")
-    widths = item_shingles.agg(F.collect_set("width")).first()[0]
+def _item_words(item_shingles: DataFrame) -> DataFrame:
+    """One row per shingle of an item and ``word`` that it covers, with the ``word_weight``."""
+    words = item_shingles.selectExpr("* EXCEPT (covered)", "explode(covered) AS word")
+    return words.select("*", *named(word_weight=f"min(weight) {window(['item', 'word'])}"))
+
+
+def _item_totals(item_words: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's ``item_weight``, and the ``anchor_weight`` from which a shingle is one of its anchors.
+
+    All lighter shingles together cover only the lighter words, whose total, ``shared``, is too little for a leak.
+    """
+    words = item_words.select(*_ITEM, "word", "word_weight").distinct()
+    levels = words.groupBy(*_ITEM, "word_weight").agg(*named(level="sum(word_weight)"))
+    running = levels.select(
+        "*",
+        *named(item_weight=f"sum(level) {window(['item'])}", so_far=f"sum(level) {window(['item'], ['word_weight'])}"),
+    )
+    reached = running.where(_enough("so_far", search)).groupBy(*_ITEM, "item_weight")
+    return reached.agg(*named(anchor_weight="min(word_weight)", shared="min(so_far - level)"))
+
+
+def _stretches(keyed: DataFrame, item_words: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Disjoint runs of ``length`` shingles from ``start``, which include every window that may leak the ``item``.
+
+    A text holds at most the item's ``shared`` weight and the ``reach`` of each anchor in it. A run is as long as a
+    window, so the windows of an anchor lie within its own run and the two beside it.
+    """
+    heavy = item_words.join(items.drop("item_id", "size", "width"), "item").where("weight >= anchor_weight")
+    anchors = heavy.groupBy("shingle", "item", "size", "item_weight", "shared").agg(
+        *named(reach="sum(if(word_weight >= anchor_weight, word_weight, 0))")
+    )
+    widths = item_words.agg(F.collect_set("width")).first()[0]
 
-    keyed = computed(texts, text_key=_TEXT_KEY)
     by_width = computed(keyed, words=_WORDS).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
     placed = by_width.select("text_key", "width", F.expr(f"posexplode({_shingles('width')}) AS (place, shingle)"))
-    hits = placed.join(broadcast_if_small(known), "shingle").groupBy("text_key", "size", "width", "lightest")
-
-    def enough(weight: str) -> str:
-        return f"100 * {weight} >= {search.percent:d} * lightest"
+    hits = placed.join(broadcast_if_small(anchors), "shingle").groupBy(*_PAIR, "size", "width", "item_weight", "shared")
+    at_most = f"shared + {_sum('hits', 'it.reach')}"
+    likely = hits.agg(*named(hits="collect_set(struct(place, reach))")).where(_enough(at_most, search))
 
-    likely = hits.agg(*named(hits="collect_set(struct(place, weight))")).where(enough(_sum("hits", "it.weight")))
-    covering = likely.selectExpr("* EXCEPT (hits)", "inline(hits)").selectExpr(
-        "*", "explode(sequence(greatest(place - size + width, 0), place)) AS start"
+    around = "transform(hits, hit -> sequence(greatest(hit.place div length - 1, 0), hit.place div length + 1))"
+    runs = likely.select("*", *named(length="size - width + 1")).selectExpr(
+        *_PAIR, "width", "length", f"explode(array_distinct(flatten({around}))) AS run"
     )
-    starts = covering.groupBy(*_WINDOW, "width", "lightest").agg(*named(known="sum(weight)")).where(enough("known"))
-    wanted = starts.groupBy("text_key", "width").agg(*named(starts="collect_list(struct(size, start))"))
+    return runs.select(*_PAIR, "width", "length", *named(start="int(run * length)"))
+
 
+def _shingles_in(stretches: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Each ``shingle`` of the stretches, with its ``place`` in the text."""
+    wanted = stretches.groupBy("text_key", "width").agg(*named(stretches="collect_list(struct(item, start, length))"))
     suspects = first_per_key(keyed.join(broadcast_if_small(wanted), "text_key"), ["text_key", "width"], ["width"])
     shingled = computed(computed(suspects, words=_WORDS), shingles=_shingles("width"))
-    inside = "filter(starts, w -> w.start = 0 OR w.start + w.size <= size(words))"
-    cut = record(size="w.size", start="w.start", own="array_distinct(slice(shingles, w.start + 1, w.size - width + 1))")
-    windows = shingled.selectExpr("text_key", f"inline(transform({inside}, w -> {cut}))")
-    return windows.select(*_WINDOW, F.explode("own").alias("shingle"))
+    cut = record(item="s.item", start="s.start", own="slice(shingles, s.start + 1, s.length)")
+    pieces = shingled.selectExpr("text_key", f"inline(transform(stretches, s -> {cut}))")
+    placed = pieces.selectExpr(*_PAIR, "start", "posexplode(own) AS (step, shingle)")
+    return placed.select(*_PAIR, "shingle", *named(place="start + step"))
 
 
-def _fingerprinted(window_shingles: DataFrame, item_shingles: DataFrame) -> DataFrame:
-    """One row per window. A shingle that no item holds weighs as much as the rarest that one does."""
+def _best_windows(shingles: DataFrame, item_words: DataFrame) -> DataFrame:
+    """Per text and item, the most weight ``held`` by a window, and the earliest ``start`` of such a window.
+
+    As the window slides, a word counts from when a shingle that covers it comes in until the last such shingle
+    has left. A running total of those changes scores all windows without listing them.
+    """
+    words = item_words.select("item", "shingle", "word", "word_weight", *named(span="size - width"))
+    counted_until = f"lag(place, 1, -1) {window([*_PAIR, 'word'], ['place'])}"
+    matches = shingles.join(broadcast_if_small(words), ["item", "shingle"]).select(
+        "*", *named(since=f"greatest(place - span, {counted_until} + 1)")
+    )
+    in_and_out = rows([record(start="since", change="word_weight"), record(start="place + 1", change="-word_weight")])
+    changes = matches.selectExpr(*_PAIR, in_and_out).groupBy(*_PAIR, "start").agg(*named(change="sum(change)"))
+    totals = changes.select(*_PAIR, "start", *named(held=f"sum(change) {window(_PAIR, ['start'])}"))
+    return totals.groupBy(*_PAIR).agg(*named(start="min_by(start, struct(-held, start))", held="max(held)"))
+
+
+def _near(windows: DataFrame, keyed: DataFrame, item_shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    """The windows within the radius of their item. A shingle that no item holds weighs as much as the rarest."""
+    own = _shingles_in(windows.select("*", *named(length="size - width + 1")), keyed).drop("place").distinct()
     weights = broadcast_if_small(item_shingles.select("shingle", "weight").distinct())
-    weighted = window_shingles.join(weights, "shingle", "left").withColumn(
+    weighted = own.join(weights, "shingle", "left").withColumn(
         "weight", F.coalesce("weight", overall(item_shingles, rarest="max(weight)")["rarest"])
     )
-    return weighted.groupBy(*_WINDOW).agg(
-        *named(fingerprint=_simhash(), window_weight="sum(weight)", shingles=_WEIGHTED_SHINGLES)
-    )
+    probes = windows.join(weighted.groupBy(*_PAIR).agg(*named(fingerprint=_simhash())), _PAIR)
+    indexed = item_shingles.groupBy("size", *named(near_item="item")).agg(*named(item_fingerprint=_simhash()))
+    return within_radius(probes, indexed, search).where("item = near_item")

@@ -20,23 +20,29 @@ def benchmark(spark, rows=tuple(enumerate(ITEMS))):
     return spark.createDataFrame(list(rows), "item_id long, text string").selectExpr("*", "0 AS words", "0 AS size")
 
 
-def best_similarities(text: str) -> dict[int, float]:
-    """The best weighted similarity of each item with any window of the text."""
-
-    def shingles(words: list[str]) -> set[tuple]:
-        return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def best_windows(text: str, item_texts=tuple(ITEMS)) -> dict[int, tuple[float, int]]:
+    """The largest weighted share of each item's words in any window of the text, and where it first occurs."""
 
-    def weight(some: set[tuple]) -> int:
-        return sum(int(1000 * math.log(1 + len(items) / holders.get(shingle, 1))) for shingle in some)
+    def shingles(words: list[str]) -> list[tuple]:
+        return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
 
-    words, *items = (re.findall(r"[^\W_]+", content.lower()) for content in (text, *ITEMS))
-    holders, best = Counter(shingle for item in items for shingle in shingles(item)), {}
+    words, *items = (re.findall(r"[^\W_]+", content.lower()) for content in (text, *item_texts))
+    holders, best = Counter(shingle for item in items for shingle in set(shingles(item))), {}
     for item_id, item in enumerate(items):
-        windows = (shingles(words[start : start + len(item)]) for start in range(max(len(words) - len(item), 0) + 1))
-        best[item_id] = max((weight(w & shingles(item)) / weight(w | shingles(item)) for w in windows), default=0)
+        covering = [set(shingles(item[max(word - 4, 0) : word + 5])) for word in range(len(item))]
+        weights = [int(1000 * math.log(1 + len(items) / max(map(holders.get, some)))) for some in covering]
+        starts = range(max(len(words) - len(item), 0) + 1)
+        windows = (set(shingles(words[start : start + len(item)])) for start in starts)
+        held = [sum(weight for weight, some in zip(weights, covering) if some & window) for window in windows]
+        best[item_id] = (max(held) / sum(weights), held.index(max(held)))
     return best
 
 
+def best_similarities(text: str) -> dict[int, float]:
+    """The best weighted similarity of each item with any window of the text."""
+    return {item_id: share for item_id, (share, _) in best_windows(text).items()}
+
+
 def test_leaks_are_those_of_comparing_every_window_with_every_item(spark):
     passages = [
         *ITEMS,
@@ -56,6 +62,48 @@ def test_leaks_are_those_of_comparing_every_window_with_every_item(spark):
     assert [tuple(leak) for leak in found[1]] == [(1, 7, 59, 1.0)]
 
 
+def test_an_edit_inside_an_item_costs_only_its_own_words(spark):
+    # Deliberately corrupted copies of an item, made up for the test.
+    item = prose(910, 40).split()
+    copies = [
+        [*item[:20], "other", *item[21:]],
+        [*item[:20], *item[21:]],
+        [*item[:20], "other", *item[20:]],
+        ["other" if place in range(5, 35, 6) else word for place, word in enumerate(item)],
+        [*item[:16], *item[24:]],
+        [*item[:16], *item[25:]],
+        [*item[:20], prose(3, 40), *item[20:]],
+        item,
+    ]
+    frame = documents(spark, [" ".join([prose(1), *copy, prose(2)]) for copy in copies])
+    items = benchmark(spark, [(0, " ".join(item))])
+
+    def similarities(search: LeakSearch) -> dict[int, float]:
+        return {row.doc_id: leak.similarity for row in find_leaks(frame, items, search).collect() for leak in row.leaks}
+
+    assert similarities(LeakSearch()) == {0: 39 / 40, 1: 39 / 40, 2: 39 / 40, 3: 35 / 40, 4: 32 / 40, 7: 1.0}
+    assert similarities(LeakSearch(radius=0)) == {7: 1.0}
+
+
+def test_no_window_is_lost_among_shared_and_repeated_phrases(spark, as_if_large):
+    # Items that share and repeat phrases, and deliberately corrupted copies, all made up for the test.
+    dice, phrases = random.Random(0), [INSTRUCTION, *(prose(n, 3 + n) for n in range(9))]
+    items = [" ".join([*dice.choices(phrases, k=3), prose(920 + n, 1 + n)]) for n in range(12)]
+
+    def damaged(item: str) -> str:
+        words = item.split()
+        for _ in range(dice.randint(0, 4)):
+            place = dice.randrange(len(words))
+            words[place : place + dice.randint(0, 2)] = ["other"] * dice.randint(0, 2)
+        return " ".join([*words, *["filler"] * dice.choice([0, 3, 90])])
+
+    texts = [" ".join(map(damaged, dice.choices(items, k=dice.randint(1, 3)))) for _ in range(120)]
+    found = values(find_leaks(documents(spark, texts), benchmark(spark, enumerate(items))), "doc_id", "leaks")
+    for doc_id, text in enumerate(texts):
+        wanted = {item_id: best for item_id, best in best_windows(text, items).items() if best[0] >= 0.8}
+        assert {leak.item_id: (leak.similarity, leak.first_word) for leak in found[doc_id]} == wanted
+
+
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (15, 8), (11, 4)])
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark, radius, blocks):
     dice = random.Random(radius)

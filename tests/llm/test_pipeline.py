@@ -6,7 +6,7 @@ import corpus_pipeline
 from tallyward.sources.scratch import materialize
 from tallyward.sources.tables import read_table
 from tests.comparing import values
-from tests.llm.texts import odd_rows, with_ids
+from tests.llm.texts import odd_rows, prose, with_ids
 
 ORIGINAL, COPY, REWRAPPED, QUOTING, LEAKING, JUNK = range(1, 7)
 
@@ -37,6 +37,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     assert values(docs, "doc_id", "text", "n_chars") == {doc_id: (text, len(text)) for doc_id, text in left.items()}
 
 
+def test_an_item_is_still_found_after_line_dedup_has_cut_out_an_inner_line(spark, sample_dir):
+    items = (row.text.split() for row in read_table(spark, sample_dir, "benchmark").orderBy("item_id").collect())
+    item = next(words for words in items if 30 <= len(words) <= 40)
+    # The documents around the item are made up for the test.
+    head, inner, tail = " ".join([prose(1), *item[:15]]), item[15], " ".join([*item[16:], prose(2)])
+    docs = with_ids(spark, [(ORIGINAL, f"{prose(3)}\n{inner}"), (LEAKING, f"{head}\n{inner}\n{tail}")])
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = materialize(stage(spark, docs, sample_dir))
+        left[name] = values(docs, "doc_id", "text")
+    assert left["minhash_near_dedup"][LEAKING] == f"{head}\n{tail}"
+    assert set(left["benchmark_decontamination"]) == {ORIGINAL}
+
+
 def test_the_whole_pipeline_packs_most_of_the_sample(spark, sample_dir):
     pieces = corpus_pipeline.run(spark, sample_dir)
     packed = pieces.groupBy("doc_id", "doc_tokens").sum("length").collect()
