@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyward.functions.expressions import first_label, named
 from tallyward.functions.money import total
 from tallyward.functions.parsing import full_date, month_of, number, utc_date
-from tallyward.operators.relational import broadcast_if_small, first_per_key
+from tallyward.operators.relational import broadcast_if_small, first_per_key, first_per_key_in_place
 from tallyward.operators.validation import require_columns
 
 CLAIM_COLUMNS = (
@@ -55,10 +55,15 @@ def _rewrite(claims: DataFrame, **expressions: str) -> DataFrame:
     return claims.selectExpr(*(f"{expressions.get(column, column)} AS {column}" for column in columns))
 
 
-def clean_claims(feed: DataFrame) -> DataFrame:
-    """The first usable delivery of each claim, by ``row_id``, typed as in :func:`typed_claims`."""
+def clean_claims(feed: DataFrame, *, in_place: bool = False) -> DataFrame:
+    """The first usable delivery of each claim, by ``row_id``, typed as in :func:`typed_claims`.
+
+    ``in_place`` reads the feed three times so as to shuffle little more than the re-sent claims, which pays
+    when most columns are kept.
+    """
     require_columns(feed.columns, ("row_id", *CLAIM_COLUMNS), "claim feed")
-    return typed_claims(first_per_key(feed.where(_USABLE), ["claim_id"], ["row_id"]))
+    deduplicate = first_per_key_in_place if in_place else first_per_key
+    return typed_claims(deduplicate(feed.where(_USABLE), ["claim_id"], ["row_id"]))
 
 
 def typed_claims(feed: DataFrame) -> DataFrame:

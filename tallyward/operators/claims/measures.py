@@ -11,7 +11,8 @@ from tallyward.functions.money import difference, fine_sum, ratio, to_units, tot
 _AGGREGATES = {
     "total_claims": "count(*)",
     "denied_claims": "sum(denial_flag)",
-    "unique_members": "count(DISTINCT member_id)",
+    # With a filter, Spark totals the other measures per group before the shuffle, not per group and member.
+    "unique_members": "count(DISTINCT member_id) FILTER (WHERE member_id IS NOT NULL)",
     "total_billed": total("billed_amount"),
     "total_allowed": total("allowed_amount"),
     "total_paid": total("paid_amount"),

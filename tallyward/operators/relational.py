@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tallyward.functions.expressions import named, quoted, record
-from tallyward.sources.scratch import materialize_measured
+from tallyward.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.tallyward.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 # What a row costs in the hash table of a broadcast, beyond its fields.
 _BYTES_PER_ROW = 48
+# The 64-bit words of the bitmap that marks repeated keys. They bound its broadcast for a table of any size.
+_BITMAP_WORDS = 2**19
 
 
 def window(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
@@ -48,6 +50,22 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _first_in_group(frame, [f"xxhash64({', '.join(key)})", *key], order, 1).drop("_position")
 
 
+def first_per_key_in_place(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of :func:`first_per_key`, for a wide stored table in which few keys repeat. It is read three times.
+
+    The hashes that occur twice are marked in a bitmap, and only rows with a marked hash are shuffled. A key that
+    shares its bit with a repeated one is shuffled needlessly, but is still compared in full.
+    """
+    word, bit = f"pmod(shiftright(_hash, 6), {_BITMAP_WORDS})", "int(pmod(_hash, 64))"
+    hashed = frame.select("*", *named(_hash=f"xxhash64({', '.join(key)})"))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    bitmap = materialize(repeated.groupBy(*named(_word=word)).agg(*named(_marks=f"bit_or(shiftleft(1L, {bit}))")))
+    probed = hashed.select("*", *named(_word=word)).join(F.broadcast(bitmap), "_word", "left")
+    mark = f"bit_get(coalesce(_marks, 0L), {bit})"
+    unique, suspect = (probed.where(f"{mark} = {value}").select(*frame.columns) for value in (0, 1))
+    return unique.unionByName(first_per_key(suspect, key, order))
+
+
 def fill_boards(candidates: DataFrame, sizes: Mapping[str, int], order: Sequence[str]) -> DataFrame:
     """The first candidates of each ``board``, as many as its size, counted from 1 in ``position``."""
     size = "map({})[board]".format(", ".join(f"{quoted(board)}, {size:d}" for board, size in sizes.items()))

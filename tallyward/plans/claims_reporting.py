@@ -22,6 +22,8 @@ from tallyward.sources.sinks import Publisher
 
 _LOG = logging.getLogger(__name__)
 _CONTROL_COLUMNS = ("paid_amount", "total_paid", "simulated_paid_amount")
+# The table with a row per claim is several times as large as all the reports together, which stay plain text.
+_COMPRESSIONS = {"claims_benchmarked": "gzip"}
 _SCENARIOS = {
     "scenario_rate_change": scenarios.rate_change,
     "scenario_utilization_change": scenarios.utilization_change,
@@ -53,6 +55,7 @@ class Analysis:
         self.claims = claims
         self.provider_kpis = once(lambda: materialize(providers.provider_kpis(claims).drop(*unused)))
         self.monthly = once(lambda: materialize(summaries.monthly_trends(claims)))
+        self.benchmarking = once(lambda: materialize(reimbursement.benchmarking(claims)))
         self.cost_drivers = once(lambda: reimbursement.cost_drivers(claims))
         self.exposures = once(lambda: materialize(scenarios.exposure(claims)))
         self.scored_providers = once(self._scored_providers)
@@ -66,7 +69,7 @@ class Analysis:
             return scenarios.with_risk_rank(scenario(self.exposures()))
 
         return {
-            "reimbursement_benchmarking": lambda: reimbursement.benchmarking(self.claims),
+            "reimbursement_benchmarking": self.benchmarking,
             "utilization_summary": lambda: summaries.utilization_summary(self.claims),
             "monthly_trends": self.monthly,
             "forecast_monthly_metrics": lambda: forecast(self.monthly()),
@@ -84,7 +87,7 @@ class Analysis:
             "scenario_summary": self.scenario_summary,
             "monthly": self.monthly,
             "cost_drivers": self.cost_drivers,
-            "benchmarking": lambda: reimbursement.benchmarking(self.claims),
+            "benchmarking": self.benchmarking,
         }
         return executive_kpis(**concurrently(self.claims.sparkSession, sources))
 
@@ -109,7 +112,7 @@ def publish_report(publisher: Publisher, name: str, build: Callable[[], DataFram
     if name in _ORDERS:
         # Sorting first samples its input, which must not mean computing the report twice.
         report = materialize(report).orderBy(*(F.expr(key).asc_nulls_last() for key in _ORDERS[name]))
-    return publisher.csv(f"tables/{name}", report)
+    return publisher.csv(f"tables/{name}", report, _COMPRESSIONS.get(name))
 
 
 def _reports(analysis: Analysis, services: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -147,6 +150,7 @@ def run(
     """Publish every report on a claim feed.
 
     Writes 22 CSV ``tables`` and a ``summary``, and returns each table's rows and paid total as read back.
+    The files of ``claims_benchmarked`` are gzipped.
     Both benchmark inputs are optional. Without them, claims keep their own benchmark.
     """
     publisher = Publisher(output)

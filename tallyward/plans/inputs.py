@@ -12,7 +12,7 @@ from tallyward.sources.benchmark_files import read_fee_schedule, read_provider_s
 from tallyward.sources.claim_feed import read_claim_feed
 from tallyward.sources.fhir_files import read_fhir_files
 from tallyward.sources.scratch import staging
-from tallyward.sources.tables import read_csv_or_parquet
+from tallyward.sources.tables import is_spread, read_csv_or_parquet
 
 
 def benchmark_inputs(
@@ -35,7 +35,9 @@ def benchmarked_claims(
 
     Turn ``multiline`` off if no CSV cell holds a line break: then Spark splits each large file among tasks.
     """
-    clean = clean_claims(read_claim_feed(spark, claims, multiline=multiline))
+    feed = read_claim_feed(spark, claims, multiline=multiline)
+    # A feed that only a few tasks can read needs the whole shuffle, which deals it out to the other cores.
+    clean = clean_claims(feed, in_place=is_spread(feed))
     rates, services = benchmark_inputs(spark, fee_schedule, provider_services, multiline=multiline)
     return benchmarks.with_benchmarks(clean, rates, services)
 

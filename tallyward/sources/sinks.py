@@ -52,9 +52,9 @@ class Publisher:
         if partitions and self.table_format != "delta":
             spark.catalog.recoverPartitions(catalog_name)
 
-    def csv(self, name: str, frame: DataFrame) -> DataFrame:
+    def csv(self, name: str, frame: DataFrame, compression: str | None = None) -> DataFrame:
         """Write headed CSV, one file per partition, and return what was stored."""
-        frame.write.options(**CSV_DIALECT).mode("overwrite").csv(f"{self.root}/{name}")
+        frame.write.options(**CSV_DIALECT).mode("overwrite").csv(f"{self.root}/{name}", compression=compression)
         reader = frame.sparkSession.read.options(**CSV_DIALECT, multiLine=True)
         return reader.schema(frame.schema).csv(f"{self.root}/{name}")
 

@@ -77,10 +77,14 @@ def read_optional(
     return read_csv_or_parquet(spark, location, multiline=multiline)
 
 
+def is_spread(scan: DataFrame) -> bool:
+    """Whether a scan has enough tasks to keep at least half of the cores busy."""
+    return 2 * scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that would keep less than half of the cores busy. A larger scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan if is_spread(scan) else scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def with_row_numbers(scan: DataFrame) -> DataFrame:

@@ -63,12 +63,17 @@ def values(frame: DataFrame, key: str, *columns: str) -> dict:
 
 def rows_out(frame: DataFrame, step: str) -> list[int]:
     """Run a frame, and give the number of rows that each step of that name in its plan produced."""
+    return step_metrics(frame, step, "numOutputRows")
+
+
+def step_metrics(frame: DataFrame, step: str, metric: str) -> list[int]:
+    """Run a frame, and give a metric of each step of that name in its plan."""
     frame.collect()
     counts, pending = [], [frame._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         if (name := node.nodeName()).startswith(step):
-            counts.append(node.metrics().apply("numOutputRows").value())
+            counts.append(node.metrics().apply(metric).value())
         if name == "AdaptiveSparkPlan":
             pending.append(node.executedPlan())
         elif name.endswith("QueryStage"):

@@ -1,6 +1,7 @@
 """What the jobs leave behind, driven through the command line where they have one."""
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
@@ -73,6 +74,15 @@ def test_claims_reporting_runs_without_benchmark_inputs(spark, feed, tmp_path):
     assert read_document(tmp_path / "out/summary/executive_kpis")["total_paid"] == 160
 
 
+def test_the_table_of_all_claims_is_published_as_gzipped_csv(spark, tmp_path):
+    clean = samples.claims(spark, {}, {"provider_name": 'The "Elm",\nClinic'})
+    stored = claims_reporting.publish_report(Publisher(str(tmp_path)), "claims_benchmarked", lambda: clean.coalesce(1))
+    assert_same_frames(stored, clean)
+    (part,) = (tmp_path / "tables/claims_benchmarked").glob("part-*.csv.gz")
+    with gzip.open(part, "rt", newline="") as file:
+        assert sorted(row["claim_id"] for row in csv.DictReader(file)) == ["C0", "C1"]
+
+
 def test_profiling_reports_invalid_files(fhir_arguments, tmp_path):
     cli.main(["fhir-profile", *fhir_arguments])
     (invalid,) = read_csv(tmp_path / "out/invalid_entries")

@@ -4,13 +4,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyward.operators import relational
+from tallyward.operators.claims import summaries
 from tallyward.operators.relational import BROADCAST_BYTES_SETTING, broadcast_if_small
+from tallyward.plans.inputs import benchmarked_claims
 from tallyward.queries import bronze, claims, definitions, gold, providers, scenarios, silver
 from tallyward.sources import scratch
 from tallyward.sources.filesystem import matching
 from tallyward.streaming import landing
 from tests import awkward, samples
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_frames, step_metrics, values
 
 
 def plan(frame) -> str:
@@ -39,6 +42,44 @@ def test_benchmarks_do_not_shuffle_the_claims_again(spark, sample_dir):
     assert shuffles(claims.claims_benchmarked(spark, sample_dir)) == 1
 
 
+def test_a_job_shuffles_only_the_resent_claims_of_a_feed_in_many_files(spark, tmp_path):
+    resent = [{"claim_id": "C0", "paid_amount": "1"}, {"claim_id": "C1", "paid_amount": "2"}]
+    feed, files = samples.feed_rows({"member_id": None}, *[{}] * 499, *resent), spark.sparkContext.defaultParallelism
+    for number in range(files):
+        samples.write_table(tmp_path / f"{number}.parquet", "claim_extract", feed[number::files])
+    clean = benchmarked_claims(spark, str(tmp_path))
+    assert sum(step_metrics(clean, "Exchange", "shuffleRecordsWritten")) <= 2
+    assert values(clean, "claim_id", "paid_amount") == {f"C{number}": 80 for number in range(500)} | {"C0": 1}
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_dropping_repeats_in_place_is_exact_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(relational, "_BITMAP_WORDS", words)
+    rows = spark.range(1000).selectExpr("if(id % 50 = 0, NULL, string(id % 900)) AS key", "id")
+    with_copies = rows.union(rows.where("id % 97 = 0"))
+    found = relational.first_per_key_in_place(with_copies, ["key"], ["id"])
+    assert_same_frames(found, rows.groupBy("key").min("id").toDF("key", "id"))
+
+
+@pytest.fixture(scope="module")
+def claims_of_many_members(spark):
+    amounts = ("billed_amount", "allowed_amount", "paid_amount", "member_responsibility", "medicare_benchmark_amount")
+    varied = {name: f"pmod(xxhash64(id, '{name}'), 1000000) / 100" for name in (*amounts, "member_months")}
+    varied["member_id"] = "concat(member_id, id)"
+    copies = spark.range(0, 40_000, 1, 2).crossJoin(samples.claims(spark, {}).hint("broadcast"))
+    columns = (f"{varied.get(name, name)} AS {name}" for name in copies.columns)
+    return scratch.store(copies.selectExpr(*columns), scratch.new_folder(spark, "claims"))
+
+
+def shuffled_bytes(frame) -> int:
+    return sum(step_metrics(frame, "Exchange", "shuffleBytesWritten"))
+
+
+def test_a_summary_does_not_shuffle_its_totals_with_every_member(claims_of_many_members):
+    members = claims_of_many_members.select("service_month", "member_id").distinct()
+    assert shuffled_bytes(summaries.monthly_trends(claims_of_many_members)) < 2 * shuffled_bytes(members)
+
+
 def test_gold_needs_no_join_between_a_claim_and_its_parts(spark, sample_dir):
     for query in (gold.gold_claim_type_summary, gold.gold_service_cost, gold.gold_provider_reimbursement):
         assert "Join" not in plan(query(spark, sample_dir))
