@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyward.functions.expressions import named, quoted
 from tallyward.functions.money import exact_sum
@@ -37,6 +38,12 @@ def nest(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([patients, coverages, _claims(tables)])
 
 
+def without_headers(resources: DataFrame, where: str) -> DataFrame:
+    """Nested resources as the checks would find them without the headers that meet a condition. Parts stay."""
+    purged = f"resource_type = '{CLAIM}' AND ({where})"
+    return resources.withColumn("resource_type", F.expr(f"if({purged}, NULL, resource_type)"))
+
+
 def _claims(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Headers and parts are stacked and grouped by claim, which takes one shuffle instead of four joins."""
     parts = {

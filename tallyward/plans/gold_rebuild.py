@@ -11,7 +11,7 @@ from tallyward.operators.metrics import control_totals, tally
 from tallyward.operators.relational import union_all
 from tallyward.plans.fhir_run import stored_as
 from tallyward.session import concurrently
-from tallyward.sources.scratch import staging
+from tallyward.sources.scratch import materialize, staging
 from tallyward.sources.sinks import Publisher
 
 
@@ -46,9 +46,10 @@ def run(
     the failures of each check: as stored, and as they would be if the headers of cancelled claims were purged.
     """
     publisher, tables = Publisher(output, table_format), read_silver(spark, silver, table_format)
-    standing = tables["silver_claim_header"].where("claim_status IS DISTINCT FROM 'cancelled'")
     with staging(spark) as stage:
-        resources = stage(stored_silver.nest(tables), "resource_type")
+        # Each type comes from tasks of its own, so it gets its own files without the sort that partitioning takes.
+        resources = stage(stored_silver.nest(tables))
+        standing = stored_silver.without_headers(resources, "claim_status = 'cancelled'")
         gold = Gold(
             resources.dropna(subset="resource_type"),
             high_cost_threshold,
@@ -57,13 +58,13 @@ def run(
         writes = {
             "gold": gold.tables,
             "checks": lambda: publisher.table("quality/silver_quality_checks", quality.silver_checks(resources)),
+            "purged": lambda: materialize(quality.silver_checks(standing)),
         }
         written = concurrently(spark, writes)
-    purged = check_tables(tables | {"silver_claim_header": standing})
     sections = [
         tally(control_totals(written["gold"]), "gold_rows", "table_name", "sum(row_count)"),
         tally(written["gold"]["gold_high_cost_claims"], "high_cost", "claim_type_code", "count_if(high_cost_flag)"),
         tally(written["checks"], "quality", "check_name", "sum(failure_count)"),
-        tally(purged, "quality_without_cancelled", "check_name", "sum(failure_count)"),
+        tally(written["purged"], "quality_without_cancelled", "check_name", "sum(failure_count)"),
     ]
     return publisher.table("metrics/rebuild_counts", union_all(sections))

@@ -4,6 +4,7 @@ import csv
 import gzip
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -142,6 +143,27 @@ def test_gold_is_rebuilt_from_silver_alone_and_an_orphan_line_is_found(spark, tm
         assert {row.eob_id for row in high_cost.collect()} == flagged
 
 
+def test_a_rebuild_nests_silver_once_for_gold_and_both_sets_of_checks(spark, tmp_path, monkeypatch):
+    statuses = [("gone", "cancelled"), ("twin", "cancelled"), ("twin", "active"), ("open", None), (None, "cancelled")]
+    claims_made = [eob(claim_id, "CARRIER", item(PAID=-1), item(), status=status) for claim_id, status in statuses]
+    stored = silver.tables(samples.resources(spark, patient("B1"), *claims_made, eob("lost", "CARRIER", item(PAID=9))))
+    stored["silver_claim_header"] = stored["silver_claim_header"].where("eob_id IS DISTINCT FROM 'lost'")
+    for name, table in stored.items():
+        table.write.parquet(f"{tmp_path}/silver/{name.removeprefix('silver_')}")
+    standing = stored["silver_claim_header"].where("claim_status IS DISTINCT FROM 'cancelled'")
+    purged = gold_rebuild.check_tables(stored | {"silver_claim_header": standing})
+    wanted = values(purged, "check_name", "failure_count")
+
+    monkeypatch.setattr(stored_silver, "nest", Mock(wraps=stored_silver.nest))
+    counts = gold_rebuild.run(spark, f"{tmp_path}/silver", f"{tmp_path}/out")
+    assert stored_silver.nest.call_count == 1
+    assert values(counts.where("section = 'quality_without_cancelled'"), "name", "value") == wanted
+    orphans = values(counts.where("name = 'claim_line_without_matching_eob'"), "section", "value")
+    assert orphans == {"quality": 3, "quality_without_cancelled": 5}
+    components = spark.read.parquet(f"{tmp_path}/out/gold/financial_component_summary")
+    assert values(components, "adjudication_display", "record_count", "total_amount") == {"About PAID": (5, -5)}
+
+
 def test_flat_silver_holds_everything_that_gold_and_the_checks_need(spark, awkward_dir):
     original = materialize(resources(spark, awkward_dir, *silver.CLAIM_PARTS))
     renested = materialize(stored_silver.nest(silver.tables(original)))
