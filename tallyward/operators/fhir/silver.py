@@ -21,7 +21,7 @@ from tallyward.operators.fhir import schemas
 from tallyward.operators.fhir.bronze import DELIVERY_ORDER, IDENTITY, ROW_KEY
 from tallyward.operators.fhir.dictionary import with_dictionary
 from tallyward.operators.fhir.schemas import CLAIM, COVERAGE, PATIENT
-from tallyward.operators.relational import first_per_key
+from tallyward.operators.relational import first_per_key, first_per_key_in_place
 
 SUPPORTED_CLAIM_TYPES = ("PDE", "CARRIER", "OUTPATIENT")
 UNSUPPORTED = "unsupported"
@@ -217,13 +217,14 @@ def normalise(
     )
 
 
-def deduplicate(resources: DataFrame) -> DataFrame:
+def deduplicate(resources: DataFrame, *, in_place: bool = False) -> DataFrame:
     """The first delivery of each resource.
 
     This gives the same rows as de-duplicating Bronze first, but shuffles only the typed columns that the
-    caller goes on to use instead of the raw JSON.
+    caller goes on to use instead of the raw JSON. ``in_place``, for stored resources, shuffles little more
+    than the repeated ones.
     """
-    return first_per_key(resources, IDENTITY, DELIVERY_ORDER)
+    return (first_per_key_in_place if in_place else first_per_key)(resources, IDENTITY, DELIVERY_ORDER)
 
 
 def _of_type(resources: DataFrame, resource_type: str) -> DataFrame:

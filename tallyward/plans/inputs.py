@@ -11,7 +11,7 @@ from tallyward.operators.fhir import bronze, silver
 from tallyward.sources.benchmark_files import read_fee_schedule, read_provider_services
 from tallyward.sources.claim_feed import read_claim_feed
 from tallyward.sources.fhir_files import read_fhir_files
-from tallyward.sources.scratch import staging
+from tallyward.sources.scratch import Stage, staging
 from tallyward.sources.tables import is_spread, read_csv_or_parquet
 
 
@@ -43,11 +43,20 @@ def benchmarked_claims(
 
 
 def curated_resources(
-    spark: SparkSession, files: str, dictionary: str | None = None, parts: Collection[str] = silver.CLAIM_PARTS
+    spark: SparkSession,
+    files: str,
+    dictionary: str | None = None,
+    parts: Collection[str] = silver.CLAIM_PARTS,
+    stage: Stage | None = None,
 ) -> DataFrame:
-    """The first delivery of each valid FHIR resource, typed. Without a dictionary no amount has a category."""
+    """The first delivery of each valid FHIR resource, typed. Without a dictionary no amount has a category.
+
+    With a ``stage`` all deliveries are stored first and hardly any are shuffled, which pays when most columns
+    are kept.
+    """
     codes = read_csv_or_parquet(spark, dictionary) if dictionary else None
-    return silver.deduplicate(silver.normalise(bronze.unpack(read_fhir_files(spark, files)), codes, parts))
+    typed = silver.normalise(bronze.unpack(read_fhir_files(spark, files)), codes, parts)
+    return silver.deduplicate(stage(typed), in_place=True) if stage else silver.deduplicate(typed)
 
 
 @contextmanager

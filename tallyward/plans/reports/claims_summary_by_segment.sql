@@ -5,7 +5,8 @@ SELECT
     region,
     count(*) AS total_claims,
     count_if(denial_flag = 1) AS denied_claims,
-    count(DISTINCT member_id) AS unique_members,
+    -- The filter makes Spark total the other measures per group before the shuffle, not per member.
+    count(DISTINCT member_id) FILTER (WHERE member_id IS NOT NULL) AS unique_members,
     sum(billed_amount) AS total_billed,
     sum(allowed_amount) AS total_allowed,
     sum(paid_amount) AS total_paid,

@@ -6,7 +6,8 @@ WITH segments AS (
         region,
         service_category,
         count(*) AS total_claims,
-        count(DISTINCT member_id) AS unique_members,
+        -- The filter makes Spark total the other measures per group before the shuffle, not per member.
+        count(DISTINCT member_id) FILTER (WHERE member_id IS NOT NULL) AS unique_members,
         max(member_months) AS member_months,
         sum(paid_amount) AS total_paid
     FROM claims_clean

@@ -10,6 +10,7 @@ from tallyward.operators.fhir.gold import Gold
 from tallyward.operators.metrics import control_totals
 from tallyward.plans.inputs import benchmarked_claims, curated_resources
 from tallyward.session import concurrently
+from tallyward.sources.scratch import staging
 from tallyward.sources.sinks import Publisher
 
 
@@ -47,12 +48,16 @@ def run(
     The views read what is stored under ``base``. Returns the rows of each table under ``reports``.
     """
     publisher = Publisher(output)
-    inputs = {
-        "claims": benchmarked_claims(spark, claims, fee_schedule, provider_services, multiline=multiline),
-        "resources": curated_resources(spark, files, dictionary),
-    }
-    writes = {name: partial(publisher.table, f"base/{name}", table) for name, table in inputs.items()}
-    register_views(**concurrently(spark, writes))
+    benchmarked = benchmarked_claims(spark, claims, fee_schedule, provider_services, multiline=multiline)
+
+    def write_claims() -> DataFrame:
+        return publisher.table("base/claims", benchmarked)
+
+    def write_resources() -> DataFrame:
+        with staging(spark) as stage:
+            return publisher.table("base/resources", curated_resources(spark, files, dictionary, stage=stage))
+
+    register_views(**concurrently(spark, {"claims": write_claims, "resources": write_resources}))
 
     def publish(name: str, statement: str) -> DataFrame:
         return publisher.table(f"reports/{name}", spark.sql(statement))

@@ -7,8 +7,10 @@ import pytest
 from tallyward.operators import relational
 from tallyward.operators.claims import summaries
 from tallyward.operators.relational import BROADCAST_BYTES_SETTING, broadcast_if_small
-from tallyward.plans.inputs import benchmarked_claims
+from tallyward.plans import sql_reports
+from tallyward.plans.inputs import benchmarked_claims, curated_resources
 from tallyward.queries import bronze, claims, definitions, gold, providers, scenarios, silver
+from tallyward.queries.locations import fhir_locations
 from tallyward.sources import scratch
 from tallyward.sources.filesystem import matching
 from tallyward.streaming import landing
@@ -80,6 +82,27 @@ def test_a_summary_does_not_shuffle_its_totals_with_every_member(claims_of_many_
     assert shuffled_bytes(summaries.monthly_trends(claims_of_many_members)) < 2 * shuffled_bytes(members)
 
 
+@pytest.mark.parametrize(
+    "report", ["claims_summary_by_segment", "monthly_trends", "pmpm_by_segment", "provider_kpis", "utilization_summary"]
+)
+def test_a_sql_report_does_not_shuffle_its_totals_with_every_member(spark, claims_of_many_members, report):
+    def shuffled(frame) -> int:
+        frame.createOrReplaceTempView("claims_clean")
+        return shuffled_bytes(spark.sql(sql_reports.report_texts()[report]))
+
+    zeroed = (f"0 * {name} AS {name}" if kind == "double" else name for name, kind in claims_of_many_members.dtypes)
+    assert shuffled(claims_of_many_members) < 1.1 * shuffled(claims_of_many_members.selectExpr(*zeroed))
+
+
+def test_staged_resources_are_shuffled_only_if_they_were_delivered_again(spark, tmp_path):
+    page = samples.bundle(*(samples.patient(f"B{number}", gender="female") for number in range(50)))
+    folder = samples.write_tables(tmp_path, fhir_files=samples.file_rows(page, samples.patient("B0", gender="male")))
+    with scratch.staging(spark) as stage:
+        kept = curated_resources(spark, stage=stage, **fhir_locations(folder))
+        assert sum(step_metrics(kept, "Exchange", "shuffleRecordsWritten")) <= 2
+        assert values(kept, "patient_id", "gender") == {f"B{number}": "female" for number in range(50)}
+
+
 def test_gold_needs_no_join_between_a_claim_and_its_parts(spark, sample_dir):
     for query in (gold.gold_claim_type_summary, gold.gold_service_cost, gold.gold_provider_reimbursement):
         assert "Join" not in plan(query(spark, sample_dir))
